@@ -32,7 +32,8 @@ class BucketedUsers:
     def write(cls, users: DataFrame, folder: str, buckets: int = BUCKETS) -> "BucketedUsers":
         """Write ``users`` to a new folder. A hot bucket is spread over several tasks and files."""
         bucketed = users.withColumn("bucket_no", bucket_of(F.col("id"), buckets))
-        write_partitions(gather_partitions(bucketed, _FOLDER_LEVELS), folder, _FOLDER_LEVELS, ["id"])
+        gathered = gather_partitions(bucketed, _FOLDER_LEVELS)
+        write_partitions(gathered, folder, _FOLDER_LEVELS, sort_by=["id"])
         return cls(users.sparkSession, folder, users.schema, buckets)
 
     def read(self) -> DataFrame:

@@ -77,8 +77,8 @@ def plan_merges(
 
     Targets stay within the limit, and no two of one partition would fit into a single file.
     """
-    is_live = _base_commit() == F.col("newest_base")
-    small = _with_newest_base(files, commits).where(is_live & (F.col("size_bytes") < max_file_bytes))
+    live = _with_newest_base(files, commits).where(_base_commit() == F.col("newest_base"))
+    small = live.where(F.col("size_bytes") < max_file_bytes)
     columns = ("file_id", "partition_path", "size_bytes")
     items = storage.materialize(small.select(*columns).toDF("item", "group", "size"), "small-files")
     return pack(items, max_file_bytes).toDF(*columns, "target_id", "target_bytes")

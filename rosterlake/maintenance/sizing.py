@@ -47,7 +47,7 @@ def resize_files(table: KeyedTable, max_file_bytes: int = MAX_FILE_BYTES) -> Dat
 
 
 def _rewrite(table: KeyedTable, snapshot: Snapshot, misfits: DataFrame, file_bytes: float) -> None:
-    """Write each of the ``misfits`` as equal files of about ``file_bytes``, each in its own task."""
+    """Write each of the ``misfits`` as equal files of about ``file_bytes``, a task for each."""
     layout = table.layout
     files = F.ceil(F.col("total_bytes") / file_bytes).alias("files")
     plan = misfits.select(*layout.partition_by, files)

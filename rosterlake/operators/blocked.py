@@ -31,13 +31,14 @@ class Measure(NamedTuple):
     summary: Column  # aggregates the rows of a block
     carry: Callable[[Column], Column]  # from the summaries to what a block needs of the others
     finish: Callable[[Column], Column]  # from that carried value to a row's result
+    needs_carry: bool = False  # even in a group that is in one piece
 
 
 class BlockedWindow:
     """A window over ``group`` in ``order``, computed block by block.
 
-    ``block`` never falls along ``order`` within a group. It may be null for a whole group, which
-    is then left in one piece. The class methods choose blocks for the usual cases.
+    ``block`` is an integer that never falls along ``order`` within a group. It may be null for a
+    whole group, which is then left in one piece. The class methods choose it for the usual cases.
     """
 
     def __init__(self, group: Sequence[str], order: Sequence[str], block: Column):
@@ -56,7 +57,7 @@ class BlockedWindow:
     def by_range(
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]
     ) -> "BlockedWindow":
-        """Blocks for any order. ``rows`` is surveyed now, and only its hot groups are cut."""
+        """Blocks for any order. ``rows`` is scanned now, and only its hot groups are cut."""
         ranges = min(_BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MAX_RANGES)
         return cls(group, order, hot_group_range(rows, group, order, ranges))
 
@@ -73,17 +74,20 @@ class BlockedWindow:
 
         ``summarized`` may give the same rows with costly extra columns that only totals need.
         """
+        block = self._block
+        if any(measure.needs_carry for measure in measures.values()):
+            block = F.coalesce(block, F.lit(0))
         carried = {f"_carried_{name}": measure for name, measure in measures.items()}
         carries = (
             (rows if summarized is None else summarized)
-            .withColumn(_BLOCK, self._block)
+            .withColumn(_BLOCK, block)
             .where(F.col(_BLOCK).isNotNull())
             .groupBy(*self._keys)
             .agg(*(measure.summary.alias(name) for name, measure in carried.items()))
             .withColumns({name: measure.carry(F.col(name)) for name, measure in carried.items()})
         )
         results = {name: measures[name].finish(F.col(f"_carried_{name}")) for name in measures}
-        joined = rows.withColumn(_BLOCK, self._block).join(carries, self._keys, "left")
+        joined = rows.withColumn(_BLOCK, block).join(carries, self._keys, "left")
         return joined.withColumns(results).select(*rows.columns, *measures)
 
     def lag(self, value: Column) -> Measure:
@@ -114,7 +118,12 @@ class BlockedWindow:
 
     def total(self, summary: Column, merge: Callable[[Column], Column]) -> Measure:
         """An aggregate of the whole group: ``summary`` per block, then ``merge`` over those."""
-        return Measure(summary, lambda part: merge(part).over(self._blocks), lambda whole: whole)
+        return Measure(
+            summary,
+            lambda part: merge(part).over(self._blocks),
+            lambda whole: whole,
+            needs_carry=True,
+        )
 
     def _earlier_blocks(self):
         return self._blocks.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,6 +1,6 @@
 """Connected components by repeated contraction.
 
-In each pass, every task contracts the edges it was dealt, so that each node points at a root. A
+In each pass, every task collapses the edges it was dealt, so that each node points at a root. A
 node that tasks gave different roots ties those roots together, and such ties are the far fewer
 edges of the next pass. Roots are chosen by a hash, which shrinks even one long chain by a constant
 factor per pass. The result does not depend on how edges are dealt, so a hub's may be split.
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Two passes under one hash let every node see all of its neighbours' priorities.
         priorities = [F.xxhash64(F.lit(pass_no // 2), end) for end in ("hub", "node")]
         dealt = edges.distinct().hint("rebalance", "hub").select("hub", "node", *priorities)
-        roots = dealt.mapInArrow(_contract, schema_of(node=node_type, root=node_type))
+        roots = dealt.mapInArrow(_collapse, schema_of(node=node_type, root=node_type))
         # A node gets at most one root from each task.
         roots = roots.groupBy("node").agg(F.collect_set("root").alias("roots"))
         roots = storage.materialize(roots, "components").withColumn("root", F.array_min("roots"))
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node of one task's edges at the node of least priority that it is linked to."""
     batches = list(batches)
     if not batches:

@@ -52,7 +52,8 @@ def _fill(
     def fill_bins(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["size", "item"], ascending=False, ignore_index=True)
         bins = part.groupby(pd.Series(assign(part["size"].tolist(), capacity)))
-        return part.assign(bin=bins["item"].transform("min"), bin_size=bins["size"].transform("sum"))
+        least_item, total_size = bins["item"].transform("min"), bins["size"].transform("sum")
+        return part.assign(bin=least_item, bin_size=total_size)
 
     schema = StructType([*items.schema, *schema_of(bin=LONG, bin_size=LONG)])
     return items.groupBy(*by).applyInPandas(fill_bins, schema)

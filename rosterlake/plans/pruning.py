@@ -1,8 +1,15 @@
 """How much of a partitioned table a query reads."""
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from rosterlake.schemas import LONG, STRING, schema_of
+
+_SCAN = schema_of(partition_filters=STRING, folders_read=LONG, files_read=LONG, files_listed=LONG)
 
 
 class FileScan(NamedTuple):
@@ -34,3 +41,13 @@ def file_scans(query: DataFrame) -> list[FileScan]:
         for node in nodes
         if node.getClass().getSimpleName() == "FileSourceScanExec"
     ]
+
+
+def pruning_report(query: DataFrame) -> DataFrame:
+    """One row per file scan of ``query``, beside the number of ``rows_found`` and the ``plan``."""
+    scans = json.dumps([scan._asdict() for scan in file_scans(query)])
+    return query.agg(F.count("*").alias("rows_found")).select(
+        F.inline_outer(F.from_json(F.lit(scans), ArrayType(_SCAN))),
+        "rows_found",
+        F.lit(plan_text(query)).alias("plan"),
+    )

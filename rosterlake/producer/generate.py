@@ -38,7 +38,8 @@ def generate_files(
     records_per_file: int = 0,
 ) -> str:
     """Replace the JSON-lines files in ``folder`` by ``count`` made-up users; return their path."""
-    return write_records(generate_users(count, seed, cities, words, today), folder, records_per_file)
+    users = generate_users(count, seed, cities, words, today)
+    return write_records(users, folder, records_per_file)
 
 
 def generate_users(

@@ -14,7 +14,9 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     """
     kind, line_no = F.col("line_kind"), F.col("line_no")
     in_file = BlockedWindow.by_position(["file_name"], "line_no")
-    totals = {f"{name}_count": in_file.total(F.count_if(kind == name), F.sum) for name in LINE_KINDS}
+    totals = {
+        f"{name}_count": in_file.total(F.count_if(kind == name), F.sum) for name in LINE_KINDS
+    }
     first_bad = F.min(F.when(kind.isin("blank", "malformed"), line_no))
     totals["first_bad_line"] = in_file.total(first_bad, F.min)
     publishable = F.coalesce(line_no < F.col("first_bad_line"), F.lit(True))

@@ -4,3 +4,32 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Wha
 write goes to a new scratch folder. Where plain SQL can state the result, a ``*_SQL`` constant
 follows the query; it is written for DuckDB, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of this package by name."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(listed.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == listed.name and _is_query(function):
+                found[name] = function
+    return found
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+    )

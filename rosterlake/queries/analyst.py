@@ -3,18 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rosterlake.plans.pruning import file_scans, plan_text
+from rosterlake.plans.pruning import pruning_report
 from rosterlake.queries import relations as sql
-from rosterlake.queries.history import read_history
+from rosterlake.queries.inputs import read_history, stored_history
 from rosterlake.queries.views import COUNTRY, STATE
 from rosterlake.reports.population import age_profile, place_rollup
-from rosterlake.sources.datasets import read_dataset
-from rosterlake.storage import scratch_folder
 from rosterlake.table import catalog
-from rosterlake.table.loads import import_history
-from rosterlake.table.users import users_table
 
 AGE_DAY = date(2025, 3, 15)
 STATE_STATEMENT = f"SELECT * FROM users WHERE country = '{COUNTRY}' AND state = '{STATE}'"
@@ -26,15 +21,9 @@ BACKLOG_STATEMENT = """
 """
 
 
-def _store_and_register(spark: SparkSession, data_dir: str) -> None:
-    table = users_table(spark, scratch_folder(spark, "users"))
-    import_history(table, *read_history(spark, data_dir))
-    catalog.register_table(table.snapshot())
-
-
 def register_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table, register its views, find them in the catalog and count them by SQL."""
-    _store_and_register(spark, data_dir)
+    catalog.register_table(stored_history(spark, data_dir).snapshot())
     return catalog.summarize_views(spark)
 
 
@@ -49,18 +38,15 @@ VIEW_SIZES_SQL = " UNION ALL ".join(
 def explain_partition_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table and explain a query for one state: a row per file scan with the files that
     it reads and those it could have read, beside the plan and the number of rows found."""
-    _store_and_register(spark, data_dir)
-    query = spark.sql(STATE_STATEMENT)
-    scans = spark.createDataFrame(
-        [(number, *scan) for number, scan in enumerate(file_scans(query), start=1)],
-        "scan_no int, partition_filters string, folders_read long, files_read long, files_listed long",
-    )
-    rows_found = query.agg(F.count("*")).scalar()
-    return scans.withColumns({"rows_found": rows_found, "plan": F.lit(plan_text(query))})
+    catalog.register_table(stored_history(spark, data_dir).snapshot())
+    return pruning_report(spark.sql(STATE_STATEMENT))
 
 
 def run_adhoc_sql(
-    spark: SparkSession, data_dir: str, statement: str = BACKLOG_STATEMENT, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = BACKLOG_STATEMENT,
+    output: str | None = None,
 ) -> DataFrame:
     """Run any SQL on ``users``, ``users_ro`` and ``users_rt``; with ``output``, save its rows.
 
@@ -70,7 +56,9 @@ def run_adhoc_sql(
     return catalog.run_sql(spark, statement, output)
 
 
-STATE_BACKLOG_SQL = f"WITH users_rt AS {sql.CURRENT}, users_ro AS {sql.COMPACTED} {BACKLOG_STATEMENT}"
+STATE_BACKLOG_SQL = f"""
+    WITH users_rt AS {sql.CURRENT}, users_ro AS {sql.COMPACTED} {BACKLOG_STATEMENT}
+"""
 
 
 def sql_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

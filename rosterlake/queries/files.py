@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.maintenance.compaction import IN_PROPORTION
 from rosterlake.producer.generate import generate_files
 from rosterlake.producer.publish import publish_lines
 from rosterlake.producer.validate import validate_lines
@@ -17,8 +16,7 @@ from rosterlake.sources.lines import read_records
 from rosterlake.sources.log import FolderLog
 from rosterlake.sources.messages import decode_messages
 from rosterlake.storage import scratch_folder
-from rosterlake.streaming.batches import AVAILABLE_NOW
-from rosterlake.streaming.ingest import start_ingest
+from rosterlake.streaming.ingest import catch_up
 from rosterlake.table.catalog import register_table
 from rosterlake.table.exports import export_json_lines
 from rosterlake.table.loads import bulk_load_lines
@@ -75,8 +73,7 @@ def files_to_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
     log, table = FolderLog(spark, f"{work}/log"), users_table(spark, f"{work}/users")
     checkpoint = f"{work}/checkpoint"
     publish_lines(read_dataset(spark, data_dir, "user_lines"), log)
-    messages = log.stream(checkpoint)
-    start_ingest(messages, table, checkpoint, AVAILABLE_NOW, upkeep=IN_PROPORTION).awaitTermination()
+    catch_up(log.stream(checkpoint), table, checkpoint)
     register_table(table.snapshot())
     return spark.sql(f"SELECT {', '.join(USER_FIELDS)} FROM users_rt")
 

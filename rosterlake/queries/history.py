@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.queries import relations as sql
+from rosterlake.queries.inputs import read_history
 from rosterlake.reports import changes
 from rosterlake.schemas import USER_FIELDS
 from rosterlake.sources.datasets import read_dataset
@@ -14,12 +15,6 @@ EARLIER = datetime(2025, 3, 8, tzinfo=timezone.utc)
 LATER = datetime(2025, 3, 12, tzinfo=timezone.utc)
 
 
-def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored versions and the commits that wrote them."""
-    versions = read_dataset(spark, data_dir, "user_versions")
-    return versions, read_dataset(spark, data_dir, "table_commits")
-
-
 def commit_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's row counter, rebuilt per commit, per run and over the table's life."""
     return changes.commit_totals(*read_history(spark, data_dir))

@@ -7,17 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import periods
-from rosterlake.maintenance.compaction import IN_PROPORTION
 from rosterlake.operators.ranges import range_number
 from rosterlake.queries import relations as sql
 from rosterlake.schemas import USER_FIELDS, USER_KEY
 from rosterlake.sources.datasets import dataset_path, read_dataset, stream_dataset
 from rosterlake.sources.log import FolderLog
 from rosterlake.storage import scratch_folder
-from rosterlake.streaming.batches import AVAILABLE_NOW
-from rosterlake.streaming.ingest import start_ingest, start_upserts
+from rosterlake.streaming.ingest import catch_up, start_ingest, start_upserts
 from rosterlake.streaming.replay import replay
-from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.loads import import_versions
 from rosterlake.table.users import as_view, users_table
 
@@ -35,15 +32,11 @@ def daily_batches(messages: DataFrame) -> list[DataFrame]:
     return [messages.where(day) for day in periods(F.col("log_time"), [SECOND_DAY, THIRD_DAY])]
 
 
-def _catch_up(messages: DataFrame, table: KeyedTable, checkpoint: str) -> None:
-    start_ingest(messages, table, checkpoint, AVAILABLE_NOW, upkeep=IN_PROPORTION).awaitTermination()
-
-
 def ingest_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole log into a new users table and return its real-time view."""
     work = scratch_folder(spark, "ingest")
     table = users_table(spark, f"{work}/users")
-    _catch_up(stream_dataset(spark, data_dir, "user_log"), table, f"{work}/checkpoint")
+    catch_up(stream_dataset(spark, data_dir, "user_log"), table, f"{work}/checkpoint")
     users = as_view(table.snapshot().realtime())
     return users.select(*USER_FIELDS, "partition_path", "ingestion_time")
 
@@ -53,7 +46,7 @@ def ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "ingest")
     table, checkpoint = users_table(spark, f"{work}/users"), f"{work}/checkpoint"
     log = FolderLog(spark, dataset_path(data_dir, "user_log"))
-    _catch_up(log.stream(checkpoint, start=SECOND_DAY), table, checkpoint)
+    catch_up(log.stream(checkpoint, start=SECOND_DAY), table, checkpoint)
     return table.snapshot().realtime().select(*WINNER_COLUMNS)
 
 
@@ -99,9 +92,9 @@ def ingest_after_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFram
     work = scratch_folder(spark, "ingest")
     table = users_table(spark, f"{work}/users")
     messages, sent = stream_dataset(spark, data_dir, "user_log"), F.col("log_time")
-    _catch_up(messages.where(sent < F.lit(THIRD_DAY)), table, f"{work}/lost-checkpoint")
+    catch_up(messages.where(sent < F.lit(THIRD_DAY)), table, f"{work}/lost-checkpoint")
     end_of_first_run = table.journal.head().commit_no
-    _catch_up(messages.where(sent >= F.lit(SECOND_DAY)), table, f"{work}/new-checkpoint")
+    catch_up(messages.where(sent >= F.lit(SECOND_DAY)), table, f"{work}/new-checkpoint")
     run_no = F.when(F.col("commit_no") > end_of_first_run, 2).otherwise(1)
     return table.snapshot().realtime().select(*WINNER_COLUMNS, run_no.alias("run_no"))
 

@@ -37,7 +37,7 @@ OFFSET_GAPS_SQL = """
 
 
 def log_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of order messages arrive, to judge how long a stream should wait for them."""
+    """How far out of order messages arrive, to decide how long a stream should wait for them."""
     return log_health.lateness_bands(read_dataset(spark, data_dir, "user_log"))
 
 

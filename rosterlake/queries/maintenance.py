@@ -12,19 +12,17 @@ from rosterlake.maintenance.compaction import compact_with_report
 from rosterlake.maintenance.sizing import resize_files
 from rosterlake.operators.bloom import probe_filters, write_filters
 from rosterlake.queries import relations as sql
-from rosterlake.queries.history import read_history
-from rosterlake.queries.upserts import stored_users
+from rosterlake.queries.inputs import stored_history, stored_users
 from rosterlake.schemas import PLACE, USER_KEY
 from rosterlake.sources.datasets import read_dataset
 from rosterlake.storage import materialize, scratch_folder
-from rosterlake.table.loads import import_history
 from rosterlake.table.users import as_table_rows, users_table
 from rosterlake.table.versions import current_rows
 
 LOAD_CUTS = (datetime(2025, 3, 8, tzinfo=timezone.utc), datetime(2025, 3, 14, tzinfo=timezone.utc))
 RANGE_COLUMNS = ("dob", "zipcode")
 RANGE_SLICES = 64
-NAMES_FROM, NAMES_BELOW = "Ka", "Kb"
+FROM_NAME, TO_NAME = "Ka", "Kb"
 
 # The versions that one commit wrote to one partition make up a file.
 _FILE_KEY = ("commit_id", *PLACE)
@@ -32,9 +30,7 @@ _FILE_KEY = ("commit_id", *PLACE)
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the base and its pending changes, compact them and report on each partition."""
-    table = users_table(spark, scratch_folder(spark, "users"))
-    import_history(table, *read_history(spark, data_dir))
-    return compact_with_report(table)
+    return compact_with_report(stored_history(spark, data_dir))
 
 
 COMPACTED_PARTITIONS_SQL = f"""
@@ -133,16 +129,16 @@ def skip_files_by_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = read_dataset(spark, data_dir, "user_versions")
     folder = scratch_folder(spark, "stats")
     stats = statistics.write_column_stats(versions, _FILE_KEY, folder, ["firstname"])
-    return statistics.count_in_range(versions, stats, _FILE_KEY, "firstname", NAMES_FROM, NAMES_BELOW)
+    return statistics.count_in_range(versions, stats, _FILE_KEY, "firstname", FROM_NAME, TO_NAME)
 
 
 FILES_TO_SEARCH_SQL = f"""
     SELECT commit_id, {sql.PLACE_LIST}, min(firstname) AS min_value, max(firstname) AS max_value,
            count(*) AS row_count,
-           count(*) FILTER (firstname >= '{NAMES_FROM}' AND firstname < '{NAMES_BELOW}')
+           count(*) FILTER (firstname >= '{FROM_NAME}' AND firstname < '{TO_NAME}')
                AS match_count
     FROM user_versions GROUP BY ALL
-    HAVING min_value < '{NAMES_BELOW}' AND max_value >= '{NAMES_FROM}'
+    HAVING min_value < '{TO_NAME}' AND max_value >= '{FROM_NAME}'
 """
 
 

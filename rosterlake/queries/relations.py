@@ -27,7 +27,8 @@ def cleaned(rows: str) -> str:
 def is_json(text: str) -> str:
     """Whether ``text`` is standard JSON; DuckDB alone allows trailing commas, NaN and infinity."""
     outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
-    return rf"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[}}\]]|nan|inf'))"
+    extensions = r"(?i),\s*[}\]]|nan|inf"
+    return f"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '{extensions}'))"
 
 
 def with_fields(rows: str) -> str:
@@ -43,7 +44,8 @@ def with_fields(rows: str) -> str:
 def as_of(moment: object) -> str:
     """The table as readers saw it at ``moment``."""
     finished = f"outcome = 'completed' AND finished_at <= TIMESTAMPTZ '{moment}'"
-    visible = f"user_versions WHERE commit_id IN (SELECT commit_id FROM table_commits WHERE {finished})"
+    commits = f"SELECT commit_id FROM table_commits WHERE {finished}"
+    visible = f"user_versions WHERE commit_id IN ({commits})"
     return winners(visible, KEY, "ingestion_time, version_id")
 
 

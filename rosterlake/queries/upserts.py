@@ -6,20 +6,10 @@ from pyspark.sql import functions as F
 from rosterlake.functions.places import partition_path
 from rosterlake.maintenance.repair import repair_states
 from rosterlake.queries import relations as sql
+from rosterlake.queries.inputs import stored_users
 from rosterlake.schemas import USER_FIELDS, USER_KEY
 from rosterlake.sources.datasets import read_dataset
-from rosterlake.storage import scratch_folder
 from rosterlake.table import loads
-from rosterlake.table.keyed import KeyedTable
-from rosterlake.table.users import users_table
-
-
-def stored_users(spark: SparkSession, data_dir: str, global_key: bool = False) -> KeyedTable:
-    """A new users table that holds the current stored versions."""
-    table = users_table(spark, scratch_folder(spark, "users"))
-    versions = read_dataset(spark, data_dir, "user_versions")
-    loads.import_versions(table, versions, global_key=global_key)
-    return table
 
 
 def backfill_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +50,13 @@ UPSERTED_USERS_SQL = f"""
     WITH rivals AS (
         SELECT {sql.FIELDS}, ingestion_time, [1, update_id] AS precedence FROM {sql.KEYED_UPDATES}
         UNION ALL SELECT {sql.FIELDS}, ingestion_time, [0, version_id] FROM user_versions),
-    judged AS (
+    labelled AS (
         SELECT *, CASE WHEN precedence[1] = 0 THEN 'kept'
                        WHEN min(precedence[1]) OVER (PARTITION BY {sql.KEY}) = 0 THEN 'updated'
                        ELSE 'inserted' END AS outcome
         FROM rivals)
     SELECT * EXCLUDE (precedence)
-    FROM {sql.winners("judged", sql.KEY, "ingestion_time, precedence")}
+    FROM {sql.winners("labelled", sql.KEY, "ingestion_time, precedence")}
 """
 
 

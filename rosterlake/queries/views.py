@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.places import lies_in
 from rosterlake.operators.latest import newest
 from rosterlake.queries import relations as sql
-from rosterlake.queries.history import read_history
+from rosterlake.queries.inputs import read_history
 from rosterlake.reports.population import find_users, previews
 from rosterlake.schemas import PLACE, USER_FIELDS, USER_KEY, VERSION_ORDER
 from rosterlake.sources.datasets import read_dataset

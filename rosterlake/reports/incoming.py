@@ -138,7 +138,7 @@ def partitions_touched(updates: DataFrame, versions: DataFrame) -> DataFrame:
     return (
         incoming.union(stored.select(*USER_KEY, F.lit(False)))
         .groupBy(*USER_KEY)
-        .agg(F.bool_or(is_incoming).alias("is_incoming"), F.bool_or(~is_incoming).alias("is_stored"))
+        .agg(F.some(is_incoming).alias("is_incoming"), F.some(~is_incoming).alias("is_stored"))
         .groupBy(*PLACE)
         .agg(
             F.count_if(is_incoming).alias("incoming_ids"),

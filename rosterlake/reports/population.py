@@ -40,12 +40,12 @@ def find_users(versions: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def previews(users: DataFrame, selections: Mapping[str, Column], rows_each: int) -> DataFrame:
     """Any ``rows_each`` rows for each named condition, with ``preview`` and ``row_no``."""
-    samples = [
+    shown = [
         users.where(condition).limit(rows_each).withColumn("preview", F.lit(name))
         for name, condition in selections.items()
     ]
     row_no = F.row_number().over(Window.partitionBy("preview").orderBy(*USER_KEY))
-    return reduce(DataFrame.union, samples).select("preview", row_no.alias("row_no"), *users.columns)
+    return reduce(DataFrame.union, shown).select("preview", row_no.alias("row_no"), *users.columns)
 
 
 def place_rollup(spark: SparkSession) -> DataFrame:
@@ -98,7 +98,8 @@ def write_user_sketches(versions: DataFrame, folder: str) -> DataFrame:
     A theta sketch keeps the smallest hashes, so it depends on the set of ids alone and not on
     their order or repeats. Ids are hashed first, because a sketch would skip the empty one.
     """
-    sketches = versions.groupBy("country", utc_date(F.col("ingestion_time")).alias("ingest_day")).agg(
+    ingest_day = utc_date(F.col("ingestion_time")).alias("ingest_day")
+    sketches = versions.groupBy("country", ingest_day).agg(
         F.count("*").alias("row_count"),
         F.theta_sketch_agg(F.xxhash64("id"), _SKETCH_SIZE_BITS).alias("sketch"),
     )

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT, Upkeep
+from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT, IN_PROPORTION, Upkeep
 from rosterlake.sources.messages import decode_messages, rejected, storable
-from rosterlake.streaming.batches import DEFAULT_TRIGGER, cached, start_batches
+from rosterlake.streaming.batches import AVAILABLE_NOW, DEFAULT_TRIGGER, cached, start_batches
 from rosterlake.table.journal import BatchId, Commit
 from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.loads import upsert_updates
@@ -77,6 +77,12 @@ def start_ingest(
     return start_batches(stamped_messages, ingest, checkpoint, trigger)
 
 
+def catch_up(messages: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+    """Ingest the messages that are waiting now, compacting as suits a backlog, and stop."""
+    query = start_ingest(messages, table, checkpoint, AVAILABLE_NOW, upkeep=IN_PROPORTION)
+    query.awaitTermination()
+
+
 def start_upserts(
     updates: DataFrame,
     table: KeyedTable,

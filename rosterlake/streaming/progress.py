@@ -56,7 +56,7 @@ class IngestProgress:
                 F.count("*").alias("partition_count"),
             )
         )
-        by_day = BlockedWindow([], ["batch_start"], utc_date(F.col("batch_start")))
+        by_day = BlockedWindow([], ["batch_start"], F.unix_date(utc_date(F.col("batch_start"))))
         report = by_day.apply(
             intervals,
             position=by_day.running_sum(F.lit(1)),

@@ -139,10 +139,10 @@ class KeyedTable:
         commit = head.successor(kind, batch, rows_in=accepted + quarantined, **facts)
         return self.journal.append(commit)
 
-    def _write(self, head: Commit, file_kind: str, rows: DataFrame) -> tuple[Write, int]:
+    def _write(self, head: Commit, kind: str, rows: DataFrame) -> tuple[Write, int]:
         """Write rows for the commit after ``head``; also return their sum of ``input_rows``."""
         layout = self.layout
-        folder = storage.new_folder(self.data_folder, f"write={head.commit_no + 1:010d}-{file_kind}")
+        folder = storage.new_folder(self.data_folder, f"write={head.commit_no + 1:010d}-{kind}")
         # Counted in the job's last stage, where Spark counts a retried task only once.
         counts = Observation()
         totals = F.count("*").alias("rows"), F.sum("input_rows").alias("input_rows")

@@ -20,9 +20,12 @@ USERS_LAYOUT = TableLayout(
 )
 
 
-def users_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The users table in ``folder``."""
-    return KeyedTable(spark, folder, USERS_LAYOUT)
+def users_table(spark: SparkSession, folder: str, *, must_exist: bool = False) -> KeyedTable:
+    """The users table in ``folder``. Without commits it is empty, or an error if it must exist."""
+    table = KeyedTable(spark, folder, USERS_LAYOUT)
+    if must_exist and table.journal.head().commit_no == 0:
+        raise FileNotFoundError(f"there is no table in {folder}")
+    return table
 
 
 def as_table_rows(records: DataFrame) -> DataFrame:
