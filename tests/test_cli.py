@@ -45,7 +45,8 @@ def test_from_generated_files_through_the_log_to_sql_and_back(spark, run, genera
     assert "-delta-" in run(f"clean {table}")
     run(f"sql 'SELECT id FROM users_ro' {table} --output {tmp_path}/ids")
     assert read_output(spark, f"{tmp_path}/ids").count() == 60
-    assert "reads 1 of 4 files" in run(f"""explain "FROM users WHERE state = 'Far_West'" {table}""")
+    one_state = shlex.quote("SELECT * FROM users WHERE state = 'Far_West'")
+    assert "reads 1 of 4 files" in run(f"explain {one_state} {table}")
 
     place = "--country Ostrevia --state Far_West --city Korvassa"
     run(f"snapshot {table} {place} --output {tmp_path}/snapshot")
@@ -77,4 +78,4 @@ def test_a_ready_made_query_runs_by_name(run, awkward_dir):
 
 def test_a_mistyped_table_is_an_error(run, tmp_path):
     with pytest.raises(FileNotFoundError):
-        run(f"sql 'FROM users' --table {tmp_path}/nothing")
+        run(f"sql 'TABLE users' --table {tmp_path}/nothing")
