@@ -9,7 +9,19 @@ from rosterlake.schemas import STRING, USER_FIELDS, schema_of
 
 # Spark accepts these two extensions by default; standard JSON has neither.
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+
+# Listed one by one, because Java tests a list of characters twice as fast as a range.
+_CONTROL_CHARACTERS = "".join(rf"\x{code:02x}" for code in range(0x20))
+_UNESCAPED = rf'(?>[^"\\{_CONTROL_CHARACTERS}]*)'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+_STRING_BODY = f"{_UNESCAPED}(?:{_ESCAPE}{_UNESCAPED})*+"
+_STRING = f'"{_STRING_BODY}"'
+_PLAIN_MEMBER = rf'(?!"id": ?null)"[a-z_]{{1,64}}+": ?(?:{_STRING}|null)'
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
+# Far below the length at which Spark's parser refuses a string.
+_PLAIN_OBJECT_BYTES = 2**20
+# Each match starts where the last one ended, so none can start inside a string.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]+|{_STRING}(?=[ \t\r\n]*+:))*+){_STRING}'
 
 
 def evaluated_once(value: Column) -> Column:
@@ -40,6 +52,16 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*\z")
 
 
+def is_plain_record(text: Column) -> Column:
+    """Whether ``text`` is a flat JSON object of strings and nulls that has an id.
+
+    Nearly all records are, and this test is several times quicker than parsing. It is one-sided:
+    a text that fails it may still be a good record, and has to be parsed.
+    """
+    is_candidate = (F.octet_length(text) <= _PLAIN_OBJECT_BYTES) & text.contains('"id":')
+    return F.when(is_candidate, text.rlike(_PLAIN_OBJECT)).otherwise(False)
+
+
 def is_json_value(text: Column) -> Column:
     """Whether ``text`` is exactly one standard JSON value, white space aside.
 
@@ -50,7 +72,13 @@ def is_json_value(text: Column) -> Column:
     digest = F.md5(text)
     wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
     items = F.from_json(wrapped, "array<string>", _STANDARD_JSON)
-    return F.slice(items, 2, 2).eqNullSafe(F.array(digest))
+    is_whole = F.slice(items, 2, 2).eqNullSafe(F.array(digest))
+    return F.coalesce(F.when(is_plain_record(text), True), is_whole)
+
+
+def json_shape(text: Column) -> Column:
+    """``text`` with its string values emptied. Names, types and flaws stay as they are."""
+    return F.regexp_replace(text, _NEXT_STRING_VALUE, '$1""')
 
 
 def member_types(text: Column) -> Column:
@@ -59,7 +87,7 @@ def member_types(text: Column) -> Column:
     Parsed as text, ``"1"`` and ``1`` look alike, so every string literal first gets a leading
     ``s``. The first character of a value then gives its type away.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+    marked = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
     members = F.map_entries(F.from_json(marked, "map<string,string>", _STANDARD_JSON))
 
     def describe(member: Column) -> Column:

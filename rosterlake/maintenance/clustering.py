@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake import storage
+from rosterlake.functions.records import evaluated_once
 from rosterlake.operators.blocked import BlockedWindow
-from rosterlake.operators.ranges import range_number
+from rosterlake.operators.ranges import range_number, sample_for_bounds
 from rosterlake.sources.partitioned import gather_partitions, read_partitions, write_partitions
 
 _Z_VALUE_BITS = 63
 _RANK_CODE_BITS = 16
-_QUANTILE_CODE_BITS = 8
 
 
 def interleave(codes: Sequence[str], bits: int) -> Column:
@@ -36,7 +36,7 @@ def write_z_ordered(
 
     Each distinct value of a column gets its own evenly spaced code, which suits columns with few
     values. ``key`` spreads the rows of a hot Z-value over several files. Without ``files``, Spark
-    picks their number from the size of the data.
+    picks their number from the size of the data. ``rows`` is scanned several times.
     """
     bits = _code_bits(columns, _RANK_CODE_BITS)
     dictionary = _rank_codes(rows, columns, bits)
@@ -58,14 +58,18 @@ def write_clustered(
 
     Values are coded by their quantile, which suits columns with many values and needs no
     dictionary. ``key`` splits rows that share a point of the curve. A slice is a folder with as
-    many files as its size calls for. ``rows`` is scanned several times, so it should be stored.
+    many files as its size calls for. ``rows`` is scanned several times.
     """
-    bits = _code_bits(columns, _QUANTILE_CODE_BITS)
+    # As many quantiles as slices, which tells slices apart even if the columns rise together.
+    bits = _code_bits(columns, max(slices - 1, 1).bit_length())
     codes = {f"_code_{n}": range_number(rows, [name], 2**bits) for n, name in enumerate(columns)}
-    curve = {"_z_value": interleave(list(codes), bits), "_spread": F.xxhash64(*key)}
-    coded = rows.withColumns(codes).withColumns(curve)
-    slice_no = range_number(coded, list(curve), slices).alias("slice_no")
-    sliced = coded.select(*rows.columns, slice_no)
+    point = interleave(list(codes), bits) + F.xxhash64(*key) / 2.0**64
+
+    def on_curve(some_rows: DataFrame) -> DataFrame:
+        return some_rows.withColumns(codes).withColumn("_point", evaluated_once(point))
+
+    slice_no = range_number(on_curve(sample_for_bounds(rows, slices)), ["_point"], slices)
+    sliced = on_curve(rows).select(*rows.columns, slice_no.alias("slice_no"))
     write_partitions(gather_partitions(sliced, ["slice_no"]), folder, ["slice_no"], columns)
     return read_partitions(rows.sparkSession, folder, sliced.schema, ["slice_no"])
 

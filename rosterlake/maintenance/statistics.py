@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.sources.outputs import replace_table
+from rosterlake.table.snapshot import Snapshot
 
 INDEXED_COLUMNS = ("firstname", "email", "country", "state", "city")
 
@@ -33,8 +34,7 @@ def write_column_stats(
 
 def files_in_range(stats: DataFrame, column: str, low: str, high: str) -> DataFrame:
     """The index rows of the files that may hold a value from ``low`` up to, not at, ``high``."""
-    overlaps = (F.col("min_value") < high) & (F.col("max_value") >= low)
-    chosen = stats.where((F.col("column_name") == column) & overlaps)
+    chosen = stats.where((F.col("column_name") == column) & _overlaps(low, high))
     return chosen.drop("column_name", "null_count")
 
 
@@ -42,7 +42,43 @@ def count_in_range(
     rows: DataFrame, stats: DataFrame, file_key: Sequence[str], column: str, low: str, high: str
 ) -> DataFrame:
     """The files that ``stats`` chooses for a range search, each with its ``match_count``."""
-    in_range = (F.col(column) >= low) & (F.col(column) < high)
-    matches = rows.where(in_range).groupBy(*file_key).agg(F.count("*").alias("match_count"))
+    matching = rows.where(_in_range(column, low, high))
+    matches = matching.groupBy(*file_key).agg(F.count("*").alias("match_count"))
     chosen = files_in_range(stats, column, low, high)
     return chosen.join(matches, list(file_key), "left").fillna(0, ["match_count"])
+
+
+def index_base_files(snapshot: Snapshot, folder: str) -> DataFrame:
+    """Save the statistics of a stored table's base files, by ``folder`` and ``file_path``."""
+    levels = len(snapshot.layout.partition_by) + 1
+    below_data = F.substring_index("file_path", "/", -(levels + 1))
+    rows = snapshot.base_files().withColumn("folder", F.substring_index(below_data, "/", levels))
+    return write_column_stats(rows, ["folder", "file_path"], folder)
+
+
+def search_base(
+    snapshot: Snapshot, stats: DataFrame, column: str, low: str, high: str
+) -> DataFrame:
+    """The base rows with a value from ``low`` up to, not at, ``high``.
+
+    A folder is not opened if :func:`index_base_files` rules out all of its files. Folders written
+    since then are all read, so an outdated index costs time and never rows.
+    """
+    verdicts = (
+        stats.where(F.col("column_name") == column)
+        .groupBy("folder")
+        .agg(F.count_if(_overlaps(low, high)).alias("candidates"))
+    )
+    # At most one name per partition, which is what a commit file lists too.
+    ruled_out = {row.folder for row in verdicts.where(F.col("candidates") == 0).collect()}
+    folders = [name for write in snapshot.commit.newest_bases() for name in write.folders()]
+    rows = snapshot.scan_folders([name for name in folders if name not in ruled_out])
+    return rows.where(_in_range(column, low, high))
+
+
+def _overlaps(low: str, high: str) -> Column:
+    return (F.col("min_value") < high) & (F.col("max_value") >= low)
+
+
+def _in_range(column: str, low: str, high: str) -> Column:
+    return (F.col(column) >= low) & (F.col(column) < high)

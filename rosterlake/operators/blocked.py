@@ -39,13 +39,14 @@ class BlockedWindow:
 
     ``block`` is an integer that never falls along ``order`` within a group. It may be null for a
     whole group, which is then left in one piece. The class methods choose it for the usual cases.
+    Without a ``block`` this is a plain window, for groups that are known to be small.
     """
 
-    def __init__(self, group: Sequence[str], order: Sequence[str], block: Column):
+    def __init__(self, group: Sequence[str], order: Sequence[str], block: Column | None = None):
         self._keys = [*group, _BLOCK]
         self._order = list(order)
         self._block = block
-        self._rows = Window.partitionBy(*self._keys).orderBy(*order)
+        self._rows = Window.partitionBy(*(group if block is None else self._keys)).orderBy(*order)
         self._blocks = Window.partitionBy(*group)
 
     @classmethod
@@ -67,6 +68,10 @@ class BlockedWindow:
         blocks = _BLOCKS_PER_TASK * shuffle_width(rows.sparkSession)
         return cls(group, [], F.pmod(F.xxhash64(*salt), F.lit(blocks)))
 
+    def is_cut(self) -> Column:
+        """Whether a row's group is cut into blocks."""
+        return F.lit(self._block).isNotNull()
+
     def apply(
         self, rows: DataFrame, summarized: DataFrame | None = None, **measures: Measure
     ) -> DataFrame:
@@ -76,7 +81,9 @@ class BlockedWindow:
         """
         block = self._block
         if any(measure.needs_carry for measure in measures.values()):
-            block = F.coalesce(block, F.lit(0))
+            block = F.coalesce(F.lit(block), F.lit(0))
+        if block is None:
+            return rows.withColumns({name: measures[name].finish(F.lit(None)) for name in measures})
         carried = {f"_carried_{name}": measure for name, measure in measures.items()}
         carries = (
             (rows if summarized is None else summarized)

@@ -1,77 +1,39 @@
-"""One Bloom filter per partition, stored as a table and probed with a join.
+"""Bloom filters as tables, built by an aggregation and probed by a join.
 
 The filters are split-block filters: a key sets eight bits in one 256-bit block, and each block is
-a row. A filter of any size is thus built by a plain aggregation, and no task ever holds a whole
-one. Filter sizes are powers of two, so a key is looked up once per size in use, not once per
-partition.
+a row. A filter of any size is thus built in parallel, and no task has to hold a whole one.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake import storage
-from rosterlake.session import shuffle_width
-from rosterlake.sources.outputs import replace_table
-
 # With ten keys or fewer to a block on average, about one absent key in 10,000 passes.
-_KEYS_PER_BLOCK = 10
-_WORDS = ("word_0", "word_1", "word_2", "word_3")
-_JOIN_KEYS_PER_TASK = 8
-
-
-def write_filters(rows: DataFrame, partition_by: Sequence[str], key: str, folder: str) -> DataFrame:
-    """Save a filter of the ``key`` values of each partition, and read that index back."""
-    blocks_needed = F.greatest(F.approx_count_distinct(key) / _KEYS_PER_BLOCK, F.lit(1))
-    level = F.ceil(F.log2(blocks_needed)).cast("int").alias("level")
-    levels = storage.materialize(rows.groupBy(*partition_by).agg(level), "filter-sizes")
-    blocks = (
-        _hashed(rows.select(*partition_by, key), key)
-        .join(levels, list(partition_by))
-        .groupBy(*partition_by, "level", _block_no())
-        .agg(*(F.bit_or(mask).alias(word) for word, mask in _masks().items()))
-    )
-    return replace_table(blocks, folder)
-
-
-def probe_filters(
-    filters: DataFrame, partition_by: Sequence[str], wanted: DataFrame, key: str
-) -> DataFrame:
-    """Each distinct wanted key with every partition whose filter may hold it."""
-    # A filter of few blocks would draw all keys to few tasks. Repeating its blocks gives a larger
-    # filter with the same answers.
-    floor = (_JOIN_KEYS_PER_TASK * shuffle_width(filters.sparkSession) - 1).bit_length()
-    copies = F.sequence("block_no", F.greatest("block_no", F.lit(2**floor - 1)), _block_count())
-    level = F.greatest("level", F.lit(floor))
-    blocks = filters.withColumn("block_no", F.explode(copies)).withColumn("level", level)
+KEYS_PER_BLOCK = 10
+HASH_COLUMNS = ("_slot", "_bits")
 
-    levels = filters.agg(F.collect_set(level)).scalar()  # at most 63 values
-    probes = (
-        _hashed(wanted.select(key).dropna().distinct(), key)
-        .withColumn("levels", levels)
-        .withColumn("level", F.explode("levels"))
-        .select(key, "bits", "level", _block_no())
-    )
-    all_set = [F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items()]
-    hits = probes.join(blocks, ["level", "block_no"]).where(reduce(Column.__and__, all_set))
-    return hits.select(key, *partition_by)
+_BIT = "shiftleft(1L, int(shiftright(_bits, {}) & 63))"
+# Two bits for each word of a block, each chosen by six bits of the key's hash.
+_MASKS = {f"word_{n}": f"({_BIT.format(12 * n)} | {_BIT.format(12 * n + 6)})" for n in range(4)}
 
 
-def _hashed(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumns({"slot": F.xxhash64(key), "bits": F.xxhash64(F.lit("bits"), key)})
+def with_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` with the two hashes of ``key`` that the other functions here refer to."""
+    hashes = F.xxhash64(*key), F.xxhash64(F.lit("bits"), *key)
+    return rows.withColumns(dict(zip(HASH_COLUMNS, hashes)))
 
 
-def _block_count() -> Column:
-    return F.expr("shiftleft(1L, level)")
+def block_of(block_count: Column) -> Column:
+    """The number of the row's block in a filter of ``block_count`` blocks."""
+    return F.pmod("_slot", block_count)
 
 
-def _block_no() -> Column:
-    return F.pmod("slot", _block_count()).alias("block_no")
+def block_words() -> list[Column]:
+    """The aggregates that make a block out of the rows that fall into it."""
+    return [F.expr(f"bit_or({mask}) AS {word}") for word, mask in _MASKS.items()]
 
 
-def _masks() -> dict[str, Column]:
-    """Two bits for each word of a block, each chosen by six bits of the key's hash."""
-    bit = "shiftleft(1L, int(shiftright(bits, {}) & 63))".format
-    return {word: F.expr(f"{bit(12 * n)} | {bit(12 * n + 6)}") for n, word in enumerate(_WORDS)}
+def may_contain() -> Column:
+    """Whether the block that a row was joined to has all of the row's bits."""
+    return F.expr(" AND ".join(f"(~{word} & {mask}) = 0" for word, mask in _MASKS.items()))

@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def newest_first(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """A window over the rows of each key, from the greatest in ``order`` down to nulls."""
+    return Window.partitionBy(*key).orderBy(*map(F.desc, order))
+
+
 def newest(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int, rank: str
 ) -> DataFrame:
@@ -14,8 +19,8 @@ def newest(
     Spark applies a limit on ``row_number`` before the shuffle too, so a hot key sends only
     ``count`` rows from each task. Filters on the key and column pruning still reach the scan.
     """
-    ranking = Window.partitionBy(*key).orderBy(*map(F.desc, order))
-    return rows.withColumn(rank, F.row_number().over(ranking)).where(F.col(rank) <= count)
+    position = F.row_number().over(newest_first(key, order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,29 +1,53 @@
-"""Set aside the rows that a job cannot need before it shuffles a large table."""
+"""Set aside the rows that a job cannot need before it shuffles a large table.
+
+A summary of the wanted keys is broadcast, in a form whose size has a fixed bound whatever the keys
+hold: their hashes if they are few, a Bloom filter if they are many, and nothing beyond that.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys are broadcast as 8-byte hashes, so this count bounds the size whatever the keys hold.
-MAX_BROADCAST_KEYS = 2_000_000
+from rosterlake.operators import bloom
+
+# A hash has 8 bytes, which makes 16 MB at most.
+MAX_BROADCAST_HASHES = 2_000_000
+# A block has 40 bytes, which makes 80 MiB at most.
+MAX_BROADCAST_BLOCKS = 2**21
+# With this many keys the largest filter lets about one other key in seven pass.
+MAX_BROADCAST_KEYS = 100_000_000
 
 
 def split_by_keys(
     rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows``, without a shuffle, into those that may have a wanted key and the rest.
+    """Split ``rows``, without shuffling them, into those that may have a wanted key and the rest.
 
     ``wanted_count`` must be at least the number of rows in ``wanted``. If they are too many to
-    broadcast, every row counts as a possible match.
+    broadcast in any form, every row counts as a possible match.
     """
     if wanted_count > MAX_BROADCAST_KEYS:
         return rows, rows.limit(0)
-    hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("_wanted")))
-    matches = F.xxhash64(*key) == F.col("_wanted")
-    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
+    summary, matches = _summarize(wanted, key, wanted_count)
+    hashed = bloom.with_hashes(rows, key)
+    return (
+        hashed.join(F.broadcast(summary), matches, "left_semi").drop(*bloom.HASH_COLUMNS),
+        hashed.join(F.broadcast(summary), matches, "left_anti").drop(*bloom.HASH_COLUMNS),
+    )
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows with a wanted key, and all rows of some other keys; an exact join must follow."""
     return split_by_keys(rows, wanted, key, wanted.count())[0]
+
+
+def _summarize(wanted: DataFrame, key: Sequence[str], count: int) -> tuple[DataFrame, Column]:
+    """The rows to broadcast, and the condition under which one of them matches a key."""
+    if count <= MAX_BROADCAST_HASHES:
+        key_hash = F.xxhash64(*key)
+        return wanted.select(key_hash.alias("_wanted")), key_hash == F.col("_wanted")
+    block_no = bloom.block_of(F.lit(min(count // bloom.KEYS_PER_BLOCK, MAX_BROADCAST_BLOCKS)))
+    by_block = bloom.with_hashes(wanted, key).groupBy(block_no.alias("_block_no"))
+    matches = (block_no == F.col("_block_no")) & bloom.may_contain()
+    return by_block.agg(*bloom.block_words()), matches

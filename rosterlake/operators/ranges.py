@@ -1,7 +1,8 @@
 """Ranges of about equal row count, as a column that is the same in every scan and retry.
 
 ``repartitionByRange`` draws new bounds each time it runs and does not reveal them. Here they are
-drawn once and become a literal, so several branches of a plan agree on a row's range.
+drawn once and become a literal, so several branches of a plan agree on a row's range. Bounds come
+from a sample of fixed size; they decide where rows go, never whether a row counts.
 """
 
 from collections import Counter
@@ -17,14 +18,39 @@ _DRAWS_PER_RANGE = 64
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+def sample_for_bounds(rows: DataFrame, ranges: int) -> DataFrame:
+    """Enough randomly drawn rows to place the bounds of that many ranges."""
+    if not 1 <= ranges <= MAX_RANGES:
+        raise ValueError(f"the number of ranges must be from 1 to {MAX_RANGES}, not {ranges}")
+    share = min(1.0, _DRAWS_PER_RANGE * ranges / max(rows.count(), 1))
+    return rows.sample(share, seed=0)
+
+
+def range_number(rows: DataFrame, columns: Sequence[str], ranges: int) -> Column:
+    """A number from 0 to ``ranges - 1`` that rises with ``columns`` and splits ``rows`` evenly."""
+    return _bounds_reached(rows, columns, _draw_bounds(rows, columns, ranges, columns))
+
+
+def hot_group_range(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], ranges: int
+) -> Column:
+    """A number that rises with ``order`` within each group of over about ``1 / ranges`` of the
+    rows, and cuts it into pieces of about that size. It is null in all other groups."""
+    columns = [*group, *order]
+    bounds = _draw_bounds(rows, columns, ranges, group)
+    bounds_in = Counter(bound.group for bound in bounds)
+    hot = {group_hash for group_hash, count in bounds_in.items() if count > 1}
+    if not hot:
+        return F.lit(None).cast("int")
+    reached = _bounds_reached(rows, columns, [bound for bound in bounds if bound.group in hot])
+    return F.when(F.xxhash64(*group).isin(sorted(hot)), reached)
+
+
 def _draw_bounds(
     rows: DataFrame, columns: Sequence[str], ranges: int, group: Sequence[str]
 ) -> list[Row]:
     """Fewer than ``ranges`` bounds, each as JSON and with the hash of its ``group`` columns."""
-    if not 1 <= ranges <= MAX_RANGES:
-        raise ValueError(f"the number of ranges must be from 1 to {MAX_RANGES}, not {ranges}")
-    share = min(1.0, _DRAWS_PER_RANGE * ranges / max(rows.count(), 1))
-    drawn = rows.select(*columns).sample(share, seed=0)
+    drawn = sample_for_bounds(rows.select(*columns), ranges)
     positions = F.sequence(F.lit(0), F.lit(ranges - 1))
     starts = F.transform(positions, lambda n: F.get("drawn", F.floor(n * F.size("drawn") / ranges)))
     return (
@@ -43,30 +69,15 @@ def _bounds_reached(rows: DataFrame, columns: Sequence[str], bounds: Sequence[Ro
     text = "[" + ",".join(bound.json for bound in bounds) + "]"
     kind = ArrayType(rows.select(*columns).schema)
     ordered = F.sort_array(F.from_json(F.lit(text), kind, _MICROSECONDS))
-    steps = [2**power for power in range(len(bounds).bit_length(), -1, -1)]
+    value, reached_by_all = F.struct(*columns), 0
+    if len(columns) == 1:
+        # Bare values compare much faster than structs, but not with null: skip the null bounds.
+        value, ordered = F.col(columns[0]), ordered[columns[0]]
+        reached_by_all = sum(bound.json == "{}" for bound in bounds)
+    steps = [2**power for power in reversed(range(max(len(bounds), 1).bit_length()))]
 
     def advance(reached: Column, step: Column) -> Column:
-        passed = F.try_element_at(ordered, reached + step) <= F.struct(*columns)
+        passed = F.get(ordered, reached + step - 1) <= value
         return F.when(passed, reached + step).otherwise(reached)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
-def range_number(rows: DataFrame, columns: Sequence[str], ranges: int) -> Column:
-    """A number from 0 to ``ranges - 1`` that rises with ``columns`` and splits ``rows`` evenly."""
-    return _bounds_reached(rows, columns, _draw_bounds(rows, columns, ranges, columns))
-
-
-def hot_group_range(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], ranges: int
-) -> Column:
-    """A number that rises with ``order`` within each group of over about ``1 / ranges`` of the
-    rows, and cuts it into pieces of about that size. It is null in all other groups."""
-    columns = [*group, *order]
-    bounds = _draw_bounds(rows, columns, ranges, group)
-    bounds_in = Counter(bound.group for bound in bounds)
-    hot = {group_hash for group_hash, count in bounds_in.items() if count > 1}
-    if not hot:
-        return F.lit(None).cast("int")
-    reached = _bounds_reached(rows, columns, [bound for bound in bounds if bound.group in hot])
-    return F.when(F.xxhash64(*group).isin(sorted(hot)), reached)
+    return F.aggregate(F.lit(steps), F.lit(reached_by_all), advance)

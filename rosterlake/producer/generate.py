@@ -19,11 +19,14 @@ MIN_AGE = 20
 MAX_AGE = 30
 
 # The kinds of locale words, each with the word to use for a country that has none.
+# In a format, each # stands for a random digit.
 _FALLBACK_WORDS = {
     "firstname": "Alex",
     "lastname": "Sample",
     "street": "Main Street",
     "domain": "example.org",
+    "phone_format": "###-########",
+    "zipcode_format": "#####",
 }
 _RECORDS_PER_TASK = 1_000_000
 
@@ -60,6 +63,13 @@ def generate_users(
     def draw(purpose: str, below: Column | int) -> Column:
         return F.pmod(F.xxhash64(F.lit(f"{seed}/{purpose}"), "number"), F.lit(below))
 
+    def with_digits(kind: str) -> Column:
+        def fill(character: Column, position: Column) -> Column:
+            digit = F.pmod(F.xxhash64(F.lit(f"{seed}/{kind}"), "number", position), F.lit(10))
+            return F.when(character == "#", digit.cast("string")).otherwise(character)
+
+        return F.array_join(F.transform(F.split(kind, ""), fill), "")
+
     tasks = max(spark.sparkContext.defaultParallelism, count // _RECORDS_PER_TASK)
     records = spark.range(0, count, 1, tasks).toDF("number")
     records = records.withColumn("country_no", draw("country", country_count))
@@ -79,10 +89,10 @@ def generate_users(
     made_up = {
         "id": _as_uuid(F.md5(F.concat_ws("/", F.lit(str(seed)), "number"))),
         "email": F.format_string("%s%d@%s", mailbox, draw("email", 10_000), "domain"),
-        "phone": F.format_string("%03d-%08d", draw("area", 1_000), draw("line", 10**8)),
+        "phone": with_digits("phone_format"),
         "dob": F.date_sub(youngest, draw("dob", birth_days).cast("int")).cast("string"),
         "address": on_one_line(address),
-        "zipcode": F.format_string("%05d", draw("zipcode", 100_000)),
+        "zipcode": with_digits("zipcode_format"),
     }
     return records.withColumns(filled).withColumns(made_up).select(*USER_FIELDS)
 

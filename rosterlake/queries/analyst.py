@@ -35,11 +35,16 @@ VIEW_SIZES_SQL = " UNION ALL ".join(
 )
 
 
-def explain_partition_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the table and explain a query for one state: a row per file scan with the files that
-    it reads and those it could have read, beside the plan and the number of rows found."""
+def explain_partition_pruning(
+    spark: SparkSession, data_dir: str, statement: str = STATE_STATEMENT
+) -> DataFrame:
+    """Store the table and explain a query, by default one for a single state.
+
+    There is a row per file scan with the files that it reads and those it could have read, beside
+    the plan and the number of rows found.
+    """
     catalog.register_table(stored_history(spark, data_dir).snapshot())
-    return pruning_report(spark.sql(STATE_STATEMENT))
+    return pruning_report(spark.sql(statement))
 
 
 def run_adhoc_sql(
@@ -80,10 +85,10 @@ PLACE_ROLLUP_SQL = " UNION ALL ".join(
 )
 
 
-def sql_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_age_profile(spark: SparkSession, data_dir: str, today: date = AGE_DAY) -> DataFrame:
     """The age distribution of each state's users in the real-time view."""
     catalog.register_history(*read_history(spark, data_dir))
-    return age_profile(spark.table("users_rt"), AGE_DAY)
+    return age_profile(spark.table("users_rt"), today)
 
 
 AGE_PROFILE_SQL = rf"""

@@ -27,15 +27,17 @@ GENERATOR_SEED = 42
 GENERATION_DAY = date(2025, 3, 15)
 
 
-def generate_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_user_files(
+    spark: SparkSession, data_dir: str, seed: int = GENERATOR_SEED, today: date = GENERATION_DAY
+) -> DataFrame:
     """Make up one user for each waiting line, write them as JSON lines and read them back."""
     folder = generate_files(
         count=read_dataset(spark, data_dir, "user_lines").count(),
-        seed=GENERATOR_SEED,
+        seed=seed,
         folder=scratch_folder(spark, "generated"),
         cities=read_dataset(spark, data_dir, "city_states"),
         words=read_dataset(spark, data_dir, "locale_words"),
-        today=GENERATION_DAY,
+        today=today,
     )
     return read_records(spark, folder).select(*USER_FIELDS)
 

@@ -35,18 +35,20 @@ COMMIT_TOTALS_SQL = f"""
 """
 
 
-def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_as_of(spark: SparkSession, data_dir: str, moment: datetime = EARLIER) -> DataFrame:
     """The users as readers saw them at an earlier moment."""
-    users = rows_as_of(*read_history(spark, data_dir), EARLIER)
+    users = rows_as_of(*read_history(spark, data_dir), moment)
     return users.select(*USER_FIELDS, "ingestion_time", "commit_id")
 
 
 EARLIER_USERS_SQL = f"SELECT {sql.FIELDS}, ingestion_time, commit_id FROM {sql.as_of(EARLIER)}"
 
 
-def incremental_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_changes(
+    spark: SparkSession, data_dir: str, since: datetime = EARLIER, until: datetime = LATER
+) -> DataFrame:
     """The net inserts and updates between two moments, for a downstream reader."""
-    return changes.net_changes(*read_history(spark, data_dir), EARLIER, LATER)
+    return changes.net_changes(*read_history(spark, data_dir), since, until)
 
 
 NET_CHANGES_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import periods
+from rosterlake.maintenance.compaction import IN_PROPORTION
 from rosterlake.operators.ranges import range_number
 from rosterlake.queries import relations as sql
 from rosterlake.schemas import USER_FIELDS, USER_KEY
@@ -41,12 +42,14 @@ def ingest_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.select(*USER_FIELDS, "partition_path", "ingestion_time")
 
 
-def ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest as a consumer that joined at the end of the log when the second day began."""
+def ingest_from_latest(
+    spark: SparkSession, data_dir: str, joined_at: datetime = SECOND_DAY
+) -> DataFrame:
+    """Ingest as a consumer that started at the end of the log, as that was at ``joined_at``."""
     work = scratch_folder(spark, "ingest")
     table, checkpoint = users_table(spark, f"{work}/users"), f"{work}/checkpoint"
     log = FolderLog(spark, dataset_path(data_dir, "user_log"))
-    catch_up(log.stream(checkpoint, start=SECOND_DAY), table, checkpoint)
+    catch_up(log.stream(checkpoint, start=joined_at), table, checkpoint)
     return table.snapshot().realtime().select(*WINNER_COLUMNS)
 
 
@@ -113,7 +116,8 @@ def stream_upsert_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = read_dataset(spark, data_dir, "user_updates")
     batch_no = range_number(updates, ["update_id"], UPDATE_BATCHES)
     batches = [updates.where(batch_no == number) for number in range(UPDATE_BATCHES)]
-    upserts = partial(start_upserts, table=table, checkpoint=f"{work}/checkpoint")
+    checkpoint = f"{work}/checkpoint"
+    upserts = partial(start_upserts, table=table, checkpoint=checkpoint, upkeep=IN_PROPORTION)
     replay(batches, f"{work}/updates", upserts)
     return table.snapshot().realtime().select(*USER_KEY, "email", "ingestion_time", "update_id")
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.maintenance import listing
+from rosterlake.maintenance.cleaning import KEEP_VERSIONS
+from rosterlake.maintenance.sizing import MAX_FILE_BYTES
 from rosterlake.queries import relations as sql
 from rosterlake.sources.datasets import read_dataset
 from rosterlake.storage import scratch_folder
@@ -14,9 +16,11 @@ def _listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return files, read_dataset(spark, data_dir, "table_commits")
 
 
-def list_obsolete_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_obsolete_files(
+    spark: SparkSession, data_dir: str, keep_versions: int = KEEP_VERSIONS
+) -> DataFrame:
     """The files that cleaning may delete: superseded versions and leftovers of failed writes."""
-    return listing.obsolete_files(*_listing(spark, data_dir))
+    return listing.obsolete_files(*_listing(spark, data_dir), keep_versions)
 
 
 OBSOLETE_FILES_SQL = f"""
@@ -51,9 +55,11 @@ PENDING_CHANGES_SQL = f"""
 """
 
 
-def plan_small_file_merges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which small base files of each partition to merge into files of at most 128 MiB."""
-    return listing.plan_merges(*_listing(spark, data_dir))
+def plan_small_file_merges(
+    spark: SparkSession, data_dir: str, max_file_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
+    """Decide which small base files of each partition to merge into files within a size limit."""
+    return listing.plan_merges(*_listing(spark, data_dir), max_file_bytes)
 
 
 def sync_catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Compacting, cleaning, laying out and indexing the stored users."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,15 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import periods
 from rosterlake.maintenance import cleaning, clustering, statistics
-from rosterlake.maintenance.buckets import BucketedUsers
+from rosterlake.maintenance.buckets import BUCKETS, BucketedUsers
 from rosterlake.maintenance.compaction import compact_with_report
-from rosterlake.maintenance.sizing import resize_files
-from rosterlake.operators.bloom import probe_filters, write_filters
+from rosterlake.maintenance.key_filters import probe_filters, write_filters
+from rosterlake.maintenance.sizing import MAX_FILE_BYTES, resize_files
 from rosterlake.queries import relations as sql
 from rosterlake.queries.inputs import stored_history, stored_users
 from rosterlake.schemas import PLACE, USER_KEY
 from rosterlake.sources.datasets import read_dataset
-from rosterlake.storage import materialize, scratch_folder
+from rosterlake.storage import materialized, scratch_folder
 from rosterlake.table.users import as_table_rows, users_table
 from rosterlake.table.versions import current_rows
 
@@ -46,7 +47,9 @@ COMPACTED_PARTITIONS_SQL = f"""
 """
 
 
-def clean_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_old_versions(
+    spark: SparkSession, data_dir: str, keep_versions: int = cleaning.KEEP_VERSIONS
+) -> DataFrame:
     """Load and compact the versions period by period, clean, and list the bases still stored."""
     versions = as_table_rows(read_dataset(spark, data_dir, "user_versions"))
     table = users_table(spark, scratch_folder(spark, "users"))
@@ -55,7 +58,7 @@ def clean_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         table.upsert(versions.where(period))
         compaction = table.compact()
         compactions.append(compaction.commit_no if compaction else 0)
-    cleaning.clean(table)
+    cleaning.clean(table, keep_versions)
     round_no = F.array_position(F.lit(compactions), F.col("commit_no")).cast("int")
     stored = cleaning.stored_base_versions(table)
     return stored.select(*PLACE, round_no.alias("round_no"), "row_count", "is_newest")
@@ -76,10 +79,12 @@ KEPT_VERSIONS_SQL = f"""
 """
 
 
-def resize_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current users in files of at most 128 MiB, and measure each partition's files."""
+def resize_table_files(
+    spark: SparkSession, data_dir: str, max_file_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
+    """Store the current users in files within a size limit, and measure each partition's files."""
     table = stored_users(spark, data_dir)
-    sizes = resize_files(table)
+    sizes = resize_files(table, max_file_bytes)
     users = table.snapshot().read_optimized()
     newest = users.groupBy(*PLACE).agg(F.max("version_id").alias("newest_version"))
     return sizes.join(newest, list(PLACE)).select(
@@ -87,26 +92,34 @@ def resize_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bucket_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current users in eight buckets per partition and read them back."""
+def bucket_user_table(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
+    """Store the current users by partition and hash bucket of the id, and read them back."""
     users = current_rows(read_dataset(spark, data_dir, "user_versions"))
-    bucketed = BucketedUsers.write(users, scratch_folder(spark, "buckets"))
+    bucketed = BucketedUsers.write(users, scratch_folder(spark, "buckets"), buckets)
     return bucketed.read().select(*USER_KEY, "version_id", "bucket_no")
 
 
-def zorder_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current users in Z-order of their place and read them back."""
-    users = current_rows(read_dataset(spark, data_dir, "user_versions"))
-    copy = clustering.write_z_ordered(users, PLACE, USER_KEY, scratch_folder(spark, "z-order"))
+def zorder_rewrite(spark: SparkSession, data_dir: str, columns: Sequence[str] = PLACE) -> DataFrame:
+    """Store the current users in Z-order of ``columns``, so that a filter on any skips files."""
+    versions = read_dataset(spark, data_dir, "user_versions")
+    folder = scratch_folder(spark, "z-order")
+    with materialized(current_rows(versions), "users") as users:
+        copy = clustering.write_z_ordered(users, columns, USER_KEY, folder)
     return copy.select(*USER_KEY, "version_id", "z_value", "file_no")
 
 
-def cluster_for_range_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current users in slices that are narrow in both birth date and zipcode."""
-    users = materialize(current_rows(read_dataset(spark, data_dir, "user_versions")), "users")
+def cluster_for_range_reads(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = RANGE_COLUMNS,
+    slices: int = RANGE_SLICES,
+) -> DataFrame:
+    """Store the current users in slices that are narrow in each of the many-valued ``columns``."""
+    versions = read_dataset(spark, data_dir, "user_versions")
     folder = scratch_folder(spark, "slices")
-    copy = clustering.write_clustered(users, RANGE_COLUMNS, USER_KEY, folder, RANGE_SLICES)
-    return copy.select(*USER_KEY, *RANGE_COLUMNS, "slice_no")
+    with materialized(current_rows(versions), "users") as users:
+        copy = clustering.write_clustered(users, columns, USER_KEY, folder, slices)
+    return copy.select(*USER_KEY, *columns, "slice_no")
 
 
 def file_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +137,14 @@ COLUMN_STATS_SQL = " UNION ALL ".join(
 )
 
 
-def skip_files_by_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def skip_files_by_stats(
+    spark: SparkSession, data_dir: str, low: str = FROM_NAME, high: str = TO_NAME
+) -> DataFrame:
     """The files that a search for a range of first names must read, and its hits in each."""
     versions = read_dataset(spark, data_dir, "user_versions")
     folder = scratch_folder(spark, "stats")
     stats = statistics.write_column_stats(versions, _FILE_KEY, folder, ["firstname"])
-    return statistics.count_in_range(versions, stats, _FILE_KEY, "firstname", FROM_NAME, TO_NAME)
+    return statistics.count_in_range(versions, stats, _FILE_KEY, "firstname", low, high)
 
 
 FILES_TO_SEARCH_SQL = f"""
@@ -142,6 +157,23 @@ FILES_TO_SEARCH_SQL = f"""
 """
 
 
+def search_users_by_name(
+    spark: SparkSession, data_dir: str, low: str = FROM_NAME, high: str = TO_NAME
+) -> DataFrame:
+    """Store and index the current users, then find a range of first names in those Parquet files
+    that the index does not rule out."""
+    snapshot = stored_users(spark, data_dir).snapshot()
+    stats = statistics.index_base_files(snapshot, scratch_folder(spark, "stats"))
+    found = statistics.search_base(snapshot, stats, "firstname", low, high)
+    return found.select(*USER_KEY, "firstname", "lastname", "email")
+
+
+USERS_BY_NAME_SQL = f"""
+    SELECT {sql.KEY}, firstname, lastname, email FROM {sql.CURRENT}
+    WHERE firstname >= '{FROM_NAME}' AND firstname < '{TO_NAME}'
+"""
+
+
 def bloom_candidate_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a Bloom filter per partition and ask them where the incoming ids may be stored."""
     versions = read_dataset(spark, data_dir, "user_versions")

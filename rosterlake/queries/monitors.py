@@ -7,7 +7,7 @@ from rosterlake.queries import relations as sql
 from rosterlake.sources.datasets import stream_dataset
 from rosterlake.storage import scratch_folder
 from rosterlake.streaming.arrivals import HourlyArrivals
-from rosterlake.streaming.batches import AVAILABLE_NOW
+from rosterlake.streaming.batches import AVAILABLE_NOW, Monitor
 from rosterlake.streaming.city_counts import CityCounts
 from rosterlake.streaming.hot_ids import HotIds
 from rosterlake.streaming.progress import IngestProgress
@@ -15,7 +15,9 @@ from rosterlake.streaming.quarantine import MessageGate
 from rosterlake.streaming.resent import DistinctMessages
 
 
-def _caught_up[Job](kind: type[Job], spark: SparkSession, data_dir: str, dataset: str) -> Job:
+def _caught_up[Job: Monitor](
+    kind: type[Job], spark: SparkSession, data_dir: str, dataset: str
+) -> Job:
     work = scratch_folder(spark, "monitor")
     job = kind(spark, f"{work}/output")
     stream = stream_dataset(spark, data_dir, dataset)

@@ -7,7 +7,7 @@ from rosterlake.functions.places import partition_path
 from rosterlake.maintenance.repair import repair_states
 from rosterlake.queries import relations as sql
 from rosterlake.queries.inputs import stored_users
-from rosterlake.schemas import USER_FIELDS, USER_KEY
+from rosterlake.schemas import USER_FIELDS
 from rosterlake.sources.datasets import read_dataset
 from rosterlake.table import loads
 
@@ -35,15 +35,15 @@ BACKFILLED_USERS_SQL = f"""
 def upsert_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the decoded records; ``outcome`` tells whether a key was inserted, updated or kept."""
     table = stored_users(spark, data_dir)
-    before = table.snapshot().realtime().select(*USER_KEY, F.lit(True).alias("was_stored"))
+    loaded = table.journal.head().commit_no
     loads.upsert_updates(table, read_dataset(spark, data_dir, "user_updates"))
     outcome = (
-        F.when(F.col("update_id").isNull(), "kept")
-        .when(F.col("was_stored"), "updated")
+        F.when(F.col("commit_no") == loaded, "kept")
+        .when(F.col("first_commit_no") == loaded, "updated")
         .otherwise("inserted")
     )
-    after = table.snapshot().realtime().join(before, list(USER_KEY), "left")
-    return after.select(*USER_FIELDS, "ingestion_time", outcome.alias("outcome"))
+    users = table.snapshot().realtime()
+    return users.select(*USER_FIELDS, "ingestion_time", outcome.alias("outcome"))
 
 
 UPSERTED_USERS_SQL = f"""

@@ -1,5 +1,7 @@
 """Reading users from the real-time and the read-optimized view."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,33 +55,39 @@ READ_OPTIMIZED_VIEW_SQL = f"""
 """
 
 
-def preview_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_users(
+    spark: SparkSession, data_dir: str, country: str = COUNTRY, state: str = STATE, city: str = CITY
+) -> DataFrame:
     """Any ten users of the read-optimized view, of one state and of one city."""
     users = _read_optimized(spark, data_dir).select(*USER_KEY, "firstname", "email")
     selections = {
         "all": F.lit(True),
-        "state": lies_in(COUNTRY, STATE),
-        "city": lies_in(COUNTRY, STATE, CITY),
+        "state": lies_in(country, state),
+        "city": lies_in(country, state, city),
     }
     return previews(users, selections, PREVIEW_ROWS)
 
 
-def state_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_users(
+    spark: SparkSession, data_dir: str, country: str = COUNTRY, state: str = STATE
+) -> DataFrame:
     """Store the read-optimized view, then list one state's users from its folders alone."""
     table = users_table(spark, scratch_folder(spark, "users"))
     versions, commits = read_history(spark, data_dir)
     import_versions(table, versions.where(is_compacted(commits)))
-    in_state = table.snapshot().read_optimized().where(lies_in(COUNTRY, STATE))
+    in_state = table.snapshot().under(country, state).read_optimized()
     return in_state.select("id", "firstname", "city")
 
 
 STATE_USERS_SQL = f"SELECT id, firstname, city FROM {sql.COMPACTED} WHERE {_IN_STATE}"
 
 
-def partition_path_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_path_filter(
+    spark: SparkSession, data_dir: str, paths: Sequence[str] = ASKED_PATHS
+) -> DataFrame:
     """Select users by partition path. Paths are plain, so one in name=value style finds nobody."""
     path = F.col("partition_path")
-    found = as_view(_read_optimized(spark, data_dir)).where(path.isin(*ASKED_PATHS))
+    found = as_view(_read_optimized(spark, data_dir)).where(path.isin(*paths))
     return found.select(path.alias("asked_path"), "id", "firstname", "email", "state", "city")
 
 
@@ -89,9 +97,11 @@ USERS_BY_PATH_SQL = f"""
 """
 
 
-def recent_city_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_city_users(
+    spark: SparkSession, data_dir: str, country: str = COUNTRY, state: str = STATE, city: str = CITY
+) -> DataFrame:
     """The five most recently ingested users of one city, from the read-optimized view."""
-    in_city = _read_optimized(spark, data_dir).where(lies_in(COUNTRY, STATE, CITY))
+    in_city = _read_optimized(spark, data_dir).where(lies_in(country, state, city))
     return newest(in_city, PLACE, VERSION_ORDER, RECENT_ROWS, "recency_rank").select(
         "recency_rank", "id", "firstname", "email", "state", "city", "ingestion_time"
     )
@@ -131,10 +141,12 @@ WANTED_USERS_SQL = f"""
 """
 
 
-def export_partition_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_partition_snapshot(
+    spark: SparkSession, data_dir: str, country: str = COUNTRY, state: str = STATE, city: str = CITY
+) -> DataFrame:
     """Save the current content of one partition and read it back."""
     folder = scratch_folder(spark, "snapshot")
-    return export_partition(_realtime(spark, data_dir), COUNTRY, STATE, CITY, folder)
+    return export_partition(_realtime(spark, data_dir), country, state, city, folder)
 
 
 PARTITION_SNAPSHOT_SQL = f"SELECT {sql.FIELDS}, ingestion_time FROM {sql.CURRENT} WHERE {_IN_CITY}"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterlake import storage
 from rosterlake.functions.records import record_json
 from rosterlake.operators.latest import latest
-from rosterlake.schemas import DETAIL_FIELDS, MESSAGE_ORDER, USER_KEY
+from rosterlake.schemas import DETAIL_FIELDS, MERGE_KEY, MESSAGE_ORDER, USER_KEY
 from rosterlake.sources.lines import parse_lines
 from rosterlake.sources.messages import decode_messages, storable
 from rosterlake.table.versions import current_rows
@@ -50,8 +50,8 @@ def lost_records(messages: DataFrame, versions: DataFrame) -> DataFrame:
     is_behind = (F.col("ingestion_time") < F.col("log_time")) & (details != F.col("stored"))
     problem = F.when(F.col("stored").isNull(), "missing").when(is_behind, "outdated")
     return (
-        latest(storable(decode_messages(messages)), USER_KEY, MESSAGE_ORDER)
-        .join(stored, list(USER_KEY), "left")
+        latest(storable(decode_messages(messages)), MERGE_KEY, MESSAGE_ORDER)
+        .join(stored, list(MERGE_KEY), "left")
         .withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
         .select(*USER_KEY, "problem", "log_partition", "log_offset", "log_time", "version_id")

@@ -10,7 +10,7 @@ from rosterlake.functions.dates import time_between
 from rosterlake.functions.places import partition_path
 from rosterlake.operators.blocked import BlockedWindow
 from rosterlake.operators.latest import latest
-from rosterlake.schemas import DETAIL_FIELDS, PLACE, USER_FIELDS, USER_KEY, VERSION_ORDER
+from rosterlake.schemas import DETAIL_FIELDS, MERGE_KEY, PLACE, USER_FIELDS, USER_KEY, VERSION_ORDER
 from rosterlake.table.versions import current_rows, is_compacted, visible_at
 
 
@@ -49,7 +49,7 @@ def net_changes(
     old, new = F.col("old"), F.col("new")
     return (
         visible_at(versions, commits, until)
-        .groupBy(*USER_KEY)
+        .groupBy(*MERGE_KEY)
         .agg(
             F.max(F.when(is_old, order)).alias("old"),
             F.max(F.when(~is_old, F.struct(order, *DETAIL_FIELDS))).alias("new"),
@@ -71,7 +71,7 @@ def staleness(versions: DataFrame, commits: DataFrame) -> DataFrame:
     behind = time_between("seconds", F.col("ro.ingestion_time"), F.col("rt.ingestion_time"))
     return (
         versions.withColumn("compacted", F.when(is_compacted(commits), order))
-        .groupBy(*USER_KEY)
+        .groupBy(*MERGE_KEY)
         .agg(F.max(order).alias("rt"), F.max("compacted").alias("ro"))
         .where(~F.col("rt").eqNullSafe(F.col("ro")))
         .select(
@@ -85,9 +85,23 @@ def staleness(versions: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def history_intervals(versions: DataFrame) -> DataFrame:
-    """Each user's record as numbered intervals, a new one whenever any field changes."""
-    timeline = BlockedWindow.by_range(versions, ["id"], ["ingestion_time"])
-    moments = latest(versions, ["id", "ingestion_time"], ["version_id"])
+    """Each user's record as numbered intervals, a new one whenever any field changes.
+
+    An ordinary user's versions are shuffled once and sorted in one task. Those of the few hot ids
+    are cut into stretches of time, which many tasks share.
+    """
+    plain = BlockedWindow(["id"], ["ingestion_time"])
+    blocked = BlockedWindow.by_range(versions, ["id"], ["ingestion_time"])
+    ordinary = _last_of_each_moment(versions.where(~blocked.is_cut()).repartition("id"))
+    hot = storage.materialize(_last_of_each_moment(versions.where(blocked.is_cut())), "hot-ids")
+    return _intervals(ordinary, plain).union(_intervals(hot, blocked))
+
+
+def _last_of_each_moment(versions: DataFrame) -> DataFrame:
+    return latest(versions, ["id", "ingestion_time"], ["version_id"])
+
+
+def _intervals(moments: DataFrame, timeline: BlockedWindow) -> DataFrame:
     content = F.struct(*DETAIL_FIELDS, *PLACE)
     shown = ("version_id", "email", "phone", *PLACE)
     openings = (
@@ -96,7 +110,7 @@ def history_intervals(versions: DataFrame) -> DataFrame:
         .select("id", "ingestion_time", *shown)
     )
     return timeline.apply(
-        storage.materialize(openings, "interval-openings"),
+        openings,
         interval_no=timeline.running_sum(F.lit(1)),
         valid_to=timeline.lead(F.col("ingestion_time")),
     ).select("id", "interval_no", *shown, F.col("ingestion_time").alias("valid_from"), "valid_to")

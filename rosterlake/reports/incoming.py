@@ -8,7 +8,7 @@ from rosterlake.functions.places import partition_path, with_clean_places
 from rosterlake.operators.blocked import BlockedWindow
 from rosterlake.operators.latest import latest
 from rosterlake.operators.narrowing import narrow_to
-from rosterlake.schemas import DETAIL_FIELDS, PLACE, UPDATE_ORDER, USER_FIELDS, USER_KEY
+from rosterlake.schemas import DETAIL_FIELDS, MERGE_KEY, PLACE, UPDATE_ORDER, USER_FIELDS, USER_KEY
 from rosterlake.sources.messages import storable
 from rosterlake.table.versions import current_rows
 
@@ -96,7 +96,7 @@ def precombine(updates: DataFrame) -> DataFrame:
     winner = F.max_by(F.struct(*DETAIL_FIELDS, *UPDATE_ORDER), F.struct(*UPDATE_ORDER))
     return (
         storable(updates)
-        .groupBy(*USER_KEY)
+        .groupBy(*MERGE_KEY)
         .agg(winner.alias("winner"), F.count_distinct("update_id").alias("version_count"))
         .select(*USER_KEY, "winner.*", "version_count")
         .select(*USER_FIELDS, "update_id", "ingestion_time", "version_count")
@@ -121,8 +121,8 @@ def preview_upsert(updates: DataFrame, versions: DataFrame) -> DataFrame:
     )
     changed_fields = F.when(F.col("change_kind") == "update", F.col("differing"))
     return (
-        latest(incoming, USER_KEY, UPDATE_ORDER)
-        .join(stored, list(USER_KEY), "left")
+        latest(incoming, MERGE_KEY, UPDATE_ORDER)
+        .join(stored, list(MERGE_KEY), "left")
         .withColumn("differing", F.concat_ws(",", *differing))
         .withColumn("change_kind", change_kind)
         .withColumn("changed_fields", changed_fields)
@@ -137,7 +137,7 @@ def partitions_touched(updates: DataFrame, versions: DataFrame) -> DataFrame:
     is_incoming, is_stored = F.col("is_incoming"), F.col("is_stored")
     return (
         incoming.union(stored.select(*USER_KEY, F.lit(False)))
-        .groupBy(*USER_KEY)
+        .groupBy(*MERGE_KEY)
         .agg(F.some(is_incoming).alias("is_incoming"), F.some(~is_incoming).alias("is_stored"))
         .groupBy(*PLACE)
         .agg(

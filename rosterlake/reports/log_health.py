@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import time_between, utc_date
-from rosterlake.functions.records import member_types
+from rosterlake.functions.records import json_shape, member_types, with_record
 from rosterlake.operators.blocked import BlockedWindow
 from rosterlake.schemas import USER_FIELDS
-from rosterlake.sources.messages import decode_messages
 
 # Each band of lateness with its inclusive upper limit in milliseconds; the rest is "later".
 LATENESS_BANDS = {"on_time": 0, "within_10s": 10_000, "within_10m": 600_000, "within_1h": 3_600_000}
@@ -66,13 +65,14 @@ def size_percentiles(messages: DataFrame, per_milles: Sequence[int] = SIZE_PER_M
 
 def field_types(messages: DataFrame) -> DataFrame:
     """The top-level JSON names and types of each UTC day, and whether the schema knows them."""
-    members = member_types(F.col("msg_value").cast("string"))
-    # Messages come in few shapes, so members are taken apart per shape and not per message.
+    # Messages come in few shapes, so each shape is parsed and not each message.
+    shape = json_shape(F.col("msg_value").cast("string")).alias("shape")
     shapes = (
-        decode_messages(messages, ["id"])
-        .where(F.col("is_object"))
-        .groupBy(utc_date(F.col("log_time")).alias("log_day"), F.reverse(members).alias("members"))
+        messages.groupBy(utc_date(F.col("log_time")).alias("log_day"), shape)
         .agg(F.count("*").alias("messages"), F.min("log_time").alias("first_seen"))
+        .transform(with_record, F.col("shape"), ["id"])
+        .where(F.col("is_object"))
+        .withColumn("members", F.reverse(member_types(F.col("shape"))))
     )
     names = F.col("members.field_name")
     last_of_name = F.filter(

@@ -20,13 +20,27 @@ UNKNOWN_AGE = -1
 # A sketch keeps at most 2**14 hashes, 128 KiB, for a standard error of 0.8%.
 _SKETCH_SIZE_BITS = 14
 
+# A user counts in the first of their cities within a state, a country and the table. The distinct
+# users of every level thus become sums, and no id is shuffled once per level.
 _PLACE_ROLLUP = """
+    WITH homes AS (
+        SELECT country, state, city, ingestion_time,
+               lag((country, state)) OVER (PARTITION BY id ORDER BY country, state, city) AS other
+        FROM users_rt),
+    cities AS (
+        SELECT country, state, city, count(*) AS users, max(ingestion_time) AS newest,
+               count_if(other IS DISTINCT FROM (country, state)) AS first_in_state,
+               count_if(other.country IS DISTINCT FROM country) AS first_in_country,
+               count_if(other IS NULL) AS first_in_table
+        FROM homes GROUP BY country, state, city)
     SELECT CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country'
                 ELSE 'all' END AS level_name,
            coalesce(country, '*') AS country, coalesce(state, '*') AS state,
-           coalesce(city, '*') AS city, count(*) AS row_count, count(DISTINCT id) AS user_count,
-           max(ingestion_time) AS newest_ingestion
-    FROM users_rt
+           coalesce(city, '*') AS city, sum(users) AS row_count,
+           CASE grouping_id() WHEN 0 THEN sum(users) WHEN 1 THEN sum(first_in_state)
+                WHEN 3 THEN sum(first_in_country) ELSE sum(first_in_table) END AS user_count,
+           max(newest) AS newest_ingestion
+    FROM cities
     GROUP BY ROLLUP (country, state, city)
     HAVING count(*) > 0
 """

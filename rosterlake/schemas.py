@@ -32,6 +32,8 @@ USER_FIELDS = (
 )
 PLACE = ("country", "state", "city")
 USER_KEY = (*PLACE, "id")
+# The same key for grouping. Spark sorts fastest when the first column tells most rows apart.
+MERGE_KEY = ("id", *PLACE)
 DETAIL_FIELDS = tuple(name for name in USER_FIELDS if name not in USER_KEY)
 
 # Among rows of one key, the greatest of these column tuples wins.

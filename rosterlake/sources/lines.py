@@ -10,6 +10,7 @@ from rosterlake.functions.records import (
     evaluated_once,
     is_blank,
     is_json_value,
+    is_plain_record,
     record_json,
     with_record,
 )
@@ -59,6 +60,13 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFr
     return parsed.withColumn("line_kind", kind).drop("_is_json", "is_object")
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that give no record with an id, each with its kind as ``reason``."""
+    doubtful = parse_lines(lines.where(~is_plain_record(F.col("line_text"))), ["id"])
+    reason = F.col("line_kind").alias("reason")
+    return doubtful.where(F.col("line_kind") != "good").select(*lines.columns, reason)
+
+
 def write_records(users: DataFrame, folder: str, records_per_file: int = 0) -> str:
     """Replace the content of ``folder`` by one JSON line per user; return the new files' path.
 

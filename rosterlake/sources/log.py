@@ -19,6 +19,7 @@ Start = Literal["earliest", "latest"] | datetime
 DEFAULT_TOPIC = "users"
 
 _KAFKA_SCHEME = "kafka://"
+_MESSAGES_PER_TASK = 500_000
 _SENDER_CLOCK = 0
 # monotonically_increasing_id() keeps a row's position in its partition in these low bits.
 _POSITION_MASK = 2**33 - 1
@@ -110,13 +111,13 @@ class KafkaLog:
 
     def read(self) -> DataFrame:
         """The messages that are in the topic now."""
-        reader = self.spark.read.format("kafka").options(**self.reader_options("earliest"))
-        return from_kafka_columns(reader.load())
+        options = self.reader_options("earliest") | self.sizing_options(streaming=False)
+        return from_kafka_columns(self.spark.read.format("kafka").options(**options).load())
 
     def stream(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
         """The topic as a stream. Spark itself saves the start offsets in ``checkpoint``."""
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options(start))
-        return from_kafka_columns(reader.load())
+        options = self.reader_options(start) | self.sizing_options(streaming=True)
+        return from_kafka_columns(self.spark.readStream.format("kafka").options(**options).load())
 
     def append(self, values: DataFrame, order: Sequence[str]) -> int:
         """Send each ``msg_value`` at least once, without key; return their number.
@@ -143,6 +144,14 @@ class KafkaLog:
             options["startingOffsets"] = start
         return options
 
+    def sizing_options(self, streaming: bool) -> dict[str, int]:
+        """Options that spread even one log partition over all cores, and bound a micro-batch."""
+        cores = self.spark.sparkContext.defaultParallelism
+        options = {"minPartitions": cores, "maxRecordsPerPartition": _MESSAGES_PER_TASK}
+        if streaming:
+            options["maxOffsetsPerTrigger"] = _MESSAGES_PER_TASK * cores
+        return options
+
 
 Log = FolderLog | KafkaLog
 

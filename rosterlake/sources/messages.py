@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.places import with_clean_places
-from rosterlake.functions.records import with_record
+from rosterlake.functions.records import evaluated_once, is_plain_record, with_record
 from rosterlake.schemas import LOG_SCHEMA, USER_FIELDS
 
 
@@ -27,12 +27,21 @@ def rejection_reason() -> Column:
     )
 
 
+def with_rejection_reason(messages: DataFrame) -> DataFrame:
+    """Add each message's :func:`rejection_reason` as ``reason``, parsing only doubtful ones."""
+    text, is_doubtful = F.col("msg_value").cast("string"), F.col("_is_doubtful")
+    screened = messages.withColumn("_is_doubtful", evaluated_once(~is_plain_record(text)))
+    decoded = with_record(screened, F.when(is_doubtful, text), ["id"])
+    reason = F.when(is_doubtful, rejection_reason())
+    return decoded.select(*messages.columns, reason.alias("reason"))
+
+
 def storable(records: DataFrame) -> DataFrame:
     """The raw records that have an id, with their places cleaned."""
     return with_clean_places(records.where(F.col("id").isNotNull()))
 
 
-def rejected(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that have no id, as they were in the log, with their ``reason``."""
-    reason = rejection_reason().alias("reason")
-    return decoded.where(F.col("id").isNull()).select(*LOG_SCHEMA.names, reason)
+def rejected(messages: DataFrame) -> DataFrame:
+    """The messages that give no id, as they were in the log, with their ``reason``."""
+    judged = with_rejection_reason(messages.select(*LOG_SCHEMA.names))
+    return judged.where(F.col("reason").isNotNull())

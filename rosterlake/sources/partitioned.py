@@ -5,6 +5,8 @@ record could stall a stream. Here a value that is unfit for a folder name gets a
 after its digest and is spelled out in a column of the files. Partition values must not be null.
 """
 
+import hashlib
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -13,19 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rosterlake import storage
-from rosterlake.schemas import LONG, STRING
+from rosterlake.schemas import LONG, STRING, schema_of
 from rosterlake.session import default_setting
 
-_FIT_FOR_FOLDER = r"\A(?!__HIVE_DEFAULT_PARTITION__\z)[A-Za-z0-9_-]{0,128}\z"
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_FIT_FOR_FOLDER = f"(?!{_EMPTY_NAME}$)[A-Za-z0-9_-]{{0,128}}"
 _DIGEST_MARK = "~"
+_FILE_COLUMNS = schema_of(file_path=STRING, file_bytes=LONG)
 
-
-def _spelled(name: str) -> str:
-    return f"_spelled_{name}"
-
-
-def _text_columns(schema: StructType, partition_by: Sequence[str]) -> list[str]:
-    return [name for name in partition_by if schema[name].dataType == STRING]
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -44,13 +43,12 @@ def write_partitions(
     encoded = {}
     for name in _text_columns(rows.schema, partition_by):
         value = F.col(name)
-        fit = value.rlike(_FIT_FOR_FOLDER)
+        fit = value.rlike(rf"\A{_FIT_FOR_FOLDER}\z")
         encoded[name] = F.when(fit, value).otherwise(F.concat(F.lit(_DIGEST_MARK), F.sha1(value)))
         encoded[_spelled(name)] = F.when(~fit, value)
     ordered = rows.withColumns(encoded).sortWithinPartitions(*partition_by, *sort_by)
     # Opening files is the main cost of a small write, so even a small one should use every core.
-    smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    with default_setting(rows.sparkSession, smallest_task, "1k" if partition_by else "1m"):
+    with default_setting(rows.sparkSession, _SMALLEST_TASK, "1k" if partition_by else "1m"):
         ordered.write.options(**(options or {})).partitionBy(*partition_by).parquet(folder)
 
 
@@ -69,39 +67,70 @@ def read_partitions(
 ) -> DataFrame:
     """Read the listed partition folders, or all, with each row's ``file_path`` and ``file_bytes``.
 
-    Filters on the partition columns prune folders as they do for any partitioned table.
+    Filters on the partition columns prune folders as they do for any partitioned table. For that,
+    the rare folders that are named after a digest are read in a scan of their own.
     """
     if partitions is None:
         partitions = list_partitions(spark, folder, partition_by)
     if not partitions:
-        fields = [*schema, StructField("file_path", STRING), StructField("file_bytes", LONG)]
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-        return spark.range(0).select(*nulls).limit(0)
+        return spark.createDataFrame([], StructType([*schema, *_FILE_COLUMNS])).limit(0)
     paths: dict[bool, list[str]] = {}
     for partition in partitions:
-        paths.setdefault(f"={_DIGEST_MARK}" in partition, []).append(f"{folder}/{partition}")
-    texts = _text_columns(schema, partition_by)
-    scans = [_scan(spark, folder, paths[digests], schema, texts, digests) for digests in paths]
+        paths.setdefault(has_digest(partition), []).append(f"{folder}/{partition}")
+    reader = spark.read.schema(schema_on_disk(schema, partition_by)).option("basePath", folder)
+    # By default Spark would list every folder in a task of its own.
+    with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        scans = [
+            reader.parquet(*folders).selectExpr(
+                *decoding_sql(schema, partition_by, digests),
+                "_metadata.file_path",
+                "_metadata.file_size AS file_bytes",
+            )
+            for digests, folders in paths.items()
+        ]
     return reduce(DataFrame.union, scans)
 
 
-def _scan(
-    spark: SparkSession,
-    folder: str,
-    paths: Sequence[str],
-    schema: StructType,
-    texts: Sequence[str],
-    has_digests: bool,
-) -> DataFrame:
-    on_disk = StructType([*schema, *(StructField(_spelled(name), STRING) for name in texts)])
-    # By default Spark would list every folder in a task of its own.
-    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with default_setting(spark, listing_tasks, str(spark.sparkContext.defaultParallelism)):
-        rows = spark.read.schema(on_disk).option("basePath", folder).parquet(*paths)
-    columns = {name: F.col(name) for name in schema.names}
-    for name in texts:
-        sources = [_spelled(name), name] if has_digests else [name]
-        columns[name] = F.coalesce(*sources, F.lit("")).alias(name)
-    return rows.select(
-        *columns.values(), "_metadata.file_path", F.col("_metadata.file_size").alias("file_bytes")
-    )
+def partition_folder(values: Mapping[str, str]) -> str:
+    """The folder that :func:`write_partitions` gives to these text values of its first levels."""
+
+    def folder_name(value: str) -> str:
+        if re.fullmatch(_FIT_FOR_FOLDER, value):
+            return value or _EMPTY_NAME
+        return _DIGEST_MARK + hashlib.sha1(value.encode()).hexdigest()
+
+    return "/".join(f"{name}={folder_name(value)}" for name, value in values.items())
+
+
+def partition_folder_sql(partition_by: Sequence[str]) -> str:
+    """SQL for the folder of a row whose partition columns are still as Spark found them."""
+    levels = (f"'{name}=' || coalesce(`{name}`, '{_EMPTY_NAME}')" for name in partition_by)
+    return f"concat_ws('/', {', '.join(levels)})"
+
+
+def has_digest(partition: str) -> bool:
+    """Whether any level of a partition folder is named after a digest."""
+    return f"={_DIGEST_MARK}" in partition
+
+
+def schema_on_disk(schema: StructType, partition_by: Sequence[str]) -> StructType:
+    """``schema`` with the columns in which unfit partition values are spelled out."""
+    texts = _text_columns(schema, partition_by)
+    return StructType([*schema, *(StructField(_spelled(name), STRING) for name in texts)])
+
+
+def decoding_sql(schema: StructType, partition_by: Sequence[str], digests: bool) -> list[str]:
+    """The select list that restores ``schema`` from folders with, or without, ``digests``."""
+    columns = {name: f"`{name}`" for name in schema.names}
+    for name in _text_columns(schema, partition_by):
+        sources = f"`{_spelled(name)}`, `{name}`" if digests else f"`{name}`"
+        columns[name] = f"coalesce({sources}, '') AS `{name}`"
+    return list(columns.values())
+
+
+def _spelled(name: str) -> str:
+    return f"_spelled_{name}"
+
+
+def _text_columns(schema: StructType, partition_by: Sequence[str]) -> list[str]:
+    return [name for name in partition_by if schema[name].dataType == STRING]

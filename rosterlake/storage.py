@@ -6,6 +6,8 @@ that this process named with :func:`new_folder` can be removed.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +17,21 @@ _own_folders: set[str] = set()
 _scratch_roots: dict[str | None, str] = {}
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute one with its file system, which means the same to other sessions."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -36,9 +48,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern, relative to ``folder``."""
     file_system, location = _resolve(spark, f"{folder}/{pattern}")
+    matches = file_system.globStatus(location)
+    if not matches:
+        return []
+    # Joined in the JVM, because fetching the paths one by one takes longer than finding them.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -123,3 +140,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     small, and otherwise shuffles both sides, where adaptive execution splits the hot keys.
     """
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table that is removed again at the end of the block."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield write_table(rows, folder)
+    finally:
+        remove_if_own(rows.sparkSession, folder)

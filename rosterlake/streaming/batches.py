@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,16 @@ DEFAULT_TRIGGER = "10 seconds"
 AVAILABLE_NOW = "available-now"
 
 
+class Monitor(Protocol):
+    """A stream that keeps its findings in a folder, where any session can read them."""
+
+    def start(self, stream: DataFrame, /, checkpoint: str, trigger: str) -> StreamingQuery:
+        """Start the stream, or resume it from ``checkpoint``."""
+
+    def read(self) -> DataFrame:
+        """The findings as of the last batch."""
+
+
 def stream_writer(stream: DataFrame, checkpoint: str, trigger: str) -> DataStreamWriter:
     """A writer for ``stream`` with its checkpoint and trigger set."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)

@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterlake import storage
+from rosterlake.schemas import LONG, STRING, schema_of
 from rosterlake.sources.messages import decode_messages
-from rosterlake.sources.outputs import read_output, replace_output
+from rosterlake.sources.outputs import current_edition, replace_output
 from rosterlake.streaming.batches import DEFAULT_TRIGGER, start_batches
 from rosterlake.table.journal import BatchId
 
 # A frequent-items sketch of n counters errs by less than 4 / n of the stream. This many counters
 # per id that could be hot keep the error below an eighth of the hot share.
 _COUNTERS_PER_HOT_ID = 32
+# Halfway between the hot share and half of it, as a fraction of the hot share.
 _REPORTED_FROM = 0.75
+_REPORT = schema_of(id=STRING, message_estimate=LONG, total_messages=LONG)
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,7 @@ class HotIds:
         self, messages: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER
     ) -> StreamingQuery:
         """Start watching, or resume from ``checkpoint``."""
+        storage.make_folder(self.spark, self.folder)
         most_hot_ids = math.ceil(1 / self.hot_share)
         leaders = f"approx_top_k(id, {2 * most_hot_ids}, {_COUNTERS_PER_HOT_ID * most_hot_ids})"
         summary = (
@@ -44,10 +49,9 @@ class HotIds:
 
     def read(self) -> DataFrame:
         """The hot ids as of the last batch, with ``message_estimate`` and ``total_messages``."""
-        return read_output(self.spark, self.folder)
+        return self.spark.read.schema(_REPORT).parquet(current_edition(self.spark, self.folder))
 
     def _report(self, summary: DataFrame, batch: BatchId) -> None:
         leaders = summary.select(F.inline("leaders"), "total_messages")
         is_hot = F.col("count") >= _REPORTED_FROM * self.hot_share * F.col("total_messages")
-        hot = leaders.where(is_hot).toDF("id", "message_estimate", "total_messages")
-        replace_output(hot, self.folder)
+        replace_output(leaders.where(is_hot).toDF(*_REPORT.names), self.folder)

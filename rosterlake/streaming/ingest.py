@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT, IN_PROPORTION, Upkeep
-from rosterlake.sources.messages import decode_messages, rejected, storable
-from rosterlake.streaming.batches import AVAILABLE_NOW, DEFAULT_TRIGGER, cached, start_batches
+from rosterlake.streaming.batches import AVAILABLE_NOW, DEFAULT_TRIGGER, start_batches
 from rosterlake.table.journal import BatchId, Commit
 from rosterlake.table.keyed import KeyedTable
-from rosterlake.table.loads import upsert_updates
-from rosterlake.table.users import as_table_rows
+from rosterlake.table.loads import upsert_messages, upsert_updates
+from rosterlake.table.metastore import publish_views
 
 logger = logging.getLogger(__name__)
 
@@ -45,32 +44,31 @@ def start_ingest(
     on_failure: Literal["stop", "skip"] = "stop",
     upkeep: Upkeep = EVERY_SECOND_COMMIT,
     on_commit: Callable[[Commit], None] = log_commit,
+    database: str | None = None,
 ) -> StreamingQuery:
     """Decode, clean, stamp and upsert each micro-batch, and quarantine messages without id.
 
     A batch is one commit, and is applied once even if Spark replays it. If its write fails, the
     policy ``stop`` ends the stream so that a restart tries again; ``skip`` notes the failure in
     the table's history and goes on without the batch. ``on_commit`` hears of both outcomes.
+    With a ``database``, the table's views in the metastore follow each batch.
     """
     if on_failure not in FAILURE_POLICIES:
         raise ValueError(f"on_failure must be one of {FAILURE_POLICIES}, not {on_failure!r}")
 
-    def write(decoded: DataFrame, batch: BatchId) -> Commit | None:
-        rows = as_table_rows(storable(decoded))
+    def ingest(stamped: DataFrame, batch: BatchId) -> None:
         try:
-            return table.upsert(rows, rejects=rejected(decoded), batch=batch)
+            commit = upsert_messages(table, stamped, batch)
         except Exception as error:
             if on_failure == "stop" or _is_stopping(table.spark, batch):
                 raise
-            return table.record_failure(batch, decoded.count(), f"{type(error).__name__}: {error}")
-
-    def ingest(stamped: DataFrame, batch: BatchId) -> None:
-        raw_if_rejected = F.when(F.col("id").isNull(), F.col("msg_value"))
-        with cached(decode_messages(stamped).withColumn("msg_value", raw_if_rejected)) as decoded:
-            commit = write(decoded, batch)
+            cause = f"{type(error).__name__}: {error}"
+            commit = table.record_failure(batch, stamped.count(), cause)
         if commit:
             on_commit(commit)
         upkeep.run(table)
+        if database:
+            publish_views(table.snapshot(), database)
 
     # In a streaming plan this is the batch's time, which a replay of the batch keeps.
     stamped_messages = messages.withColumn("ingestion_time", F.current_timestamp())

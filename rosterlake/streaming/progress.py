@@ -45,7 +45,11 @@ class IngestProgress:
         return start_batches(marks, self._apply, checkpoint, trigger)
 
     def write_report(self) -> DataFrame:
-        """Save the numbered intervals so far with their running total, and read them back."""
+        """Save :meth:`read` as a plain table in place of the last report, and read that back."""
+        return replace_table(self.read(), self._report_folder)
+
+    def read(self) -> DataFrame:
+        """The intervals as of the last batch, numbered in time order, with their running total."""
         intervals = (
             self._tallies.snapshot()
             .realtime()
@@ -57,7 +61,7 @@ class IngestProgress:
             )
         )
         by_day = BlockedWindow([], ["batch_start"], F.unix_date(utc_date(F.col("batch_start"))))
-        report = by_day.apply(
+        return by_day.apply(
             intervals,
             position=by_day.running_sum(F.lit(1)),
             running_total=by_day.running_sum(F.col("message_count")),
@@ -69,7 +73,6 @@ class IngestProgress:
             "partition_count",
             "running_total",
         )
-        return replace_table(report, self._report_folder)
 
     def _apply(self, marks: DataFrame, batch: BatchId) -> None:
         self._tallies.upsert(marks, batch=batch)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rosterlake.schemas import LOG_SCHEMA, STRING, schema_of
-from rosterlake.sources.messages import decode_messages, rejection_reason
+from rosterlake.sources.messages import with_rejection_reason
 from rosterlake.streaming.batches import DEFAULT_TRIGGER, stream_writer
 
 _ROUTED_SCHEMA = StructType([*LOG_SCHEMA, *schema_of(reason=STRING, route=STRING)])
@@ -29,21 +29,24 @@ class MessageGate:
         self, messages: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER
     ) -> StreamingQuery:
         """Start routing, or resume from ``checkpoint``."""
-        route = F.when(F.col("id").isNull(), "quarantined").otherwise("passed")
-        routed = decode_messages(messages, ["id"]).select(
-            *LOG_SCHEMA.names, rejection_reason().alias("reason"), route.alias("route")
-        )
+        route = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
+        routed = with_rejection_reason(messages).withColumn("route", route)
         writer = stream_writer(routed, checkpoint, trigger).format("parquet")
         return writer.partitionBy("route").start(self.folder)
 
+    def read(self) -> DataFrame:
+        """The number of quarantined messages for each ``reason``, and when the last was sent."""
+        totals = F.count("*").alias("message_count"), F.max("log_time").alias("last_seen")
+        return self.quarantined().groupBy("reason").agg(*totals)
+
     def passed(self) -> DataFrame:
         """The messages that have an id."""
-        return self._read("passed").drop("reason")
+        return self._routed_to("passed").drop("reason")
 
     def quarantined(self) -> DataFrame:
         """The other messages, with their ``reason``."""
-        return self._read("quarantined")
+        return self._routed_to("quarantined")
 
-    def _read(self, route: str) -> DataFrame:
+    def _routed_to(self, route: str) -> DataFrame:
         routed = self.spark.read.schema(_ROUTED_SCHEMA).parquet(self.folder)
         return routed.where(F.col("route") == route).drop("route")

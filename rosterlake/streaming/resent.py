@@ -11,9 +11,16 @@ from rosterlake.table.journal import BatchId
 from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.layout import TableLayout
 
+# Values mostly begin alike, so their hash leads the key and settles nearly every comparison.
 _DISTINCT_VALUES = TableLayout(
-    schema_of(msg_value=BINARY, first_copy=MESSAGE_POSITION, copy_count=LONG, last_seen=TIMESTAMP),
-    record_key=("msg_value",),
+    schema_of(
+        value_hash=LONG,
+        msg_value=BINARY,
+        first_copy=MESSAGE_POSITION,
+        copy_count=LONG,
+        last_seen=TIMESTAMP,
+    ),
+    record_key=("value_hash", "msg_value"),
     combine={"first_copy": F.min, "copy_count": F.sum, "last_seen": F.max},
 )
 
@@ -33,6 +40,7 @@ class DistinctMessages:
     ) -> StreamingQuery:
         """Start collecting, or resume from ``checkpoint``. Null values are dropped."""
         copies = messages.where(F.col("msg_value").isNotNull()).select(
+            F.xxhash64("msg_value").alias("value_hash"),
             "msg_value",
             F.struct(*MESSAGE_ORDER).alias("first_copy"),
             F.lit(1).alias("copy_count"),

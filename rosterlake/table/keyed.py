@@ -11,7 +11,9 @@ altered, and every attempt writes to a folder of its own. A table has one writer
 """
 
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,8 +127,12 @@ class KeyedTable:
         winners = self.layout.precombine(rows, order_by or self.layout.order_by)
         winners = gather_partitions(winners, self.layout.partition_by)
         winners = winners.withColumn("commit_no", F.lit(head.commit_no + 1))
-        write, accepted = self._write(head, "base" if kind == "load" else "delta", winners)
-        quarantine, quarantined = self._quarantine(head, rejects)
+        # The two jobs are independent, so the rejects add nothing to the latency of a batch.
+        with ThreadPoolExecutor(max_workers=1) as aside:
+            write_rejects = inheritable_thread_target(self.spark)(self._quarantine)
+            quarantining = aside.submit(write_rejects, head, rejects)
+            write, accepted = self._write(head, "base" if kind == "load" else "delta", winners)
+        quarantine, quarantined = quarantining.result()
         if not accepted and not quarantined:
             return None
         facts = {"quarantine": quarantine, "rows_quarantined": quarantined}
@@ -147,7 +153,8 @@ class KeyedTable:
         counts = Observation()
         totals = F.count("*").alias("rows"), F.sum("input_rows").alias("input_rows")
         stored = rows.to(layout.stored_schema).observe(counts, *totals)
-        write_partitions(stored, folder, layout.partition_by, layout.record_key)
+        options = layout.base_file_options if kind == "base" else None
+        write_partitions(stored, folder, layout.partition_by, layout.record_key, options)
         name = folder.rpartition("=")[2]
         if not counts.get["rows"]:
             storage.remove_if_own(self.spark, folder)

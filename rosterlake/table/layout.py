@@ -3,16 +3,18 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from rosterlake.operators.latest import latest
+from rosterlake.operators.latest import newest_first
 from rosterlake.schemas import LONG, schema_of
 
 # Stored with every row: the commit that brought it, the number of that commit's input rows that
 # had its key, and whether it only marks its key as deleted.
 _BOOKKEEPING = schema_of(commit_no=LONG, input_rows=LONG, is_deleted=BooleanType())
+# Parquet chooses among this many sizes, from 1 MiB down to 1 KiB, so small files stay small.
+_BLOOM_FILTER_SIZES = 11
 
 
 @dataclass(frozen=True)
@@ -21,7 +23,8 @@ class TableLayout:
 
     The row that is greatest in ``order_by`` wins whole, and of equals the one committed later.
     A table of tallies sets ``combine`` instead: an associative aggregate, such as ``sum`` or
-    ``min``, for each column outside the key.
+    ``min``, for each column outside the key. A search for one value of a ``lookup_columns``
+    column skips the base files that lack it.
     """
 
     schema: StructType
@@ -29,17 +32,27 @@ class TableLayout:
     partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     combine: Mapping[str, Callable[[str], Column]] | None = None
+    lookup_columns: tuple[str, ...] = ()
 
     @property
     def key(self) -> tuple[str, ...]:
-        """The columns that identify a row in the whole table."""
-        return (*self.partition_by, *self.record_key)
+        """The columns that identify a row in the whole table, the most telling one first."""
+        return (*self.record_key, *self.partition_by)
 
     @property
     def stored_schema(self) -> StructType:
         """The declared columns, then ``commit_no``, ``input_rows`` and ``is_deleted``."""
         return StructType([*self.schema, *_BOOKKEEPING])
 
+    @property
+    def base_file_options(self) -> dict[str, str]:
+        """Parquet options for base files: a Bloom filter, sized to fit, on each lookup column."""
+        options = {"parquet.bloom.filter.adaptive.enabled": "true"}
+        for name in self.lookup_columns:
+            options[f"parquet.bloom.filter.enabled#{name}"] = "true"
+            options[f"parquet.bloom.filter.candidates.number#{name}"] = str(_BLOOM_FILTER_SIZES)
+        return options
+
     def precombine(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Reduce the input of one commit to a row per key, counting its ``input_rows``."""
         by_key = rows.groupBy(*self.key)
@@ -52,13 +65,22 @@ class TableLayout:
         return combined.select(*self.key, "winner.*", "input_rows")
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce stored rows of several commits to a row per key. Deletion marks remain."""
+        """Reduce stored rows of several commits to a row per key. Deletion marks remain.
+
+        ``first_commit_no`` is the earliest commit among the rows that were merged. A key has one
+        row per write at most, so no key is hot here.
+        """
+        first_commit = F.min("commit_no")
         if self.combine:
             bookkeeping = [F.max_by(name, "commit_no").alias(name) for name in _BOOKKEEPING.names]
+            bookkeeping.append(first_commit.alias("first_commit_no"))
             merged = rows.groupBy(*self.key).agg(*self._combined(), *bookkeeping)
         else:
-            merged = latest(rows, self.key, [*self.order_by, "commit_no"])
-        return merged.select(*self.stored_schema.names)
+            ranking = newest_first(self.key, [*self.order_by, "commit_no"])
+            rivals = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            ranked = rows.withColumn("first_commit_no", first_commit.over(rivals))
+            merged = ranked.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1")
+        return merged.select(*self.stored_schema.names, "first_commit_no")
 
     def _combined(self) -> list[Column]:
         return [aggregate(name).alias(name) for name, aggregate in self.combine.items()]

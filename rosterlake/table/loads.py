@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rosterlake import storage
 from rosterlake.operators.latest import latest
-from rosterlake.schemas import LINE_SCHEMA, PLACE, UPDATE_ORDER, VERSION_ORDER
-from rosterlake.sources.lines import parse_lines
+from rosterlake.schemas import PLACE, UPDATE_ORDER, VERSION_ORDER
+from rosterlake.sources.lines import parse_lines, rejected_lines
 from rosterlake.sources.messages import decode_messages, rejected, storable
 from rosterlake.table.journal import BatchId, Commit
 from rosterlake.table.keyed import KeyedTable
@@ -33,14 +33,22 @@ def import_history(table: KeyedTable, versions: DataFrame, commits: DataFrame) -
 
 def bulk_load_lines(table: KeyedTable, lines: DataFrame) -> Commit | None:
     """Start a table from JSON lines. Bad lines are quarantined; a key's last line wins."""
-    is_good = F.col("line_kind") == "good"
-    parsed = parse_lines(lines).withColumn("line_text", F.when(~is_good, F.col("line_text")))
-    parsed = storage.materialize(parsed, "parsed-lines")
-    records = storable(parsed).withColumn("ingestion_time", F.current_timestamp())
-    rejects = parsed.where(~is_good).select(*LINE_SCHEMA.names, F.col("line_kind").alias("reason"))
+    records = storable(parse_lines(lines)).withColumn("ingestion_time", F.current_timestamp())
+    rejects = rejected_lines(lines)
     return table.load(as_table_rows(records), rejects=rejects, order_by=("file_name", "line_no"))
 
 
+def upsert_messages(
+    table: KeyedTable, stamped: DataFrame, batch: BatchId | None = None
+) -> Commit | None:
+    """Decode, clean and upsert messages that have an ``ingestion_time``; quarantine the bad ones.
+
+    The bad ones are found in a second, quick pass, which costs less than caching the first.
+    """
+    records = storable(decode_messages(stamped))
+    return table.upsert(as_table_rows(records), rejects=rejected(stamped), batch=batch)
+
+
 def backfill_messages(
     table: KeyedTable,
     messages: DataFrame,
@@ -55,10 +63,7 @@ def backfill_messages(
         messages = messages.where(F.col("log_offset") >= first_offset)
     if last_offset is not None:
         messages = messages.where(F.col("log_offset") <= last_offset)
-    records = storable(decode_messages(messages)).withColumn("ingestion_time", F.col("log_time"))
-    # A backfill may be far too large to cache; a second pass that decodes only ids is cheaper.
-    rejects = rejected(decode_messages(messages, ["id"]))
-    return table.upsert(as_table_rows(records), rejects=rejects)
+    return upsert_messages(table, messages.withColumn("ingestion_time", F.col("log_time")))
 
 
 def upsert_updates(
@@ -94,15 +99,14 @@ def upsert_updates_globally(
     arrives = is_incoming & F.col("winner.is_incoming")
     elsewhere = F.struct(*PLACE) != F.col("winner").dropFields("is_incoming")
     leaves = ~is_incoming & F.col("is_contested") & elsewhere
-    changes = storage.materialize(
-        ranked.where(arrives | leaves).select(*columns, "is_incoming"), "global-upsert"
-    )
-    return table.upsert(
-        changes.where(is_incoming),
-        deletes=changes.where(~is_incoming),
-        rejects=_without_id(updates),
-        batch=batch,
-    )
+    decided = ranked.where(arrives | leaves).select(*columns, "is_incoming")
+    with storage.materialized(decided, "global-upsert") as changes:
+        return table.upsert(
+            changes.where(is_incoming),
+            deletes=changes.where(~is_incoming),
+            rejects=_without_id(updates),
+            batch=batch,
+        )
 
 
 def _without_id(updates: DataFrame) -> DataFrame:

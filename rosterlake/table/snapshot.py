@@ -1,8 +1,9 @@
 """Reading a keyed table as of one commit."""
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rosterlake.operators.narrowing import narrow_to, split_by_keys
 from rosterlake.schemas import STRING
-from rosterlake.sources.partitioned import read_partitions
+from rosterlake.sources.partitioned import partition_folder, read_partitions
 from rosterlake.table.journal import Commit, Write, restrict
 from rosterlake.table.layout import TableLayout
 
@@ -18,9 +19,20 @@ from rosterlake.table.layout import TableLayout
 _BASE_TO_CHANGES_FOR_SPLIT = 20
 
 
+class CurrentWrites(NamedTuple):
+    """What the real-time view reads: partitions that one write holds alone, and all others."""
+
+    uncontested: list[Write]
+    contested_bases: list[Write]
+    contested_changes: list[Write]
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """A table as one commit left it. Later commits do not show."""
+    """A table as one commit left it. Later commits do not show.
+
+    Both views have the layout's stored columns and ``first_commit_no``.
+    """
 
     spark: SparkSession
     data_folder: str
@@ -29,7 +41,7 @@ class Snapshot:
 
     def read_optimized(self) -> DataFrame:
         """The compacted base alone: a plain scan that lacks the pending changes."""
-        return self.base_files().select(*self.layout.stored_schema.names)
+        return self._stored(self.commit.newest_bases())
 
     def realtime(self) -> DataFrame:
         """The base merged with the pending changes.
@@ -37,13 +49,10 @@ class Snapshot:
         Only rows that may have a rival are shuffled. Partitions that one write holds alone pass
         straight through, and so does most of the base as long as the changes are few.
         """
-        bases, changes = self.commit.newest_bases(), self.commit.changes
-        writes_of = Counter(name for write in bases + changes for name in write.partitions)
-        rows = self._stored(restrict(bases + changes, lambda name: writes_of[name] == 1))
-        bases = restrict(bases, lambda name: writes_of[name] > 1)
-        changes = restrict(changes, lambda name: writes_of[name] > 1)
-        if changes:
-            rows = rows.union(self._merged(bases, changes))
+        writes = self.current_writes()
+        rows = self._stored(writes.uncontested)
+        if writes.contested_changes:
+            rows = rows.union(self._merged(writes.contested_bases, writes.contested_changes))
         return rows.where(~F.col("is_deleted"))
 
     def realtime_for(self, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -51,7 +60,9 @@ class Snapshot:
         ``key``, which is some or all of the table's key. It may have other rows too."""
         rows = self._stored(self.commit.newest_bases() + self.commit.changes)
         if self.commit.bases or self.commit.changes:
-            rows = self.layout.merge(narrow_to(rows, wanted, key))
+            rows = narrow_to(rows, wanted, key)
+        if self.commit.changes:
+            rows = self.layout.merge(rows)
         return rows.where(~F.col("is_deleted"))
 
     def base_files(self) -> DataFrame:
@@ -62,21 +73,43 @@ class Snapshot:
         """The pending changes, unmerged, with ``write``, ``file_path`` and ``file_bytes``."""
         return self.scan(self.commit.changes)
 
+    def under(self, *values: str) -> "Snapshot":
+        """The partitions whose first levels have these values. No others are even listed."""
+        levels = dict(zip(self.layout.partition_by[: len(values)], values, strict=True))
+        prefix = f"{partition_folder(levels)}/".lstrip("/")
+        return self._restricted(lambda partition: f"{partition}/".startswith(prefix))
+
     def within(self, partitions: Collection[str]) -> "Snapshot":
         """The snapshot cut down to the named partition folders."""
-        bases = restrict(self.commit.bases, lambda name: name in partitions)
-        changes = restrict(self.commit.changes, lambda name: name in partitions)
-        return replace(self, commit=replace(self.commit, bases=bases, changes=changes))
+        return self._restricted(lambda partition: partition in partitions)
+
+    def current_writes(self) -> CurrentWrites:
+        """The newest bases and the pending changes, by whether their partitions need merging."""
+        bases, changes = self.commit.newest_bases(), self.commit.changes
+        writes_of = Counter(name for write in bases + changes for name in write.partitions)
+        return CurrentWrites(
+            restrict(bases + changes, lambda partition: writes_of[partition] == 1),
+            restrict(bases, lambda partition: writes_of[partition] > 1),
+            restrict(changes, lambda partition: writes_of[partition] > 1),
+        )
 
     def scan(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of any of the table's writes, in one scan."""
+        return self.scan_folders([folder for write in writes for folder in write.folders()])
+
+    def scan_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in any of the writes' :meth:`Write.folders`, in one scan."""
         schema = StructType([*self.layout.stored_schema, StructField("write", STRING)])
-        folders = [f"write={write.name}/{name}" for write in writes for name in write.partitions]
         partition_by = self.layout.partition_by
         return read_partitions(self.spark, self.data_folder, schema, partition_by, folders)
 
+    def _restricted(self, wanted: Callable[[str], bool]) -> "Snapshot":
+        bases, changes = restrict(self.commit.bases, wanted), restrict(self.commit.changes, wanted)
+        return replace(self, commit=replace(self.commit, bases=bases, changes=changes))
+
     def _stored(self, writes: Sequence[Write]) -> DataFrame:
-        return self.scan(writes).select(*self.layout.stored_schema.names)
+        first_commit_no = F.col("commit_no").alias("first_commit_no")
+        return self.scan(writes).select(*self.layout.stored_schema.names, first_commit_no)
 
     def _merged(self, bases: list[Write], changes: list[Write]) -> DataFrame:
         change_rows = sum(write.rows for write in changes)

@@ -17,6 +17,7 @@ USERS_LAYOUT = TableLayout(
     record_key=("id",),
     partition_by=PLACE,
     order_by=("event_time", *_ORIGIN),
+    lookup_columns=("id",),
 )
 
 

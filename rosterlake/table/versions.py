@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.latest import latest
-from rosterlake.schemas import USER_KEY, VERSION_ORDER
+from rosterlake.schemas import MERGE_KEY, VERSION_ORDER
 
 
 def current_rows(versions: DataFrame) -> DataFrame:
     """The real-time view: the newest version of each key, compacted or not."""
-    return latest(versions, USER_KEY, VERSION_ORDER)
+    return latest(versions, MERGE_KEY, VERSION_ORDER)
 
 
 def completed(commits: DataFrame) -> DataFrame:

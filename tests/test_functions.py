@@ -1,12 +1,17 @@
 """Column expressions against hand-written cases. The broken records are made up for the tests."""
 
+import json
+from collections import Counter
 from datetime import date
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.functions import dates, places, records
+from rosterlake.reports.log_health import field_types
 from rosterlake.schemas import STRING, TIMESTAMP, schema_of
-from rosterlake.sources.messages import decode_messages, rejection_reason
+from rosterlake.sources.messages import decode_messages, rejection_reason, with_rejection_reason
 from tests.awkward_data import NOT_ONE_VALUE, VALUES
 from tests.support import at, frame, messages, rows_of
 
@@ -43,6 +48,84 @@ def test_only_one_whole_value_is_json(spark):
     assert results(spark, records.is_json_value, expected) == expected
 
 
+@pytest.fixture(scope="module")
+def damaged_records():
+    """Good records with up to three random edits each."""
+    random = Random(3)
+    originals = [
+        '{"id":"a1","city":"x\\"y\\\\","email":null}',
+        '{"city": "\\u00e9 \\"id\\":", "id": "", "id": "b"}',
+        '{"id":"c","tags":["a",": ","b"],"place":{"id":"d"},"n":12}',
+        '{"id":"e","id":null}',
+    ]
+    pieces = [*'{}[]",:\\ \t\n1ué', "", "", "null", '"id":']
+    texts = set(VALUES + NOT_ONE_VALUE + originals)
+    while len(texts) < 6_000:
+        text = random.choice(originals)
+        for _ in range(random.randint(1, 3)):
+            cut = random.randrange(len(text) + 1)
+            text = text[:cut] + random.choice(pieces) + text[cut + random.randrange(3) :]
+        texts.add(text)
+    return sorted(texts)
+
+
+def leading_value(text):
+    """The JSON value that a text begins with and the text after it; ``None`` without one."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    text = text.lstrip(" \t\r\n")
+    try:
+        value, end = json.JSONDecoder(parse_constant=refuse).raw_decode(text)
+    except ValueError:
+        return None
+    return value, text[end:].strip(" \t\r\n")
+
+
+def leading_object(text):
+    found = leading_value(text)
+    return found[0] if found and isinstance(found[0], dict) else None
+
+
+def test_json_values_are_those_that_python_accepts(spark, damaged_records):
+    expected = {text: (leading_value(text) or (None, "bad"))[1] == "" for text in damaged_records}
+    assert results(spark, records.is_json_value, expected) == expected
+
+
+def test_every_message_is_either_storable_or_rejected(spark, damaged_records):
+    def expected_reason(text):
+        found = leading_object(text)
+        if found is None:
+            return "not_object" if text else "empty"
+        return "no_id" if found.get("id") is None else None
+
+    judged = decode_messages(with_rejection_reason(messages(spark, damaged_records)))
+    reasons = rows_of(judged.orderBy("log_offset"), "reason", rejection_reason())
+    expected = {text: (expected_reason(text),) * 2 for text in damaged_records}
+    assert dict(zip(damaged_records, reasons)) == expected
+    assert sum(results(spark, records.is_plain_record, damaged_records).values()) > 50
+
+
+def test_field_types_of_damaged_records_are_those_that_python_finds(spark, damaged_records):
+    names = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+    expected = Counter(
+        (name, names.get(type(value), "number"))
+        for text in damaged_records
+        for name, value in (leading_object(text) or {}).items()
+    )
+    report = field_types(messages(spark, damaged_records)).collect()
+    assert {(row.field_name, row.json_type): row.message_count for row in report} == expected
+
+
+def test_long_records_are_screened_whole(spark):
+    escapes, members = "\\n" * 100_000, ',"a":"b"' * 50_000
+    good = [f'{{"id":"{escapes}"}}', f'{{"id":"1"{members}}}']
+    expected = dict.fromkeys(good, True) | {text[:-1]: False for text in good}
+    assert results(spark, records.is_plain_record, expected) == expected
+    assert results(spark, records.json_shape, good)[good[0]] == '{"id":""}'
+
+
 def test_member_types_tell_strings_from_what_they_spell(spark):
     text = '{"a":"1","b":1,"c":"true","d":false,"e":"{}","f":{},"g":[],"h":null,"\\"":""}'
     long_text = '{"a":"' + "\\n" * 100_000 + '"}'

@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from rosterlake.maintenance.clustering import write_z_ordered
 from rosterlake.maintenance.compaction import Upkeep
 from rosterlake.maintenance.repair import repair_states
 from rosterlake.maintenance.sizing import resize_files
+from rosterlake.maintenance.statistics import index_base_files, search_base
 from rosterlake.plans.pruning import file_scans
 from rosterlake.schemas import CITY_SCHEMA
 from rosterlake.table import loads
@@ -104,6 +106,33 @@ def test_an_id_is_found_in_its_bucket_alone(many_versions, tmp_path):
     assert [(scan.files_read, scan.files_listed) for scan in file_scans(found)] == [(1, 8)]
 
 
+def test_base_files_carry_a_bloom_filter_of_their_ids(table, many_versions):
+    loads.import_versions(table, many_versions)
+    [small] = [name for name in parquet_files(table.folder) if "city=Small" in name]
+    probe = "SELECT bloom_filter_excludes FROM parquet_bloom_probe(?, 'id', ?)"
+    with duckdb.connect() as database:
+        assert database.execute(probe, [small, "7"]).fetchall() == [(False,)]
+        assert database.execute(probe, [small, "777"]).fetchall() == [(True,)]
+    assert Path(small).stat().st_size < 20_000
+
+
+def test_a_search_opens_only_the_files_that_statistics_allow(spark, table, tmp_path):
+    names = {"Early": ["Ada", "Bo"], "Around": ["Jo", "Lu"], "Hit": ["Kai", "Kb"], "Blank": [None]}
+    stored = [
+        {"id": str(name), "firstname": name, "city": city} for city in names for name in names[city]
+    ]
+    loads.import_versions(table, versions(spark, *stored))
+    stats = index_base_files(table.snapshot(), str(tmp_path / "stats"))
+    found = search_base(table.snapshot(), stats, "firstname", "Ka", "Kb")
+    assert rows_of(found, "firstname") == [("Kai",)]
+    assert {Path(name).parent.name for name in found.inputFiles()} == {"city=Around", "city=Hit"}
+
+    loads.upsert_updates(table, updates(spark, {"id": "new", "firstname": "Ka", "city": "Early"}))
+    table.compact()
+    with_outdated_index = search_base(table.snapshot(), stats, "firstname", "Ka", "Kb")
+    assert sorted(rows_of(with_outdated_index, "firstname")) == [("Ka",), ("Kai",)]
+
+
 def test_z_order_confines_values_of_either_column_to_few_files(spark, tmp_path):
     grid = spark.range(4_097).selectExpr("id", "nullif(id div 64, 64) AS x", "string(id % 64) AS y")
     copy = write_z_ordered(grid, ["x", "y"], ["id"], str(tmp_path / "copy"), files=16)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rosterlake.maintenance.key_filters import probe_filters, write_filters
 from rosterlake.operators import narrowing
 from rosterlake.operators.blocked import BlockedWindow
-from rosterlake.operators.bloom import probe_filters, write_filters
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.packing import pack
 from rosterlake.operators.ranges import hot_group_range, range_number
@@ -33,12 +33,14 @@ def skewed(spark):
     return frame(spark, rows, schema_of(group=STRING, position=LONG, value=LONG))
 
 
-@pytest.mark.parametrize("blocks", ["by_position", "by_range"])
+@pytest.mark.parametrize("blocks", ["by_position", "by_range", "none"])
 def test_blocked_window_equals_a_plain_window(skewed, blocks):
     if blocks == "by_position":
         window = BlockedWindow.by_position(["group"], "position")
-    else:
+    elif blocks == "by_range":
         window = BlockedWindow.by_range(skewed, ["group"], ["position"])
+    else:
+        window = BlockedWindow(["group"], ["position"])
     value, whole = F.col("value"), Window.partitionBy("group")
     ordered = whole.orderBy("position")
     measures = {
@@ -71,6 +73,20 @@ def test_range_numbers_rise_with_the_value_and_are_even(skewed):
     assert max(Counter(numbers).values()) < 1.6 * len(numbers) / 16
 
 
+def test_range_numbers_of_one_column_put_nulls_first(skewed):
+    numbered = skewed.withColumn("range", range_number(skewed, ["value"], 16))
+    numbers = [row[0] for row in rows_of(numbered.orderBy("value"), "range")]
+    assert numbers == sorted(numbers) and numbers[-1] == 15 and len(set(numbers)) >= 7
+
+
+def test_an_overfull_broadcast_filter_loses_no_wanted_row(spark, monkeypatch):
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_HASHES", 100)
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_BLOCKS", 100)
+    rivals, others = narrowing.split_by_keys(spark.range(50_000), spark.range(4_800), ["id"], 4_800)
+    assert sorted(rows_of(rivals.union(others))) == [(number,) for number in range(50_000)]
+    assert min(rows_of(others)) >= (4_800,) and others.count() > 0.8 * (50_000 - 4_800)
+
+
 def test_narrowing_broadcasts_only_below_its_limit(spark):
     rows, wanted = spark.range(100), spark.range(10)
     rivals, others = narrowing.split_by_keys(rows, wanted, ["id"], 10)

@@ -1,6 +1,7 @@
 """Generating, reading and publishing JSON-lines files. The broken lines are made up."""
 
 import gzip
+import re
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 
 from rosterlake.producer import generate
 from rosterlake.producer.publish import publish_lines
+from rosterlake.producer.vocabulary import built_in_cities, built_in_words
 from rosterlake.schemas import LINE_SCHEMA, LOG_SCHEMA, MESSAGE_ORDER
 from rosterlake.session import default_setting
 from rosterlake.sources.datasets import read_dataset
@@ -42,6 +44,17 @@ def test_a_seed_gives_the_same_users_however_the_work_is_split(vocabulary, monke
     assert not bag(rows_of(generate.generate_users(300, 2, **vocabulary))) & users
 
 
+def test_phones_and_zipcodes_follow_the_formats_of_their_country(spark):
+    lists = built_in_cities(spark), built_in_words(spark)
+    users = generate.generate_users(400, 1, *lists, date(2025, 3, 15)).collect()
+    shapes = {
+        "India": r"(\+91 9\d{4} \d{5}|08\d{9}) [3-7]\d{5}",
+        "USA": r"(\(2\d\d\) |\+1-3\d\d-)555-01\d\d \d{5}",
+    }
+    assert all(re.fullmatch(shapes[user.country], f"{user.phone} {user.zipcode}") for user in users)
+    assert len({user.zipcode for user in users}) > 390
+
+
 @pytest.mark.parametrize("count", [0, -1, 2.5, "3", True])
 def test_the_count_must_be_a_positive_integer(vocabulary, count):
     with pytest.raises(ValueError, match="positive integer"):
@@ -94,6 +107,14 @@ def test_a_kafka_address_gives_tolerant_reader_options(spark):
     assert log.reader_options(at())["startingTimestamp"] == "1740787200000"
 
 
+def test_one_kafka_partition_is_read_by_every_core_in_bounded_batches(spark):
+    log = KafkaLog(spark, "broker.example:9092")
+    cores, streamed = spark.sparkContext.defaultParallelism, log.sizing_options(streaming=True)
+    assert streamed["minPartitions"] == cores
+    assert streamed["maxOffsetsPerTrigger"] == cores * streamed["maxRecordsPerPartition"]
+    assert "maxOffsetsPerTrigger" not in log.sizing_options(streaming=False)
+
+
 def test_kafka_columns_map_onto_the_log_schema(spark):
     records = spark.sql(
         """SELECT X'00' AS key, X'01' AS value, 't' AS topic, 2 AS partition, 3L AS offset,

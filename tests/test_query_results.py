@@ -74,6 +74,7 @@ STATED_RESULTS = {
     maintenance.clean_old_versions: maintenance.KEPT_VERSIONS_SQL,
     maintenance.file_column_stats: maintenance.COLUMN_STATS_SQL,
     maintenance.skip_files_by_stats: maintenance.FILES_TO_SEARCH_SQL,
+    maintenance.search_users_by_name: maintenance.USERS_BY_NAME_SQL,
     listing.list_obsolete_files: listing.OBSOLETE_FILES_SQL,
     listing.compaction_backlog: listing.PENDING_CHANGES_SQL,
     listing.sync_catalog_partitions: listing.LISTED_PARTITIONS_SQL,

@@ -16,6 +16,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_table_for_one_block_is_removed_even_after_an_error(spark):
+    with pytest.raises(KeyError), storage.materialized(spark.range(5), "test") as rows:
+        folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent
+        assert rows.count() == 5 and folder.exists()
+        raise KeyError
+    assert not folder.exists()
+
+
 def test_only_own_folders_can_be_removed(spark, tmp_path):
     own = storage.new_folder(str(tmp_path), "own")
     Path(own, "inner").mkdir(parents=True)

@@ -105,6 +105,18 @@ def test_any_partition_value_comes_back_exactly(spark, table):
     assert table.compact().partitions_written == len(cities)
     assert current(table, "city") == sorted((city,) for city in cities)
     assert table.snapshot().realtime().where(F.col("city") == "x" * 999).count() == 1
+    for city in cities:
+        partition = table.snapshot().under(HOME["country"], HOME["state"], city).realtime()
+        assert content(partition, "city") == [(city,)] and len(partition.inputFiles()) == 1
+
+
+def test_a_snapshot_narrows_to_whole_levels_only(spark, table):
+    states = ["Tam", "Tam", "Tamberel"]
+    stored = [{"id": "1", "state": state, "city": str(n)} for n, state in enumerate(states)]
+    loads.import_versions(table, versions(spark, *stored))
+    snapshot = table.snapshot()
+    assert content(snapshot.under(HOME["country"], "Tam").realtime(), "city") == [("0",), ("1",)]
+    assert snapshot.under().realtime().count() == 3 and snapshot.under("Vel").realtime().isEmpty()
 
 
 def test_loading_needs_an_empty_table(spark, table):
