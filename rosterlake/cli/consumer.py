@@ -1,77 +1,48 @@
-"""Commands that bring records into the users table, or watch the log."""
+"""Commands that bring records into the users table."""
 
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from rosterlake.cli.options import LINES, LOG, OUTPUT, TABLE, TOPIC, moment, option
+from rosterlake.cli.options import CHECKPOINT, LINES, LOG, START, TABLE, TOPIC, TRIGGER, option
 from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT, IN_PROPORTION
 from rosterlake.schemas import UPDATE_SCHEMA
 from rosterlake.sources.datasets import read_by_name
 from rosterlake.sources.lines import read_lines
-from rosterlake.sources.log import Start, open_log
-from rosterlake.streaming.arrivals import HourlyArrivals
-from rosterlake.streaming.batches import AVAILABLE_NOW, DEFAULT_TRIGGER
-from rosterlake.streaming.hot_ids import HotIds
+from rosterlake.sources.log import open_log
 from rosterlake.streaming.ingest import FAILURE_POLICIES, start_ingest
-from rosterlake.streaming.progress import IngestProgress
-from rosterlake.streaming.quarantine import MessageGate
-from rosterlake.streaming.resent import DistinctMessages
 from rosterlake.table import loads
 from rosterlake.table.journal import Commit
 from rosterlake.table.users import users_table
 
 _UPKEEP = {"every-second-commit": EVERY_SECOND_COMMIT, "in-proportion": IN_PROPORTION}
-_MONITORS = {
-    "quarantine": MessageGate,
-    "progress": IngestProgress,
-    "resent": DistinctMessages,
-    "arrivals": HourlyArrivals,
-    "hot-ids": HotIds,
-}
-
-
-def _start(text: str) -> Start:
-    return text if text in ("earliest", "latest") else moment(text)
-
-
-_CHECKPOINT = option("--checkpoint", "folder in which the stream keeps its progress")
-_TRIGGER = option("--trigger", f"an interval, or {AVAILABLE_NOW}", default=DEFAULT_TRIGGER)
-_START = option("--start", "first start: earliest, latest or a time", type=_start, default="latest")
 
 
 @LOG
 @TOPIC
 @TABLE
-@_CHECKPOINT
-@_TRIGGER
-@_START
+@CHECKPOINT
+@TRIGGER
+@START
 @option("--on-failure", "what to do when a write fails", choices=FAILURE_POLICIES, default="stop")
 @option("--compact", "when to compact", choices=_UPKEEP, default="every-second-commit")
+@option("--database", "metastore database in which to keep the views up to date", default=None)
 def ingest(spark: SparkSession, args: Namespace) -> Commit:
     """Stream a log into the users table."""
     table = users_table(spark, args.table)
-    messages = open_log(spark, args.log, args.topic).stream(args.checkpoint, args.start)
-    policies = {"on_failure": args.on_failure, "upkeep": _UPKEEP[args.compact]}
-    start_ingest(messages, table, args.checkpoint, args.trigger, **policies).awaitTermination()
+    query = start_ingest(
+        open_log(spark, args.log, args.topic).stream(args.checkpoint, args.start),
+        table,
+        args.checkpoint,
+        args.trigger,
+        on_failure=args.on_failure,
+        upkeep=_UPKEEP[args.compact],
+        database=args.database,
+    )
+    query.awaitTermination()
     return table.journal.head()
 
 
-@option("monitor", "what to keep track of", choices=_MONITORS)
-@LOG
-@TOPIC
-@OUTPUT
-@_CHECKPOINT
-@_TRIGGER
-@_START
-def watch(spark: SparkSession, args: Namespace) -> str:
-    """Run a monitoring stream over a log."""
-    messages = open_log(spark, args.log, args.topic).stream(args.checkpoint, args.start)
-    monitor = _MONITORS[args.monitor](spark, args.output)
-    monitor.start(messages, args.checkpoint, args.trigger).awaitTermination()
-    return args.output
-
-
 @LOG
 @TOPIC
 @TABLE
@@ -99,4 +70,4 @@ def upsert(spark: SparkSession, args: Namespace) -> Commit | None:
     return write(users_table(spark, args.table), read_by_name(spark, UPDATE_SCHEMA, args.updates))
 
 
-COMMANDS = (ingest, watch, backfill, bulk_load, upsert)
+COMMANDS = (ingest, backfill, bulk_load, upsert)

@@ -4,9 +4,13 @@ from argparse import Namespace
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.sources.log import DEFAULT_TOPIC
+from rosterlake.sources.log import DEFAULT_TOPIC, Start
+from rosterlake.sources.outputs import replace_table
+from rosterlake.streaming.batches import AVAILABLE_NOW, DEFAULT_TRIGGER
+from rosterlake.table.keyed import KeyedTable
+from rosterlake.table.users import users_table
 
 Command = Callable[[SparkSession, Namespace], object]
 
@@ -29,7 +33,7 @@ def add_command(commands, command: Command) -> None:
     """Add a subcommand that is named after the function and described by its docstring."""
     name = command.__name__.replace("_", "-")
     parser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-    for flag, text, settings in command.options:
+    for flag, text, settings in getattr(command, "options", []):
         parser.add_argument(flag, help=text, **settings)
     parser.set_defaults(command=command)
 
@@ -40,9 +44,27 @@ def moment(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def start(text: str) -> Start:
+    """Where a new consumer starts in the log."""
+    return text if text in ("earliest", "latest") else moment(text)
+
+
+def existing_table(spark: SparkSession, args: Namespace) -> KeyedTable:
+    """The table that :data:`TABLE` names. A mistyped folder is an error, not an empty table."""
+    return users_table(spark, args.table, must_exist=True)
+
+
+def saved_if_asked(rows: DataFrame, args: Namespace) -> DataFrame:
+    """``rows``, read back from the folder that :data:`SAVE` names if it names one."""
+    return replace_table(rows, args.output) if args.output else rows
+
+
 TABLE = option("--table", "folder of the users table")
 OUTPUT = option("--output", "folder to write to")
 LOG = option("--log", "folder of the log, or kafka://host:port")
 TOPIC = option("--topic", "name of the topic", default=DEFAULT_TOPIC)
 LINES = option("--input", "JSON-lines file, folder or glob")
-CITIES = option("--cities", "Parquet table of city, state and country")
+CHECKPOINT = option("--checkpoint", "folder in which the stream keeps its progress")
+TRIGGER = option("--trigger", f"an interval, or {AVAILABLE_NOW}", default=DEFAULT_TRIGGER)
+START = option("--start", "first start: earliest, latest or a time", type=start, default="latest")
+SAVE = option("--output", "folder in which to save all rows", default=None)

@@ -5,10 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.cli.options import CITIES, LINES, LOG, OUTPUT, TOPIC, option
+from rosterlake.cli.options import LINES, LOG, OUTPUT, TOPIC, option
 from rosterlake.producer.generate import generate_files
 from rosterlake.producer.publish import publish_lines
 from rosterlake.producer.validate import validate_lines
+from rosterlake.producer.vocabulary import built_in_cities, built_in_words
 from rosterlake.schemas import CITY_SCHEMA, WORD_SCHEMA
 from rosterlake.sources.datasets import read_by_name
 from rosterlake.sources.lines import read_lines
@@ -18,14 +19,17 @@ from rosterlake.sources.log import open_log
 @option("--count", "number of records", type=int)
 @option("--seed", "the same seed gives the same records", type=int, default=0)
 @OUTPUT
-@CITIES
-@option("--words", "Parquet table of word, word_kind and country")
+@option("--cities", "Parquet table of city, state and country, or a built-in list", default=None)
+@option("--words", "Parquet table of word, word_kind and country, or a built-in list", default=None)
 @option("--today", "day on which the ages hold", type=date.fromisoformat, default=None)
 @option("--records-per-file", "0 for one file per task", type=int, default=0)
 def generate(spark: SparkSession, args: Namespace) -> str:
     """Write made-up users as JSON lines, in place of earlier output."""
-    cities = read_by_name(spark, CITY_SCHEMA, args.cities)
-    words = read_by_name(spark, WORD_SCHEMA, args.words)
+    cities, words = built_in_cities(spark), built_in_words(spark)
+    if args.cities:
+        cities = read_by_name(spark, CITY_SCHEMA, args.cities)
+    if args.words:
+        words = read_by_name(spark, WORD_SCHEMA, args.words)
     today = args.today or date.today()
     return generate_files(
         args.count, args.seed, args.output, cities, words, today, args.records_per_file

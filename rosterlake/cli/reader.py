@@ -5,28 +5,24 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.cli.options import OUTPUT, TABLE, moment, option
+from rosterlake.cli.options import OUTPUT, SAVE, TABLE, existing_table, moment, option
 from rosterlake.plans.pruning import file_scans, plan_text
-from rosterlake.queries import all_queries
-from rosterlake.sources.outputs import replace_table
-from rosterlake.table import catalog, exports
+from rosterlake.table import catalog, exports, metastore
 from rosterlake.table.snapshot import Snapshot
-from rosterlake.table.users import users_table
 
 _STATEMENT = option("statement", "Spark SQL over users, users_ro and users_rt")
 _AS_OF = option("--as-of", "read the table as it was at this time", type=moment, default=None)
-_SAVE = option("--output", "folder in which to save all rows", default=None)
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> Snapshot:
-    table = users_table(spark, args.table, must_exist=True)
+    table = existing_table(spark, args)
     return table.snapshot(table.journal.as_of(args.as_of) if args.as_of else None)
 
 
 @_STATEMENT
 @TABLE
 @_AS_OF
-@_SAVE
+@SAVE
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL statement on the table's views."""
     catalog.register_table(_snapshot(spark, args))
@@ -44,6 +40,14 @@ def explain(spark: SparkSession, args: Namespace) -> str:
     return "\n".join([plan_text(rows), *scans])
 
 
+@TABLE
+@option("--database", "metastore database of the views", default="default")
+def sync(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish users, users_ro and users_rt to the metastore, for any Spark SQL client."""
+    metastore.publish_views(existing_table(spark, args).snapshot(), args.database)
+    return spark.sql(f"SHOW TABLES IN {args.database}")
+
+
 @TABLE
 @option("--country", "in cleaned spelling")
 @option("--state", "in cleaned spelling")
@@ -52,8 +56,9 @@ def explain(spark: SparkSession, args: Namespace) -> str:
 @_AS_OF
 def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save the current content of one partition, in place of an earlier snapshot."""
-    users = _snapshot(spark, args).realtime()
-    return exports.export_partition(users, args.country, args.state, args.city, args.output)
+    place = args.country, args.state, args.city
+    users = _snapshot(spark, args).under(*place).realtime()
+    return exports.export_partition(users, *place, args.output)
 
 
 @TABLE
@@ -67,23 +72,14 @@ def export(spark: SparkSession, args: Namespace) -> str:
 @TABLE
 def history(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the table's commits, newest first."""
-    commits = users_table(spark, args.table, must_exist=True).journal.history()
+    commits = existing_table(spark, args).journal.history()
     return commits.drop("write", "quarantine").orderBy(F.desc("commit_no"))
 
 
 @TABLE
 def quarantined(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the input that the table's commits set aside."""
-    return users_table(spark, args.table, must_exist=True).quarantined()
-
-
-@option("name", "one of %(choices)s", choices=sorted(all_queries()), metavar="name")
-@option("--data", "folder of the datasets")
-@_SAVE
-def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query over a folder of datasets."""
-    rows = all_queries()[args.name](spark, args.data)
-    return replace_table(rows, args.output) if args.output else rows
+    return existing_table(spark, args).quarantined()
 
 
-COMMANDS = (sql, explain, snapshot, export, history, quarantined, query)
+COMMANDS = (sql, explain, sync, snapshot, export, history, quarantined)

@@ -5,36 +5,30 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake import storage
-from rosterlake.cli.options import CITIES, OUTPUT, TABLE, option
-from rosterlake.maintenance import buckets, cleaning, clustering, sizing, statistics
+from rosterlake.cli.options import OUTPUT, TABLE, existing_table, option
+from rosterlake.maintenance import buckets, cleaning, clustering, sizing
 from rosterlake.maintenance.repair import repair_states
-from rosterlake.operators.bloom import write_filters
 from rosterlake.schemas import CITY_SCHEMA, PLACE, USER_KEY
 from rosterlake.sources.datasets import read_by_name
 from rosterlake.table.journal import Commit
-from rosterlake.table.keyed import KeyedTable
-from rosterlake.table.users import as_view, users_table
-
-
-def _table(spark: SparkSession, args: Namespace) -> KeyedTable:
-    return users_table(spark, args.table, must_exist=True)
+from rosterlake.table.users import as_view
 
 
 def _users(spark: SparkSession, args: Namespace) -> DataFrame:
-    return as_view(_table(spark, args).snapshot().realtime())
+    return as_view(existing_table(spark, args).snapshot().realtime())
 
 
 @TABLE
 def compact(spark: SparkSession, args: Namespace) -> Commit | None:
     """Fold all pending changes into the base."""
-    return _table(spark, args).compact()
+    return existing_table(spark, args).compact()
 
 
 @TABLE
 @option("--keep", "base versions to keep per partition", type=int, default=cleaning.KEEP_VERSIONS)
 def clean(spark: SparkSession, args: Namespace) -> str | None:
     """Retire old versions and print the folders that are now safe to delete."""
-    report = cleaning.clean(_table(spark, args), args.keep)
+    report = cleaning.clean(existing_table(spark, args), args.keep)
     lines = [f"removed {folder}" for folder in report.removed]
     lines += [f"obsolete {folder}" for folder in report.left]
     return "\n".join(lines) or None
@@ -44,24 +38,14 @@ def clean(spark: SparkSession, args: Namespace) -> str | None:
 @option("--max-file-bytes", "size limit of a file", type=int, default=sizing.MAX_FILE_BYTES)
 def resize(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split the base files that are too large and merge those that are needlessly small."""
-    return sizing.resize_files(_table(spark, args), args.max_file_bytes)
+    return sizing.resize_files(existing_table(spark, args), args.max_file_bytes)
 
 
 @TABLE
-@CITIES
+@option("--cities", "Parquet table of city, state and country")
 def repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Move users of unknown state to the state that the city list gives."""
-    return repair_states(_table(spark, args), read_by_name(spark, CITY_SCHEMA, args.cities))
-
-
-@TABLE
-@OUTPUT
-def index(spark: SparkSession, args: Namespace) -> str:
-    """Write column statistics of the base files and a Bloom filter of each partition's ids."""
-    snapshot = _table(spark, args).snapshot()
-    statistics.write_column_stats(snapshot.base_files(), ["file_path"], f"{args.output}/columns")
-    write_filters(snapshot.realtime(), PLACE, "id", f"{args.output}/ids")
-    return args.output
+    return repair_states(existing_table(spark, args), read_by_name(spark, CITY_SCHEMA, args.cities))
 
 
 @TABLE
@@ -78,7 +62,8 @@ def bucket(spark: SparkSession, args: Namespace) -> str:
 @option("--files", "number of files; by default it follows the size", type=int, default=None)
 def zorder(spark: SparkSession, args: Namespace) -> str:
     """Write an unpartitioned copy in Z-order."""
-    clustering.write_z_ordered(_users(spark, args), args.columns, USER_KEY, args.output, args.files)
+    with storage.materialized(_users(spark, args), "users") as users:
+        clustering.write_z_ordered(users, args.columns, USER_KEY, args.output, args.files)
     return args.output
 
 
@@ -88,9 +73,9 @@ def zorder(spark: SparkSession, args: Namespace) -> str:
 @option("--slices", "number of slices", type=int, default=64)
 def cluster(spark: SparkSession, args: Namespace) -> str:
     """Write a copy in slices that are narrow in each of the columns."""
-    users = storage.materialize(_users(spark, args), "users")
-    clustering.write_clustered(users, args.columns, USER_KEY, args.output, args.slices)
+    with storage.materialized(_users(spark, args), "users") as users:
+        clustering.write_clustered(users, args.columns, USER_KEY, args.output, args.slices)
     return args.output
 
 
-COMMANDS = (compact, clean, resize, repair, index, bucket, zorder, cluster)
+COMMANDS = (compact, clean, resize, repair, bucket, zorder, cluster)

@@ -76,6 +76,48 @@ def test_a_ready_made_query_runs_by_name(run, awkward_dir):
     assert "first_missing" in run(f"query log_offset_gaps --data {awkward_dir}")
 
 
+def test_query_parameters_are_listed_and_can_be_set(spark, run, awkward_dir, tmp_path):
+    assert "incremental_changes(since, until): The net" in run("queries")
+    data = f"--data {awkward_dir} --output {tmp_path}"
+    run(f"query table_as_of {data} --set moment=2025-01-01")
+    assert read_output(spark, str(tmp_path)).isEmpty()
+    run(f"query partition_path_filter {data} --set paths=velmora/001/Korvassa,a/b/c")
+    assert set(rows_of(read_output(spark, str(tmp_path)), "state")) == {("001",)}
+    with pytest.raises(ValueError, match="no parameter 'when'"):
+        run(f"query table_as_of {data} --set when=2025-01-01")
+
+
+def test_built_in_users_can_be_indexed_searched_and_synced(spark, run, tmp_path):
+    table, index = f"--table {tmp_path}/users", f"--index {tmp_path}/index"
+    run(f"generate --count 200 --output {tmp_path}/files")
+    run(f"bulk-load --input {tmp_path}/files {table}")
+    run(f"index {table} --output {tmp_path}/index")
+    run(f"search {table} {index} --column firstname --low M --high N --output {tmp_path}/found")
+    found = read_output(spark, f"{tmp_path}/found")
+    assert set(rows_of(found, "firstname")) == {("Maya",), ("Meera",)}
+
+    run(f"locate {index} --ids {tmp_path}/found/edition-* --output {tmp_path}/places")
+    candidates = set(rows_of(read_output(spark, f"{tmp_path}/places")))
+    assert set(rows_of(found, "id", "country", "state", "city")) <= candidates
+    spark.sql("CREATE DATABASE synced")
+    assert "users_rt" in run(f"sync {table} --database synced")
+    assert spark.table("synced.users").count() == 200
+
+
+@pytest.mark.parametrize("monitor", ["quarantine", "progress", "resent", "arrivals", "hot-ids"])
+def test_a_monitor_on_a_silent_log_has_no_findings(run, tmp_path, monitor):
+    folders = f"--log {tmp_path}/log --output {tmp_path}/out --checkpoint {tmp_path}/checkpoint"
+    shown = run(f"watch {monitor} {folders} --trigger available-now")
+    assert shown == run(f"findings {monitor} --folder {tmp_path}/out")
+    assert sum(line.startswith("|") for line in shown.splitlines()) == 1
+
+
+def test_city_counts_can_be_read_by_another_command(run, awkward_dir, tmp_path):
+    source = f"--versions {dataset_path(awkward_dir, 'user_versions')} --trigger available-now"
+    run(f"watch-cities {source} --output {tmp_path}/out --checkpoint {tmp_path}/checkpoint")
+    assert "Korvassa" in run(f"findings cities --folder {tmp_path}/out")
+
+
 def test_a_mistyped_table_is_an_error(run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run(f"sql 'TABLE users' --table {tmp_path}/nothing")
