@@ -16,6 +16,7 @@ from rosterlake.table.journal import Commit
 from rosterlake.table.users import users_table
 
 _UPKEEP = {"every-second-commit": EVERY_SECOND_COMMIT, "in-proportion": IN_PROPORTION}
+_GLOBAL_KEY = option("--global-key", "a user who moves leaves the old place", action="store_true")
 
 
 @LOG
@@ -24,6 +25,7 @@ _UPKEEP = {"every-second-commit": EVERY_SECOND_COMMIT, "in-proportion": IN_PROPO
 @CHECKPOINT
 @TRIGGER
 @START
+@_GLOBAL_KEY
 @option("--on-failure", "what to do when a write fails", choices=FAILURE_POLICIES, default="stop")
 @option("--compact", "when to compact", choices=_UPKEEP, default="every-second-commit")
 @option("--database", "metastore database in which to keep the views up to date", default=None)
@@ -35,6 +37,7 @@ def ingest(spark: SparkSession, args: Namespace) -> Commit:
         table,
         args.checkpoint,
         args.trigger,
+        global_key=args.global_key,
         on_failure=args.on_failure,
         upkeep=_UPKEEP[args.compact],
         database=args.database,
@@ -63,7 +66,7 @@ def bulk_load(spark: SparkSession, args: Namespace) -> Commit | None:
 
 @option("--updates", "Parquet table of decoded records")
 @TABLE
-@option("--global-key", "take a user who moves out of the old partition", action="store_true")
+@_GLOBAL_KEY
 def upsert(spark: SparkSession, args: Namespace) -> Commit | None:
     """Upsert a batch of decoded records."""
     write = loads.upsert_updates_globally if args.global_key else loads.upsert_updates

@@ -19,7 +19,7 @@ def option(flag: str, text: str, **settings) -> Callable[[Command], Command]:
     """Give a command an argument. One with neither ``default`` nor ``action`` is required."""
     if flag.startswith("--"):
         settings["required"] = not {"default", "action"} & settings.keys()
-    if settings.get("default") is not None:
+    if settings.get("default") not in (None, ()):
         text += " (default: %(default)s)"
 
     def attach(command: Command) -> Command:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.cli.options import LINES, LOG, OUTPUT, TOPIC, option
+from rosterlake.cli.options import LINES, LOG, OUTPUT, SAVE, TOPIC, option, saved_if_asked
 from rosterlake.producer.generate import generate_files
 from rosterlake.producer.publish import publish_lines
 from rosterlake.producer.validate import validate_lines
@@ -37,19 +37,21 @@ def generate(spark: SparkSession, args: Namespace) -> str:
 
 
 @LINES
+@SAVE
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count each file's bad lines and show where publishing would stop."""
-    return validate_lines(read_lines(spark, args.input))
+    return saved_if_asked(validate_lines(read_lines(spark, args.input)), args)
 
 
 @LINES
 @LOG
 @TOPIC
+@SAVE
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Send files to a log, each up to its first bad line, and list the files that stopped."""
     report = publish_lines(read_lines(spark, args.input), open_log(spark, args.log, args.topic))
     print(f"{report.messages_sent} messages sent, {report.stopped_files.count()} files stopped")
-    return report.stopped_files
+    return saved_if_asked(report.stopped_files, args)
 
 
 COMMANDS = (generate, validate, publish)

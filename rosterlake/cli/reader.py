@@ -5,7 +5,15 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.cli.options import OUTPUT, SAVE, TABLE, existing_table, moment, option
+from rosterlake.cli.options import (
+    OUTPUT,
+    SAVE,
+    TABLE,
+    existing_table,
+    moment,
+    option,
+    saved_if_asked,
+)
 from rosterlake.plans.pruning import file_scans, plan_text
 from rosterlake.table import catalog, exports, metastore
 from rosterlake.table.snapshot import Snapshot
@@ -77,9 +85,10 @@ def history(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @TABLE
+@SAVE
 def quarantined(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the input that the table's commits set aside."""
-    return existing_table(spark, args).quarantined()
+    return saved_if_asked(existing_table(spark, args).quarantined(), args)
 
 
 COMMANDS = (sql, explain, sync, snapshot, export, history, quarantined)

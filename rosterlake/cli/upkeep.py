@@ -5,9 +5,9 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake import storage
-from rosterlake.cli.options import OUTPUT, TABLE, existing_table, option
+from rosterlake.cli.options import OUTPUT, SAVE, TABLE, existing_table, option, saved_if_asked
 from rosterlake.maintenance import buckets, cleaning, clustering, sizing
-from rosterlake.maintenance.repair import repair_states
+from rosterlake.maintenance.repair import remove_moved_rows, repair_states
 from rosterlake.schemas import CITY_SCHEMA, PLACE, USER_KEY
 from rosterlake.sources.datasets import read_by_name
 from rosterlake.table.journal import Commit
@@ -19,9 +19,11 @@ def _users(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @TABLE
+@option("--under", "only this country, state and city, or the first of them", nargs="+", default=())
 def compact(spark: SparkSession, args: Namespace) -> Commit | None:
-    """Fold all pending changes into the base."""
-    return existing_table(spark, args).compact()
+    """Fold the pending changes into the base."""
+    table = existing_table(spark, args)
+    return table.compact(table.snapshot().under(*args.under).commit.pending_partitions())
 
 
 @TABLE
@@ -43,9 +45,17 @@ def resize(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @TABLE
 @option("--cities", "Parquet table of city, state and country")
+@SAVE
 def repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Move users of unknown state to the state that the city list gives."""
-    return repair_states(existing_table(spark, args), read_by_name(spark, CITY_SCHEMA, args.cities))
+    cities = read_by_name(spark, CITY_SCHEMA, args.cities)
+    return saved_if_asked(repair_states(existing_table(spark, args), cities), args)
+
+
+@TABLE
+def remove_moved(spark: SparkSession, args: Namespace) -> Commit | None:
+    """Delete the rows that users who moved left in their earlier places."""
+    return remove_moved_rows(existing_table(spark, args))
 
 
 @TABLE
@@ -78,4 +88,4 @@ def cluster(spark: SparkSession, args: Namespace) -> str:
     return args.output
 
 
-COMMANDS = (compact, clean, resize, repair, bucket, zorder, cluster)
+COMMANDS = (compact, clean, resize, repair, remove_moved, bucket, zorder, cluster)

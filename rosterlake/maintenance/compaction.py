@@ -1,5 +1,7 @@
 """When to compact a table that a stream writes, and what a compaction achieved."""
 
+import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,17 +11,20 @@ from rosterlake.maintenance.cleaning import KEEP_VERSIONS, clean
 from rosterlake.table.journal import Commit
 from rosterlake.table.keyed import KeyedTable
 
+WRITES_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class Upkeep:
     """A policy for compacting and cleaning between micro-batches.
 
-    Compaction is due after ``max_commits`` change commits, or already after ``min_commits`` if
-    their rows amount to ``change_share`` of the base.
+    Compaction is due after ``min_commits`` change commits if their rows amount to ``change_share``
+    of the base, and in any case after ``max_commits``, if that is set. Until then, pending writes
+    of similar size are merged with each other, which keeps their number logarithmic.
     """
 
     min_commits: int
-    max_commits: int
+    max_commits: int | None = None
     change_share: float = 0.25
     keep_versions: int = KEEP_VERSIONS
 
@@ -29,20 +34,26 @@ class Upkeep:
         change_rows = sum(write.rows for write in head.changes)
         base_rows = sum(write.rows for write in head.newest_bases())
         is_worthwhile = commits >= self.min_commits and change_rows >= self.change_share * base_rows
-        return is_worthwhile or commits >= self.max_commits
+        return is_worthwhile or commits >= (self.max_commits or math.inf)
 
     def run(self, table: KeyedTable) -> None:
-        """Clean and compact ``table`` if that is due."""
-        if self.is_due(table.journal.head()):
-            # In this order, files outlive their last use by one cycle, so readers can finish.
+        """Compact ``table``, or merge some of its pending writes, if either is due.
+
+        Cleaning comes first, so files outlive their last use by one cycle and readers can finish.
+        """
+        head = table.journal.head()
+        if self.is_due(head):
             clean(table, self.keep_versions)
             table.compact()
+        elif similar := _similar_writes(head):
+            clean(table, self.keep_versions)
+            table.merge_changes(similar)
 
 
 # Keeps the read-optimized view at most one batch behind, at the price of frequent rewrites.
 EVERY_SECOND_COMMIT = Upkeep(min_commits=2, max_commits=2)
 # For large tables and long backlogs: rewriting stays in proportion to the rows that arrive.
-IN_PROPORTION = Upkeep(min_commits=8, max_commits=128)
+IN_PROPORTION = Upkeep(min_commits=8)
 
 
 def compact_with_report(table: KeyedTable) -> DataFrame:
@@ -77,3 +88,11 @@ def compact_with_report(table: KeyedTable) -> DataFrame:
         .withColumn("rewritten", F.col("pending_rows") > 0)
         .drop("survivors")
     )
+
+
+def _similar_writes(head: Commit) -> list[str]:
+    """The names of pending writes of one order of magnitude, if there are enough for a merge."""
+    by_magnitude = defaultdict(list)
+    for write in head.changes:
+        by_magnitude[int(math.log(write.rows, WRITES_PER_MERGE))].append(write.name)
+    return next((names for names in by_magnitude.values() if len(names) >= WRITES_PER_MERGE), [])

@@ -1,4 +1,4 @@
-"""Moving users out of the ``unknown`` state where their city tells the right one."""
+"""Correcting where the users table has filed its users."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,19 @@ from pyspark.sql import functions as F
 from rosterlake import storage
 from rosterlake.functions.places import UNKNOWN, with_clean_places
 from rosterlake.schemas import USER_KEY
+from rosterlake.table.journal import Commit
 from rosterlake.table.keyed import KeyedTable
 
 
+def remove_moved_rows(table: KeyedTable) -> Commit | None:
+    """Delete, in one commit, the rows that users who moved left in their earlier places.
+
+    Afterwards the id alone identifies a row, and upserts with a global key keep it that way.
+    """
+    users = table.snapshot().realtime()
+    return table.upsert(users.limit(0), deletes=table.layout.left_behind(users))
+
+
 def repair_states(table: KeyedTable, cities: DataFrame) -> DataFrame:
     """Refile, in one commit, the users of unknown state whose city is listed in just one state.
 

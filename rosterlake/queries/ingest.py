@@ -87,6 +87,26 @@ VIEWS_AFTER_DAILY_BATCHES_SQL = f"""
 """
 
 
+def ingest_with_global_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the log day by day with the id as a table-wide key, so each user has one row."""
+    work = scratch_folder(spark, "ingest")
+    table = users_table(spark, f"{work}/users")
+    ingest = partial(
+        start_ingest,
+        table=table,
+        checkpoint=f"{work}/checkpoint",
+        global_key=True,
+        upkeep=IN_PROPORTION,
+    )
+    replay(daily_batches(read_dataset(spark, data_dir, "user_log")), f"{work}/log", ingest)
+    return table.snapshot().realtime().select(*WINNER_COLUMNS)
+
+
+USERS_IN_LAST_PLACE_SQL = f"""
+    SELECT {_WINNER} FROM {sql.winners(sql.KEYED_MESSAGES, "id", sql.MESSAGE_RANK)}
+"""
+
+
 def ingest_after_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest two days, then start over on a new checkpoint from the second, into one table.
 

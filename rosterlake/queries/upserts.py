@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.places import partition_path
-from rosterlake.maintenance.repair import repair_states
+from rosterlake.maintenance.repair import remove_moved_rows, repair_states
 from rosterlake.queries import relations as sql
 from rosterlake.queries.inputs import stored_users
-from rosterlake.schemas import USER_FIELDS
+from rosterlake.schemas import PLACE, USER_FIELDS
 from rosterlake.sources.datasets import read_dataset
 from rosterlake.table import loads
 
@@ -65,7 +65,8 @@ def upsert_global_key(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_users(spark, data_dir, global_key=True)
     loads.upsert_updates_globally(table, read_dataset(spark, data_dir, "user_updates"))
     after = table.snapshot()
-    departures = after.change_files().where(F.col("is_deleted"))
+    was_stored = F.col("version_id").isNotNull()
+    departures = after.change_files().where(F.col("is_deleted") & was_stored)
     departures = departures.select("id", partition_path().alias("moved_from"))
     users = after.realtime().join(departures, "id", "left")
     return users.select(*USER_FIELDS, "ingestion_time", "moved_from")
@@ -82,6 +83,27 @@ GLOBALLY_UPSERTED_USERS_SQL = f"""
 """
 
 
+def remove_rows_left_by_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each user in their newest place alone, and count what each partition keeps and loses."""
+    table = stored_users(spark, data_dir)
+    after = table.snapshot(remove_moved_rows(table))
+    is_removed = F.col("is_deleted")
+    kept, removed = after.realtime(), after.change_files()
+    return (
+        kept.unionByName(removed, allowMissingColumns=True)
+        .groupBy(*PLACE)
+        .agg(F.count_if(~is_removed).alias("kept"), F.count_if(is_removed).alias("removed"))
+    )
+
+
+ROWS_KEPT_AND_REMOVED_SQL = f"""
+    SELECT {sql.PLACE_LIST}, count(*) FILTER (is_newest) AS kept, count(*) - kept AS removed
+    FROM (SELECT *, version_id IN (SELECT version_id FROM {sql.LATEST_PER_ID}) AS is_newest
+          FROM {sql.CURRENT})
+    GROUP BY {sql.PLACE_LIST}
+"""
+
+
 def repair_unknown_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the users of unknown state to the state that the city list gives."""
     cities = read_dataset(spark, data_dir, "city_states")

@@ -9,8 +9,8 @@ from rosterlake.table.keyed import KeyedTable
 
 
 def batch_outcomes(table: KeyedTable) -> DataFrame:
-    """The batches since the last compaction, failed ones too, with their messages, the running
-    total and ``table_rows``, the number of keys that the table had received after each."""
+    """The batches since the last compaction or merge, failed ones too, with their messages, the
+    running total and ``table_rows``, the number of keys that the table had received after each."""
     snapshot, history = table.snapshot(), table.journal.history()
     new_keys = (
         snapshot.scan(snapshot.commit.newest_bases() + snapshot.commit.changes)
@@ -22,7 +22,7 @@ def batch_outcomes(table: KeyedTable) -> DataFrame:
     commits = history.join(new_keys, "commit_no", "left").fillna(0, ["new_keys"])
     commits = storage.materialize(commits, "new-keys")
     # A compaction keeps only a key's last row, and with that forgets when the key first came.
-    compactions = commits.where(F.col("commit_kind") == "compaction")
+    compactions = commits.where(F.col("commit_kind").isin("compaction", "merge"))
     last_compaction = F.coalesce(compactions.agg(F.max("commit_no")).scalar(), F.lit(0))
     in_order = BlockedWindow.by_position([], "commit_no")
     return (

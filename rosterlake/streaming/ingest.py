@@ -41,6 +41,7 @@ def start_ingest(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     *,
+    global_key: bool = False,
     on_failure: Literal["stop", "skip"] = "stop",
     upkeep: Upkeep = EVERY_SECOND_COMMIT,
     on_commit: Callable[[Commit], None] = log_commit,
@@ -51,6 +52,8 @@ def start_ingest(
     A batch is one commit, and is applied once even if Spark replays it. If its write fails, the
     policy ``stop`` ends the stream so that a restart tries again; ``skip`` notes the failure in
     the table's history and goes on without the batch. ``on_commit`` hears of both outcomes.
+
+    With ``global_key``, a user who moves leaves the old partition instead of keeping a row there.
     With a ``database``, the table's views in the metastore follow each batch.
     """
     if on_failure not in FAILURE_POLICIES:
@@ -58,7 +61,7 @@ def start_ingest(
 
     def ingest(stamped: DataFrame, batch: BatchId) -> None:
         try:
-            commit = upsert_messages(table, stamped, batch)
+            commit = upsert_messages(table, stamped, batch, global_key=global_key)
         except Exception as error:
             if on_failure == "stop" or _is_stopping(table.spark, batch):
                 raise

@@ -12,6 +12,7 @@ altered, and every attempt writes to a folder of its own. A table has one writer
 
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,7 +26,10 @@ from rosterlake.table.snapshot import Snapshot
 
 
 class KeyedTable:
-    """The table in ``folder``. It comes into being with its first commit."""
+    """The table in ``folder``. It comes into being with its first commit.
+
+    Each method that writes makes one commit and returns it, or ``None`` if it had nothing to do.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, layout: TableLayout):
         self.spark = spark
@@ -40,12 +44,16 @@ class KeyedTable:
         return Snapshot(self.spark, self.data_folder, self.layout, commit or self.journal.head())
 
     def quarantined(self) -> DataFrame:
-        """The rows that completed commits set aside, each with its ``commit_no``."""
+        """The distinct rows that completed commits set aside, each with its first ``commit_no``."""
         commits = self.journal.history().select("quarantine", "commit_no")
         if not storage.find(self.spark, self.quarantine_folder, "quarantine=*"):
             return commits.select("commit_no").limit(0)
         rows = self.spark.read.option("mergeSchema", "true").parquet(self.quarantine_folder)
-        return rows.join(commits, "quarantine").drop("quarantine")
+        return (
+            rows.join(commits, "quarantine")
+            .groupBy(*rows.drop("quarantine").columns)
+            .agg(F.min("commit_no").alias("commit_no"))
+        )
 
     def load(
         self,
@@ -61,7 +69,8 @@ class KeyedTable:
         head = self.journal.head()
         if head.bases or head.changes:
             raise ValueError(f"{self.folder} already holds rows; upsert into it instead")
-        return self._commit_rows(head, "load", _marked(rows, False), rejects, None, order_by)
+        winners = self.layout.precombine(rows, order_by or self.layout.order_by)
+        return self._commit_rows(head, "load", winners, rejects)
 
     def upsert(
         self,
@@ -73,18 +82,34 @@ class KeyedTable:
     ) -> Commit | None:
         """Upsert ``rows``, remove the stored rows ``deletes`` and quarantine ``rejects`` at once.
 
-        Returns ``None``, without a commit, if there are no rows or ``batch`` is in already.
+        ``deletes`` needs only the key and order columns. A ``batch`` that is in already is skipped.
         """
         head = self.journal.head()
         if head.includes(batch):
             return None
-        changes = _marked(rows.select(*self.layout.schema.names), False)
-        if deletes is not None:
-            if self.layout.combine:
-                raise ValueError("rows cannot be deleted from a table of tallies")
-            changes = changes.union(_marked(deletes.select(*self.layout.schema.names), True))
+        changes = self._changes(rows.select(*self.layout.schema.names), deletes)
         return self._commit_rows(head, "delta", changes, rejects, batch)
 
+    def upsert_globally(
+        self, rows: DataFrame, *, rejects: DataFrame | None = None, batch: BatchId | None = None
+    ) -> Commit | None:
+        """Like :meth:`upsert`, but a record that moves leaves its old partition in that commit.
+
+        Finding the old partitions takes a scan of the table's key and order columns.
+        """
+        head, layout = self.journal.head(), self.layout
+        if head.includes(batch):
+            return None
+        table_wide = replace(layout, partition_by=())
+        winners = table_wide.precombine(rows.select(*layout.schema.names), layout.order_by)
+        with storage.materialized(winners, "global-upsert") as incoming:
+            stored = self.snapshot(head).realtime_for(incoming, layout.record_key)
+            rivals = stored.join(incoming.select(*layout.record_key), list(layout.record_key))
+            challengers = incoming.withColumn("commit_no", F.lit(head.commit_no + 1))
+            contest = challengers.unionByName(rivals, allowMissingColumns=True)
+            changes = self._changes(incoming, deletes=layout.left_behind(contest))
+            return self._commit_rows(head, "delta", changes, rejects, batch)
+
     def record_failure(self, batch: BatchId, rows_in: int, error: str) -> Commit:
         """Note in the history that a batch was given up. The content stays as it is."""
         facts = {"outcome": "failed", "rows_in": rows_in, "error": error}
@@ -109,34 +134,55 @@ class KeyedTable:
         facts = {"bases": bases, "changes": changes, **_facts_of(write)}
         return self.journal.append(head.successor("compaction", **facts))
 
+    def merge_changes(self, names: Collection[str]) -> Commit | None:
+        """Replace the named pending writes by one. Neither the base nor the views change."""
+        head = self.journal.head()
+        chosen = [write for write in head.changes if write.name in names]
+        if len(chosen) < 2:
+            return None
+        rows = self.layout.merge(self.snapshot(head).scan(chosen))
+        merged, _ = self._write(head, "delta", gather_partitions(rows, self.layout.partition_by))
+        changes = [*(write for write in head.changes if write.name not in names), merged]
+        return self.journal.append(head.successor("merge", changes=changes, **_facts_of(merged)))
+
     def rewrite(self, head: Commit, rows: DataFrame) -> Commit:
         """Store whole partitions of the base of ``head`` anew, one file per task and partition."""
         write, _ = self._write(head, "base", rows)
         facts = {"bases": [*head.bases, write], **_facts_of(write)}
         return self.journal.append(head.successor("rewrite", **facts))
 
+    def _changes(self, rows: DataFrame, deletes: DataFrame | None) -> DataFrame:
+        """One row per key. A deletion mark beats the row that it was made from, and older ones."""
+        layout = self.layout
+        if deletes is not None:
+            if layout.combine:
+                raise ValueError("rows cannot be deleted from a table of tallies")
+            marks = deletes.select(*layout.key, *layout.order_by)
+            marks = marks.withColumns({"input_rows": F.lit(0), "is_deleted": F.lit(True)})
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+            rows = rows.fillna({"input_rows": 1, "is_deleted": False})
+        return layout.precombine(rows, layout.order_by)
+
     def _commit_rows(
         self,
         head: Commit,
         kind: str,
-        rows: DataFrame,
+        winners: DataFrame,
         rejects: DataFrame | None,
-        batch: BatchId | None,
-        order_by: Sequence[str] | None = None,
+        batch: BatchId | None = None,
     ) -> Commit | None:
-        winners = self.layout.precombine(rows, order_by or self.layout.order_by)
-        winners = gather_partitions(winners, self.layout.partition_by)
-        winners = winners.withColumn("commit_no", F.lit(head.commit_no + 1))
+        rows = gather_partitions(winners, self.layout.partition_by)
+        rows = rows.withColumn("commit_no", F.lit(head.commit_no + 1))
         # The two jobs are independent, so the rejects add nothing to the latency of a batch.
         with ThreadPoolExecutor(max_workers=1) as aside:
             write_rejects = inheritable_thread_target(self.spark)(self._quarantine)
             quarantining = aside.submit(write_rejects, head, rejects)
-            write, accepted = self._write(head, "base" if kind == "load" else "delta", winners)
+            write, accepted = self._write(head, "base" if kind == "load" else "delta", rows)
         quarantine, quarantined = quarantining.result()
-        if not accepted and not quarantined:
+        if not write.rows and not quarantined:
             return None
         facts = {"quarantine": quarantine, "rows_quarantined": quarantined}
-        if not accepted:
+        if not write.rows:
             kind = "quarantine"
         elif kind == "load":
             facts |= {"bases": [write], **_facts_of(write)}
@@ -163,6 +209,7 @@ class KeyedTable:
         return Write(name, counts.get["rows"], partitions), counts.get["input_rows"]
 
     def _quarantine(self, head: Commit, rejects: DataFrame | None) -> tuple[str | None, int]:
+        """Write ``rejects`` for the commit after ``head``; return their folder's name and count."""
         if rejects is None:
             return None, 0
         folder = storage.new_folder(self.quarantine_folder, f"quarantine={head.commit_no + 1:010d}")
@@ -174,10 +221,6 @@ class KeyedTable:
         return folder.rpartition("=")[2], counts.get["rows"]
 
 
-def _marked(rows: DataFrame, is_deleted: bool) -> DataFrame:
-    return rows.withColumn("is_deleted", F.lit(is_deleted))
-
-
 def _facts_of(write: Write) -> dict:
     return {
         "write": write.name,

@@ -54,9 +54,15 @@ class TableLayout:
         return options
 
     def precombine(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-        """Reduce the input of one commit to a row per key, counting its ``input_rows``."""
-        by_key = rows.groupBy(*self.key)
-        input_rows = F.count("*").alias("input_rows")
+        """Reduce the input of one commit to a row per key, adding up its ``input_rows``.
+
+        Unless the columns say otherwise, a row stands for one input row and is not a deletion.
+        Each task reduces its own rows first, so a hot key sends one row per task to the shuffle.
+        """
+        defaults = {"input_rows": F.lit(1), "is_deleted": F.lit(False)}
+        absent = {name: value for name, value in defaults.items() if name not in rows.columns}
+        by_key = rows.withColumns(absent).groupBy(*self.key)
+        input_rows = F.sum("input_rows").alias("input_rows")
         if self.combine:
             return by_key.agg(*self._combined(), input_rows, F.lit(False).alias("is_deleted"))
         values = [name for name in self.schema.names if name not in self.key]
@@ -82,5 +88,15 @@ class TableLayout:
             merged = ranked.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1")
         return merged.select(*self.stored_schema.names, "first_commit_no")
 
+    def left_behind(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose record key has its winning row in another partition.
+
+        ``rows`` must be merged already, so that a record key has a row or two per partition.
+        """
+        partition = F.struct(*self.partition_by)
+        ranking = newest_first(self.record_key, [*self.order_by, "commit_no"])
+        homes = rows.withColumn("_home", F.first(partition).over(ranking))
+        return homes.where(partition != F.col("_home")).drop("_home")
+
     def _combined(self) -> list[Column]:
         return [aggregate(name).alias(name) for name, aggregate in self.combine.items()]

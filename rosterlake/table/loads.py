@@ -1,11 +1,10 @@
 """Batch jobs that write to the users table. Each commit is all or nothing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake import storage
 from rosterlake.operators.latest import latest
-from rosterlake.schemas import PLACE, UPDATE_ORDER, VERSION_ORDER
+from rosterlake.schemas import VERSION_ORDER
 from rosterlake.sources.lines import parse_lines, rejected_lines
 from rosterlake.sources.messages import decode_messages, rejected, storable
 from rosterlake.table.journal import BatchId, Commit
@@ -39,14 +38,15 @@ def bulk_load_lines(table: KeyedTable, lines: DataFrame) -> Commit | None:
 
 
 def upsert_messages(
-    table: KeyedTable, stamped: DataFrame, batch: BatchId | None = None
+    table: KeyedTable, stamped: DataFrame, batch: BatchId | None = None, *, global_key: bool = False
 ) -> Commit | None:
     """Decode, clean and upsert messages that have an ``ingestion_time``; quarantine the bad ones.
 
     The bad ones are found in a second, quick pass, which costs less than caching the first.
     """
     records = storable(decode_messages(stamped))
-    return table.upsert(as_table_rows(records), rejects=rejected(stamped), batch=batch)
+    upsert = table.upsert_globally if global_key else table.upsert
+    return upsert(as_table_rows(records), rejects=rejected(stamped), batch=batch)
 
 
 def backfill_messages(
@@ -77,36 +77,8 @@ def upsert_updates_globally(
     table: KeyedTable, updates: DataFrame, batch: BatchId | None = None
 ) -> Commit | None:
     """Upsert decoded records by id alone. A user who moves leaves the old place in that commit."""
-    columns = table.layout.schema.names
-    incoming = as_table_rows(latest(storable(updates), ["id"], UPDATE_ORDER))
-    stored = table.snapshot().realtime_for(updates, ["id"])
-    rivals = incoming.select(*columns, F.lit(True).alias("is_incoming")).union(
-        stored.select(*columns, F.lit(False).alias("is_incoming"))
-    )
-    # An id has one incoming row here and at most one stored row per partition.
-    ranking = (
-        Window.partitionBy("id")
-        .orderBy(*map(F.desc, table.layout.order_by), "is_incoming")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    ranked = rivals.withColumns(
-        {
-            "winner": F.first(F.struct(*PLACE, "is_incoming")).over(ranking),
-            "is_contested": F.max("is_incoming").over(ranking),
-        }
-    )
-    is_incoming = F.col("is_incoming")
-    arrives = is_incoming & F.col("winner.is_incoming")
-    elsewhere = F.struct(*PLACE) != F.col("winner").dropFields("is_incoming")
-    leaves = ~is_incoming & F.col("is_contested") & elsewhere
-    decided = ranked.where(arrives | leaves).select(*columns, "is_incoming")
-    with storage.materialized(decided, "global-upsert") as changes:
-        return table.upsert(
-            changes.where(is_incoming),
-            deletes=changes.where(~is_incoming),
-            rejects=_without_id(updates),
-            batch=batch,
-        )
+    rows = as_table_rows(storable(updates))
+    return table.upsert_globally(rows, rejects=_without_id(updates), batch=batch)
 
 
 def _without_id(updates: DataFrame) -> DataFrame:

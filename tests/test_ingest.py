@@ -74,6 +74,13 @@ def test_batches_are_stamped_reported_and_compacted_every_second_commit(spark, t
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+def test_a_global_key_moves_users_and_still_counts_every_message(table, play):
+    first = [record("1", city="A"), record("1", city="B"), record("2", city="A"), "oops"]
+    play(first, [record("1", city="C")], [record("2", city="A")], global_key=True)
+    assert sorted(rows_of(table.snapshot().realtime(), "id", "city")) == [("1", "C"), ("2", "A")]
+    assert table.journal.head().running_total == 6
+
+
 def test_a_long_stream_cleans_up_after_itself(table, play):
     play(*([record(str(number))] for number in range(10)))
     assert len(stored_ids(table)) == 10

@@ -11,8 +11,8 @@ from rosterlake import storage
 from rosterlake.maintenance.buckets import BucketedUsers
 from rosterlake.maintenance.cleaning import clean, stored_base_versions
 from rosterlake.maintenance.clustering import write_z_ordered
-from rosterlake.maintenance.compaction import Upkeep
-from rosterlake.maintenance.repair import repair_states
+from rosterlake.maintenance.compaction import WRITES_PER_MERGE, Upkeep
+from rosterlake.maintenance.repair import remove_moved_rows, repair_states
 from rosterlake.maintenance.sizing import resize_files
 from rosterlake.maintenance.statistics import index_base_files, search_base
 from rosterlake.plans.pruning import file_scans
@@ -81,6 +81,26 @@ def test_upkeep_waits_until_compacting_is_worthwhile():
     assert is_due(2, 125) and is_due(5, 1)
 
 
+def test_upkeep_merges_small_changes_and_leaves_a_large_base_alone(spark, table, many_versions):
+    base = loads.import_versions(table, many_versions).bases
+    for number in range(WRITES_PER_MERGE):
+        edit = {"id": "1", "city": "Small", "email": str(number)}
+        loads.upsert_updates(table, updates(spark, edit, {"id": f"new-{number}"}))
+        Upkeep(min_commits=2).run(table)
+    head, users = table.journal.head(), table.snapshot().realtime()
+    assert head.bases == base and [write.rows for write in head.changes] == [WRITES_PER_MERGE + 1]
+    assert rows_of(users.where("id = '1'"), "email") == [(str(WRITES_PER_MERGE - 1),)]
+    assert users.count() == many_versions.count() + WRITES_PER_MERGE
+
+
+def test_rows_left_by_moves_are_removed_once(spark, table):
+    stays = [{"id": "1", "city": city} for city in "ABC"]
+    loads.import_versions(table, versions(spark, *stays, {"id": "2", "city": "A"}))
+    commit = remove_moved_rows(table)
+    assert (commit.rows_in, commit.rows_written) == (0, 2) and remove_moved_rows(table) is None
+    assert sorted(rows_of(table.snapshot().realtime(), "id", "city")) == [("1", "C"), ("2", "A")]
+
+
 def test_resizing_splits_and_merges_only_the_partitions_that_need_it(table, many_versions):
     loads.import_versions(table, many_versions)
     before = bag(rows_of(table.snapshot().realtime()))

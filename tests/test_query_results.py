@@ -33,6 +33,7 @@ STATED_RESULTS = {
     log.find_lost_records: log.LOST_RECORDS_SQL,
     ingest.ingest_from_latest: ingest.USERS_AFTER_LATE_START_SQL,
     ingest.ingest_with_inline_compaction: ingest.VIEWS_AFTER_DAILY_BATCHES_SQL,
+    ingest.ingest_with_global_key: ingest.USERS_IN_LAST_PLACE_SQL,
     ingest.ingest_after_lost_checkpoint: ingest.USERS_AFTER_TWO_RUNS_SQL,
     ingest.stream_upsert_late_rows: ingest.USERS_AFTER_LATE_ROWS_SQL,
     monitors.quarantine_bad_messages: monitors.QUARANTINED_MESSAGES_SQL,
@@ -50,6 +51,7 @@ STATED_RESULTS = {
     upserts.backfill_user_log: upserts.BACKFILLED_USERS_SQL,
     upserts.upsert_user_updates: upserts.UPSERTED_USERS_SQL,
     upserts.upsert_global_key: upserts.GLOBALLY_UPSERTED_USERS_SQL,
+    upserts.remove_rows_left_by_moves: upserts.ROWS_KEPT_AND_REMOVED_SQL,
     upserts.repair_unknown_states: upserts.REPAIRED_STATES_SQL,
     views.realtime_view: views.REALTIME_VIEW_SQL,
     views.read_optimized_view: views.READ_OPTIMIZED_VIEW_SQL,

@@ -149,7 +149,7 @@ def test_backfill_takes_an_offset_range_and_can_be_repeated(spark, table):
         loads.backfill_messages(table, log, first_offset=1, last_offset=3)
         stamps = current(table, "id", "ingestion_time")
         assert stamps == [("1", at(seconds=1)), ("3", at(seconds=3))]
-    assert set(rows_of(table.quarantined(), "msg_value", "reason")) == {(b"oops", "not_object")}
+    assert rows_of(table.quarantined(), "msg_value", "reason") == [(b"oops", "not_object")]
 
 
 def test_a_few_changes_are_merged_without_shuffling_the_base(spark, table):
