@@ -4,7 +4,7 @@ A file group, named by ``partition_path`` and ``group_id``, holds successive ver
 keys: ``base`` files from compactions and ``delta`` files with the changes in between.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake import storage
@@ -13,10 +13,11 @@ from rosterlake.maintenance.cleaning import KEEP_VERSIONS
 from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT
 from rosterlake.maintenance.sizing import MAX_FILE_BYTES
 from rosterlake.operators.blocked import BlockedWindow
+from rosterlake.operators.latest import newest
 from rosterlake.operators.packing import pack
 from rosterlake.table.versions import completed
 
-_FILE_GROUP = ("partition_path", "group_id")
+_FILE_GROUP = ("group_id", "partition_path")
 
 
 def obsolete_files(
@@ -26,16 +27,13 @@ def obsolete_files(
     if they are older than all of their group's ``keep_versions`` newest base versions."""
     if keep_versions < 1:
         raise ValueError("at least the current version must be kept")
-
-    def newest_first(commit_ids: Column) -> Column:
-        return F.slice(F.sort_array(F.array_distinct(commit_ids), asc=False), 1, keep_versions)
-
     grouped = _committed_in_groups(files, commits)
-    in_group = BlockedWindow.by_hash(grouped, _FILE_GROUP, "commit_id", "file_id")
-    # A block has no more distinct values here than the history has compactions.
-    kept = in_group.total(newest_first(F.collect_set(_base_commit())), F.collect_list)
-    horizon = F.get(newest_first(F.flatten("kept")), keep_versions - 1)
-    superseded = in_group.apply(grouped, kept=kept).where(F.col("commit_id") < horizon)
+    base_versions = grouped.where(_is_base()).select(*_FILE_GROUP, "commit_id").distinct()
+    kept = newest(base_versions, _FILE_GROUP, ["commit_id"], keep_versions, "age")
+    oldest_kept = kept.where(F.col("age") == keep_versions)
+    horizons = oldest_kept.select(*_FILE_GROUP, F.col("commit_id").alias("horizon"))
+    with_horizon = grouped.join(storage.materialize(horizons, "horizons"), list(_FILE_GROUP))
+    superseded = with_horizon.where(F.col("commit_id") < F.col("horizon"))
     failed = files.join(commits.where(F.col("outcome") == "failed"), "commit_id", "left_semi")
     columns = ("file_id", "partition_path", "size_bytes")
     return superseded.select(*columns, F.lit("superseded").alias("reason")).union(
@@ -48,17 +46,27 @@ def pending_changes(
 ) -> DataFrame:
     """Per partition, the change files newer than their group's base. A group is due for
     compaction when they come from ``due_after`` commits or more."""
-    after_base = F.coalesce(F.col("commit_id") > F.col("newest_base"), F.lit(True))
+    # However many files a group has, the window sees two rows per commit at most.
+    in_group = Window.partitionBy(*_FILE_GROUP)
+    newest_base = F.max(F.when(_is_base(), F.col("commit_id"))).over(in_group)
     return (
-        _with_newest_base(files, commits)
-        .where((F.col("file_kind") == "delta") & after_base)
-        .groupBy(*_FILE_GROUP)
+        _committed_in_groups(files, commits)
+        .where(F.col("file_kind").isin("base", "delta"))
+        .groupBy(*_FILE_GROUP, "commit_id", "file_kind")
         .agg(
-            F.count_distinct("commit_id").alias("commits"),
             F.count("*").alias("files"),
             F.sum("size_bytes").alias("bytes"),
             F.min("modified_at").alias("oldest"),
         )
+        .withColumn("newest_base", newest_base)
+        .where(F.col("newest_base").isNull() | (F.col("commit_id") > F.col("newest_base")))
+        .groupBy(*_FILE_GROUP)
+        .agg(
+            F.count("*").alias("commits"),
+            F.sum("files").alias("files"),
+            F.sum("bytes").alias("bytes"),
+            F.min("oldest").alias("oldest"),
+        )
         .groupBy("partition_path")
         .agg(
             F.count("*").alias("pending_groups"),
@@ -77,7 +85,10 @@ def plan_merges(
 
     Targets stay within the limit, and no two of one partition would fit into a single file.
     """
-    live = _with_newest_base(files, commits).where(_base_commit() == F.col("newest_base"))
+    bases = _committed_in_groups(files, commits).where(_is_base())
+    in_group = BlockedWindow.by_hash(bases, _FILE_GROUP, "file_id")
+    bases = in_group.apply(bases, newest_base=in_group.total(F.max("commit_id"), F.max))
+    live = bases.where(F.col("commit_id") == F.col("newest_base"))
     small = live.where(F.col("size_bytes") < max_file_bytes)
     columns = ("file_id", "partition_path", "size_bytes")
     items = storage.materialize(small.select(*columns).toDF("item", "group", "size"), "small-files")
@@ -111,11 +122,5 @@ def _committed_in_groups(files: DataFrame, commits: DataFrame) -> DataFrame:
     return _committed(files, commits).where(F.col("group_id").isNotNull())
 
 
-def _base_commit() -> Column:
-    return F.when(F.col("file_kind") == "base", F.col("commit_id"))
-
-
-def _with_newest_base(files: DataFrame, commits: DataFrame) -> DataFrame:
-    grouped = _committed_in_groups(files, commits)
-    in_group = BlockedWindow.by_hash(grouped, _FILE_GROUP, "file_id")
-    return in_group.apply(grouped, newest_base=in_group.total(F.max(_base_commit()), F.max))
+def _is_base() -> Column:
+    return F.col("file_kind") == "base"

@@ -10,6 +10,7 @@ from rosterlake.functions.dates import time_between
 from rosterlake.functions.places import partition_path
 from rosterlake.operators.blocked import BlockedWindow
 from rosterlake.operators.latest import latest
+from rosterlake.operators.narrowing import narrow_to
 from rosterlake.schemas import DETAIL_FIELDS, MERGE_KEY, PLACE, USER_FIELDS, USER_KEY, VERSION_ORDER
 from rosterlake.table.versions import current_rows, is_compacted, visible_at
 
@@ -66,11 +67,16 @@ def net_changes(
 
 
 def staleness(versions: DataFrame, commits: DataFrame) -> DataFrame:
-    """The keys that the read-optimized view lacks or shows in an older version, and by how much."""
+    """The keys that the read-optimized view lacks or shows in an older version, and by how much.
+
+    The views can differ only on keys with a pending version, so no others are shuffled.
+    """
+    compacted = is_compacted(commits)
     order = F.struct(*VERSION_ORDER)
     behind = time_between("seconds", F.col("ro.ingestion_time"), F.col("rt.ingestion_time"))
     return (
-        versions.withColumn("compacted", F.when(is_compacted(commits), order))
+        narrow_to(versions, versions.where(~compacted), MERGE_KEY)
+        .withColumn("compacted", F.when(compacted, order))
         .groupBy(*MERGE_KEY)
         .agg(F.max(order).alias("rt"), F.max("compacted").alias("ro"))
         .where(~F.col("rt").eqNullSafe(F.col("ro")))

@@ -94,6 +94,7 @@ def partition_skew(versions: DataFrame) -> DataFrame:
         )
     )
     partitions = storage.materialize(partitions, "partition-rows")
+    # The median keeps distinct counts only, and n rows allow no more than sqrt(2n) of those.
     overall = F.struct(F.sum("row_count").alias("rows"), F.median("row_count").alias("median"))
     return partitions.withColumn("overall", partitions.agg(overall).scalar()).select(
         *PLACE,

@@ -27,7 +27,7 @@ def import_history(table: KeyedTable, versions: DataFrame, commits: DataFrame) -
     the base, and the rest pending changes."""
     compacted = is_compacted(commits)
     table.load(as_table_rows(versions.where(compacted)))
-    table.upsert(as_table_rows(versions.where(~compacted.eqNullSafe(True))))
+    table.upsert(as_table_rows(versions.where(~compacted)))
 
 
 def bulk_load_lines(table: KeyedTable, lines: DataFrame) -> Commit | None:

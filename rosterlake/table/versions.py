@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rosterlake.operators.latest import latest
 from rosterlake.schemas import MERGE_KEY, VERSION_ORDER
 
+_BEFORE_ALL_COMMITS = -(2**63)
+
 
 def current_rows(versions: DataFrame) -> DataFrame:
     """The real-time view: the newest version of each key, compacted or not."""
@@ -23,9 +25,10 @@ def completed(commits: DataFrame) -> DataFrame:
 
 
 def is_compacted(commits: DataFrame) -> Column:
-    """Whether a version was committed before a completed compaction; null if there is none."""
+    """Whether a version was committed before a completed compaction."""
     compactions = completed(commits).where(F.col("commit_kind") == "compaction")
-    return F.col("commit_id") < compactions.agg(F.max("commit_id")).scalar()
+    last_compaction = F.coalesce(F.max("commit_id"), F.lit(_BEFORE_ALL_COMMITS))
+    return F.col("commit_id") < compactions.agg(last_compaction).scalar()
 
 
 def compacted_rows(versions: DataFrame, commits: DataFrame) -> DataFrame:
@@ -36,7 +39,10 @@ def compacted_rows(versions: DataFrame, commits: DataFrame) -> DataFrame:
 def visible_at(versions: DataFrame, commits: DataFrame, moment: datetime) -> DataFrame:
     """The versions whose commit had completed by ``moment``, with its ``finished_at``."""
     finished = completed(commits).where(F.col("finished_at") <= F.lit(moment))
-    return versions.join(finished.select("commit_id", "finished_at"), "commit_id")
+    # The join decides; this bound only lets the scan pass over the files of later commits.
+    last_finished = F.lit(finished.agg(F.max("commit_id")).first()[0])
+    early_enough = versions.where(F.col("commit_id") <= last_finished)
+    return early_enough.join(finished.select("commit_id", "finished_at"), "commit_id")
 
 
 def rows_as_of(versions: DataFrame, commits: DataFrame, moment: datetime) -> DataFrame:
