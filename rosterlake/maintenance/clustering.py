@@ -15,36 +15,27 @@ _Z_VALUE_BITS = 63
 _RANK_CODE_BITS = 16
 
 
-def interleave(codes: Sequence[str], bits: int) -> Column:
-    """The Z-value of the named code columns. The first holds the highest bit of each level."""
-    terms = [
-        f"shiftleft(bigint(getbit({code}, {bit})), {bit * len(codes) + place})"
-        for place, code in enumerate(reversed(codes))
-        for bit in range(bits)
-    ]
-    return F.expr(" | ".join(terms))
-
-
 def write_z_ordered(
     rows: DataFrame,
     columns: Sequence[str],
     key: Sequence[str],
     folder: str,
     files: int | None = None,
+    values: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``rows`` in Z-order of ``columns`` and read them back with ``z_value`` and ``file_no``.
 
     Each distinct value of a column gets its own evenly spaced code, which suits columns with few
     values. ``key`` spreads the rows of a hot Z-value over several files. Without ``files``, Spark
-    picks their number from the size of the data. ``rows`` is scanned several times.
+    picks their number from the size of the data. ``values`` may give a relation that has the same
+    distinct values in ``columns`` as ``rows`` and is cheaper to scan.
     """
-    bits = _code_bits(columns, _RANK_CODE_BITS)
-    dictionary = _rank_codes(rows, columns, bits)
-    coded, codes = rows, [f"_code_{number}" for number in range(len(columns))]
-    for number, (name, code) in enumerate(zip(columns, codes)):
-        entries = dictionary.where(F.col("_column") == number)
-        coded = coded.join(entries.select(name, F.col("_code").alias(code)), name, "left")
-    coded = coded.fillna(0, codes).select(*rows.columns, interleave(codes, bits).alias("z_value"))
+    dictionary = _rank_codes(rows if values is None else values, columns)
+    coded = rows.withColumn("z_value", F.lit(0))
+    for number, name in enumerate(columns):
+        entries = dictionary.where(F.col("_column") == number).select(name, "_z_bits")
+        z_value = F.col("z_value") + F.coalesce("_z_bits", F.lit(0))
+        coded = coded.join(entries, name, "left").select(*rows.columns, z_value.alias("z_value"))
     order = ["z_value", *key]
     ranges = coded.repartitionByRange(files, *order) if files else coded.repartitionByRange(*order)
     ordered = ranges.sortWithinPartitions(*order).withColumn("file_no", F.spark_partition_id())
@@ -63,7 +54,8 @@ def write_clustered(
     # As many quantiles as slices, which tells slices apart even if the columns rise together.
     bits = _code_bits(columns, max(slices - 1, 1).bit_length())
     codes = {f"_code_{n}": range_number(rows, [name], 2**bits) for n, name in enumerate(columns)}
-    point = interleave(list(codes), bits) + F.xxhash64(*key) / 2.0**64
+    z_value = sum(_z_bits(code, str(n), len(codes), bits) for n, code in enumerate(codes))
+    point = z_value + F.xxhash64(*key) / 2.0**64
 
     def on_curve(some_rows: DataFrame) -> DataFrame:
         return some_rows.withColumns(codes).withColumn("_point", evaluated_once(point))
@@ -80,12 +72,22 @@ def _code_bits(columns: Sequence[str], wanted: int) -> int:
     return min(wanted, _Z_VALUE_BITS // len(columns))
 
 
-def _rank_codes(rows: DataFrame, columns: Sequence[str], bits: int) -> DataFrame:
-    """One row per ``_column`` number and distinct non-null value, with the value's ``_code``.
+def _z_bits(code: str, column_no: str, column_count: int, bits: int) -> Column:
+    """A column's part of the Z-value: the bits of its ``code``, spaced out to interleave with the
+    other columns' bits. Column 0 holds the highest of each level. Both names are SQL."""
+    spaced = " | ".join(
+        f"shiftleft(bigint(getbit({code}, {bit})), {bit * column_count})" for bit in range(bits)
+    )
+    return F.expr(f"shiftleft({spaced}, {column_count - 1} - {column_no})")
+
+
+def _rank_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``_column`` number and distinct non-null value, with the value's ``_z_bits``.
 
     The value stays in a column of its own name and type, and the other columns are null, so that
     one pass and one ranking serve all columns.
     """
+    bits = _code_bits(columns, _RANK_CODE_BITS)
     entries = [
         F.struct(
             F.lit(number).alias("_column"),
@@ -99,5 +101,6 @@ def _rank_codes(rows: DataFrame, columns: Sequence[str], bits: int) -> DataFrame
     ranked = window.apply(
         values, _rank=window.running_sum(F.lit(1)), _values=window.total(F.count("*"), F.sum)
     )
-    code = F.expr(f"(_rank - 1) * {2**bits} div _values").alias("_code")
-    return storage.materialize(ranked.select("_column", *columns, code), "z-order-codes")
+    coded = ranked.withColumn("_code", F.expr(f"(_rank - 1) * {2**bits} div _values"))
+    z_bits = _z_bits("_code", "_column", len(columns), bits).alias("_z_bits")
+    return storage.materialize(coded.select("_column", *columns, z_bits), "z-order-codes")

@@ -23,8 +23,11 @@ _FILE_GROUP = ("group_id", "partition_path")
 def obsolete_files(
     files: DataFrame, commits: DataFrame, keep_versions: int = KEEP_VERSIONS
 ) -> DataFrame:
-    """The files that cleaning may delete, with the ``reason``: ``failed_write``, or ``superseded``
-    if they are older than all of their group's ``keep_versions`` newest base versions."""
+    """The files that cleaning may delete, with the ``reason``.
+
+    That is ``failed_write``, or ``superseded`` for a file that is older than all of its group's
+    ``keep_versions`` newest base versions.
+    """
     if keep_versions < 1:
         raise ValueError("at least the current version must be kept")
     grouped = _committed_in_groups(files, commits)
@@ -44,8 +47,10 @@ def obsolete_files(
 def pending_changes(
     files: DataFrame, commits: DataFrame, due_after: int = EVERY_SECOND_COMMIT.max_commits
 ) -> DataFrame:
-    """Per partition, the change files newer than their group's base. A group is due for
-    compaction when they come from ``due_after`` commits or more."""
+    """Per partition, the change files that are newer than their group's base.
+
+    A group is due for compaction when they come from ``due_after`` commits or more.
+    """
     # However many files a group has, the window sees two rows per commit at most.
     in_group = Window.partitionBy(*_FILE_GROUP)
     newest_base = F.max(F.when(_is_base(), F.col("commit_id"))).over(in_group)

@@ -27,8 +27,11 @@ def measure_files(snapshot: Snapshot) -> DataFrame:
 
 
 def resize_files(table: KeyedTable, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions with a file over the limit, or with more than one file for each half
-    of the limit that they hold. Others stay untouched. Returns the final :func:`measure_files`."""
+    """Compact, rewrite the partitions whose files do not fit, and return :func:`measure_files`.
+
+    A partition does not fit if it has a file over the limit, or more than one extra file for each
+    half of the limit that it holds. Other partitions stay untouched.
+    """
     if max_file_bytes < 1:
         raise ValueError(f"the file size limit must be positive, not {max_file_bytes}")
     table.compact()

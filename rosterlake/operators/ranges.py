@@ -34,8 +34,10 @@ def range_number(rows: DataFrame, columns: Sequence[str], ranges: int) -> Column
 def hot_group_range(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], ranges: int
 ) -> Column:
-    """A number that rises with ``order`` within each group of over about ``1 / ranges`` of the
-    rows, and cuts it into pieces of about that size. It is null in all other groups."""
+    """A number that cuts each hot group into pieces along ``order``; null in all other groups.
+
+    A group is hot if it has over about ``1 / ranges`` of the rows, and a piece has about as many.
+    """
     columns = [*group, *order]
     bounds = _draw_bounds(rows, columns, ranges, group)
     bounds_in = Counter(bound.group for bound in bounds)

@@ -22,7 +22,12 @@ BACKLOG_STATEMENT = """
 
 
 def register_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the table, register its views, find them in the catalog and count them by SQL."""
+    """Store the table, register its views, find them in the catalog and count them by SQL.
+
+    There is one row each for ``users``, ``users_ro`` and ``users_rt``, with its rows, its
+    partitions and its newest stamp. The difference between the last two is what waits for
+    compaction.
+    """
     catalog.register_table(stored_history(spark, data_dir).snapshot())
     return catalog.summarize_views(spark)
 
@@ -67,7 +72,11 @@ STATE_BACKLOG_SQL = f"""
 
 
 def sql_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users by city, state and country with subtotals, by SQL on the real-time view."""
+    """Users by city, state and country with subtotals, by SQL on the real-time view.
+
+    ``level_name`` says what a row covers, and the places below that level are ``*``. A user with
+    rows in several cities adds each to ``row_count`` but counts once in ``user_count``.
+    """
     catalog.register_history(*read_history(spark, data_dir))
     return place_rollup(spark)
 
@@ -86,7 +95,11 @@ PLACE_ROLLUP_SQL = " UNION ALL ".join(
 
 
 def sql_age_profile(spark: SparkSession, data_dir: str, today: date = AGE_DAY) -> DataFrame:
-    """The age distribution of each state's users in the real-time view."""
+    """The age distribution of each state's users in the real-time view.
+
+    Birth dates are free text. Those that are no real ``yyyy-MM-dd`` date from 1900 up to ``today``
+    are counted under age -1, so that a state's shares still add up to 1.
+    """
     catalog.register_history(*read_history(spark, data_dir))
     return age_profile(spark.table("users_rt"), today)
 

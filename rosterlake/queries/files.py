@@ -30,7 +30,12 @@ GENERATION_DAY = date(2025, 3, 15)
 def generate_user_files(
     spark: SparkSession, data_dir: str, seed: int = GENERATOR_SEED, today: date = GENERATION_DAY
 ) -> DataFrame:
-    """Make up one user for each waiting line, write them as JSON lines and read them back."""
+    """Make up one user for each waiting line, write them as JSON lines and read them back.
+
+    This gives the pipeline a test load as large as the real one. Countries are equally likely, and
+    so are the cities of a country. Names, streets and mail domains come from the country's word
+    list, and everyone is 20 to 30 years old ``today``.
+    """
     folder = generate_files(
         count=read_dataset(spark, data_dir, "user_lines").count(),
         seed=seed,
@@ -43,7 +48,11 @@ def generate_user_files(
 
 
 def validate_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each file's bad lines by kind and show where publishing would stop."""
+    """Count each file's bad lines by kind and show where publishing would stop.
+
+    Run it before publishing, which gives up on a file at its first blank or malformed line. There
+    is one row per file. Arrays, scalars and records without id are counted too, but stop nothing.
+    """
     return validate_lines(read_dataset(spark, data_dir, "user_lines"))
 
 
@@ -60,7 +69,11 @@ LINE_KINDS_SQL = f"""
 
 
 def publish_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each file up to its first bad line, and decode what the log then holds."""
+    """Publish each file up to its first bad line, and decode what the log then holds.
+
+    A line is bad unless it is exactly one JSON value. The result has the raw user fields of each
+    message, which are all null if it is no object. Repeated lines are sent again.
+    """
     log = FolderLog(spark, scratch_folder(spark, "log"))
     publish_lines(read_dataset(spark, data_dir, "user_lines"), log)
     return decode_messages(log.read()).select(*USER_FIELDS)
@@ -70,7 +83,11 @@ PUBLISHED_RECORDS_SQL = f"SELECT {sql.FIELDS} FROM {sql.SENT_LINES}"
 
 
 def files_to_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole flow: publish the files, stream the log into a table and query that by SQL."""
+    """The whole flow: publish the files, stream the log into a table and query that by SQL.
+
+    The result is the real-time view's user fields. Of several records of one id and place, the last
+    line of the last file in name order wins. Messages without id end up in the quarantine.
+    """
     work = scratch_folder(spark, "flow")
     log, table = FolderLog(spark, f"{work}/log"), users_table(spark, f"{work}/users")
     checkpoint = f"{work}/checkpoint"
@@ -87,7 +104,12 @@ PUBLISHED_USERS_SQL = f"""
 
 
 def bulk_load_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all good lines straight into a new table and count what each partition received."""
+    """Load all good lines straight into a new table and count what each partition received.
+
+    For a first load there is no need to go through the log. Bad lines are quarantined with their
+    file and line number and stop nothing. ``accepted_lines`` counts repeats of a key, whereas
+    ``row_count`` and ``with_email`` count the rows that were stored.
+    """
     table = users_table(spark, scratch_folder(spark, "users"))
     bulk_load_lines(table, read_dataset(spark, data_dir, "user_lines"))
     loaded = table.snapshot().read_optimized()
@@ -108,7 +130,11 @@ LOADED_PARTITIONS_SQL = f"""
 
 
 def export_users_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the current users as JSON lines fit for publishing, and read them back."""
+    """Export the current users as JSON lines fit for publishing, and read them back.
+
+    Each line names all eleven fields, as ``name_count`` confirms, with nulls spelled out. Line
+    feeds in an address become commas; every other value comes back as it was.
+    """
     users = current_rows(read_dataset(spark, data_dir, "user_versions"))
     return read_records(spark, export_json_lines(users, scratch_folder(spark, "export")))
 
@@ -120,7 +146,11 @@ EXPORTED_USERS_SQL = f"""
 
 
 def reconcile_files_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per file the records that reached the log intact, altered or not at all."""
+    """Count per file the records that reached the log intact, altered or not at all.
+
+    This audits the producer. A record is a line with an id. It is delivered if some message decodes
+    to the same eleven fields, differing if the log has only its id, and otherwise missing.
+    """
     lines = read_dataset(spark, data_dir, "user_lines")
     return reconcile_files(lines, read_dataset(spark, data_dir, "user_log"))
 

@@ -16,7 +16,11 @@ LATER = datetime(2025, 3, 12, tzinfo=timezone.utc)
 
 
 def commit_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumer's row counter, rebuilt per commit, per run and over the table's life."""
+    """The consumer's row counter, rebuilt per commit, per run and over the table's life.
+
+    A counter in the consumer would be lost at every restart; the history is not. Every change
+    commit has a row, but only completed ones add to the totals.
+    """
     return changes.commit_totals(*read_history(spark, data_dir))
 
 
@@ -36,7 +40,11 @@ COMMIT_TOTALS_SQL = f"""
 
 
 def table_as_of(spark: SparkSession, data_dir: str, moment: datetime = EARLIER) -> DataFrame:
-    """The users as readers saw them at an earlier moment."""
+    """The users as readers saw them at an earlier moment.
+
+    This reproduces an old report or shows the state before a bad batch. What counts is when a row's
+    commit finished, not the row's own stamp.
+    """
     users = rows_as_of(*read_history(spark, data_dir), moment)
     return users.select(*USER_FIELDS, "ingestion_time", "commit_id")
 
@@ -47,7 +55,11 @@ EARLIER_USERS_SQL = f"SELECT {sql.FIELDS}, ingestion_time, commit_id FROM {sql.a
 def incremental_changes(
     spark: SparkSession, data_dir: str, since: datetime = EARLIER, until: datetime = LATER
 ) -> DataFrame:
-    """The net inserts and updates between two moments, for a downstream reader."""
+    """The net inserts and updates between two moments, for a downstream reader.
+
+    Applied to a copy of the table as of ``since``, they give the table as of ``until``. A key has
+    one row at most, however often it changed, and a new version counts even with equal content.
+    """
     return changes.net_changes(*read_history(spark, data_dir), since, until)
 
 
@@ -62,7 +74,11 @@ NET_CHANGES_SQL = f"""
 
 
 def user_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's record over time, with the interval in which each state of it held."""
+    """Each user's record over time, with the interval in which each state of it held.
+
+    A new interval starts whenever any field changes, the place included. ``valid_to`` is the start
+    of the next one, or null, so other data can be joined to the record as it was at any time.
+    """
     return changes.history_intervals(read_dataset(spark, data_dir, "user_versions"))
 
 
@@ -80,7 +96,11 @@ HISTORY_INTERVALS_SQL = f"""
 
 
 def view_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users for whom the read-optimized view is missing or behind."""
+    """The users for whom the read-optimized view is missing or behind.
+
+    This is what its readers miss until the next compaction. ``behind_seconds`` is how much older
+    the row that they see is than the current one.
+    """
     return changes.staleness(*read_history(spark, data_dir))
 
 
@@ -94,7 +114,11 @@ STALE_KEYS_SQL = f"""
 
 
 def stale_rows_after_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that users who moved left behind, which make table-wide counts too high."""
+    """The rows that users who moved left behind, which make table-wide counts too high.
+
+    A key is an id in one place, so a move adds a row and removes none. Each such row is listed with
+    the place and the time of the user's newest one.
+    """
     return changes.rows_left_behind(read_dataset(spark, data_dir, "user_versions"))
 
 
@@ -108,7 +132,11 @@ ROWS_LEFT_BEHIND_SQL = f"""
 
 
 def city_move_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How users move between places, which is the traffic that crosses partitions."""
+    """How users move between places, which is the traffic that crosses partitions.
+
+    A move is two successive versions of an id in different places. There is one row per origin and
+    destination, with the moves, the distinct users who made them and the time of the last.
+    """
     return changes.move_flows(read_dataset(spark, data_dir, "user_versions"))
 
 

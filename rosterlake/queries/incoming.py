@@ -9,7 +9,11 @@ from rosterlake.sources.datasets import read_dataset
 
 
 def clean_user_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's place as safe partition values and as a partition path."""
+    """Each record's place as safe partition values and as a partition path.
+
+    Places become folder names, so null turns into ``unknown`` and every character other than an
+    ASCII letter, a digit, ``-`` or ``_`` into ``_``. There is one row per ``update_id``.
+    """
     return incoming.cleaned_places(read_dataset(spark, data_dir, "user_updates"))
 
 
@@ -21,7 +25,12 @@ CLEANED_PLACES_SQL = f"""
 
 
 def lookup_city_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each record's state against the one that the city list gives."""
+    """Check each record's state against the one that the city list gives.
+
+    Places are compared as they were sent, since a wrong state would open a partition of its own.
+    The ``verdict`` is ``match``, ``conflict``, ``missing`` for no state or ``unlisted`` for an
+    unknown city.
+    """
     updates = read_dataset(spark, data_dir, "user_updates")
     return incoming.check_states(updates, read_dataset(spark, data_dir, "city_states"))
 
@@ -35,7 +44,11 @@ STATE_VERDICTS_SQL = f"""
 
 
 def place_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The different raw place names that cleaning sends to one partition."""
+    """The different raw place names that cleaning sends to one partition.
+
+    Cleaning loses information, so unrelated places may end up mixed. There is one row per raw
+    spelling that shares its partition, with its number of records and the first of them.
+    """
     return incoming.colliding_spellings(read_dataset(spark, data_dir, "user_updates"))
 
 
@@ -51,7 +64,11 @@ COLLIDING_SPELLINGS_SQL = f"""
 
 
 def field_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, empty values, badly shaped values and the longest value of each field."""
+    """Nulls, empty values, badly shaped values and the longest value of each field.
+
+    An id should be a UUID, an email have an ``@``, a phone a digit, a birth date be a real
+    ``yyyy-MM-dd`` date and an address fit on one line. The other fields have no rule.
+    """
     return incoming.field_quality(read_dataset(spark, data_dir, "user_updates"))
 
 
@@ -74,7 +91,11 @@ FIELD_QUALITY_SQL = rf"""
 
 
 def precombine_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the batch to one winning record per key."""
+    """Reduce the batch to one winning record per key.
+
+    The newest record wins whole, and of equally new ones the last to arrive. ``version_count`` says
+    how many it stands for. Records without id are left out, and places are cleaned.
+    """
     return incoming.precombine(read_dataset(spark, data_dir, "user_updates"))
 
 
@@ -87,7 +108,11 @@ WINNING_UPDATES_SQL = f"""
 
 
 def classify_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each incoming key whether it inserts, updates, changes nothing or is too late."""
+    """Tell for each incoming key whether it inserts, updates, changes nothing or is too late.
+
+    This is a dry run of the upsert, which writes nothing. Each key's winning record is compared
+    with its current row, and ``changed_fields`` lists what an update would alter.
+    """
     updates = read_dataset(spark, data_dir, "user_updates")
     return incoming.preview_upsert(updates, read_dataset(spark, data_dir, "user_versions"))
 
@@ -108,7 +133,11 @@ CHANGE_KINDS_SQL = f"""
 
 
 def touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitions that the batch touches, with the keys each holds and gains."""
+    """The partitions that the batch touches, with the keys each holds and gains.
+
+    These are the partitions that the next compaction has to rewrite, so ``stored_ids`` against
+    ``incoming_ids`` shows what the batch will cost.
+    """
     updates = read_dataset(spark, data_dir, "user_updates")
     return incoming.partitions_touched(updates, read_dataset(spark, data_dir, "user_versions"))
 

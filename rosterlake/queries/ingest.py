@@ -34,7 +34,12 @@ def daily_batches(messages: DataFrame) -> list[DataFrame]:
 
 
 def ingest_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the whole log into a new users table and return its real-time view."""
+    """Stream the whole log into a new users table and return its real-time view.
+
+    Every batch is decoded, cleaned, stamped with one ``ingestion_time`` and committed, and its
+    messages without id are quarantined. Each id keeps its last-sent record in each place. The
+    ``ingest`` command runs the same stream without end.
+    """
     work = scratch_folder(spark, "ingest")
     table = users_table(spark, f"{work}/users")
     catch_up(stream_dataset(spark, data_dir, "user_log"), table, f"{work}/checkpoint")
@@ -45,7 +50,11 @@ def ingest_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_from_latest(
     spark: SparkSession, data_dir: str, joined_at: datetime = SECOND_DAY
 ) -> DataFrame:
-    """Ingest as a consumer that started at the end of the log, as that was at ``joined_at``."""
+    """Ingest as a consumer that started at the end of the log, as that was at ``joined_at``.
+
+    Each log partition is read from its first message sent at or after that time, so stragglers
+    behind it still count. The result tells which message won each key.
+    """
     work = scratch_folder(spark, "ingest")
     table, checkpoint = users_table(spark, f"{work}/users"), f"{work}/checkpoint"
     log = FolderLog(spark, dataset_path(data_dir, "user_log"))
@@ -63,7 +72,11 @@ USERS_AFTER_LATE_START_SQL = f"""
 
 
 def ingest_with_inline_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the log day by day, compacting after every second commit, and return both views."""
+    """Ingest the log day by day, compacting after every second commit, and return both views.
+
+    This shows how the views drift apart: ``users_rt`` has all three days, and ``users_ro`` only
+    those up to the last compaction. A day without a storable record does not count as a commit.
+    """
     work = scratch_folder(spark, "ingest")
     table = users_table(spark, f"{work}/users")
     ingest = partial(start_ingest, table=table, checkpoint=f"{work}/checkpoint")
@@ -88,7 +101,11 @@ VIEWS_AFTER_DAILY_BATCHES_SQL = f"""
 
 
 def ingest_with_global_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the log day by day with the id as a table-wide key, so each user has one row."""
+    """Ingest the log day by day with the id as a table-wide key, so each user has one row.
+
+    When a newer message puts a user in another place, the batch's commit also deletes the old row.
+    The result tells which message won each id, and where that user now lives.
+    """
     work = scratch_folder(spark, "ingest")
     table = users_table(spark, f"{work}/users")
     ingest = partial(
@@ -110,7 +127,9 @@ USERS_IN_LAST_PLACE_SQL = f"""
 def ingest_after_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest two days, then start over on a new checkpoint from the second, into one table.
 
-    ``run_no`` tells which of the two runs wrote each row last.
+    This rehearses the recovery from a lost checkpoint. The new run numbers its batches from 0 again
+    and re-reads a day, yet no row is lost or doubled. ``run_no`` tells which of the two runs wrote
+    each row last.
     """
     work = scratch_folder(spark, "ingest")
     table = users_table(spark, f"{work}/users")
@@ -129,7 +148,11 @@ USERS_AFTER_TWO_RUNS_SQL = f"""
 
 
 def stream_upsert_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the decoded records into the stored table in order of arrival; late ones lose."""
+    """Stream the decoded records into the stored table in order of arrival; late ones lose.
+
+    A record's ``ingestion_time`` decides, not the batch it came in, and at equal times it beats the
+    stored row. There is one row per key, whose ``update_id`` is null if the stored row stayed.
+    """
     work = scratch_folder(spark, "upserts")
     table = users_table(spark, f"{work}/users")
     import_versions(table, read_dataset(spark, data_dir, "user_versions"))

@@ -19,7 +19,11 @@ def _listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def list_obsolete_files(
     spark: SparkSession, data_dir: str, keep_versions: int = KEEP_VERSIONS
 ) -> DataFrame:
-    """The files that cleaning may delete: superseded versions and leftovers of failed writes."""
+    """The files that cleaning may delete: superseded versions and leftovers of failed writes.
+
+    A file is superseded if it is older than all of its group's ``keep_versions`` newest base
+    versions. Files of unfinished or unknown commits are never named, and nothing is deleted.
+    """
     return listing.obsolete_files(*_listing(spark, data_dir), keep_versions)
 
 
@@ -36,7 +40,11 @@ OBSOLETE_FILES_SQL = f"""
 
 
 def compaction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition, how much change waits for compaction and how many file groups are due."""
+    """Per partition, how much change waits for compaction and how many file groups are due.
+
+    Change files wait if they are committed and newer than their group's base. A group is due once
+    they come from two commits. Partitions with nothing waiting give no row.
+    """
     return listing.pending_changes(*_listing(spark, data_dir))
 
 
@@ -58,12 +66,20 @@ PENDING_CHANGES_SQL = f"""
 def plan_small_file_merges(
     spark: SparkSession, data_dir: str, max_file_bytes: int = MAX_FILE_BYTES
 ) -> DataFrame:
-    """Decide which small base files of each partition to merge into files within a size limit."""
+    """Decide which small base files of each partition to merge into files within a size limit.
+
+    Each live file below the limit is assigned to a target, which is named by its least ``file_id``.
+    No two targets of a partition would fit into one.
+    """
     return listing.plan_merges(*_listing(spark, data_dir), max_file_bytes)
 
 
 def sync_catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive partitions from folder paths, save the valid ones for the catalog, flag the rest."""
+    """Derive partitions from folder paths, save the valid ones for the catalog, flag the rest.
+
+    A catalog that lacks a partition hides its rows from SQL. There is one row per folder with
+    committed files. It is valid if its path has three levels, none in ``name=value`` style.
+    """
     partitions = listing.listed_partitions(*_listing(spark, data_dir))
     sync_partitions(partitions, scratch_folder(spark, "partition-list"))
     return partitions

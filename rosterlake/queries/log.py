@@ -10,7 +10,11 @@ from rosterlake.sources.messages import decode_messages
 
 
 def decode_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every message with the user schema; a bad one becomes a row of nulls."""
+    """Decode every message with the user schema; a bad one becomes a row of nulls.
+
+    This shows what the consumer sees, before any cleaning. ``is_object`` tells a record that lacks
+    fields from a value that is no record. Text after the closing brace is ignored.
+    """
     decoded = decode_messages(read_dataset(spark, data_dir, "user_log"))
     return decoded.select("log_partition", "log_offset", "is_object", *USER_FIELDS)
 
@@ -22,7 +26,11 @@ DECODED_MESSAGES_SQL = f"""
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing offset ranges, which the consumer passes over without a word."""
+    """The missing offset ranges, which the consumer passes over without a word.
+
+    There is one row per gap between two messages of a log partition. The times of those two say
+    roughly when the lost messages were sent.
+    """
     return log_health.offset_gaps(read_dataset(spark, data_dir, "user_log"))
 
 
@@ -37,7 +45,11 @@ OFFSET_GAPS_SQL = """
 
 
 def log_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of order messages arrive, to decide how long a stream should wait for them."""
+    """How far out of order messages arrive, to decide how long a stream should wait for them.
+
+    A message is late by as much as it trails the newest ``log_time`` at a lower offset of its log
+    partition. There is one row per log partition and band of lateness.
+    """
     return log_health.lateness_bands(read_dataset(spark, data_dir, "user_log"))
 
 
@@ -56,12 +68,20 @@ LATENESS_BANDS_SQL = """
 
 
 def approx_message_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily percentiles of message size, to size batches and notice oversized records."""
+    """Daily percentiles of message size, to size batches and notice oversized records.
+
+    Each UTC day has a row for the 500th, 900th, 990th and 999th per mille. An estimate is a size
+    that occurred, and its rank is off by a ten-thousandth of the day's messages at most.
+    """
     return log_health.size_percentiles(read_dataset(spark, data_dir, "user_log"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON names and types of each day, also those that decoding drops or turns into text."""
+    """The JSON names and types of each day, also those that decoding drops or turns into text.
+
+    A name with ``in_schema`` false, or a type other than string, shows that a producer has changed,
+    and ``first_seen`` when. Only top-level names count, a repeated one by its last value.
+    """
     return log_health.field_types(read_dataset(spark, data_dir, "user_log"))
 
 
@@ -83,7 +103,11 @@ FIELD_TYPES_SQL = f"""
 
 
 def find_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log records that the table lacks, so that they can be replayed."""
+    """The log records that the table lacks, so that they can be replayed.
+
+    This audits the consumer. Each key's last message is ``missing`` if the table has no such key,
+    and ``outdated`` if the stored row is both older and different. Sound keys give no row.
+    """
     messages = read_dataset(spark, data_dir, "user_log")
     return audits.lost_records(messages, read_dataset(spark, data_dir, "user_versions"))
 

@@ -30,7 +30,12 @@ _FILE_KEY = ("commit_id", *PLACE)
 
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the base and its pending changes, compact them and report on each partition."""
+    """Store the base and its pending changes, compact them and report on each partition.
+
+    Compaction brings the read-optimized view up to date and spares real-time readers the merge.
+    Only partitions with pending rows are ``rewritten``; ``replaced_rows`` are the base rows that
+    lost.
+    """
     return compact_with_report(stored_history(spark, data_dir))
 
 
@@ -50,7 +55,12 @@ COMPACTED_PARTITIONS_SQL = f"""
 def clean_old_versions(
     spark: SparkSession, data_dir: str, keep_versions: int = cleaning.KEEP_VERSIONS
 ) -> DataFrame:
-    """Load and compact the versions period by period, clean, and list the bases still stored."""
+    """Load and compact the versions period by period, clean, and list the bases still stored.
+
+    Every compaction leaves the base before it behind. Cleaning keeps each partition's newest
+    ``keep_versions`` for readers still at work on them, and deletes older ones and the folded
+    change files. ``round_no`` is the period whose compaction wrote a base.
+    """
     versions = as_table_rows(read_dataset(spark, data_dir, "user_versions"))
     table = users_table(spark, scratch_folder(spark, "users"))
     compactions = []
@@ -82,7 +92,11 @@ KEPT_VERSIONS_SQL = f"""
 def resize_table_files(
     spark: SparkSession, data_dir: str, max_file_bytes: int = MAX_FILE_BYTES
 ) -> DataFrame:
-    """Store the current users in files within a size limit, and measure each partition's files."""
+    """Store the current users in files within a size limit, and measure each partition's files.
+
+    Oversized files limit parallelism and tiny ones slow every scan. A partition ends up with no
+    file over the limit, and with at most one more file than it has halves of the limit in bytes.
+    """
     table = stored_users(spark, data_dir)
     sizes = resize_files(table, max_file_bytes)
     users = table.snapshot().read_optimized()
@@ -93,18 +107,27 @@ def resize_table_files(
 
 
 def bucket_user_table(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
-    """Store the current users by partition and hash bucket of the id, and read them back."""
+    """Store the current users by partition and hash bucket of the id, and read them back.
+
+    An id's bucket can be computed from the id alone, so a lookup opens one bucket's files in each
+    partition and no others.
+    """
     users = current_rows(read_dataset(spark, data_dir, "user_versions"))
     bucketed = BucketedUsers.write(users, scratch_folder(spark, "buckets"), buckets)
     return bucketed.read().select(*USER_KEY, "version_id", "bucket_no")
 
 
 def zorder_rewrite(spark: SparkSession, data_dir: str, columns: Sequence[str] = PLACE) -> DataFrame:
-    """Store the current users in Z-order of ``columns``, so that a filter on any skips files."""
+    """Store the current users in Z-order of ``columns``, so that a filter on any skips files.
+
+    The copy has no partition folders. ``z_value`` interleaves the bits of the values' ranks, and
+    the files, numbered by ``file_no``, hold successive ranges of it.
+    """
     versions = read_dataset(spark, data_dir, "user_versions")
-    folder = scratch_folder(spark, "z-order")
-    with materialized(current_rows(versions), "users") as users:
-        copy = clustering.write_z_ordered(users, columns, USER_KEY, folder)
+    users, folder = current_rows(versions), scratch_folder(spark, "z-order")
+    # Merging keeps every key, so the values of key columns can be read without it.
+    values = versions if set(columns) <= set(USER_KEY) else users
+    copy = clustering.write_z_ordered(users, columns, USER_KEY, folder, values=values)
     return copy.select(*USER_KEY, "version_id", "z_value", "file_no")
 
 
@@ -114,7 +137,11 @@ def cluster_for_range_reads(
     columns: Sequence[str] = RANGE_COLUMNS,
     slices: int = RANGE_SLICES,
 ) -> DataFrame:
-    """Store the current users in slices that are narrow in each of the many-valued ``columns``."""
+    """Store the current users in slices that are narrow in each of the many-valued ``columns``.
+
+    Sorting would help range filters on the first column only. Equal slices of a Z-curve give each
+    column a small range per slice, so Parquet's statistics rule out most slices for any of them.
+    """
     versions = read_dataset(spark, data_dir, "user_versions")
     folder = scratch_folder(spark, "slices")
     with materialized(current_rows(versions), "users") as users:
@@ -123,7 +150,11 @@ def cluster_for_range_reads(
 
 
 def file_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the index of least value, greatest value and nulls per file and indexed column."""
+    """Build the index of least value, greatest value and nulls per file and indexed column.
+
+    A reader can consult it to rule files out without opening them. In the stored versions, a file
+    is what one commit wrote to one partition.
+    """
     versions = read_dataset(spark, data_dir, "user_versions")
     return statistics.write_column_stats(versions, _FILE_KEY, scratch_folder(spark, "stats"))
 
@@ -140,7 +171,11 @@ COLUMN_STATS_SQL = " UNION ALL ".join(
 def skip_files_by_stats(
     spark: SparkSession, data_dir: str, low: str = FROM_NAME, high: str = TO_NAME
 ) -> DataFrame:
-    """The files that a search for a range of first names must read, and its hits in each."""
+    """The files that a search for a range of first names must read, and its hits in each.
+
+    The range runs from ``low`` up to, but not including, ``high``. Files are chosen from the saved
+    statistics alone, so a ``match_count`` of 0 marks a file that they failed to rule out.
+    """
     versions = read_dataset(spark, data_dir, "user_versions")
     folder = scratch_folder(spark, "stats")
     stats = statistics.write_column_stats(versions, _FILE_KEY, folder, ["firstname"])
@@ -160,8 +195,11 @@ FILES_TO_SEARCH_SQL = f"""
 def search_users_by_name(
     spark: SparkSession, data_dir: str, low: str = FROM_NAME, high: str = TO_NAME
 ) -> DataFrame:
-    """Store and index the current users, then find a range of first names in those Parquet files
-    that the index does not rule out."""
+    """Store and index the current users, then search them for a range of first names.
+
+    The range runs from ``low`` up to, but not including, ``high``. Only those Parquet files are
+    opened that the saved statistics do not rule out.
+    """
     snapshot = stored_users(spark, data_dir).snapshot()
     stats = statistics.index_base_files(snapshot, scratch_folder(spark, "stats"))
     found = statistics.search_base(snapshot, stats, "firstname", low, high)
@@ -175,7 +213,11 @@ USERS_BY_NAME_SQL = f"""
 
 
 def bloom_candidate_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a Bloom filter per partition and ask them where the incoming ids may be stored."""
+    """Build a Bloom filter per partition and ask them where the incoming ids may be stored.
+
+    The filters take a few bytes per id and stand in for a search of the table. No partition that
+    holds an id is ever missed; about one in 10,000 of those that do not is named as well.
+    """
     versions = read_dataset(spark, data_dir, "user_versions")
     filters = write_filters(versions, PLACE, "id", scratch_folder(spark, "filters"))
     return probe_filters(filters, PLACE, read_dataset(spark, data_dir, "user_updates"), "id")

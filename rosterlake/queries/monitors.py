@@ -26,7 +26,11 @@ def _caught_up[Job: Monitor](
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divert the messages without a record key, and list them with the reason."""
+    """Divert the messages without a record key, and list them with the reason.
+
+    Consumers behind this gate need not deal with broken input, and its raw bytes are kept for
+    repair. The reason is ``null_value``, ``empty``, ``not_object`` or ``no_id``.
+    """
     quarantined = _caught_up(MessageGate, spark, data_dir, "user_log").quarantined()
     value_bytes = F.length("msg_value").cast("long").alias("value_bytes")
     return quarantined.select("log_partition", "log_offset", "log_time", "reason", value_bytes)
@@ -43,7 +47,11 @@ QUARANTINED_MESSAGES_SQL = f"""
 
 
 def ingest_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages and partitions of each ten seconds of the log, with the running total."""
+    """The messages and partitions of each ten seconds of the log, with the running total.
+
+    This is the load that a consumer with the default trigger faces. Intervals go by ``log_time``,
+    so a late message corrects the interval in which it was sent. Bad messages count too.
+    """
     return _caught_up(IngestProgress, spark, data_dir, "user_log").write_report()
 
 
@@ -59,7 +67,11 @@ INTERVAL_PROGRESS_SQL = f"""
 
 
 def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first copy of each distinct message, with the number of its copies."""
+    """The first copy of each distinct message, with the number of its copies.
+
+    Producers retry and files get published twice. Messages are copies if their bytes are equal, in
+    any log partition and at any distance in time. The first is the one that was sent first.
+    """
     return _caught_up(DistinctMessages, spark, data_dir, "user_log").read().drop("msg_value")
 
 
@@ -73,7 +85,11 @@ FIRST_COPIES_SQL = f"""
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, active users and first-time users per hour and country."""
+    """Messages, active users and first-time users per hour and country.
+
+    All counts are exact and go by the UTC hour of ``log_time``. A user is new in the hour and
+    country of their earliest message, even if that one reaches the log last.
+    """
     return _caught_up(HourlyArrivals, spark, data_dir, "user_log").read()
 
 
@@ -88,7 +104,11 @@ HOURLY_ARRIVALS_SQL = f"""
 
 
 def stream_maintain_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who live in each city, maintained from the stream of versions."""
+    """The users who live in each city, maintained from the stream of versions.
+
+    A user counts once, in the place of their newest version, whereas the table keeps a row in every
+    place they have been. ``with_email`` counts those whose newest version has an email.
+    """
     return _caught_up(CityCounts, spark, data_dir, "user_versions").read()
 
 
@@ -99,5 +119,9 @@ CITY_COUNTS_SQL = f"""
 
 
 def approx_hot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that send about one message in a hundred or more."""
+    """The ids that send about one message in a hundred or more.
+
+    Such an id is usually a client in a retry loop. The stream keeps one small sketch and not a
+    counter per id, so ``message_estimate`` is approximate. ``total_messages`` is exact.
+    """
     return _caught_up(HotIds, spark, data_dir, "user_log").read()

@@ -11,7 +11,11 @@ from rosterlake.storage import scratch_folder
 
 
 def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hot partitions and hot record keys, to size write parallelism and buckets."""
+    """Hot partitions and hot record keys, to size write parallelism and buckets.
+
+    There is one row per partition, over all of its versions: its share of the table, its size as a
+    multiple of the median partition's, and the id that was written to it most often.
+    """
     return population.partition_skew(read_dataset(spark, data_dir, "user_versions"))
 
 
@@ -26,17 +30,30 @@ PARTITION_SKEW_SQL = f"""
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per country, on each day and so far, from saved sketches."""
+    """Estimated distinct users per country, on each day and so far, from saved sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged, so a new day never requires a
+    second reading of the earlier ones. Estimates are typically within 1% of the truth.
+    """
     versions = read_dataset(spark, data_dir, "user_versions")
     sketches = population.write_user_sketches(versions, scratch_folder(spark, "sketches"))
     return population.estimate_users(sketches)
 
 
 def link_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the record keys of one person through chains of shared emails and phones."""
+    """Group the record keys of one person through chains of shared emails and phones.
+
+    An upsert merges by id, so it cannot see that two ids are one person. Old versions count too.
+    Emails are compared without case and padding, and phones by their digits. Every id has a row
+    with the least id and the size of its cluster.
+    """
     return link_accounts(read_dataset(spark, data_dir, "user_versions"))
 
 
 def infer_unknown_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a country and state for users of unknown place, and for held-out ones as a check."""
+    """Propose a country and state for users of unknown place, and for held-out ones as a check.
+
+    The model learns from the zipcodes, phones and names of all other users. ``row_role`` is
+    ``infer`` or ``check``, and the accuracy on the latter is logged. The table is not changed.
+    """
     return propose_places(read_dataset(spark, data_dir, "user_versions")).rows

@@ -13,7 +13,12 @@ from rosterlake.table import loads
 
 
 def backfill_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole log into the table as one batch; ``origin`` tells whose row won."""
+    """Merge the whole log into the table as one batch; ``origin`` tells whose row won.
+
+    This catches up after skipped batches or a late start. Messages are stamped with their
+    ``log_time``, so they do not displace newer rows and a second run changes nothing. The result is
+    the whole table afterwards.
+    """
     table = stored_users(spark, data_dir)
     loads.backfill_messages(table, read_dataset(spark, data_dir, "user_log"))
     origin = F.when(F.col("log_offset").isNull(), "stored").otherwise("log").alias("origin")
@@ -33,7 +38,12 @@ BACKFILLED_USERS_SQL = f"""
 
 
 def upsert_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the decoded records; ``outcome`` tells whether a key was inserted, updated or kept."""
+    """Upsert the decoded records; ``outcome`` tells whether a key was inserted, updated or kept.
+
+    The newest row of a key wins whole, and an incoming one wins a tie. The batch is one commit that
+    only adds files, and its records without id are quarantined. The result is the whole table
+    afterwards.
+    """
     table = stored_users(spark, data_dir)
     loaded = table.journal.head().commit_no
     loads.upsert_updates(table, read_dataset(spark, data_dir, "user_updates"))
@@ -61,7 +71,11 @@ UPSERTED_USERS_SQL = f"""
 
 
 def upsert_global_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert with the id as a table-wide key; ``moved_from`` is the partition that a user left."""
+    """Upsert with the id as a table-wide key; ``moved_from`` is the partition that a user left.
+
+    The table starts with one row per id and stays that way: the commit that writes a user to a new
+    place also deletes the old row. A late record moves nobody.
+    """
     table = stored_users(spark, data_dir, global_key=True)
     loads.upsert_updates_globally(table, read_dataset(spark, data_dir, "user_updates"))
     after = table.snapshot()
@@ -84,7 +98,10 @@ GLOBALLY_UPSERTED_USERS_SQL = f"""
 
 
 def remove_rows_left_by_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each user in their newest place alone, and count what each partition keeps and loses."""
+    """Keep each user in their newest place alone, and count what each partition keeps and loses.
+
+    This turns a table that is keyed by place and id into one that is keyed by id, in one commit.
+    """
     table = stored_users(spark, data_dir)
     after = table.snapshot(remove_moved_rows(table))
     is_removed = F.col("is_deleted")
@@ -105,7 +122,12 @@ ROWS_KEPT_AND_REMOVED_SQL = f"""
 
 
 def repair_unknown_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the users of unknown state to the state that the city list gives."""
+    """Move the users of unknown state to the state that the city list gives.
+
+    Such users are invisible to a filter on their real state. Only cities that lie in exactly one
+    listed state are repaired. There is one row per refiled user, whose ``outcome`` says what
+    happened if the new partition had them already.
+    """
     cities = read_dataset(spark, data_dir, "city_states")
     return repair_states(stored_users(spark, data_dir), cities)
 

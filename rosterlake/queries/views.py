@@ -36,7 +36,11 @@ def _read_optimized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def realtime_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every key, whether it has been compacted or not."""
+    """The newest version of every key, whether it has been compacted or not.
+
+    A key is an id in one place. ``ingestion_time`` decides and then ``version_id``, so a row that
+    was committed late with an old stamp loses.
+    """
     return as_view(_realtime(spark, data_dir))
 
 
@@ -46,7 +50,11 @@ REALTIME_VIEW_SQL = f"""
 
 
 def read_optimized_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table as of its last completed compaction."""
+    """The table as of its last completed compaction.
+
+    This is what readers get who skip the pending changes for speed. It is empty until a compaction
+    has completed; failed and unfinished ones do not count.
+    """
     return as_view(_read_optimized(spark, data_dir))
 
 
@@ -58,7 +66,11 @@ READ_OPTIMIZED_VIEW_SQL = f"""
 def preview_users(
     spark: SparkSession, data_dir: str, country: str = COUNTRY, state: str = STATE, city: str = CITY
 ) -> DataFrame:
-    """Any ten users of the read-optimized view, of one state and of one city."""
+    """Any ten users of the read-optimized view, of one state and of one city.
+
+    This is a first look at the data, so the choice of rows is left to Spark. ``preview`` is
+    ``all``, ``state`` or ``city``, and ``row_no`` numbers the rows of each.
+    """
     users = _read_optimized(spark, data_dir).select(*USER_KEY, "firstname", "email")
     selections = {
         "all": F.lit(True),
@@ -71,7 +83,11 @@ def preview_users(
 def state_users(
     spark: SparkSession, data_dir: str, country: str = COUNTRY, state: str = STATE
 ) -> DataFrame:
-    """Store the read-optimized view, then list one state's users from its folders alone."""
+    """Store the read-optimized view, then list one state's users from its folders alone.
+
+    This is what partitioning by place buys: other states' files are neither listed nor opened. A
+    user who is stored in two of the state's cities is listed twice.
+    """
     table = users_table(spark, scratch_folder(spark, "users"))
     versions, commits = read_history(spark, data_dir)
     import_versions(table, versions.where(is_compacted(commits)))
@@ -85,7 +101,11 @@ STATE_USERS_SQL = f"SELECT id, firstname, city FROM {sql.COMPACTED} WHERE {_IN_S
 def partition_path_filter(
     spark: SparkSession, data_dir: str, paths: Sequence[str] = ASKED_PATHS
 ) -> DataFrame:
-    """Select users by partition path. Paths are plain, so one in name=value style finds nobody."""
+    """Select users by partition path. Paths are plain, so one in name=value style finds nobody.
+
+    The views offer ``country/state/city`` as a column, whatever the folders on disk are called. The
+    rows come from the read-optimized view.
+    """
     path = F.col("partition_path")
     found = as_view(_read_optimized(spark, data_dir)).where(path.isin(*paths))
     return found.select(path.alias("asked_path"), "id", "firstname", "email", "state", "city")
@@ -100,7 +120,11 @@ USERS_BY_PATH_SQL = f"""
 def recent_city_users(
     spark: SparkSession, data_dir: str, country: str = COUNTRY, state: str = STATE, city: str = CITY
 ) -> DataFrame:
-    """The five most recently ingested users of one city, from the read-optimized view."""
+    """The five most recently ingested users of one city, from the read-optimized view.
+
+    A quick check that new data is arriving there. A batch shares one stamp, so ties are common, and
+    go to the row that was written last. ``recency_rank`` 1 is the newest.
+    """
     in_city = _read_optimized(spark, data_dir).where(lies_in(country, state, city))
     return newest(in_city, PLACE, VERSION_ORDER, RECENT_ROWS, "recency_rank").select(
         "recency_rank", "id", "firstname", "email", "state", "city", "ingestion_time"
@@ -115,7 +139,11 @@ RECENT_IN_CITY_SQL = f"""
 
 
 def recent_users_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most recently ingested users of every partition, from the real-time view."""
+    """The five most recently ingested users of every partition, from the real-time view.
+
+    This shows at a glance which partitions have gone quiet. A user takes one rank per partition
+    however many versions they have, and ties go to the row that was written last.
+    """
     recent = newest(_realtime(spark, data_dir), PLACE, VERSION_ORDER, RECENT_ROWS, "recency_rank")
     return recent.select(*PLACE, "recency_rank", "id", "firstname", "email", "ingestion_time")
 
@@ -130,7 +158,11 @@ RECENT_PER_PARTITION_SQL = f"""
 
 
 def lookup_users_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current rows of all ids in the incoming batch, wherever they are stored."""
+    """The current rows of all ids in the incoming batch, wherever they are stored.
+
+    An id does not say which partition holds it, so the whole table is searched, once for all ids.
+    An id gives one row for each place in which it is stored.
+    """
     versions = read_dataset(spark, data_dir, "user_versions")
     found = find_users(versions, read_dataset(spark, data_dir, "user_updates"))
     return found.select(*USER_FIELDS, "ingestion_time")
@@ -144,7 +176,11 @@ WANTED_USERS_SQL = f"""
 def export_partition_snapshot(
     spark: SparkSession, data_dir: str, country: str = COUNTRY, state: str = STATE, city: str = CITY
 ) -> DataFrame:
-    """Save the current content of one partition and read it back."""
+    """Save the current content of one partition and read it back.
+
+    The copy is plain Parquet with the pending changes merged in, for a consumer that needs one city
+    and cannot read the table. The ``snapshot`` command does the same for a stored table.
+    """
     folder = scratch_folder(spark, "snapshot")
     return export_partition(_realtime(spark, data_dir), country, state, city, folder)
 

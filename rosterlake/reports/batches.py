@@ -9,8 +9,11 @@ from rosterlake.table.keyed import KeyedTable
 
 
 def batch_outcomes(table: KeyedTable) -> DataFrame:
-    """The batches since the last compaction or merge, failed ones too, with their messages, the
-    running total and ``table_rows``, the number of keys that the table had received after each."""
+    """The batches since the last compaction or merge, failed ones too, with their messages.
+
+    ``running_total`` counts the messages of completed batches, and ``table_rows`` the keys that the
+    table had received after each batch.
+    """
     snapshot, history = table.snapshot(), table.journal.history()
     new_keys = (
         snapshot.scan(snapshot.commit.newest_bases() + snapshot.commit.changes)

@@ -16,8 +16,10 @@ from rosterlake.table.versions import current_rows, is_compacted, visible_at
 
 
 def commit_totals(versions: DataFrame, commits: DataFrame) -> DataFrame:
-    """Each change commit's rows and partitions, and the completed rows so far in its run and
-    over the table's life."""
+    """Each change commit's rows and partitions, with two running totals of completed rows.
+
+    ``run_total`` covers the commit's run so far, and ``overall_total`` the table's life.
+    """
     written = (
         versions.groupBy("commit_id", *PLACE)
         .count()

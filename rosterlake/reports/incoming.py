@@ -104,8 +104,11 @@ def precombine(updates: DataFrame) -> DataFrame:
 
 
 def preview_upsert(updates: DataFrame, versions: DataFrame) -> DataFrame:
-    """What upserting would do to each incoming key: ``insert``, ``update`` with the
-    ``changed_fields``, leave it ``unchanged``, or nothing because the record is ``stale``."""
+    """What upserting would do to each incoming key.
+
+    ``change_kind`` is ``insert``, ``update`` with the ``changed_fields``, ``unchanged``, or
+    ``stale`` if the stored row is newer. Versions of other keys are not shuffled.
+    """
     incoming = storable(updates)
     stored = current_rows(narrow_to(versions, incoming, USER_KEY)).select(
         *USER_KEY, "version_id", F.struct("ingestion_time", *DETAIL_FIELDS).alias("stored")

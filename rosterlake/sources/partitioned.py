@@ -23,6 +23,11 @@ _FIT_FOR_FOLDER = f"(?!{_EMPTY_NAME}$)[A-Za-z0-9_-]{{0,128}}"
 _DIGEST_MARK = "~"
 _FILE_COLUMNS = schema_of(file_path=STRING, file_bytes=LONG)
 
+# On ``file:`` paths Hadoop would put a checksum file beside each data file. Parquet has its own.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -47,9 +52,10 @@ def write_partitions(
         encoded[name] = F.when(fit, value).otherwise(F.concat(F.lit(_DIGEST_MARK), F.sha1(value)))
         encoded[_spelled(name)] = F.when(~fit, value)
     ordered = rows.withColumns(encoded).sortWithinPartitions(*partition_by, *sort_by)
+    writer = ordered.write.options(**_WITHOUT_CHECKSUM_FILES, **(options or {}))
     # Opening files is the main cost of a small write, so even a small one should use every core.
     with default_setting(rows.sparkSession, _SMALLEST_TASK, "1k" if partition_by else "1m"):
-        ordered.write.options(**(options or {})).partitionBy(*partition_by).parquet(folder)
+        writer.partitionBy(*partition_by).parquet(folder)
 
 
 def list_partitions(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> list[str]:

@@ -16,7 +16,10 @@ from rosterlake.table.journal import Commit, Write, restrict
 from rosterlake.table.layout import TableLayout
 
 # Scanning the base twice beats shuffling it once it is this many times larger than the changes.
-_BASE_TO_CHANGES_FOR_SPLIT = 20
+# A small base needs a wider margin, because opening its files is most of what a scan costs.
+_SPLIT_RATIO = 3
+_SPLIT_RATIO_IF_SMALL = 50
+_SMALL_BASE_ROWS = 1_000_000
 
 
 class CurrentWrites(NamedTuple):
@@ -56,8 +59,10 @@ class Snapshot:
         return rows.where(~F.col("is_deleted"))
 
     def realtime_for(self, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-        """A part of the real-time view that has every row agreeing with a ``wanted`` row on
-        ``key``, which is some or all of the table's key. It may have other rows too."""
+        """A part of the real-time view with every row that agrees with a ``wanted`` row on ``key``.
+
+        ``key`` is some or all of the table's key. The result may have other rows too.
+        """
         rows = self._stored(self.commit.newest_bases() + self.commit.changes)
         if self.commit.bases or self.commit.changes:
             rows = narrow_to(rows, wanted, key)
@@ -112,8 +117,10 @@ class Snapshot:
         return self.scan(writes).select(*self.layout.stored_schema.names, first_commit_no)
 
     def _merged(self, bases: list[Write], changes: list[Write]) -> DataFrame:
+        base_rows = sum(write.rows for write in bases)
         change_rows = sum(write.rows for write in changes)
-        if sum(write.rows for write in bases) < _BASE_TO_CHANGES_FOR_SPLIT * change_rows:
+        ratio = _SPLIT_RATIO_IF_SMALL if base_rows < _SMALL_BASE_ROWS else _SPLIT_RATIO
+        if base_rows < ratio * change_rows:
             return self.layout.merge(self._stored(bases + changes))
         pending = self._stored(changes)
         rivals, others = split_by_keys(self._stored(bases), pending, self.layout.key, change_rows)
