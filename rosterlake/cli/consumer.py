@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from rosterlake.cli.options import CHECKPOINT, LINES, LOG, START, TABLE, TOPIC, TRIGGER, option
 from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT, IN_PROPORTION
-from rosterlake.schemas import UPDATE_SCHEMA
+from rosterlake.schemas import COMMIT_SCHEMA, UPDATE_SCHEMA, VERSION_SCHEMA
 from rosterlake.sources.datasets import read_by_name
 from rosterlake.sources.lines import read_lines
 from rosterlake.sources.log import open_log
@@ -73,4 +73,15 @@ def upsert(spark: SparkSession, args: Namespace) -> Commit | None:
     return write(users_table(spark, args.table), read_by_name(spark, UPDATE_SCHEMA, args.updates))
 
 
-COMMANDS = (ingest, backfill, bulk_load, upsert)
+@option("--versions", "Parquet table of all rows that the other table committed")
+@option("--commits", "Parquet table of its commits")
+@TABLE
+def migrate(spark: SparkSession, args: Namespace) -> Commit:
+    """Start a users table from the exported history of another one, with the same two views."""
+    table = users_table(spark, args.table)
+    versions = read_by_name(spark, VERSION_SCHEMA, args.versions)
+    loads.import_history(table, versions, read_by_name(spark, COMMIT_SCHEMA, args.commits))
+    return table.journal.head()
+
+
+COMMANDS = (ingest, backfill, bulk_load, upsert, migrate)

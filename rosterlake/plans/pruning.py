@@ -23,12 +23,14 @@ class FileScan(NamedTuple):
 
 def plan_text(query: DataFrame) -> str:
     """The text that ``query.explain("formatted")`` prints."""
-    explain = query.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(query._jdf.queryExecution(), "formatted")
+    return query.sparkSession.sql("EXPLAIN FORMATTED TABLE {query}", query=query).first().plan
 
 
 def file_scans(query: DataFrame) -> list[FileScan]:
-    """The file scans in the physical plan of ``query``, which is not run."""
+    """The file scans in the physical plan of ``query``, which is not run.
+
+    The plan's text does not say how many files pruning leaves, so this asks the plan itself.
+    """
     leaves = query._jdf.queryExecution().sparkPlan().collectLeaves()
     nodes = (leaves.apply(position) for position in range(leaves.size()))
     return [

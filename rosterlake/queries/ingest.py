@@ -25,7 +25,7 @@ UPDATE_BATCHES = 3
 
 # Enough of a row to tell which message won its key.
 WINNER_COLUMNS = (*USER_KEY, "email", "log_partition", "log_offset")
-_WINNER = ", ".join(WINNER_COLUMNS)
+WINNER_LIST = ", ".join(WINNER_COLUMNS)
 
 
 def daily_batches(messages: DataFrame) -> list[DataFrame]:
@@ -67,7 +67,7 @@ USERS_AFTER_LATE_START_SQL = f"""
                     WHERE log_time >= TIMESTAMPTZ '{SECOND_DAY}' GROUP BY log_partition),
     seen AS (SELECT * FROM {sql.KEYED_MESSAGES} JOIN starts USING (log_partition)
              WHERE log_offset >= start_offset)
-    SELECT {_WINNER} FROM {sql.winners("seen", sql.KEY, sql.MESSAGE_RANK)}
+    SELECT {WINNER_LIST} FROM {sql.winners("seen", sql.KEY, sql.MESSAGE_RANK)}
 """
 
 
@@ -93,10 +93,10 @@ VIEWS_AFTER_DAILY_BATCHES_SQL = f"""
                                               log_time >= TIMESTAMPTZ '{THIRD_DAY}') AS commit_no
         FROM {sql.KEYED_MESSAGES}),
     compacted AS (SELECT * FROM committed QUALIFY commit_no <= max(commit_no) OVER () // 2 * 2)
-    SELECT 'users_rt' AS view_name, {_WINNER}
+    SELECT 'users_rt' AS view_name, {WINNER_LIST}
     FROM {sql.winners("committed", sql.KEY, sql.MESSAGE_RANK)}
     UNION ALL
-    SELECT 'users_ro', {_WINNER} FROM {sql.winners("compacted", sql.KEY, sql.MESSAGE_RANK)}
+    SELECT 'users_ro', {WINNER_LIST} FROM {sql.winners("compacted", sql.KEY, sql.MESSAGE_RANK)}
 """
 
 
@@ -120,30 +120,7 @@ def ingest_with_global_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USERS_IN_LAST_PLACE_SQL = f"""
-    SELECT {_WINNER} FROM {sql.winners(sql.KEYED_MESSAGES, "id", sql.MESSAGE_RANK)}
-"""
-
-
-def ingest_after_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest two days, then start over on a new checkpoint from the second, into one table.
-
-    This rehearses the recovery from a lost checkpoint. The new run numbers its batches from 0 again
-    and re-reads a day, yet no row is lost or doubled. ``run_no`` tells which of the two runs wrote
-    each row last.
-    """
-    work = scratch_folder(spark, "ingest")
-    table = users_table(spark, f"{work}/users")
-    messages, sent = stream_dataset(spark, data_dir, "user_log"), F.col("log_time")
-    catch_up(messages.where(sent < F.lit(THIRD_DAY)), table, f"{work}/lost-checkpoint")
-    end_of_first_run = table.journal.head().commit_no
-    catch_up(messages.where(sent >= F.lit(SECOND_DAY)), table, f"{work}/new-checkpoint")
-    run_no = F.when(F.col("commit_no") > end_of_first_run, 2).otherwise(1)
-    return table.snapshot().realtime().select(*WINNER_COLUMNS, run_no.alias("run_no"))
-
-
-USERS_AFTER_TWO_RUNS_SQL = f"""
-    SELECT {_WINNER}, if(log_time >= TIMESTAMPTZ '{SECOND_DAY}', 2, 1) AS run_no
-    FROM {sql.LAST_MESSAGES}
+    SELECT {WINNER_LIST} FROM {sql.winners(sql.KEYED_MESSAGES, "id", sql.MESSAGE_RANK)}
 """
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT, IN_PROPORTION, Upkeep
 from rosterlake.streaming.batches import AVAILABLE_NOW, DEFAULT_TRIGGER, start_batches
-from rosterlake.table.journal import BatchId, Commit
+from rosterlake.table.journal import BatchId, Commit, CommitConflict
 from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.loads import upsert_messages, upsert_updates
 from rosterlake.table.metastore import publish_views
@@ -62,11 +62,12 @@ def start_ingest(
     def ingest(stamped: DataFrame, batch: BatchId) -> None:
         try:
             commit = upsert_messages(table, stamped, batch, global_key=global_key)
+        except CommitConflict:
+            raise
         except Exception as error:
             if on_failure == "stop" or _is_stopping(table.spark, batch):
                 raise
-            cause = f"{type(error).__name__}: {error}"
-            commit = table.record_failure(batch, stamped.count(), cause)
+            commit = _give_up(table, stamped, batch, error)
         if commit:
             on_commit(commit)
         upkeep.run(table)
@@ -102,6 +103,16 @@ def start_upserts(
     return start_batches(updates, upsert, checkpoint, trigger)
 
 
+def _give_up(table: KeyedTable, messages: DataFrame, batch: BatchId, error: Exception) -> Commit:
+    """Record a skipped batch, with the range of offsets that a backfill has to cover."""
+    extent = messages.agg(
+        F.count("*").alias("rows_in"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+    ).first()
+    return table.record_failure(batch, f"{type(error).__name__}: {error}", **extent.asDict())
+
+
 def _is_stopping(spark: SparkSession, batch: BatchId) -> bool:
     """Whether the stream was told to stop. That cancels its write, which is no reason to skip."""
     return not any(query.id == batch.stream_id and query.isActive for query in spark.streams.active)

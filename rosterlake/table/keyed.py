@@ -110,9 +110,9 @@ class KeyedTable:
             changes = self._changes(incoming, deletes=layout.left_behind(contest))
             return self._commit_rows(head, "delta", changes, rejects, batch)
 
-    def record_failure(self, batch: BatchId, rows_in: int, error: str) -> Commit:
+    def record_failure(self, batch: BatchId, error: str, **facts: int) -> Commit:
         """Note in the history that a batch was given up. The content stays as it is."""
-        facts = {"outcome": "failed", "rows_in": rows_in, "error": error}
+        facts = {"outcome": "failed", "error": error, **facts}
         return self.journal.append(self.journal.head().successor("delta", batch, **facts))
 
     def compact(self, partitions: Collection[str] | None = None) -> Commit | None:

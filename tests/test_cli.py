@@ -72,6 +72,15 @@ def test_batch_loads_and_maintenance(run, generated, awkward_dir, tmp_path):
         assert parquet_files(output)
 
 
+def test_a_migrated_table_can_be_compacted_in_part_and_rid_of_moves(run, awkward_dir, table):
+    versions, commits = (dataset_path(awkward_dir, n) for n in ("user_versions", "table_commits"))
+    run(f"migrate --versions {versions} --commits {commits} --table {table.folder}")
+    assert "partitions_written=2" in run(f"compact --table {table.folder} --under Velmora Tamberel")
+    run(f"remove-moved --table {table.folder}")
+    ids = rows_of(table.snapshot().realtime(), "id")
+    assert sorted(ids) == sorted(set(rows_of(table.spark.read.parquet(versions), "id")))
+
+
 def test_a_ready_made_query_runs_by_name(run, awkward_dir):
     assert "first_missing" in run(f"query log_offset_gaps --data {awkward_dir}")
 

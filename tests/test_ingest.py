@@ -13,6 +13,8 @@ from rosterlake.sources.datasets import append_segment
 from rosterlake.sources.log import FolderLog
 from rosterlake.streaming.ingest import catch_up, start_ingest
 from rosterlake.streaming.replay import replay
+from rosterlake.table.journal import CommitConflict
+from rosterlake.table.loads import backfill_messages
 from tests.support import messages, parquet_files, record, rows_of
 
 
@@ -41,7 +43,7 @@ def history(table, *columns):
     return rows_of(table.journal.history().orderBy("commit_no"), *columns)
 
 
-def fail_once(table, monkeypatch, batch_no):
+def fail_once(table, monkeypatch, batch_no, kind=OSError):
     """Make one batch fail after its files are written and before they are published."""
     append = table.journal.append
 
@@ -49,7 +51,7 @@ def fail_once(table, monkeypatch, batch_no):
         if commit.batch_no != batch_no:
             return append(commit)
         monkeypatch.undo()
-        raise OSError("disk full")
+        raise kind("disk full")
 
     monkeypatch.setattr(table.journal, "append", failing_append)
 
@@ -111,6 +113,21 @@ def test_a_skipped_batch_is_recorded_and_never_read_again(table, play, monkeypat
     ]
 
 
+def test_a_skipped_batch_can_be_backfilled_by_offsets(spark, table, play, monkeypatch, tmp_path):
+    fail_once(table, monkeypatch, batch_no=1)
+    play([record("1")], [record("2"), record("3")], on_failure="skip")
+    failed, log = table.journal.head(), FolderLog(spark, f"{tmp_path}/log")
+    commit = backfill_messages(table, log.read(), failed.first_offset, failed.last_offset)
+    assert stored_ids(table) == ["1", "2", "3"] and commit.running_total == 3
+
+
+def test_a_second_writer_is_no_reason_to_skip_a_batch(table, play, monkeypatch):
+    fail_once(table, monkeypatch, batch_no=0, kind=CommitConflict)
+    with pytest.raises(StreamingQueryException, match="CommitConflict"):
+        play([record("1")], on_failure="skip")
+    assert history(table, "outcome") == []
+
+
 def test_a_batch_replayed_after_its_commit_counts_once(table, play):
     def crash(commit):
         raise RuntimeError("crash before the checkpoint")

@@ -1,10 +1,13 @@
 """Each query whose result SQL can state, against that SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from rosterlake.queries import (
     all_queries,
     analyst,
+    drills,
     files,
     history,
     incoming,
@@ -34,7 +37,9 @@ STATED_RESULTS = {
     ingest.ingest_from_latest: ingest.USERS_AFTER_LATE_START_SQL,
     ingest.ingest_with_inline_compaction: ingest.VIEWS_AFTER_DAILY_BATCHES_SQL,
     ingest.ingest_with_global_key: ingest.USERS_IN_LAST_PLACE_SQL,
-    ingest.ingest_after_lost_checkpoint: ingest.USERS_AFTER_TWO_RUNS_SQL,
+    drills.ingest_resume_after_stop: drills.USERS_AFTER_RESTART_SQL,
+    drills.ingest_skip_failed_batch: drills.BATCH_OUTCOMES_SQL,
+    drills.ingest_after_lost_checkpoint: drills.USERS_AFTER_TWO_RUNS_SQL,
     ingest.stream_upsert_late_rows: ingest.USERS_AFTER_LATE_ROWS_SQL,
     monitors.quarantine_bad_messages: monitors.QUARANTINED_MESSAGES_SQL,
     monitors.ingest_progress_report: monitors.INTERVAL_PROGRESS_SQL,
@@ -100,3 +105,8 @@ def test_query_matches_its_sql(spark, data_dir, query):
 def test_query_copes_with_empty_datasets(spark, empty_dir, name):
     result = all_queries()[name](spark, empty_dir)
     assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in catalogue] == []

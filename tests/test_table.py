@@ -1,16 +1,19 @@
 """The keyed table: merging, the two views, commits and odd partition values."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterlake.functions.places import lies_in
 from rosterlake.plans.pruning import file_scans, plan_text
 from rosterlake.table import catalog, loads
 from rosterlake.table.journal import BatchId, CommitConflict, Journal
+from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.users import as_table_rows, as_view, users_table
 from tests.support import HOME, at, messages, parquet_files, record, rows_of, updates, versions
 
@@ -119,6 +122,16 @@ def test_a_snapshot_narrows_to_whole_levels_only(spark, table):
     assert snapshot.under().realtime().count() == 3 and snapshot.under("Vel").realtime().isEmpty()
 
 
+def test_columns_can_be_added_and_reordered_between_commits(spark, table):
+    loads.import_versions(table, versions(spark, {"id": "1", "email": "old"}))
+    schema = StructType(table.layout.schema.fields[::-1]).add("nickname", "string")
+    wider = KeyedTable(spark, table.folder, replace(table.layout, schema=schema))
+    rows = as_table_rows(updates(spark, {"id": "2", "email": "new"}))
+    wider.upsert(rows.withColumn("nickname", F.lit("Two")))
+    assert current(table) == current(wider) == [("1", "old"), ("2", "new")]
+    assert current(wider, "id", "nickname") == [("1", None), ("2", "Two")]
+
+
 def test_loading_needs_an_empty_table(spark, table):
     loads.import_versions(table, versions(spark, {"id": "1"}))
     with pytest.raises(ValueError, match="already holds rows"):
