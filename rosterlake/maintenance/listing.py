@@ -45,7 +45,7 @@ def obsolete_files(
 
 
 def pending_changes(
-    files: DataFrame, commits: DataFrame, due_after: int = EVERY_SECOND_COMMIT.max_commits
+    files: DataFrame, commits: DataFrame, due_after: int = EVERY_SECOND_COMMIT.min_commits
 ) -> DataFrame:
     """Per partition, the change files that are newer than their group's base.
 

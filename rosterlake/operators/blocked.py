@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.operators.ranges import MAX_RANGES, hot_group_range
+from rosterlake.operators.ranges import MAX_RANGES, find_hot_groups
 from rosterlake.session import shuffle_width
 
 POSITION_BLOCK_BITS = 16
@@ -25,6 +25,11 @@ _BLOCK = "_block"
 _BLOCKS_PER_TASK = 4
 
 
+def block_count(rows: DataFrame) -> int:
+    """Into how many blocks to cut ``rows`` so that each task of a shuffle gets a few."""
+    return min(_BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MAX_RANGES)
+
+
 class Measure(NamedTuple):
     """One window function in three steps."""
 
@@ -59,18 +64,12 @@ class BlockedWindow:
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]
     ) -> "BlockedWindow":
         """Blocks for any order. ``rows`` is scanned now, and only its hot groups are cut."""
-        ranges = min(_BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MAX_RANGES)
-        return cls(group, order, hot_group_range(rows, group, order, ranges))
+        return cls(group, order, find_hot_groups(rows, group, order, block_count(rows)).piece)
 
     @classmethod
     def by_hash(cls, rows: DataFrame, group: Sequence[str], *salt: str) -> "BlockedWindow":
         """Unordered blocks by the hash of the ``salt`` columns, for :meth:`total` only."""
-        blocks = _BLOCKS_PER_TASK * shuffle_width(rows.sparkSession)
-        return cls(group, [], F.pmod(F.xxhash64(*salt), F.lit(blocks)))
-
-    def is_cut(self) -> Column:
-        """Whether a row's group is cut into blocks."""
-        return F.lit(self._block).isNotNull()
+        return cls(group, [], F.pmod(F.xxhash64(*salt), F.lit(block_count(rows))))
 
     def apply(
         self, rows: DataFrame, summarized: DataFrame | None = None, **measures: Measure

@@ -7,6 +7,7 @@ from a sample of fixed size; they decide where rows go, never whether a row coun
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ _DRAWS_PER_RANGE = 64
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+class HotGroups(NamedTuple):
+    """Whether a row's group is hot, and if so a ``piece`` number that rises with its order."""
+
+    is_hot: Column
+    piece: Column
+
+
 def sample_for_bounds(rows: DataFrame, ranges: int) -> DataFrame:
     """Enough randomly drawn rows to place the bounds of that many ranges."""
     if not 1 <= ranges <= MAX_RANGES:
@@ -31,21 +39,19 @@ def range_number(rows: DataFrame, columns: Sequence[str], ranges: int) -> Column
     return _bounds_reached(rows, columns, _draw_bounds(rows, columns, ranges, columns))
 
 
-def hot_group_range(
+def find_hot_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], ranges: int
-) -> Column:
-    """A number that cuts each hot group into pieces along ``order``; null in all other groups.
-
-    A group is hot if it has over about ``1 / ranges`` of the rows, and a piece has about as many.
-    """
+) -> HotGroups:
+    """The groups with over about ``1 / ranges`` of the rows, cut into pieces of about that size."""
     columns = [*group, *order]
     bounds = _draw_bounds(rows, columns, ranges, group)
     bounds_in = Counter(bound.group for bound in bounds)
     hot = {group_hash for group_hash, count in bounds_in.items() if count > 1}
     if not hot:
-        return F.lit(None).cast("int")
+        return HotGroups(F.lit(False), F.lit(None).cast("int"))
+    is_hot = F.xxhash64(*group).isin(sorted(hot))
     reached = _bounds_reached(rows, columns, [bound for bound in bounds if bound.group in hot])
-    return F.when(F.xxhash64(*group).isin(sorted(hot)), reached)
+    return HotGroups(is_hot, F.when(is_hot, reached))
 
 
 def _draw_bounds(

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from rosterlake import storage
 from rosterlake.functions.dates import time_between
 from rosterlake.functions.places import partition_path
-from rosterlake.operators.blocked import BlockedWindow
+from rosterlake.operators.blocked import BlockedWindow, block_count
 from rosterlake.operators.latest import latest
 from rosterlake.operators.narrowing import narrow_to
+from rosterlake.operators.ranges import find_hot_groups
 from rosterlake.schemas import DETAIL_FIELDS, MERGE_KEY, PLACE, USER_FIELDS, USER_KEY, VERSION_ORDER
 from rosterlake.table.versions import current_rows, is_compacted, visible_at
 
+_INTERVAL_FIELDS = ("version_id", "email", "phone", *PLACE)
+
 
 def commit_totals(versions: DataFrame, commits: DataFrame) -> DataFrame:
     """Each change commit's rows and partitions, with two running totals of completed rows.
@@ -98,30 +101,42 @@ def history_intervals(versions: DataFrame) -> DataFrame:
     An ordinary user's versions are shuffled once and sorted in one task. Those of the few hot ids
     are cut into stretches of time, which many tasks share.
     """
-    plain = BlockedWindow(["id"], ["ingestion_time"])
-    blocked = BlockedWindow.by_range(versions, ["id"], ["ingestion_time"])
-    ordinary = _last_of_each_moment(versions.where(~blocked.is_cut()).repartition("id"))
-    hot = storage.materialize(_last_of_each_moment(versions.where(blocked.is_cut())), "hot-ids")
-    return _intervals(ordinary, plain).union(_intervals(hot, blocked))
+    user, time = ["id"], ["ingestion_time"]
+    hot = find_hot_groups(versions, user, time, block_count(versions))
+
+    ordinary = _last_of_each_moment(versions.where(~hot.is_hot).repartition("id"))
+    whole = BlockedWindow(user, time)
+    ordinary_intervals = _intervals(_openings(ordinary, whole), whole)
+
+    stretches = _last_of_each_moment(versions.where(hot.is_hot)).withColumn("stretch", hot.piece)
+    by_stretch = BlockedWindow(user, time, F.col("stretch"))
+    with storage.materialized(stretches, "hot-versions") as moments:
+        hot_openings = storage.materialize(_openings(moments, by_stretch), "hot-openings")
+    return ordinary_intervals.union(_intervals(hot_openings, by_stretch))
 
 
 def _last_of_each_moment(versions: DataFrame) -> DataFrame:
     return latest(versions, ["id", "ingestion_time"], ["version_id"])
 
 
-def _intervals(moments: DataFrame, timeline: BlockedWindow) -> DataFrame:
+def _openings(moments: DataFrame, timeline: BlockedWindow) -> DataFrame:
+    """The versions that differ from the one before, with the fields that intervals show."""
     content = F.struct(*DETAIL_FIELDS, *PLACE)
-    shown = ("version_id", "email", "phone", *PLACE)
-    openings = (
+    return (
         timeline.apply(moments, before=timeline.lag(content))
         .where(~content.eqNullSafe(F.col("before")))
-        .select("id", "ingestion_time", *shown)
+        .drop("before", *(name for name in DETAIL_FIELDS if name not in _INTERVAL_FIELDS))
+    )
+
+
+def _intervals(openings: DataFrame, timeline: BlockedWindow) -> DataFrame:
+    valid_from = F.col("ingestion_time")
+    numbered = timeline.apply(
+        openings, interval_no=timeline.running_sum(F.lit(1)), valid_to=timeline.lead(valid_from)
+    )
+    return numbered.select(
+        "id", "interval_no", *_INTERVAL_FIELDS, valid_from.alias("valid_from"), "valid_to"
     )
-    return timeline.apply(
-        openings,
-        interval_no=timeline.running_sum(F.lit(1)),
-        valid_to=timeline.lead(F.col("ingestion_time")),
-    ).select("id", "interval_no", *shown, F.col("ingestion_time").alias("valid_from"), "valid_to")
 
 
 def move_flows(versions: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rosterlake import storage
 from rosterlake.schemas import LONG, STRING, schema_of
-from rosterlake.session import default_setting
+from rosterlake.session import default_setting, shuffle_width
 
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _FIT_FOR_FOLDER = f"(?!{_EMPTY_NAME}$)[A-Za-z0-9_-]{{0,128}}"
@@ -28,13 +28,21 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+_MIN_GATHERING_WIDTH = 1_024
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle ``rows`` so that a small partition is written by one task and a hot one by many."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    """Shuffle ``rows`` so that a small partition is written by one task and a hot one by many.
+
+    A small partition whose hash meets a hot one's is split along with it. The shuffle starts out
+    wide to make that rare, and adaptive execution then merges its small pieces into few tasks.
+    """
+    if not partition_by:
+        return rows
+    width = max(shuffle_width(rows.sparkSession), _MIN_GATHERING_WIDTH)
+    return rows.hint("rebalance", width, *partition_by)
 
 
 def write_partitions(

@@ -45,10 +45,11 @@ def _register(realtime: DataFrame, read_optimized: DataFrame) -> None:
 
 
 def summarize_views(spark: SparkSession) -> DataFrame:
-    """Rows, partitions and newest ``ingestion_time`` of each user view that the catalog lists."""
-    listed = spark.sql("SHOW TABLES").where(F.col("isTemporary"))
-    summaries = spark.sql("UNION ALL".join(_VIEW_SUMMARY.format(view=name) for name in VIEW_NAMES))
-    return summaries.join(listed, F.col("view_name") == F.col("tableName"), "left_semi")
+    """Find the three views in the catalog, and count the rows and partitions of each by SQL."""
+    listed = spark.sql(f"SHOW TABLES LIKE '{'|'.join(VIEW_NAMES)}'").collect()
+    if missing := set(VIEW_NAMES) - {view.tableName for view in listed}:
+        raise LookupError(f"the catalog does not list {', '.join(sorted(missing))}")
+    return spark.sql("UNION ALL".join(_VIEW_SUMMARY.format(view=name) for name in VIEW_NAMES))
 
 
 def run_sql(spark: SparkSession, text: str, output: str | None = None) -> DataFrame:

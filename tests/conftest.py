@@ -15,7 +15,8 @@ from tests.support import write_datasets
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        # Two attempts per task, so that tests can have one retried as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Many short jobs on little data finish sooner without the optimizing compiler.

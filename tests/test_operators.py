@@ -12,7 +12,7 @@ from rosterlake.operators import narrowing
 from rosterlake.operators.blocked import BlockedWindow
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.packing import pack
-from rosterlake.operators.ranges import hot_group_range, range_number
+from rosterlake.operators.ranges import find_hot_groups, range_number
 from rosterlake.schemas import LONG, STRING, schema_of
 from rosterlake.session import default_setting
 from tests.support import bag, frame, rows_of
@@ -60,7 +60,7 @@ def test_blocked_window_equals_a_plain_window(skewed, blocks):
 
 
 def test_only_the_hot_group_is_cut_and_into_small_pieces(skewed):
-    piece = hot_group_range(skewed, ["group"], ["position"], 40)
+    piece = find_hot_groups(skewed, ["group"], ["position"], 40).piece
     sizes = Counter(rows_of(skewed, "group", piece))
     assert {group for group, number in sizes if number is not None} == {"hot"}
     assert max(sizes.values()) < 2 * skewed.count() / 40

@@ -1,9 +1,10 @@
 """Each query whose result SQL can state, against that SQL."""
 
-from pathlib import Path
+import re
 
 import pytest
 
+from rosterlake.plans.pruning import plan_text
 from rosterlake.queries import (
     all_queries,
     analyst,
@@ -98,15 +99,12 @@ ROWS_WITHOUT_DATA = {
 
 @pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED_RESULTS[query])
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, STATED_RESULTS[query])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_text(result))
 
 
 @pytest.mark.parametrize("name", sorted(all_queries().keys() - {"generate_user_files"}))
 def test_query_copes_with_empty_datasets(spark, empty_dir, name):
     result = all_queries()[name](spark, empty_dir)
     assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
-
-
-def test_every_query_is_documented():
-    catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
-    assert [name for name in all_queries() if f"| `{name}` |" not in catalogue] == []

@@ -1,16 +1,19 @@
 """The keyed table: merging, the two views, commits and odd partition values."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.functions.places import lies_in
 from rosterlake.plans.pruning import file_scans, plan_text
+from rosterlake.session import default_setting
 from rosterlake.table import catalog, loads
 from rosterlake.table.journal import BatchId, CommitConflict, Journal
 from rosterlake.table.keyed import KeyedTable
@@ -81,6 +84,33 @@ def test_rows_and_rejects_are_committed_together_or_not_at_all(spark, table):
     assert content(table.quarantined(), "email", "reason", "commit_no") == [("x", "no_id", 1)]
 
 
+def numbered_versions(spark, count, **columns):
+    """Versions of that many users at ``HOME``, whose id is their ``version_id``."""
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(count)).cast("array<long>"))
+    numbered = versions(spark, {}).withColumn("version_id", numbers)
+    return numbered.withColumns({"id": F.col("version_id").cast("string"), **columns})
+
+
+def test_a_task_that_dies_halfway_through_its_files_counts_once(spark, table):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    head = loads.import_versions(table, numbered_versions(spark, 30_000))
+    base = table.snapshot().read_optimized()
+    commit = table.rewrite(head, base.mapInArrow(die_on_first_attempt, base.schema))
+    assert commit.rows_written == table.snapshot().realtime().count() == 30_000
+
+
+def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, table):
+    city = F.when(F.col("version_id") > 50, "Hot").otherwise("Small")
+    with default_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"):
+        loads.import_versions(table, numbered_versions(spark, 40_000, city=city))
+    files = Counter(Path(name).parent.name for name in parquet_files(table.folder))
+    assert files["city=Hot"] >= 4 and files["city=Small"] == 1
+
+
 def test_a_batch_is_applied_once_per_stream(spark, table):
     batch = updates(spark, {"id": "1"})
     assert loads.upsert_updates(table, batch, BatchId("first", 0))
