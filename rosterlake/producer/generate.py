@@ -55,62 +55,80 @@ def generate_users(
     if isinstance(count, bool) or not isinstance(count, int) or count <= 0:
         raise ValueError(f"the record count must be a positive integer, not {count!r}")
     spark = cities.sparkSession
-    countries, choices = _choice_lists(cities, words)
-    country_count = countries.count()
-    if not country_count:
-        raise ValueError("the city list is empty")
+    tasks = max(spark.sparkContext.defaultParallelism, count // _RECORDS_PER_TASK)
+    records = spark.range(0, count, 1, tasks).select(
+        F.md5(F.concat_ws("/", F.lit(str(seed)), "id")).alias("dice")
+    )
+    chosen = _with_choices(records, _numbered_choices(cities, words))
+    return chosen.withColumns(_made_up_fields(today)).select(*USER_FIELDS)
 
-    def draw(purpose: str, below: Column | int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(f"{seed}/{purpose}"), "number"), F.lit(below))
 
-    def with_digits(kind: str) -> Column:
-        def fill(character: Column, position: Column) -> Column:
-            digit = F.pmod(F.xxhash64(F.lit(f"{seed}/{kind}"), "number", position), F.lit(10))
-            return F.when(character == "#", digit.cast("string")).otherwise(character)
+def _draw(purpose: str, below: Column | int, *variant: Column) -> Column:
+    """An evenly spread number from 0 to ``below - 1``, fixed by the record and the purpose."""
+    return F.pmod(F.xxhash64(F.lit(purpose), "dice", *variant), F.lit(below))
 
-        return F.array_join(F.transform(F.split(kind, ""), fill), "")
 
-    tasks = max(spark.sparkContext.defaultParallelism, count // _RECORDS_PER_TASK)
-    records = spark.range(0, count, 1, tasks).toDF("number")
-    records = records.withColumn("country_no", draw("country", country_count))
-    records = records.join(countries, "country_no")
-    for kind in ("city", *_FALLBACK_WORDS):
-        chosen = ["value", "state"] if kind == "city" else ["value"]
-        options = choices.where(F.col("kind") == kind).select("country", "choice_no", *chosen)
-        records = records.withColumn("choice_no", draw(kind, F.col(f"{kind}_count")))
-        records = records.join(options, ["country", "choice_no"], "left")
-        records = records.withColumnRenamed("value", kind)
-    filled = {kind: F.coalesce(kind, F.lit(word)) for kind, word in _FALLBACK_WORDS.items()}
+def _numbered_choices(cities: DataFrame, words: DataFrame) -> DataFrame:
+    """All cities and words, numbered from 0 in each list of one ``country`` and ``kind``."""
+    entries = cities.select("country", F.lit("city"), "city", "state").union(
+        words.select("country", "word_kind", "word", F.lit(None))
+    )
+    entries = entries.toDF("country", "kind", "value", "state").distinct()
+    choice_no = _position(["country", "kind"], ["value", "state"])
+    return storage.materialize(entries.withColumn("choice_no", choice_no), "choices")
 
+
+def _with_choices(records: DataFrame, choices: DataFrame) -> DataFrame:
+    """Give each record a country, and from its lists a city, that city's state and the words."""
+    kinds = ("city", *_FALLBACK_WORDS)
+    lengths = [F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in kinds]
+    countries = choices.groupBy("country").agg(*lengths).where(F.col("city_count") > 0)
+    country_count = countries.count()
+    if not country_count:
+        raise ValueError("the city list is empty")
+    records = records.withColumn("country_no", _draw("country", country_count)).join(
+        countries.withColumn("country_no", _position([], ["country"])), "country_no"
+    )
+    # With one label as the key, all lookups are in the same table, which Spark prepares once.
+    label = F.concat_ws("/", "choice_no", "kind", "country")
+    entry = F.struct("value", "state")
+    labelled = choices.where(F.col("kind").isin(*kinds)).select(label, entry)
+    for kind in kinds:
+        choice_no = _draw(kind, F.greatest(f"{kind}_count", F.lit(1)))
+        wanted = F.concat_ws("/", choice_no, F.lit(kind), "country") == F.col(f"{kind}_label")
+        records = records.join(labelled.toDF(f"{kind}_label", kind), wanted, "left")
+    words = [
+        F.coalesce(f"{kind}.value", F.lit(fallback)).alias(kind)
+        for kind, fallback in _FALLBACK_WORDS.items()
+    ]
+    city = F.col("city.value").alias("city")
+    return records.select("dice", "country", "city.state", city, *words)
+
+
+def _made_up_fields(today: date) -> dict[str, Column]:
+    """The user fields that are put together from a record's words and from random numbers."""
     youngest = F.add_months(F.lit(today), -12 * MIN_AGE)
     birth_days = F.datediff(youngest, F.add_months(F.lit(today), -12 * (MAX_AGE + 1)))
     mailbox = F.regexp_replace(F.lower(F.concat_ws(".", "firstname", "lastname")), "[^a-z.]", "")
-    address = F.format_string("%d %s\nUnit %d", draw("house", 999) + 1, "street", draw("unit", 99))
-    made_up = {
-        "id": _as_uuid(F.md5(F.concat_ws("/", F.lit(str(seed)), "number"))),
-        "email": F.format_string("%s%d@%s", mailbox, draw("email", 10_000), "domain"),
-        "phone": with_digits("phone_format"),
-        "dob": F.date_sub(youngest, draw("dob", birth_days).cast("int")).cast("string"),
-        "address": on_one_line(address),
-        "zipcode": with_digits("zipcode_format"),
+    house, unit = _draw("house", 999) + 1, _draw("unit", 99) + 1
+    return {
+        "id": _as_uuid(F.col("dice")),
+        "email": F.concat(mailbox, _draw("email", 10_000), F.lit("@"), "domain"),
+        "phone": _with_digits("phone_format"),
+        "dob": F.date_sub(youngest, _draw("dob", birth_days).cast("int")).cast("string"),
+        "address": on_one_line(F.concat(house, F.lit(" "), "street", F.lit("\nUnit "), unit)),
+        "zipcode": _with_digits("zipcode_format"),
     }
-    return records.withColumns(filled).withColumns(made_up).select(*USER_FIELDS)
 
 
-def _choice_lists(cities: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The numbered countries with the lengths of their lists, and the numbered list entries."""
-    entries = cities.select("country", F.lit("city"), "city", "state").union(
-        words.select("country", "word_kind", "word", F.lit(None))
-    )
-    entries = entries.toDF("country", "kind", "value", "state").distinct()
-    choice_no = _position(["country", "kind"], ["value", "state"])
-    choices = storage.materialize(entries.withColumn("choice_no", choice_no), "choices")
-    lengths = [
-        F.max(F.when(F.col("kind") == kind, F.col("choice_no") + 1)).alias(f"{kind}_count")
-        for kind in ("city", *_FALLBACK_WORDS)
-    ]
-    countries = choices.groupBy("country").agg(*lengths).where(F.col("city_count").isNotNull())
-    return countries.withColumn("country_no", _position([], ["country"])), choices
+def _with_digits(kind: str) -> Column:
+    """The record's format of that kind, with a random digit for each ``#``."""
+
+    def fill(character: Column, position: Column) -> Column:
+        digit = _draw(kind, 10, position).cast("string")
+        return F.when(character == "#", digit).otherwise(character)
+
+    return F.array_join(F.transform(F.split(kind, ""), fill), "")
 
 
 def _position(group: Sequence[str], order: Sequence[str]) -> Column:
