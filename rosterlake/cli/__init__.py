@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake import storage
-from rosterlake.cli import consumer, indexes, monitors, producer, queries, reader, upkeep
+from rosterlake.cli import consumer, indexes, monitors, producer, queries, reader, reports, upkeep
 from rosterlake.cli.options import add_command
 from rosterlake.session import build_session
 
@@ -19,7 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterlake", description="Keep a table of user records.")
     parser.add_argument("--show", type=int, default=SHOWN_ROWS, help="rows of a result to print")
     commands = parser.add_subparsers(dest="command_name", metavar="command", required=True)
-    for group in (producer, consumer, reader, upkeep, indexes, monitors, queries):
+    for group in (producer, consumer, reader, upkeep, indexes, monitors, reports, queries):
         for command in group.COMMANDS:
             add_command(commands, command)
     return parser

@@ -4,7 +4,17 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from rosterlake.cli.options import CHECKPOINT, LINES, LOG, START, TABLE, TOPIC, TRIGGER, option
+from rosterlake.cli.options import (
+    CHECKPOINT,
+    LINES,
+    LOG,
+    START,
+    TABLE,
+    TOPIC,
+    TRIGGER,
+    UPDATES,
+    option,
+)
 from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT, IN_PROPORTION
 from rosterlake.schemas import COMMIT_SCHEMA, UPDATE_SCHEMA, VERSION_SCHEMA
 from rosterlake.sources.datasets import read_by_name
@@ -64,7 +74,7 @@ def bulk_load(spark: SparkSession, args: Namespace) -> Commit | None:
     return loads.bulk_load_lines(users_table(spark, args.table), read_lines(spark, args.input))
 
 
-@option("--updates", "Parquet table of decoded records")
+@UPDATES
 @TABLE
 @_GLOBAL_KEY
 def upsert(spark: SparkSession, args: Namespace) -> Commit | None:

@@ -64,6 +64,7 @@ OUTPUT = option("--output", "folder to write to")
 LOG = option("--log", "folder of the log, or kafka://host:port")
 TOPIC = option("--topic", "name of the topic", default=DEFAULT_TOPIC)
 LINES = option("--input", "JSON-lines file, folder or glob")
+UPDATES = option("--updates", "Parquet table of decoded records")
 CHECKPOINT = option("--checkpoint", "folder in which the stream keeps its progress")
 TRIGGER = option("--trigger", f"an interval, or {AVAILABLE_NOW}", default=DEFAULT_TRIGGER)
 START = option("--start", "first start: earliest, latest or a time", type=start, default="latest")

@@ -44,3 +44,8 @@ def as_table_rows(records: DataFrame) -> DataFrame:
 def as_view(rows: DataFrame) -> DataFrame:
     """The columns that readers see: the user fields, ``ingestion_time`` and ``partition_path``."""
     return rows.select(*USER_FIELDS, "ingestion_time", partition_path().alias("partition_path"))
+
+
+def as_versions(rows: DataFrame) -> DataFrame:
+    """Stored rows as the reports take them, with the time that ranks them as ``ingestion_time``."""
+    return rows.select("version_id", F.col("event_time").alias("ingestion_time"), *USER_FIELDS)

@@ -5,11 +5,13 @@ import shlex
 import pytest
 
 from rosterlake import cli
+from rosterlake.queries import incoming
+from rosterlake.queries import log as log_queries
 from rosterlake.schemas import DETAIL_FIELDS
 from rosterlake.sources.datasets import dataset_path
 from rosterlake.sources.lines import read_records
 from rosterlake.sources.outputs import read_output
-from tests.support import bag, parquet_files, rows_of
+from tests.support import assert_matches_sql, bag, parquet_files, rows_of
 
 
 @pytest.fixture
@@ -81,6 +83,50 @@ def test_a_migrated_table_can_be_compacted_in_part_and_rid_of_moves(run, awkward
     assert sorted(ids) == sorted(set(rows_of(table.spark.read.parquet(versions), "id")))
 
 
+@pytest.mark.parametrize(
+    ("command", "source", "dataset", "expected"),
+    [
+        ("report-log gaps", "--log", "user_log", log_queries.OFFSET_GAPS_SQL),
+        ("report-log fields", "--log", "user_log", log_queries.FIELD_TYPES_SQL),
+        ("report-updates quality", "--updates", "user_updates", incoming.FIELD_QUALITY_SQL),
+    ],
+    ids=["gaps", "fields", "quality"],
+)
+def test_a_saved_report_is_whole(
+    spark, run, awkward_dir, tmp_path, command, source, dataset, expected
+):
+    run(f"--show 1 {command} {source} {dataset_path(awkward_dir, dataset)} --output {tmp_path}")
+    assert_matches_sql(read_output(spark, str(tmp_path)), awkward_dir, expected)
+
+
+def test_audits_find_what_is_missing_until_it_has_been_delivered(spark, run, generated, tmp_path):
+    log, table = f"--log {tmp_path}/log", f"--table {tmp_path}/users"
+
+    def findings(command):
+        run(f"{command} --output {tmp_path}/findings")
+        return read_output(spark, f"{tmp_path}/findings").collect()
+
+    run(f"publish --input {generated} {log}")
+    files = findings(f"audit-publish --input {generated} {log}")
+    assert sum(row.delivered_count for row in files) == 60
+    run(f"backfill {log} {table} --first-offset 1")
+    lost = findings(f"audit-ingest {log} {table}")
+    assert {(row.problem, row.log_offset) for row in lost} == {("missing", 0)}
+    run(f"backfill {log} {table} --last-offset 0")
+    assert findings(f"audit-ingest {log} {table}") == []
+    for report in ("skew", "ages"):
+        assert sum(row.row_count for row in findings(f"report-table {report} {table}")) == 60
+    assert len(findings(f"report-table duplicates {table}")) == 60
+    assert {row.row_role for row in findings(f"report-table places {table}")} == {"check"}
+
+
+def test_a_batch_that_was_upserted_previews_as_unchanged(spark, run, awkward_dir, tmp_path):
+    inputs = f"--updates {dataset_path(awkward_dir, 'user_updates')} --table {tmp_path}/users"
+    run(f"upsert {inputs}")
+    run(f"preview-upsert keys {inputs} --output {tmp_path}/keys")
+    assert set(rows_of(read_output(spark, f"{tmp_path}/keys"), "change_kind")) == {("unchanged",)}
+
+
 def test_a_ready_made_query_runs_by_name(run, awkward_dir):
     assert "first_missing" in run(f"query log_offset_gaps --data {awkward_dir}")
 
