@@ -49,9 +49,10 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
 @SAVE
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Send files to a log, each up to its first bad line, and list the files that stopped."""
-    report = publish_lines(read_lines(spark, args.input), open_log(spark, args.log, args.topic))
+    log = open_log(spark, args.log, args.topic)
+    report = publish_lines(read_lines(spark, args.input), log, args.output)
     print(f"{report.messages_sent} messages sent, {report.stopped_files.count()} files stopped")
-    return saved_if_asked(report.stopped_files, args)
+    return report.stopped_files
 
 
 COMMANDS = (generate, validate, publish)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterlake import storage
 from rosterlake.functions.records import is_json_value
 from rosterlake.sources.log import Log
+from rosterlake.sources.outputs import replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -20,11 +21,12 @@ class PublishReport(NamedTuple):
     stopped_files: DataFrame
 
 
-def publish_lines(lines: DataFrame, log: Log) -> PublishReport:
+def publish_lines(lines: DataFrame, log: Log, report_folder: str | None = None) -> PublishReport:
     """Send each line as one message, in file and line order.
 
     A file stops before its first line that is not exactly one JSON value; other files go on.
-    Lines are sent byte for byte, so the log shows what the files said.
+    Lines are sent byte for byte, so the log shows what the files said. With a ``report_folder``,
+    the stopped files and their bad lines are saved there before anything is sent.
     """
     stops = (
         lines.where(~is_json_value(F.col("line_text")))
@@ -34,7 +36,8 @@ def publish_lines(lines: DataFrame, log: Log) -> PublishReport:
             F.min_by("line_text", "line_no").alias("bad_line_text"),
         )
     )
-    stops = storage.materialize(stops, "stopped-files")
+    folder = report_folder or storage.scratch_folder(lines.sparkSession, "stopped-files")
+    stops = replace_table(stops, folder)
     sendable = (
         lines.join(stops, "file_name", "left")
         .where(F.col("bad_line_no").isNull() | (F.col("line_no") < F.col("bad_line_no")))
@@ -42,4 +45,6 @@ def publish_lines(lines: DataFrame, log: Log) -> PublishReport:
     )
     messages_sent = log.append(sendable, order=("file_name", "line_no"))
     logger.info("sent %d messages to topic %s", messages_sent, log.topic)
+    if report_folder:
+        logger.info("the stopped files and their bad lines are listed in %s", report_folder)
     return PublishReport(messages_sent, stops)

@@ -74,8 +74,9 @@ def publish_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
     A line is bad unless it is exactly one JSON value. The result has the raw user fields of each
     message, which are all null if it is no object. Repeated lines are sent again.
     """
-    log = FolderLog(spark, scratch_folder(spark, "log"))
-    publish_lines(read_dataset(spark, data_dir, "user_lines"), log)
+    work = scratch_folder(spark, "publish")
+    log = FolderLog(spark, f"{work}/log")
+    publish_lines(read_dataset(spark, data_dir, "user_lines"), log, f"{work}/stopped-files")
     return decode_messages(log.read()).select(*USER_FIELDS)
 
 
