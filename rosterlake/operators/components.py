@@ -57,12 +57,17 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     priority[codes] = np.concatenate([column.to_numpy() for column in end_priorities])
     by_priority = np.argsort(priority)
     left, right = np.split(np.argsort(by_priority)[codes], 2)
+    names = ends.dictionary.take(by_priority)
+    roots = least_reachable(left, right, len(names))
+    yield pa.record_batch({"node": names, "root": names.take(roots)})
+
 
-    parent = np.arange(len(priority))
+def least_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0 to ``nodes - 1``, the least one that these edges connect it to."""
+    parent = np.arange(nodes)
     while (left != right).any():
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
         while (parent[parent] != parent).any():
             parent = parent[parent]
         left, right = parent[left], parent[right]
-    names = ends.dictionary.take(by_priority)
-    yield pa.record_batch({"node": names, "root": names.take(parent)})
+    return parent
