@@ -29,15 +29,20 @@ def chain(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     return first
 
 
-def word_hashes(texts: pa.Array, strip: str = "") -> Ragged:
-    """The hashes of each text's runs between ASCII white space, less ``strip`` at their ends."""
+def split_words(texts: pa.Array, strip: str = "") -> tuple[Ragged, pa.Array]:
+    """Each text's words as positions in the list of the batch's distinct words, and that list.
+
+    A word is a run between ASCII white space, less the characters of ``strip`` at its ends.
+    """
     split = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = split.flatten().dictionary_encode()
-    words = (pc.utf8_trim(coded.dictionary, strip) if strip else coded.dictionary).cast(pa.binary())
-    hashes = np.fromiter(
-        map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words)
-    )
-    codes = coded.indices.to_numpy()
+    words = pc.utf8_trim(coded.dictionary, strip) if strip else coded.dictionary
+    codes, bounds = coded.indices.to_numpy(), split.offsets.to_numpy()
     blanks = np.flatnonzero((pc.binary_length(words).to_numpy() == 0)[codes])
-    bounds = split.offsets.to_numpy()
-    return Ragged(hashes[np.delete(codes, blanks)], bounds - np.searchsorted(blanks, bounds))
+    return Ragged(np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds)), words
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """The ``uint64`` hash of each string."""
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))

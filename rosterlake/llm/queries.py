@@ -7,14 +7,27 @@ state the result, a ``*_SQL`` constant for DuckDB follows the query, and the tes
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake import storage
-from rosterlake.llm import mixing, packing, token_files
+from rosterlake.llm import (
+    embedding_dedup,
+    extraction,
+    jaccard,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    repeats,
+    token_files,
+    toxicity,
+)
+from rosterlake.llm.license_notices import common_notices
 from rosterlake.sources.datasets import dataset_path
 
 MIXTURE = mixing.Mixture(weights=(5, 2, 1), share=1.0, max_epochs=3)
+TOXIC_FROM = 0.3
 
 _TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -38,16 +51,72 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes or more, and a digest of the rest."""
+    found = repeats.repeated_spans(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 nearest of every one whose id is divisible by 20."""
+    rows = read_table(spark, data_dir, "embeddings")
+    asking = rows.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search_index(neighbours.build_index(rows), asking, count=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    model = extraction.train_extractor(extraction.starter_pages(spark))
+    pages = read_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", extraction.main_text(model).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common licenses that documents declare."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"), common_notices(spark))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document gives to a mix in which the sources weigh 5, 2, 1 in turn."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), MIXTURE)
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 between 5-word shingles."""
+    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     return pack_and_digest(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the ``held_out`` quarter's labels."""
+    score = toxicity.toxicity_score(spark, toxicity_model(spark, data_dir))
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group under a cosine of 0.93 within its label."""
+    return embedding_dedup.embedding_groups(read_table(spark, data_dir, "embeddings"), 0.93)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model fitted to the documents whose labels are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def pack_and_digest(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, each with a checksum beside its ids."""
     pieces = packing.pack_documents(docs, tokenizer_path(), end_id=1)
@@ -55,3 +124,7 @@ def pack_and_digest(docs: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
