@@ -98,7 +98,7 @@ class Likelihood:
 
 
 def fit(chains: Sequence[Chain], feature_count: int, l2: float = 0.2, steps: int = 80) -> Model:
-    """Maximize the penalized likelihood, with a step size per weight that follows its gradient's sign."""
+    """Maximize the penalized likelihood. Each weight's step size follows its gradient's sign."""
 
     def as_model(flat: np.ndarray) -> Model:
         return Model(flat[:feature_count], flat[feature_count:].reshape(_TRANSITION_SHAPE))

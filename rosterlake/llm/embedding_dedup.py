@@ -3,8 +3,8 @@
 Equal vectors collapse first. The rest of each label is dealt into blocks, and every two blocks form
 a tile, so a hot label is spread over many tasks. A tile multiplies 8-bit codes. Each vector's
 quantization error bounds how far such a product can be from the cosine, and only pairs that may
-reach the threshold are recomputed in double precision. A tile reports one row per linked vector, not
-per pair.
+reach the threshold are recomputed in double precision. A tile reports one row per linked vector,
+not per pair.
 """
 
 from typing import NamedTuple
@@ -77,7 +77,7 @@ def embedding_groups(rows: DataFrame, threshold: float, block_size: int = 2048)
     degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = frames.with_root(nodes, "node", linked.select("hub", "node").where("hub != node"))
     firsts = nodes.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    nodes = nodes.join(firsts, "root").join(degrees, "node", "left")
+    nodes = frames.join_totals(nodes, firsts, "root").join(degrees, "node", "left")
 
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     compared = rows.where(takes_part).join(nodes, ["label", "embedding"])
@@ -90,7 +90,7 @@ def _link_tiles(nodes: DataFrame, threshold: float, block_size: int) -> DataFram
     group = ["label", "dims"]
     nodes = nodes.drop("least_id").withColumn("dims", F.size("embedding"))
     dealt = (
-        nodes.join(vectors.block_counts(nodes, group, block_size, "blocks"), group)
+        frames.join_totals(nodes, vectors.block_counts(nodes, group, block_size, "blocks"), group)
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", vectors.each_below("blocks"))
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})

@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 
 from rosterlake.llm.ragged import Ragged
 
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 2 * 2**20
 
-_MEMO_BYTES = 160 * 2**20
+_MEMO_BYTES = 80 * 2**20
 _MEMO_ENTRY_OVERHEAD = 110
 _PIECES_PER_CALL = 128
 

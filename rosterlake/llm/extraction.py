@@ -34,8 +34,8 @@ def train_extractor(labelled: DataFrame, max_chains: int = 2000) -> crf.Model:
     """Fit a model to pages whose ``html`` marks the main text's elements with ``data-main="1"``.
 
     An inner ``data-main="0"`` takes an element out again. Pages are cut into chains of at most 256
-    blocks, and at most ``max_chains`` of them, drawn by hash, are collected for the fit. Without any
-    block to learn from, the model finds no main text.
+    blocks, and at most ``max_chains`` of them, drawn by hash, are collected for the fit. Without
+    any block to learn from, the model finds no main text.
     """
     schema = ", ".join(f"{name} array<long>" for name in _CHAIN.names)
     chains = labelled.select("html").mapInArrow(_chains, schema)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from rosterlake import storage
 from rosterlake.operators.components import connected_components
-from rosterlake.session import default_setting
+from rosterlake.session import default_setting, shuffle_width
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Two columns that are never null and are equal just for rows with equal doc_id and text.
 ROW_KEY = ["_doc_no", "_doc_hash"]
 
+_TASKS_PER_CORE = 32
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,9 +34,16 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumns(dict(zip(ROW_KEY, key)))
 
 
-def columns_of(rows: DataFrame) -> list[Column]:
-    """The columns by name, whatever characters the names hold."""
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+def stow(rows: DataFrame, *used: str) -> DataFrame:
+    """Name all but the ``used`` columns by position, so that none clashes with a working column."""
+    return rows.toDF(*(name if name in used else f"_{n}" for n, name in enumerate(rows.columns)))
+
+
+def unstow(rows: DataFrame, original: DataFrame) -> DataFrame:
+    """Just the columns that :func:`stow` was given as ``original``, under their own names."""
+    names = enumerate(original.columns)
+    stowed = [f"_{n}" if f"_{n}" in rows.columns else name for n, name in names]
+    return rows.select(*stowed).toDF(*original.columns)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -56,15 +64,31 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         storage.remove_if_own(rows.sparkSession, folder)
 
 
+def join_totals(
+    rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with an aggregate by a ``key`` that may be hot.
+
+    The aggregate is stored first. Spark then broadcasts it if it is small on disk, and otherwise
+    splits the join's hot keys, which it cannot do while the aggregate shares the join's shuffle.
+    """
+    return rows.join(stage(totals, "totals"), key, how)
+
+
 def part_count(rows: DataFrame, amount: int | None, per_part: int) -> int:
     """Into how many parts to cut an amount of work so that each core gets one of bounded size."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(math.ceil((amount or 0) / per_part), cores)
 
 
-def one_per_task(rows: DataFrame, part: str, parts: int) -> GroupedData:
-    """Group by an ``int`` column from 0 to ``parts - 1``, with each group in a task of its own."""
-    return rows.repartitionById(parts, part).groupBy(part)
+def by_part(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group by an ``int`` column from 0 to ``parts - 1``, dealing the groups evenly to tasks.
+
+    Parts grow with the input and tasks only with the cluster. A task holds one part at a time.
+    """
+    spark = rows.sparkSession
+    most_tasks = max(shuffle_width(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartitionById(min(parts, most_tasks), part).groupBy(part)
 
 
 def hash_part(parts: int, *columns: Column | str) -> Column:

@@ -23,8 +23,8 @@ _EXPANDED_PER_STEP = 4
 class GraphSettings:
     """A node has ``degree`` neighbours in upper layers and twice as many in the lowest.
 
-    The beams are how many best nodes a walk keeps; wider ones raise recall and cost. A shard, and so
-    a task's memory, holds about ``shard_size`` vectors.
+    The beams are how many best nodes a walk keeps; wider ones raise recall and cost. A shard, and
+    so a task's memory, holds about ``shard_size`` vectors.
     """
 
     degree: int = 16

@@ -24,7 +24,7 @@ from rosterlake.llm.frames import ROW_KEY, stage, staged
 from rosterlake.llm.ragged import Ragged, bounded_batches
 from rosterlake.llm.shingles import profile_documents
 from rosterlake.llm.signatures import Similarity, signatures_of
-from rosterlake.operators.latest import latest, newest
+from rosterlake.operators.latest import newest
 
 _POSTING_SCHEMA = "signature long, reach long, set_no long, size long, typicality double"
 _PIVOTS_PER_SET = 2
@@ -50,8 +50,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Null ids come last, and of rows that are equal in id and text one stays.
     """
     firsts = stage(_groups(docs, similarity).where("is_first").select(*ROW_KEY), "group-firsts")
-    once = frames.with_row_key(docs).dropDuplicates(ROW_KEY)
-    return once.join(firsts, ROW_KEY, "left_semi").select(*frames.columns_of(docs))
+    once = frames.with_row_key(frames.stow(docs, "doc_id", "text")).dropDuplicates(ROW_KEY)
+    return frames.unstow(once.join(firsts, ROW_KEY, "left_semi"), docs)
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -122,7 +122,8 @@ def _pairs_across_groups(postings: DataFrame, roots: DataFrame) -> DataFrame:
     return (
         probes.alias("a")
         .join(indexed.alias("b"), ["signature", "salt"])
-        .where("(b.root = b.largest OR a.root < b.root) AND a.size <= b.reach AND b.size <= a.reach")
+        .where("b.root = b.largest OR a.root < b.root")
+        .where("a.size <= b.reach AND b.size <= a.reach")
         .select(F.col("a.set_no").alias("hub"), F.col("b.set_no").alias("node"), "b.size")
         .distinct()
     )
@@ -142,12 +143,11 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     cells = frames.part_count(pairs, total, _TOKENS_PER_CELL)
     salt = frames.hash_part(math.ceil(most / _TOKENS_PER_CELL), "hub")
     pairs = pairs.select("hub", "node", frames.hash_part(cells, "node", salt).alias("cell"))
-    ends = pairs.select(F.col("cell").alias("to"), F.explode(F.array("hub", "node")).alias("set_no"))
+    ends = pairs.select("cell", F.explode(F.array("hub", "node"))).toDF("to", "set_no")
     needed = ends.distinct().join(sets.select("set_no", "size", "tokens"), "set_no")
-    links = (
-        frames.one_per_task(pairs, "cell", cells)
-        .cogroup(frames.one_per_task(needed, "to", cells))
-        .applyInArrow(lambda some, own: _linked(some, own, similarity.percent), "hub long, node long")
+    by_cell = frames.by_part(pairs, "cell", cells).cogroup(frames.by_part(needed, "to", cells))
+    links = by_cell.applyInArrow(
+        lambda some, own: _linked(some, own, similarity.percent), "hub long, node long"
     )
     return stage(links, "links")
 

@@ -70,5 +70,5 @@ NOTICES = [
 
 def common_notices(spark: SparkSession) -> DataFrame:
     """:data:`NOTICES` as rows of ``license`` and ``text``."""
-    rows = (F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in NOTICES)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    rows = F.array(*(F.struct(*map(F.lit, notice)) for notice in NOTICES))
+    return spark.range(1, numPartitions=1).select(F.inline(rows)).toDF("license", "text")

@@ -53,7 +53,8 @@ class LicenseScan:
     @property
     def bands(self) -> int:
         """The least ``b`` with ``(1 - window_similarity ** band_rows) ** b <= miss_probability``."""
-        return math.ceil(math.log(self.miss_probability, 1 - self.window_similarity**self.band_rows))
+        band_misses = 1 - self.window_similarity**self.band_rows
+        return math.ceil(math.log(self.miss_probability, band_misses))
 
 
 def scan_licenses(
@@ -62,8 +63,8 @@ def scan_licenses(
     """The ``license`` of each template ``text`` that a document declares.
 
     Returns one row per ``doc_id`` and ``license``, with the ``containment`` and the ``word``, from
-    0, at which its best and then earliest match begins. Of matches that mostly overlap only the best
-    count, so a notice does not also count for a license with nearly the same words. Case,
+    0, at which its best and then earliest match begins. Of matches that mostly overlap only the
+    best count, so a notice does not also count for a license with nearly the same words. Case,
     punctuation and line breaks are ignored. Null and empty texts match nothing, on either side.
     Null ids are kept, rows equal in id and text count once, and other columns are ignored.
     """
@@ -109,7 +110,7 @@ def _with_band_keys(rows: DataFrame, starts: Column, scan: LicenseScan) -> DataF
     # Multiplying by an odd number permutes the hashes. Those beyond the text's end are null.
     in_window = [F.get("hashes", F.col("at") + n) for n in range(scan.window)]
     minima = [
-        F.least(F.lit(_HASH_MASK), *((x * F.col(f"m{n}")).bitwiseAND(_HASH_MASK) for x in in_window))
+        F.least(*((value * F.col(f"m{n}")).bitwiseAND(_HASH_MASK) for value in in_window))
         for n in range(scan.band_rows)
     ]
     keyed = banded.withColumn("key", F.xxhash64(*minima))
@@ -128,14 +129,16 @@ def _window(scan: LicenseScan) -> Column:
 def _index(templates: DataFrame, scan: LicenseScan) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - scan.window, F.lit(0)))
     keyed = _with_band_keys(templates.select("template", _hashes(scan)), starts, scan)
-    return keyed.select("key", "template", F.col("at").alias("offset"), _window(scan).alias("known"))
+    known = _window(scan).alias("known")
+    return keyed.select("key", "template", F.col("at").alias("offset"), known)
 
 
 def _retrieve(texts: DataFrame, index: DataFrame, scan: LicenseScan) -> DataFrame:
     """The row key, ``template`` and beginning ``word`` of every place that bands bring up."""
     hashed = texts.select(*ROW_KEY, _words().alias("words")).select(*ROW_KEY, _hashes(scan))
     starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - 1, F.lit(0)), F.lit(scan.stride))
-    common, union = (F.size(of(_window(scan), "known")) for of in (F.array_intersect, F.array_union))
+    common = F.size(F.array_intersect(_window(scan), "known"))
+    union = F.size(F.array_union(_window(scan), "known"))
     return (
         _with_band_keys(hashed, starts, scan)
         .join(index, "key")
@@ -145,7 +148,9 @@ def _retrieve(texts: DataFrame, index: DataFrame, scan: LicenseScan) -> DataFram
     )
 
 
-def _verify(texts: DataFrame, hits: DataFrame, templates: DataFrame, scan: LicenseScan) -> DataFrame:
+def _verify(
+    texts: DataFrame, hits: DataFrame, templates: DataFrame, scan: LicenseScan
+) -> DataFrame:
     """The hits whose surroundings, a quarter longer at each end, contain enough of the template."""
     by_row = hits.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("template", "word")).alias("hits"))
     places = (
@@ -181,5 +186,10 @@ def _best_matches(matches: DataFrame) -> DataFrame:
         overlaps = 2 * (end - F.greatest(other["word"], "word")) > F.col("length")
         return overlaps & (other["containment"] > F.col("containment"))
 
-    rivals = best.groupBy(*ROW_KEY, "doc_id").agg(found).select("doc_id", "found", F.inline("found"))
-    return rivals.where(~F.exists("found", outdoes)).select("doc_id", "license", "containment", "word")
+    return (
+        best.groupBy(*ROW_KEY, "doc_id")
+        .agg(found)
+        .select("doc_id", "found", F.inline("found"))
+        .where(~F.exists("found", outdoes))
+        .select("doc_id", "license", "containment", "word")
+    )

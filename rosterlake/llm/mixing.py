@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.llm.frames import ROW_KEY, WORD, columns_of, stage, with_row_key
+from rosterlake.llm.frames import ROW_KEY, WORD, stage, stow, unstow, with_row_key
 
 # Rows that are equal in these columns are copies, which the mix takes one after the other.
 _COPY_KEY = [*ROW_KEY, "_source"]
@@ -62,8 +62,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     ``text`` cut short, at the budget. Rows without words never appear.
     """
     plan = _plan(docs, mixture).where((F.col("size") > 0) & (F.greatest("epochs", "left") > 0))
-    plan = plan.select(*_COPY_KEY, F.struct("size", "epochs", "left", "copies").alias("_plan"))
-    size, epochs, left, copies = (F.col("_plan")[name] for name in plan.schema["_plan"].dataType.names)
+    size, epochs, left, copies = map(F.col, ("size", "epochs", "left", "copies"))
+    plan = stage(plan.select(*_COPY_KEY, size, epochs, left, copies), "mix-plan")
     joined = _with_copy_key(docs).join(plan, _COPY_KEY)
 
     # Only the copies among which a budget ends need telling apart.
@@ -76,12 +76,12 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     words = F.explode(F.sequence(taken, F.lit(1), -size))
     text = F.when(F.col("_words") >= size, F.col("text")).otherwise(_first_words(F.col("_words")))
     mixed = numbered.where(taken > 0).withColumn("_words", words).withColumn("text", text)
-    return mixed.select(*columns_of(docs))
+    return unstow(mixed, docs)
 
 
 def _with_copy_key(docs: DataFrame) -> DataFrame:
     never_null = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    return with_row_key(docs).withColumn("_source", never_null)
+    return with_row_key(stow(docs, "doc_id", "text", "source")).withColumn("_source", never_null)
 
 
 def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -124,7 +124,8 @@ def _with_budgets(sources: DataFrame, mixture: Mixture) -> DataFrame:
         sources.withColumn("weight", _weight(mixture.weights))
         .withColumn("level", F.try_divide(words_left, weight_left))
         .withColumn("target", F.least(limit.cast("double"), level * weight))
-        .withColumns({"epochs": F.call_function("div", budget, epoch), "last_epoch": budget % epoch})
+        .withColumn("epochs", F.call_function("div", budget, epoch))
+        .withColumn("last_epoch", budget % epoch)
         .drop("level", "weight")
     )
 

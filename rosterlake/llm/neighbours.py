@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.llm import vectors
-from rosterlake.llm.frames import stage
+from rosterlake.llm.frames import join_totals, stage
 from rosterlake.llm.hnsw import NONE, Graph, GraphSettings
 from rosterlake.llm.ragged import Ragged, ranges
 
@@ -31,7 +31,8 @@ def build_index(rows: DataFrame, settings: GraphSettings = GraphSettings()) -> D
     ignored, and no rows give an empty index.
     """
     usable = _usable(rows)
-    dealt = usable.join(vectors.block_counts(usable, ["dims"], settings.shard_size, "shards"), "dims")
+    shards = vectors.block_counts(usable, ["dims"], settings.shard_size, "shards")
+    dealt = join_totals(usable, shards, "dims")
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards"))
     index = dealt.groupBy("dims", "shard").applyInArrow(
         lambda shard: _build_shard(shard, settings), _INDEX_SCHEMA
@@ -83,7 +84,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _build_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     """Equal vectors become one node, which lists their ids in ascending order."""
-    distinct, node_of = np.unique(vectors.as_matrix(shard["embedding"]), axis=0, return_inverse=True)
+    matrix = vectors.as_matrix(shard["embedding"])
+    distinct, node_of = np.unique(matrix, axis=0, return_inverse=True)
     shuffled = np.random.default_rng(0).permutation(len(distinct))
     distinct, node_of = distinct[shuffled], np.argsort(shuffled)[node_of]
     ids = shard["vec_id"].to_numpy()

@@ -14,7 +14,10 @@ LABEL_ATTRIBUTE = "data-main"
 _PARTS = {
     "hidden": ("dialog", "hidden"),
     "comments": ("", "comment comments reply replies respond responses discussion reactions"),
-    "advert": ("", "ad ads advert adverts advertisement advertising sponsor sponsored promo banner"),
+    "advert": (
+        "",
+        "ad ads advert adverts advertisement advertising sponsor sponsored promo banner",
+    ),
     "notice": ("", "notice cookie cookies consent alert popup modal newsletter subscribe signup"),
     "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager skip"),
     "sidebar": ("aside", "sidebar side aside widget complementary related share social tags"),

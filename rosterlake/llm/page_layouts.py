@@ -45,7 +45,8 @@ class _Composer:
         return f"<html><body><{wrapper}>{body}</{wrapper}></body></html>"
 
     def _article(self) -> str:
-        part = None if self._style == "bare" else self._random.choice(["article"] * 4 + ["main", None])
+        marks = ["article"] * 4 + ["main", None]
+        part = None if self._style == "bare" else self._random.choice(marks)
         title = f"<h1>{self._words(1, 12)}</h1>" * self._chance(0.85)
         if part == "article" and self._chance(0.2):
             title = self._wrap("header", title)
@@ -92,13 +93,14 @@ class _Composer:
         text = self._words(3, 18 if self._style == "bare" or part == "stray" else 90)
         prose = [text, f"<p>{text}</p>", f"<h3>{short}</h3><p>{text} {links[0]}</p>"]
         comment = self._random.choice(["div", "li", "article" if self._style != "bare" else "div"])
+        comments = f"<{comment}><b>{short}</b><p>{text}</p></{comment}>" * len(links)
         fillings = {
             "menu": [listed, listed, " | ".join(links), f"{links[0]} &gt; {short}"],
             "header": [f"<h1>{short}</h1>{listed}", f"{links[0]}<p>{short}</p>", *prose],
             "footer": [f"&copy; {text}", f"{listed}<p>&copy; {short}</p>", *prose],
             "sidebar": [f"<h2>{short}</h2>{listed}", listed, *prose],
             "form": [f"<p>{text}</p><label>{short}</label><input><button>{short}</button>", short],
-            "comments": [f"<{comment}><b>{short}</b><p>{text}</p></{comment}>" * len(links), *prose],
+            "comments": [comments, *prose],
         }
         return self._random.choice(fillings.get(part, [*prose, links[0]]))
 

@@ -6,6 +6,7 @@ state the result, a ``*_SQL`` constant for DuckDB follows the query, and the tes
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ TOXIC_FROM = 0.3
 
 _TOKENIZER_FILE = "byte_bpe_50k.json"
 
+_USABLE_VECTORS_SQL = """
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector, len(embedding) AS dims FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0"""
+_REACHED_SQL = """reached AS (
+    FROM links
+    UNION SELECT reached.node, links.other FROM reached JOIN links ON reached.other = links.node)"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
@@ -63,6 +72,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_BYTES_SQL = """
+    WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS data, octet_length(data) AS n_bytes
+                   FROM documents),
+    windows AS (SELECT doc_id, start
+                FROM (SELECT doc_id, data, unnest(range(n_bytes - 199)) AS start FROM texts)
+                QUALIFY count(*) OVER (PARTITION BY md5(data[start + 1 : start + 200])) > 1),
+    gaps AS (SELECT doc_id, start, lag(start + 200) OVER (PARTITION BY doc_id ORDER BY start) AS gap
+             FROM windows QUALIFY gap IS NULL OR gap < start),
+    heads AS (SELECT doc_id, count(*) AS spans,
+                     string_agg(hex(data[coalesce(gap, 0) + 1 : start]), '' ORDER BY start) AS head
+              FROM gaps JOIN texts USING (doc_id) GROUP BY doc_id),
+    tails AS (SELECT doc_id, max(start) + 200 AS tail FROM windows GROUP BY doc_id)
+    SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed,
+           coalesce(spans, 0) AS n_spans, sha256(kept) AS kept_sha256
+    FROM (SELECT *, unhex(concat(head, hex(data[coalesce(tail, 0) + 1 : n_bytes]))) AS kept
+          FROM texts LEFT JOIN heads USING (doc_id) LEFT JOIN tails USING (doc_id))
+"""
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all embeddings, and find the 20 nearest of every one whose id is divisible by 20."""
     rows = read_table(spark, data_dir, "embeddings")
@@ -70,6 +98,16 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search_index(neighbours.build_index(rows), asking, count=20)
 
 
+# The search is approximate, so this states what its recall is measured against.
+EXACT_NEIGHBOURS_SQL = f"""
+    WITH usable AS ({_USABLE_VECTORS_SQL})
+    SELECT a.vec_id AS query_id, b.vec_id, list_inner_product(a.vector, b.vector) AS score
+    FROM usable a JOIN usable b ON a.dims = b.dims AND a.vec_id <> b.vec_id
+    WHERE a.vec_id % 20 = 0
+    QUALIFY row_number() OVER (PARTITION BY a.vec_id ORDER BY score DESC, b.vec_id) <= 20
+"""
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     model = extraction.train_extractor(extraction.starter_pages(spark))
@@ -93,6 +131,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+DOCUMENT_GROUPS_SQL = rf"""
+    WITH RECURSIVE worded AS (
+        SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS lowered,
+               coalesce(regexp_extract_all(lowered, '[^\x20\x09-\x0D]+'), []) AS words
+        FROM documents),
+    sets AS (
+        SELECT doc_id, list_distinct(list_transform(
+                   range(greatest(len(words) - 4, least(len(words), 1))),
+                   lambda n: array_to_string(words[n + 1 : n + 5], ' '))) AS shingles
+        FROM worded),
+    members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+    links AS (
+        SELECT a.doc_id AS node, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+    {_REACHED_SQL}
+    SELECT doc_id, len(shingles) AS n_shingles, least(doc_id, min(other)) AS component_id
+    FROM sets LEFT JOIN reached ON node = doc_id GROUP BY doc_id, n_shingles
+"""
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     return pack_and_digest(read_table(spark, data_dir, "documents")).drop("ids")
@@ -111,6 +170,18 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.embedding_groups(read_table(spark, data_dir, "embeddings"), 0.93)
 
 
+EMBEDDING_GROUPS_SQL = f"""
+    WITH RECURSIVE usable AS ({_USABLE_VECTORS_SQL}),
+    links AS (
+        SELECT a.vec_id AS node, b.vec_id AS other FROM usable a JOIN usable b USING (label, dims)
+        WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93),
+    {_REACHED_SQL}
+    SELECT vec_id, (SELECT count(*) FROM links WHERE links.node = vec_id) AS n_links,
+           least(vec_id, min(other)) AS component_id, vec_id = component_id AS kept
+    FROM embeddings LEFT JOIN reached ON node = vec_id GROUP BY vec_id
+"""
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A model fitted to the documents whose labels are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())

@@ -75,7 +75,7 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
 
 
 def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """For each row ``doc_id``, ``n_bytes``, the ``spans`` that repeats cover, and the bytes ``kept``.
+    """For each row ``doc_id``, ``n_bytes``, the ``spans`` in repeats, and the bytes ``kept``.
 
     Spans are maximal runs of bytes from ``start`` to before ``end``; every occurrence counts, the
     first too. A null text is empty. Otherwise as :func:`repeat_groups`; no rows give no rows.
@@ -101,8 +101,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
     untouched = F.size("_spans") == 0
     text = F.when(untouched, F.col("text")).otherwise(_outside(F.transform("_spans", widened)))
-    cleaned = _with_spans(docs, search).withColumn("text", text)
-    return cleaned.where(untouched | (F.col("text") != "")).select(*frames.columns_of(docs))
+    cleaned = _with_spans(frames.stow(docs, "doc_id", "text"), search).withColumn("text", text)
+    return frames.unstow(cleaned.where(untouched | (F.col("text") != "")), docs)
 
 
 def _with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -178,7 +178,7 @@ def _repeats_by_segment(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         is_crowded = (F.col("variants") > search.max_variants) & F.lit(search.anchor_share < 1)
         parts = frames.part_count(variants, variants.count(), _VARIANTS_PER_TASK)
         dealt = variants.where(~is_crowded).withColumn("part", frames.hash_part(parts, "anchor"))
-        found = frames.one_per_task(dealt, "part", parts).applyInArrow(
+        found = frames.by_part(dealt, "part", parts).applyInArrow(
             lambda table: _scan_anchors(table, search.min_length), _REPEAT_SCHEMA
         )
         if not variants.where(is_crowded).isEmpty():

@@ -54,7 +54,8 @@ def cut_segments(text: Ragged, window: int, gram: int) -> Iterator[Segments]:
 
         rows = np.searchsorted(text.bounds, heads[:-1], "right") - 1
         inside = heads[:-1] < stops[rows]
-        rows, starts, lengths = rows[inside], heads[:-1][inside], np.diff(heads)[inside] + window - 1
+        rows, starts = rows[inside], heads[:-1][inside]
+        lengths = np.diff(heads)[inside] + window - 1
         anchors = least[starts - first].view(np.int64)
         contents = substring_hashes(data, starts, lengths)
         yield Segments(rows, starts - text.bounds[rows], lengths, anchors, contents)

@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
 
 def profile_documents(docs: DataFrame, width: int, least_shared: Fraction) -> DataFrame:
-    """A stored table with the row key, ``doc_id``, ``copies`` and set ``size`` of each distinct row.
+    """A stored table of each distinct row's key, ``doc_id``, ``copies`` and set ``size``.
 
     A set of which at least ``least_shared`` occurs elsewhere too has a 128-bit ``digest``. In one
     row or more of each digest, ``tokens`` holds those shared shingles, sorted, and ``levels`` the
@@ -63,12 +63,12 @@ def profile_documents(docs: DataFrame, width: int, least_shared: Fraction) -> Da
     shards = frames.part_count(texts, total_bytes, _SHARD_BYTES)
     buckets = frames.part_count(texts, shards, _SHARDS_PER_BUCKET)
     dealt = frames.with_row_key(texts).withColumn("shard", frames.hash_part(shards, *ROW_KEY))
-    by_shard = frames.one_per_task(dealt, "shard", shards)
+    by_shard = frames.by_part(dealt, "shard", shards)
 
     counts = by_shard.applyInArrow(lambda shard: _count(shard, width, buckets), _COUNT_SCHEMA)
-    answers = frames.one_per_task(counts, "bucket", buckets).applyInArrow(_add_up, _ANSWER_SCHEMA)
+    answers = frames.by_part(counts, "bucket", buckets).applyInArrow(_add_up, _ANSWER_SCHEMA)
     with frames.staged(answers, "shingle-counts") as answers:
-        profiles = by_shard.cogroup(frames.one_per_task(answers, "shard", shards)).applyInArrow(
+        profiles = by_shard.cogroup(frames.by_part(answers, "shard", shards)).applyInArrow(
             lambda shard, own: _profile(shard, own, width, buckets, least_shared), _PROFILE_SCHEMA
         )
         return frames.stage(profiles, "shingle-profiles")

@@ -2,13 +2,13 @@
 
 Tokens are ordered from rare to frequent and fall into classes by frequency. The rarest class is
 indexed by single tokens, the next by pairs, the next by triples, because a combination of frequent
-tokens is rare again (Wang et al., "Local Similarity Search for Unstructured Text"). A class is split
-into groups by hash and tokens combine only within a group, so a set has about as many signatures as
-tokens, however large it is.
+tokens is rare again (Wang et al., "Local Similarity Search for Unstructured Text"). A class is
+split into groups by hash and tokens combine only within a group, so a set has about as many
+signatures as tokens, however large it is.
 
-If a prefix has ``n`` tokens of a group of class ``k`` and another set shares no combination of them,
-``n - k + 1`` of them are missing there. The prefix is extended until these counts add up to more
-tokens than a similar set could miss.
+If a prefix has ``n`` tokens of a group of class ``k`` and another set shares no combination of
+them, ``n - k + 1`` of them are missing there. The prefix is extended until these counts add up to
+more tokens than a similar set could miss.
 """
 
 import math

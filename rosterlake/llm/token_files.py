@@ -46,9 +46,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     storage.make_folder(spark, folder)
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(
-        _write_part, storage.qualified(spark, folder), share_tokenizer(spark, tokenizer_path), end_id
-    )
+    tokenizer = share_tokenizer(spark, tokenizer_path)
+    write = partial(_write_part, storage.qualified(spark, folder), tokenizer, end_id)
     # This window sees one row for each part.
     so_far = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bases = {

@@ -117,8 +117,10 @@ def train_toxicity(
     return ToxicityModel(fitted["feature"][:-1].to_numpy().astype("u4"), weights[:-1], weights[-1])
 
 
-def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
-    """The probability, from 0 to 1, that a whole text is toxic. Null and empty get the bias alone."""
+def toxicity_score(
+    spark: SparkSession, model: ToxicityModel, text: Column | str = "text"
+) -> Column:
+    """The probability that a whole text is toxic. Null and empty ones get the bias alone."""
     shared = spark.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("double")

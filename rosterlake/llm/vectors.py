@@ -32,7 +32,7 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def rescaled(vectors: np.ndarray, axis: int | None = 1) -> np.ndarray:
-    """Doubles times a power of two, which is exact, so that products neither overflow nor vanish."""
+    """Doubles scaled exactly, by a power of two, so that products neither overflow nor vanish."""
     vectors = vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis, keepdims=True))[1])
 
