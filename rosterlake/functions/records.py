@@ -22,6 +22,12 @@ _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
 _PLAIN_OBJECT_BYTES = 2**20
 # Each match starts where the last one ended, so none can start inside a string.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]+|{_STRING}(?=[ \t\r\n]*+:))*+){_STRING}'
+# Spark would spell these numbers anew: those with a fraction or an exponent, and minus zero.
+_INEXACT_NUMBER = r"[:,\[][ \t\r\n]*+(?:-?\d++[.eE]|-0)"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
+# Begins the string in which a number passes the parser. Most values are too short to hold it.
+_NUMBER_MARK = "rosterlake-number-5f1c0a7e93b64d28a1e7c4b09d3f6e82:"
 
 
 def evaluated_once(value: Column) -> Column:
@@ -33,16 +39,18 @@ def with_record(rows: DataFrame, text: Column, fields: Sequence[str] = USER_FIEL
     """Add ``is_object`` and the named fields of the JSON object that ``text`` begins with.
 
     Names match exactly, the last of a repeated name counts, values other than strings become
-    their JSON text, and text after the object is ignored. Without a well-formed object all
-    fields are null, even those that stand before the flaw.
+    their JSON text, with numbers as they were written, and text after the object is ignored.
+    Without a well-formed object all fields are null, even those that stand before the flaw.
     """
     schema = schema_of(**dict.fromkeys(fields, STRING), _flawed=STRING)
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_flawed"}
     record = F.col("_record")
+    parsed = F.from_json(_with_numbers_quoted(text), schema, options)
+    values = {name: _with_numbers_unquoted(record[name]) for name in fields}
     return (
-        rows.withColumn("_record", evaluated_once(F.from_json(text, schema, options)))
+        rows.withColumn("_record", evaluated_once(parsed))
         .withColumn("is_object", record.isNotNull() & record["_flawed"].isNull())
-        .withColumns({name: F.when(F.col("is_object"), record[name]) for name in fields})
+        .withColumns({name: F.when(F.col("is_object"), values[name]) for name in fields})
         .drop("_record")
     )
 
@@ -114,3 +122,13 @@ def record_json() -> Column:
 def on_one_line(address: Column) -> Column:
     """``address`` with a comma and a blank for each line feed."""
     return F.replace(address, F.lit("\n"), F.lit(", "))
+
+
+def _with_numbers_quoted(text: Column) -> Column:
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(_INEXACT_NUMBER), quoted).otherwise(text)
+
+
+def _with_numbers_unquoted(value: Column) -> Column:
+    unquoted = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), unquoted).otherwise(value)
