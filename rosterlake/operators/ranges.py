@@ -42,16 +42,14 @@ def range_number(rows: DataFrame, columns: Sequence[str], ranges: int) -> Column
 def find_hot_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], ranges: int
 ) -> HotGroups:
-    """The groups with over about ``1 / ranges`` of the rows, cut into pieces of about that size."""
+    """The groups with over about ``1 / ranges`` of the rows, cut into that many pieces in all."""
     columns = [*group, *order]
-    bounds = _draw_bounds(rows, columns, ranges, group)
-    bounds_in = Counter(bound.group for bound in bounds)
+    bounds_in = Counter(bound.group for bound in _draw_bounds(rows, group, ranges, group))
     hot = {group_hash for group_hash, count in bounds_in.items() if count > 1}
     if not hot:
         return HotGroups(F.lit(False), F.lit(None).cast("int"))
     is_hot = F.xxhash64(*group).isin(sorted(hot))
-    reached = _bounds_reached(rows, columns, [bound for bound in bounds if bound.group in hot])
-    return HotGroups(is_hot, F.when(is_hot, reached))
+    return HotGroups(is_hot, F.when(is_hot, range_number(rows.where(is_hot), columns, ranges)))
 
 
 def _draw_bounds(

@@ -29,6 +29,8 @@ _FALLBACK_WORDS = {
     "zipcode_format": "#####",
 }
 _RECORDS_PER_TASK = 1_000_000
+# Characters for private use, one for each digit of a long number.
+_DIGIT_SLOTS = "".join(chr(0xE000 + position) for position in range(18))
 
 
 def generate_files(
@@ -59,50 +61,44 @@ def generate_users(
     records = spark.range(0, count, 1, tasks).select(
         F.md5(F.concat_ws("/", F.lit(str(seed)), "id")).alias("dice")
     )
-    chosen = _with_choices(records, _numbered_choices(cities, words))
-    return chosen.withColumns(_made_up_fields(today)).select(*USER_FIELDS)
+    countries = storage.materialize(_lists_by_country(cities, words), "countries")
+    if not (country_count := countries.count()):
+        raise ValueError("the city list is empty")
+    return (
+        records.withColumn("country_no", _draw("country", country_count))
+        .join(countries, "country_no")
+        .withColumns({kind: _pick(kind) for kind in ("place", *_FALLBACK_WORDS)})
+        .select("*", "place.*")
+        .withColumns(_made_up_fields(today))
+        .select(*USER_FIELDS)
+    )
 
 
-def _draw(purpose: str, below: Column | int, *variant: Column) -> Column:
+def _draw(purpose: str, below: Column | int) -> Column:
     """An evenly spread number from 0 to ``below - 1``, fixed by the record and the purpose."""
-    return F.pmod(F.xxhash64(F.lit(purpose), "dice", *variant), F.lit(below))
-
-
-def _numbered_choices(cities: DataFrame, words: DataFrame) -> DataFrame:
-    """All cities and words, numbered from 0 in each list of one ``country`` and ``kind``."""
-    entries = cities.select("country", F.lit("city"), "city", "state").union(
-        words.select("country", "word_kind", "word", F.lit(None))
+    return F.pmod(F.xxhash64(F.lit(purpose), "dice"), F.lit(below))
+
+
+def _pick(kind: str) -> Column:
+    return F.get(kind, _draw(kind, F.size(kind)).cast("int"))
+
+
+def _lists_by_country(cities: DataFrame, words: DataFrame) -> DataFrame:
+    """One numbered row per country that has cities, with its places and its words of each kind."""
+    lists = {"place": F.sort_array(F.collect_set("place"))}
+    for kind, fallback in _FALLBACK_WORDS.items():
+        listed = F.sort_array(F.collect_set(F.when(F.col("word_kind") == kind, F.col("word"))))
+        lists[kind] = F.when(F.size(listed) > 0, listed).otherwise(F.lit([fallback]))
+        if kind.endswith("_format"):
+            lists[kind] = F.transform(lists[kind], _with_digit_slots)
+    return (
+        cities.select("country", F.struct("city", "state").alias("place"))
+        .unionByName(words, allowMissingColumns=True)
+        .groupBy("country")
+        .agg(*(entries.alias(kind) for kind, entries in lists.items()))
+        .where(F.size("place") > 0)
+        .withColumn("country_no", F.row_number().over(Window.orderBy("country")).cast("long") - 1)
     )
-    entries = entries.toDF("country", "kind", "value", "state").distinct()
-    choice_no = _position(["country", "kind"], ["value", "state"])
-    return storage.materialize(entries.withColumn("choice_no", choice_no), "choices")
-
-
-def _with_choices(records: DataFrame, choices: DataFrame) -> DataFrame:
-    """Give each record a country, and from its lists a city, that city's state and the words."""
-    kinds = ("city", *_FALLBACK_WORDS)
-    lengths = [F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in kinds]
-    countries = choices.groupBy("country").agg(*lengths).where(F.col("city_count") > 0)
-    country_count = countries.count()
-    if not country_count:
-        raise ValueError("the city list is empty")
-    records = records.withColumn("country_no", _draw("country", country_count)).join(
-        countries.withColumn("country_no", _position([], ["country"])), "country_no"
-    )
-    # With one label as the key, all lookups are in the same table, which Spark prepares once.
-    label = F.concat_ws("/", "choice_no", "kind", "country")
-    entry = F.struct("value", "state")
-    labelled = choices.where(F.col("kind").isin(*kinds)).select(label, entry)
-    for kind in kinds:
-        choice_no = _draw(kind, F.greatest(f"{kind}_count", F.lit(1)))
-        wanted = F.concat_ws("/", choice_no, F.lit(kind), "country") == F.col(f"{kind}_label")
-        records = records.join(labelled.toDF(f"{kind}_label", kind), wanted, "left")
-    words = [
-        F.coalesce(f"{kind}.value", F.lit(fallback)).alias(kind)
-        for kind, fallback in _FALLBACK_WORDS.items()
-    ]
-    city = F.col("city.value").alias("city")
-    return records.select("dice", "country", "city.state", city, *words)
 
 
 def _made_up_fields(today: date) -> dict[str, Column]:
@@ -121,18 +117,21 @@ def _made_up_fields(today: date) -> dict[str, Column]:
     }
 
 
-def _with_digits(kind: str) -> Column:
-    """The record's format of that kind, with a random digit for each ``#``."""
+def _with_digit_slots(pattern: Column) -> Column:
+    """A format in which successive ``#`` are told apart, so that each gets a digit of its own."""
 
-    def fill(character: Column, position: Column) -> Column:
-        digit = _draw(kind, 10, position).cast("string")
-        return F.when(character == "#", digit).otherwise(character)
+    def with_slot(part: Column, position: Column) -> Column:
+        slot = F.substr(F.lit(_DIGIT_SLOTS), position % len(_DIGIT_SLOTS) + 1, F.lit(1))
+        return F.when(position > 0, F.concat(slot, part)).otherwise(part)
 
-    return F.array_join(F.transform(F.split(kind, ""), fill), "")
+    return F.array_join(F.transform(F.split(pattern, "#"), with_slot), "")
 
 
-def _position(group: Sequence[str], order: Sequence[str]) -> Column:
-    return F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long") - 1
+def _with_digits(kind: str) -> Column:
+    """The record's format of that kind, with a random digit in each slot."""
+    number = _draw(f"{kind} digits", 10 ** len(_DIGIT_SLOTS)).cast("string")
+    digits = F.lpad(number, len(_DIGIT_SLOTS), "0")
+    return F.call_function("translate", F.col(kind), F.lit(_DIGIT_SLOTS), digits)
 
 
 def _as_uuid(hex_digits: Column) -> Column:

@@ -93,14 +93,10 @@ def field_quality(updates: DataFrame) -> DataFrame:
 
 def precombine(updates: DataFrame) -> DataFrame:
     """The winning record of each key, and ``version_count``, the records that it stands for."""
-    winner = F.max_by(F.struct(*DETAIL_FIELDS, *UPDATE_ORDER), F.struct(*UPDATE_ORDER))
-    return (
-        storable(updates)
-        .groupBy(*MERGE_KEY)
-        .agg(winner.alias("winner"), F.count_distinct("update_id").alias("version_count"))
-        .select(*USER_KEY, "winner.*", "version_count")
-        .select(*USER_FIELDS, "update_id", "ingestion_time", "version_count")
-    )
+    incoming = storable(updates)
+    counts = incoming.groupBy(*MERGE_KEY).agg(F.count_distinct("update_id").alias("version_count"))
+    winners = latest(incoming, MERGE_KEY, UPDATE_ORDER).join(counts, list(MERGE_KEY))
+    return winners.select(*USER_FIELDS, "update_id", "ingestion_time", "version_count")
 
 
 def preview_upsert(updates: DataFrame, versions: DataFrame) -> DataFrame:
