@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.cli.options import (
     CHECKPOINT,
@@ -13,6 +13,7 @@ from rosterlake.cli.options import (
     TOPIC,
     TRIGGER,
     UPDATES,
+    existing_table,
     option,
 )
 from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT, IN_PROPORTION
@@ -21,6 +22,7 @@ from rosterlake.sources.datasets import read_by_name
 from rosterlake.sources.lines import read_lines
 from rosterlake.sources.log import open_log
 from rosterlake.streaming.ingest import FAILURE_POLICIES, start_ingest
+from rosterlake.streaming.offsets import consumer_lag, replay_skipped
 from rosterlake.table import loads
 from rosterlake.table.journal import Commit
 from rosterlake.table.users import users_table
@@ -37,7 +39,7 @@ _GLOBAL_KEY = option("--global-key", "a user who moves leaves the old place", ac
 @START
 @_GLOBAL_KEY
 @option("--on-failure", "what to do when a write fails", choices=FAILURE_POLICIES, default="stop")
-@option("--compact", "when to compact", choices=_UPKEEP, default="every-second-commit")
+@option("--compact", "when to compact", choices=_UPKEEP, default="in-proportion")
 @option("--database", "metastore database in which to keep the views up to date", default=None)
 def ingest(spark: SparkSession, args: Namespace) -> Commit:
     """Stream a log into the users table."""
@@ -61,10 +63,31 @@ def ingest(spark: SparkSession, args: Namespace) -> Commit:
 @TABLE
 @option("--first-offset", "skip lower offsets", type=int, default=None)
 @option("--last-offset", "skip higher offsets", type=int, default=None)
+@option("--log-partition", "skip the log's other partitions", type=int, default=None)
 def backfill(spark: SparkSession, args: Namespace) -> Commit | None:
     """Merge a log, or a range of its offsets, into the users table as one batch."""
     table, messages = users_table(spark, args.table), open_log(spark, args.log, args.topic).read()
-    return loads.backfill_messages(table, messages, args.first_offset, args.last_offset)
+    chosen = args.first_offset, args.last_offset, args.log_partition
+    return loads.backfill_messages(table, messages, *chosen)
+
+
+@LOG
+@TOPIC
+@TABLE
+@_GLOBAL_KEY
+def replay(spark: SparkSession, args: Namespace) -> str | None:
+    """Apply the batches that the ingest skipped, from their recorded offsets."""
+    log, table = open_log(spark, args.log, args.topic), existing_table(spark, args)
+    return "\n".join(map(str, replay_skipped(log, table, global_key=args.global_key))) or None
+
+
+@LOG
+@TOPIC
+@TABLE
+def lag(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how far the table is behind in each log partition."""
+    log, table = open_log(spark, args.log, args.topic), existing_table(spark, args)
+    return consumer_lag(log, table).orderBy("log_partition")
 
 
 @LINES
@@ -94,4 +117,4 @@ def migrate(spark: SparkSession, args: Namespace) -> Commit:
     return table.journal.head()
 
 
-COMMANDS = (ingest, backfill, bulk_load, upsert, migrate)
+COMMANDS = (ingest, backfill, replay, lag, bulk_load, upsert, migrate)

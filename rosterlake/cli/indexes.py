@@ -9,10 +9,9 @@ from rosterlake.maintenance import key_filters, statistics
 from rosterlake.schemas import PLACE, STRING, schema_of
 from rosterlake.sources.datasets import read_by_name
 from rosterlake.sources.outputs import read_output
+from rosterlake.table.index import saved_stats
 from rosterlake.table.users import as_view
 
-_INDEX = option("--index", "output folder of the index command")
-
 
 @TABLE
 @OUTPUT
@@ -25,7 +24,7 @@ def index(spark: SparkSession, args: Namespace) -> str:
 
 
 @TABLE
-@_INDEX
+@option("--index", "output folder of the index command, if the table keeps none", default=None)
 @option("--column", "column to search", choices=statistics.INDEXED_COLUMNS)
 @option("--low", "least value wanted")
 @option("--high", "least value no longer wanted")
@@ -33,12 +32,12 @@ def index(spark: SparkSession, args: Namespace) -> str:
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find a range of values in the read-optimized view, skipping files by their statistics."""
     snapshot = existing_table(spark, args).snapshot()
-    stats = read_output(spark, f"{args.index}/columns")
+    stats = read_output(spark, f"{args.index}/columns") if args.index else saved_stats(snapshot)
     found = statistics.search_base(snapshot, stats, args.column, args.low, args.high)
     return saved_if_asked(as_view(found), args)
 
 
-@_INDEX
+@option("--index", "output folder of the index command")
 @option("--ids", "Parquet table with a column id")
 @SAVE
 def locate(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -62,7 +62,7 @@ def saved_if_asked(rows: DataFrame, args: Namespace) -> DataFrame:
 TABLE = option("--table", "folder of the users table")
 OUTPUT = option("--output", "folder to write to")
 LOG = option("--log", "folder of the log, or kafka://host:port")
-TOPIC = option("--topic", "name of the topic", default=DEFAULT_TOPIC)
+TOPIC = option("--topic", f"if not {DEFAULT_TOPIC}, or all when reading a folder", default=None)
 LINES = option("--input", "JSON-lines file, folder or glob")
 UPDATES = option("--updates", "Parquet table of decoded records")
 CHECKPOINT = option("--checkpoint", "folder in which the stream keeps its progress")

@@ -16,6 +16,7 @@ from rosterlake.cli.options import (
 )
 from rosterlake.plans.pruning import file_scans, plan_text
 from rosterlake.table import catalog, exports, metastore
+from rosterlake.table.mirror import refresh_mirror
 from rosterlake.table.snapshot import Snapshot
 
 _STATEMENT = option("statement", "Spark SQL over users, users_ro and users_rt")
@@ -52,7 +53,7 @@ def explain(spark: SparkSession, args: Namespace) -> str:
 @option("--database", "metastore database of the views", default="default")
 def sync(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish users, users_ro and users_rt to the metastore, for any Spark SQL client."""
-    metastore.publish_views(existing_table(spark, args).snapshot(), args.database)
+    metastore.publish_views(existing_table(spark, args), args.database)
     return spark.sql(f"SHOW TABLES IN {args.database}")
 
 
@@ -77,6 +78,14 @@ def export(spark: SparkSession, args: Namespace) -> str:
     return exports.export_json_lines(_snapshot(spark, args).realtime(), args.output)
 
 
+@TABLE
+@OUTPUT
+def mirror(spark: SparkSession, args: Namespace) -> str | None:
+    """Bring a plain Parquet copy of the current users up to date."""
+    run_no = refresh_mirror(existing_table(spark, args), args.output)
+    return run_no and f"run {run_no} written to {args.output}"
+
+
 @TABLE
 def history(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the table's commits, newest first."""
@@ -91,4 +100,4 @@ def quarantined(spark: SparkSession, args: Namespace) -> DataFrame:
     return saved_if_asked(existing_table(spark, args).quarantined(), args)
 
 
-COMMANDS = (sql, explain, sync, snapshot, export, history, quarantined)
+COMMANDS = (sql, explain, sync, snapshot, export, mirror, history, quarantined)

@@ -6,18 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake import storage
 from rosterlake.cli.options import OUTPUT, SAVE, TABLE, existing_table, option, saved_if_asked
-from rosterlake.maintenance import buckets, cleaning, clustering, sizing
+from rosterlake.maintenance import buckets, cleaning, clustering, sizing, statistics
+from rosterlake.maintenance.erasure import erase_ids
 from rosterlake.maintenance.repair import remove_moved_rows, repair_states
 from rosterlake.schemas import CITY_SCHEMA, PLACE, USER_KEY
 from rosterlake.sources.datasets import read_by_name
 from rosterlake.table.journal import Commit
-from rosterlake.table.users import as_view
+from rosterlake.table.settings import BUCKETS, MAX_FILE_BYTES, TableSettings
+from rosterlake.table.users import as_view, users_table
 
 
 def _users(spark: SparkSession, args: Namespace) -> DataFrame:
     return as_view(existing_table(spark, args).snapshot().realtime())
 
 
+def _lines(report: cleaning.CleanReport) -> str | None:
+    lines = [f"removed {folder}" for folder in report.removed]
+    lines += [f"obsolete {folder}" for folder in report.left]
+    return "\n".join(lines) or None
+
+
+@TABLE
+@option("--buckets", "buckets per partition", type=int, default=None)
+@option("--rows-per-bucket", "double the buckets when they hold more", type=int, default=None)
+@option("--max-file-bytes", "size limit of a file", type=int, default=None)
+@option("--index", "keep column statistics of every file", action="store_true")
+def configure(spark: SparkSession, args: Namespace) -> Commit | None:
+    """Set what every later write obeys. A table that has rows is rewritten to match."""
+    columns = statistics.INDEXED_COLUMNS if args.index else ()
+    settings = TableSettings(args.buckets, args.rows_per_bucket, args.max_file_bytes, columns)
+    return users_table(spark, args.table).configure(settings)
+
+
 @TABLE
 @option("--under", "only this country, state and city, or the first of them", nargs="+", default=())
 def compact(spark: SparkSession, args: Namespace) -> Commit | None:
@@ -30,14 +50,18 @@ def compact(spark: SparkSession, args: Namespace) -> Commit | None:
 @option("--keep", "base versions to keep per partition", type=int, default=cleaning.KEEP_VERSIONS)
 def clean(spark: SparkSession, args: Namespace) -> str | None:
     """Retire old versions and print the folders that are now safe to delete."""
-    report = cleaning.clean(existing_table(spark, args), args.keep)
-    lines = [f"removed {folder}" for folder in report.removed]
-    lines += [f"obsolete {folder}" for folder in report.left]
-    return "\n".join(lines) or None
+    return _lines(cleaning.clean(existing_table(spark, args), args.keep))
+
+
+@TABLE
+@option("--ids", "Parquet table with a column id")
+def erase(spark: SparkSession, args: Namespace) -> str | None:
+    """Rewrite the table without some users, and print the folders that must still be deleted."""
+    return _lines(erase_ids(existing_table(spark, args), spark.read.parquet(args.ids)))
 
 
 @TABLE
-@option("--max-file-bytes", "size limit of a file", type=int, default=sizing.MAX_FILE_BYTES)
+@option("--max-file-bytes", "size limit of a file", type=int, default=MAX_FILE_BYTES)
 def resize(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split the base files that are too large and merge those that are needlessly small."""
     return sizing.resize_files(existing_table(spark, args), args.max_file_bytes)
@@ -60,7 +84,7 @@ def remove_moved(spark: SparkSession, args: Namespace) -> Commit | None:
 
 @TABLE
 @OUTPUT
-@option("--buckets", "buckets per partition", type=int, default=buckets.BUCKETS)
+@option("--buckets", "buckets per partition", type=int, default=BUCKETS)
 def bucket(spark: SparkSession, args: Namespace) -> str:
     """Write a copy in hash buckets of the id."""
     return buckets.BucketedUsers.write(_users(spark, args), args.output, args.buckets).folder
@@ -87,4 +111,4 @@ def cluster(spark: SparkSession, args: Namespace) -> str:
     return args.output
 
 
-COMMANDS = (compact, clean, resize, repair, remove_moved, bucket, zorder, cluster)
+COMMANDS = (configure, compact, clean, erase, resize, repair, remove_moved, bucket, zorder, cluster)

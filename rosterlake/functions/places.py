@@ -1,5 +1,7 @@
 """Country, state and city as partition values and as a partition path."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +44,12 @@ def lies_in(country: str, state: str | None = None, city: str | None = None) ->
     if city is not None:
         condition &= F.col("city") == city
     return condition
+
+
+def lies_on(paths: Sequence[str]) -> Column:
+    """Whether a row has one of the partition paths, in a form that Parquet scans can act on."""
+    by_levels = F.lit(False)
+    for levels in (path.split("/") for path in paths):
+        # Only a place with a slash in its name can have a path of more levels.
+        by_levels |= lies_in(*levels) if len(levels) == len(PLACE) else len(levels) > len(PLACE)
+    return by_levels & partition_path().isin(*paths)

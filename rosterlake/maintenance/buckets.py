@@ -2,23 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rosterlake.schemas import INT, PLACE
 from rosterlake.sources.partitioned import gather_partitions, read_partitions, write_partitions
-
-BUCKETS = 8
+from rosterlake.table.settings import BUCKETS, bucket_of
 
 _FOLDER_LEVELS = (*PLACE, "bucket_no")
 
 
-def bucket_of(record_key: Column, buckets: int = BUCKETS) -> Column:
-    """The bucket of an id. It is the same in every partition and every run."""
-    return F.pmod(F.xxhash64(record_key), F.lit(buckets)).cast("int")
-
-
 @dataclass(frozen=True)
 class BucketedUsers:
     """A folder with one subfolder per partition and bucket, whose files are sorted by id."""

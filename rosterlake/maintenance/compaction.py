@@ -2,25 +2,29 @@
 
 import math
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.maintenance.cleaning import KEEP_VERSIONS, clean
-from rosterlake.table.journal import Commit
+from rosterlake.schemas import LONG, STRING, schema_of
+from rosterlake.sources.datasets import local_table
+from rosterlake.table.journal import Commit, rows_by_partition
 from rosterlake.table.keyed import KeyedTable
 
 WRITES_PER_MERGE = 8
 
+_BASE_ROWS = schema_of(partition_folder=STRING, rows_before=LONG)
+
 
 @dataclass(frozen=True)
 class Upkeep:
     """A policy for compacting and cleaning between micro-batches.
 
-    Compaction is due after ``min_commits`` change commits if their rows amount to ``change_share``
-    of the base, and in any case after ``max_commits``, if that is set. Until then, pending writes
-    of similar size are merged with each other, which keeps their number logarithmic.
+    A partition is due once its changes have waited for ``min_commits`` commits and amount to
+    ``change_share`` of its own base. All are due after ``max_commits``, if that is set. Meanwhile,
+    pending writes of similar size are merged with each other, which keeps their number logarithmic.
     """
 
     min_commits: int
@@ -28,32 +32,36 @@ class Upkeep:
     change_share: float = 0.25
     keep_versions: int = KEEP_VERSIONS
 
-    def is_due(self, head: Commit) -> bool:
-        """Whether a table in this state should be compacted."""
+    def due_partitions(self, head: Commit) -> set[str]:
+        """The partitions of a table in this state that should be compacted."""
         commits = len(head.changes)
-        change_rows = sum(write.rows for write in head.changes)
-        base_rows = sum(write.rows for write in head.newest_bases())
-        is_worthwhile = commits >= self.min_commits and change_rows >= self.change_share * base_rows
-        return is_worthwhile or commits >= (self.max_commits or math.inf)
+        if commits >= (self.max_commits or math.inf):
+            return head.pending_partitions()
+        waited = rows_by_partition(head.changes[: max(commits - self.min_commits + 1, 0)])
+        pending, base = rows_by_partition(head.changes), rows_by_partition(head.newest_bases())
+        return {name for name in waited if pending[name] >= self.change_share * base[name]}
 
     def run(self, table: KeyedTable) -> None:
-        """Compact ``table``, or merge some of its pending writes, if either is due.
+        """Compact what is due, add buckets if those have filled up, and merge pending writes.
 
         Cleaning comes first, so files outlive their last use by one cycle and readers can finish.
         """
         head = table.journal.head()
-        if self.is_due(head):
-            clean(table, self.keep_versions)
-            table.compact()
-        elif similar := _similar_writes(head):
-            clean(table, self.keep_versions)
-            table.merge_changes(similar)
-
-
+        due = self.due_partitions(head)
+        if not due and not _similar_writes(head):
+            return
+        clean(table, self.keep_versions)
+        if compaction := table.compact(due):
+            _grow_buckets(table, compaction)
+        table.merge_changes(_similar_writes(table.journal.head()))
+
+
+# Rewriting stays in proportion to the rows that arrive, however large the table.
+IN_PROPORTION = Upkeep(min_commits=2)
+# The same for tables whose read-optimized view nobody is waiting for.
+SPARINGLY = Upkeep(min_commits=8)
 # Keeps the read-optimized view at most one batch behind, at the price of frequent rewrites.
 EVERY_SECOND_COMMIT = Upkeep(min_commits=2, max_commits=2)
-# For large tables and long backlogs: rewriting stays in proportion to the rows that arrive.
-IN_PROPORTION = Upkeep(min_commits=8)
 
 
 def compact_with_report(table: KeyedTable) -> DataFrame:
@@ -64,32 +72,45 @@ def compact_with_report(table: KeyedTable) -> DataFrame:
     """
     before = table.snapshot()
     after = table.snapshot(table.compact())
-    partition_by = list(table.layout.partition_by)
-    base = before.base_files().groupBy(*partition_by).agg(F.count("*").alias("rows_before"))
+    partition = [*before.levels, "partition_folder"]
+    base_rows = rows_by_partition(before.commit.newest_bases()).items()
     pending = (
         before.change_files()
-        .groupBy(*partition_by)
+        .groupBy(*partition)
         .agg(F.sum("input_rows").alias("pending_rows"), F.min("commit_no").alias("first_pending"))
     )
     # Rows keep their commit number, which tells the survivors apart without a join on keys.
     is_survivor = F.coalesce(F.col("commit_no") < F.col("first_pending"), F.lit(True))
     return (
         after.base_files()
-        .groupBy(*partition_by, "commit_no")
+        .groupBy(*partition, "commit_no")
         .agg(F.count("*").alias("row_count"))
-        .join(base.join(pending, partition_by, "full"), partition_by, "right")
-        .fillna(0, ["rows_before", "pending_rows", "row_count"])
-        .groupBy(*partition_by, "rows_before", "pending_rows")
+        .join(pending, partition, "full")
+        .groupBy(*partition, "pending_rows")
         .agg(
             F.sum("row_count").alias("rows_after"),
-            F.sum(F.when(is_survivor, F.col("row_count")).otherwise(0)).alias("survivors"),
+            F.sum(F.when(is_survivor, F.col("row_count"))).alias("survivors"),
+        )
+        .join(local_table(table.spark, _BASE_ROWS, base_rows), "partition_folder", "left")
+        .fillna(0)
+        .select(
+            *before.levels,
+            "rows_before",
+            "pending_rows",
+            "rows_after",
+            (F.col("rows_before") - F.col("survivors")).alias("replaced_rows"),
+            (F.col("pending_rows") > 0).alias("rewritten"),
         )
-        .withColumn("replaced_rows", F.col("rows_before") - F.col("survivors"))
-        .withColumn("rewritten", F.col("pending_rows") > 0)
-        .drop("survivors")
     )
 
 
+def _grow_buckets(table: KeyedTable, head: Commit) -> None:
+    settings, rows = head.settings, rows_by_partition(head.newest_bases())
+    if settings.rows_per_bucket and rows.total() > len(rows) * settings.rows_per_bucket:
+        doublings = math.ceil(math.log2(rows.total() / len(rows) / settings.rows_per_bucket))
+        table.configure(replace(settings, buckets=settings.buckets << doublings))
+
+
 def _similar_writes(head: Commit) -> list[str]:
     """The names of pending writes of one order of magnitude, if there are enough for a merge."""
     by_magnitude = defaultdict(list)

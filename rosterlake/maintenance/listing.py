@@ -11,10 +11,10 @@ from rosterlake import storage
 from rosterlake.functions.places import is_partition_path, place_of_path
 from rosterlake.maintenance.cleaning import KEEP_VERSIONS
 from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT
-from rosterlake.maintenance.sizing import MAX_FILE_BYTES
 from rosterlake.operators.blocked import BlockedWindow
 from rosterlake.operators.latest import newest
 from rosterlake.operators.packing import pack
+from rosterlake.table.settings import MAX_FILE_BYTES
 from rosterlake.table.versions import completed
 
 _FILE_GROUP = ("group_id", "partition_path")

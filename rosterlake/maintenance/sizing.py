@@ -1,62 +1,23 @@
-"""Keeping a table's base files below a size limit without splitting partitions needlessly."""
+"""Bringing a table's base files within a size limit, once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rosterlake import storage
 from rosterlake.table.keyed import KeyedTable
+from rosterlake.table.settings import MAX_FILE_BYTES
+from rosterlake.table.sizes import fit_files, measure_files
 from rosterlake.table.snapshot import Snapshot
 
-MAX_FILE_BYTES = 128 * 2**20
-
-# The share of the limit that each pass aims for. Compression is known only after writing, so a
-# partition that misses gets more room next time. Above one half, files are never too many.
-_FILL_BY_PASS = (0.85, 0.75, 0.65, 0.55, 0.55, 0.55)
-
-
-def measure_files(snapshot: Snapshot) -> DataFrame:
-    """Per partition of the base: its rows, its files, their bytes and those of the largest."""
-    partition_by = snapshot.layout.partition_by
-    files = snapshot.base_files().groupBy(*partition_by, "file_path", "file_bytes").count()
-    return files.groupBy(*partition_by).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("file_count"),
-        F.sum("file_bytes").alias("total_bytes"),
-        F.max("file_bytes").alias("largest_file_bytes"),
-    )
-
 
 def resize_files(table: KeyedTable, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
-    """Compact, rewrite the partitions whose files do not fit, and return :func:`measure_files`.
+    """Compact, rewrite the partitions whose files are too large or too many, and measure all.
 
-    A partition does not fit if it has a file over the limit, or more than one extra file for each
-    half of the limit that it holds. Other partitions stay untouched.
+    Other partitions stay untouched. For a limit that later writes obey too, configure the table.
     """
     if max_file_bytes < 1:
         raise ValueError(f"the file size limit must be positive, not {max_file_bytes}")
-    table.compact()
-    too_large = F.col("largest_file_bytes") > max_file_bytes
-    too_many = (F.col("file_count") - 1) * max_file_bytes > 2 * F.col("total_bytes")
-    fills = iter(_FILL_BY_PASS)
-    while True:
-        snapshot = table.snapshot()
-        sizes = storage.materialize(measure_files(snapshot), "file-sizes")
-        misfits = sizes.where(too_large | too_many)
-        if misfits.isEmpty():
-            return sizes
-        if (fill := next(fills, None)) is None:
-            raise ValueError(f"some rows do not fit into files of {max_file_bytes} bytes")
-        _rewrite(table, snapshot, misfits, fill * max_file_bytes)
 
+    def rewrite(snapshot: Snapshot, rows: DataFrame) -> Snapshot:
+        return table.snapshot(table.rewrite(snapshot.commit, rows))
 
-def _rewrite(table: KeyedTable, snapshot: Snapshot, misfits: DataFrame, file_bytes: float) -> None:
-    """Write each of the ``misfits`` as equal files of about ``file_bytes``, a task for each."""
-    layout = table.layout
-    files = F.ceil(F.col("total_bytes") / file_bytes).alias("files")
-    plan = misfits.select(*layout.partition_by, files)
-    planned = plan.agg(F.sum("files").alias("all"), F.max("files").alias("most")).first()
-    tasks = min(planned.all, max(planned.most, table.spark.sparkContext.defaultParallelism))
-    file_no = F.pmod(F.xxhash64(*layout.record_key, F.lit(snapshot.commit.commit_no)), "files")
-    task = F.pmod(F.hash(*layout.partition_by) + file_no, F.lit(tasks)).cast("int")
-    rows = snapshot.read_optimized().join(plan, list(layout.partition_by))
-    table.rewrite(snapshot.commit, rows.repartitionById(tasks, task))
+    fitted = fit_files(table.snapshot(table.compact()), max_file_bytes, rewrite)
+    return measure_files(fitted).drop("partition_folder")

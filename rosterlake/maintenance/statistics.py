@@ -1,11 +1,16 @@
 """Per-file column statistics, and searches that use them to leave files unread."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.session import shuffle_width
 from rosterlake.sources.outputs import replace_table
+from rosterlake.table.index import column_stats, scan_stats
+from rosterlake.table.keyed import KeyedTable
+from rosterlake.table.settings import TableSettings
 from rosterlake.table.snapshot import Snapshot
 
 INDEXED_COLUMNS = ("firstname", "email", "country", "state", "city")
@@ -18,18 +23,7 @@ def write_column_stats(
 
     ``file_key`` names the columns that say which file a row is in. One pass covers all columns.
     """
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count("*").alias("row_count"),
-        )
-        for name in columns
-    ]
-    files = rows.groupBy(*file_key).agg(F.array(*summaries).alias("summaries"))
-    return replace_table(files.select(*file_key, F.inline("summaries")), folder)
+    return replace_table(column_stats(rows, file_key, columns), folder)
 
 
 def files_in_range(stats: DataFrame, column: str, low: str, high: str) -> DataFrame:
@@ -49,11 +43,22 @@ def count_in_range(
 
 
 def index_base_files(snapshot: Snapshot, folder: str) -> DataFrame:
-    """Save the statistics of a stored table's base files, by ``folder`` and ``file_path``."""
-    levels = len(snapshot.layout.partition_by) + 1
-    below_data = F.substring_index("file_path", "/", -(levels + 1))
-    rows = snapshot.base_files().withColumn("folder", F.substring_index(below_data, "/", levels))
-    return write_column_stats(rows, ["folder", "file_path"], folder)
+    """Save the statistics of the base files of a table that does not keep any itself."""
+    entries = scan_stats(snapshot, snapshot.commit.newest_bases(), INDEXED_COLUMNS)
+    return replace_table(entries, folder)
+
+
+def copy_for_search(snapshot: Snapshot, column: str, folder: str) -> KeyedTable:
+    """Store the real-time view as an unpartitioned, indexed table in ranges of ``column``.
+
+    A table's own files follow the record key, so each spans nearly all values of other columns.
+    """
+    layout = replace(snapshot.layout, record_key=snapshot.layout.key, partition_by=())
+    copy = KeyedTable(snapshot.spark, folder, layout, TableSettings(indexed_columns=(column,)))
+    width = shuffle_width(snapshot.spark)
+    in_ranges = snapshot.realtime().repartitionByRange(width, column, *layout.key)
+    copy.rewrite(copy.journal.head(), in_ranges)
+    return copy
 
 
 def search_base(
@@ -61,19 +66,20 @@ def search_base(
 ) -> DataFrame:
     """The base rows with a value from ``low`` up to, not at, ``high``.
 
-    A folder is not opened if :func:`index_base_files` rules out all of its files. Folders written
-    since then are all read, so an outdated index costs time and never rows.
+    Only the files that ``stats`` allows are opened. Folders that it does not cover are read whole,
+    so an outdated index costs time and never rows.
     """
-    verdicts = (
-        stats.where(F.col("column_name") == column)
-        .groupBy("folder")
-        .agg(F.count_if(_overlaps(low, high)).alias("candidates"))
-    )
-    # At most one name per partition, which is what a commit file lists too.
-    ruled_out = {row.folder for row in verdicts.where(F.col("candidates") == 0).collect()}
-    folders = [name for write in snapshot.commit.newest_bases() for name in write.folders()]
-    rows = snapshot.scan_folders([name for name in folders if name not in ruled_out])
-    return rows.where(_in_range(column, low, high))
+    candidates = F.collect_list(F.when(_overlaps(low, high), F.col("file_name")))
+    # These are the files of the scan, whose list Spark keeps in the same place.
+    by_folder = stats.where(F.col("column_name") == column).groupBy("folder").agg(candidates)
+    allowed = dict(by_folder.collect())
+    paths = [
+        f"{folder}/{name}"
+        for write in snapshot.commit.newest_bases()
+        for folder in write.folders()
+        for name in allowed.get(folder, [""])
+    ]
+    return snapshot.scan_folders(paths).where(_in_range(column, low, high))
 
 
 def _overlaps(low: str, high: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterlake import storage
 from rosterlake.functions.records import is_json_value
-from rosterlake.sources.log import Log
+from rosterlake.sources.log import DEFAULT_TOPIC, Log
 from rosterlake.sources.outputs import replace_table
 
 logger = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def publish_lines(lines: DataFrame, log: Log, report_folder: str | None = None)
         .select("file_name", "line_no", F.col("line_text").cast("binary").alias("msg_value"))
     )
     messages_sent = log.append(sendable, order=("file_name", "line_no"))
-    logger.info("sent %d messages to topic %s", messages_sent, log.topic)
+    logger.info("sent %d messages to topic %s", messages_sent, log.topic or DEFAULT_TOPIC)
     if report_folder:
         logger.info("the stopped files and their bad lines are listed in %s", report_folder)
     return PublishReport(messages_sent, stops)

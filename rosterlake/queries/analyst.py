@@ -1,5 +1,6 @@
 """What an analyst does with the registered views."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from rosterlake.queries import relations as sql
 from rosterlake.queries.inputs import read_history, stored_history
 from rosterlake.queries.views import COUNTRY, STATE
 from rosterlake.reports.population import age_profile, place_rollup
+from rosterlake.storage import scratch_folder
 from rosterlake.table import catalog
+from rosterlake.table.metastore import publish_views
 
 AGE_DAY = date(2025, 3, 15)
 STATE_STATEMENT = f"SELECT * FROM users WHERE country = '{COUNTRY}' AND state = '{STATE}'"
@@ -20,6 +23,12 @@ BACKLOG_STATEMENT = """
                GROUP BY country, state) USING (country, state)
 """
 
+_PLACES_STATEMENT = """
+    SELECT :stage AS stage, '{view}' AS view_name, country, state, city, count(*) AS row_count,
+           count(email) AS with_email, max(ingestion_time) AS newest_ingestion
+    FROM {view} GROUP BY country, state, city
+"""
+
 
 def register_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table, register its views, find them in the catalog and count them by SQL.
@@ -40,6 +49,41 @@ VIEW_SIZES_SQL = " UNION ALL ".join(
 )
 
 
+def publish_metastore_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish permanent views, and count their places from another session around a compaction.
+
+    That session knows only the views' names, like any SQL client of the metastore. ``stage`` is
+    ``before`` or ``after`` the compaction. The views go to a database made for this run.
+    """
+    table, work = stored_history(spark, data_dir), scratch_folder(spark, "views")
+    database, client = f"rosterlake_{uuid.uuid4().hex}", spark.newSession()
+    statement = "UNION ALL".join(_PLACES_STATEMENT.format(view=name) for name in catalog.VIEW_NAMES)
+
+    def publish_and_ask(stage: str) -> str:
+        publish_views(table, database)
+        client.sql(statement, {"stage": stage}).write.parquet(f"{work}/{stage}")
+        return f"{work}/{stage}"
+
+    spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": f"{work}/database"})
+    try:
+        client.catalog.setCurrentDatabase(database)
+        before = publish_and_ask("before")
+        table.compact()
+        return spark.read.parquet(before, publish_and_ask("after"))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+PUBLISHED_PLACES_SQL = " UNION ALL ".join(
+    f"""SELECT '{stage}' AS stage, '{name}' AS view_name, {sql.PLACE_LIST}, count(*) AS row_count,
+               count(email) AS with_email, max(ingestion_time) AS newest_ingestion
+        FROM {sql.COMPACTED if (stage, name) == ("before", "users_ro") else sql.CURRENT}
+        GROUP BY {sql.PLACE_LIST}"""
+    for stage in ("before", "after")
+    for name in catalog.VIEW_NAMES
+)
+
+
 def explain_partition_pruning(
     spark: SparkSession, data_dir: str, statement: str = STATE_STATEMENT
 ) -> DataFrame:

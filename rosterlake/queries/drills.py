@@ -3,13 +3,14 @@
 Run them on a new cluster or file system before trusting it with the real table.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.maintenance.compaction import IN_PROPORTION
+from rosterlake.maintenance.compaction import SPARINGLY
 from rosterlake.queries import relations as sql
 from rosterlake.queries.ingest import (
     SECOND_DAY,
@@ -19,11 +20,14 @@ from rosterlake.queries.ingest import (
     daily_batches,
 )
 from rosterlake.reports.batches import batch_outcomes
-from rosterlake.sources.datasets import read_dataset, stream_dataset
-from rosterlake.storage import scratch_folder
+from rosterlake.sources.datasets import dataset_path, read_dataset, stream_dataset
+from rosterlake.sources.log import FolderLog
+from rosterlake.storage import materialize, scratch_folder
 from rosterlake.streaming.ingest import catch_up, start_ingest
+from rosterlake.streaming.offsets import replay_skipped
 from rosterlake.streaming.replay import replay
 from rosterlake.table.journal import Commit, Journal
+from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.users import users_table
 
 FAULTY_BATCH = 1
@@ -45,6 +49,34 @@ class _FaultyJournal(Journal):
         return super().append(commit)
 
 
+def _ingest_past_a_failure(
+    spark: SparkSession, batches: Sequence[DataFrame]
+) -> tuple[FolderLog, KeyedTable]:
+    """Stream the batches under the skip policy while one of them fails."""
+    work = scratch_folder(spark, "drill")
+    table = users_table(spark, f"{work}/users")
+    table.journal = _FaultyJournal(spark, table.journal.folder)
+    ingest = partial(
+        start_ingest,
+        table=table,
+        checkpoint=f"{work}/checkpoint",
+        on_failure="skip",
+        upkeep=SPARINGLY,
+    )
+    replay(batches, f"{work}/log", ingest)
+    return FolderLog(spark, f"{work}/log"), users_table(spark, table.folder)
+
+
+def _batches_by_offset(log: FolderLog) -> list[DataFrame]:
+    """The log as a consumer meets it that polls each midnight: late messages come a batch later."""
+    batches, rest = [], log.read()
+    for midnight in (SECOND_DAY, THIRD_DAY):
+        marked = rest.join(materialize(log.start_offsets(midnight), "cuts"), "log_partition")
+        batches.append(marked.where("log_offset < start_offset").drop("start_offset"))
+        rest = marked.where("log_offset >= start_offset").drop("start_offset")
+    return [*batches, rest]
+
+
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash after the second day's commit, restart on the same checkpoint and finish the log.
 
@@ -53,7 +85,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = scratch_folder(spark, "drill")
     days = daily_batches(read_dataset(spark, data_dir, "user_log"))
-    ingest = partial(start_ingest, checkpoint=f"{work}/checkpoint", upkeep=IN_PROPORTION)
+    ingest = partial(start_ingest, checkpoint=f"{work}/checkpoint", upkeep=SPARINGLY)
     doomed = partial(
         ingest, table=users_table(spark, f"{work}/users"), on_commit=_crash_after_faulty_batch
     )
@@ -81,17 +113,8 @@ def ingest_skip_failed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     The stream must go on to the third day. The failed batch is recorded with its error, and adds
     neither to the ``running_total`` nor to ``table_rows``, the table's size after each batch.
     """
-    work = scratch_folder(spark, "drill")
-    table = users_table(spark, f"{work}/users")
-    table.journal = _FaultyJournal(spark, table.journal.folder)
-    ingest = partial(
-        start_ingest,
-        table=table,
-        checkpoint=f"{work}/checkpoint",
-        on_failure="skip",
-        upkeep=IN_PROPORTION,
-    )
-    replay(daily_batches(read_dataset(spark, data_dir, "user_log")), f"{work}/log", ingest)
+    days = daily_batches(read_dataset(spark, data_dir, "user_log"))
+    _, table = _ingest_past_a_failure(spark, days)
     return batch_outcomes(table)
 
 
@@ -109,6 +132,38 @@ BATCH_OUTCOMES_SQL = f"""
 """
 
 
+def replay_skipped_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip the second day's batch, finish the log, and then replay that batch twice.
+
+    The table must end up as if nothing had failed. Each row tells which message won its key and in
+    which batch. ``replayed_messages`` and ``total_messages`` must count every message once.
+    """
+    days = _batches_by_offset(FolderLog(spark, dataset_path(data_dir, "user_log")))
+    log, table = _ingest_past_a_failure(spark, days)
+    replays = replay_skipped(log, table) + replay_skipped(log, table)
+    snapshot = table.snapshot()
+    batches = table.journal.history().select("commit_no", F.col("batch_no").cast("int"))
+    totals = {
+        "replayed_messages": F.lit(sum(commit.rows_in for commit in replays)).cast("long"),
+        "total_messages": F.lit(snapshot.commit.running_total).cast("long"),
+    }
+    users = snapshot.realtime().join(batches, "commit_no")
+    return users.select(*WINNER_COLUMNS, "batch_no").withColumns(totals)
+
+
+USERS_AFTER_REPLAY_SQL = f"""
+    WITH batched AS (
+        SELECT log_partition, log_offset,
+               (max(log_time) OVER so_far >= TIMESTAMPTZ '{SECOND_DAY}')::INT
+               + (max(log_time) OVER so_far >= TIMESTAMPTZ '{THIRD_DAY}')::INT AS batch_no
+        FROM user_log WINDOW so_far AS (PARTITION BY log_partition ORDER BY log_offset))
+    SELECT {WINNER_LIST}, batch_no,
+           (SELECT count(*) FROM batched WHERE batch_no = {FAULTY_BATCH}) AS replayed_messages,
+           (SELECT count(*) FROM user_log) AS total_messages
+    FROM {sql.LAST_MESSAGES} JOIN batched USING (log_partition, log_offset)
+"""
+
+
 def ingest_after_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest two days, then start over on a new checkpoint from the second, into one table.
 

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import periods
-from rosterlake.maintenance.compaction import IN_PROPORTION
+from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT, SPARINGLY
 from rosterlake.operators.ranges import range_number
 from rosterlake.queries import relations as sql
 from rosterlake.schemas import USER_FIELDS, USER_KEY
 from rosterlake.sources.datasets import dataset_path, read_dataset, stream_dataset
 from rosterlake.sources.log import FolderLog
-from rosterlake.storage import scratch_folder
+from rosterlake.storage import materialize, scratch_folder
 from rosterlake.streaming.ingest import catch_up, start_ingest, start_upserts
+from rosterlake.streaming.offsets import consumer_lag
 from rosterlake.streaming.replay import replay
 from rosterlake.table.loads import import_versions
+from rosterlake.table.settings import GROWING_BUCKETS
 from rosterlake.table.users import as_view, users_table
 
 SECOND_DAY = datetime(2025, 3, 14, tzinfo=timezone.utc)
@@ -71,6 +73,37 @@ USERS_AFTER_LATE_START_SQL = f"""
 """
 
 
+def measure_consumer_lag(
+    spark: SparkSession, data_dir: str, stopped_at: datetime = THIRD_DAY
+) -> DataFrame:
+    """Ingest the log as it was at ``stopped_at``, then tell how far behind that leaves the table.
+
+    In each log partition the consumer stops before the first message sent at or after that time.
+    Its position is then taken from the offsets in the table's commits, not from its checkpoint.
+    """
+    work = scratch_folder(spark, "ingest")
+    table, checkpoint = users_table(spark, f"{work}/users"), f"{work}/checkpoint"
+    log = FolderLog(spark, dataset_path(data_dir, "user_log"))
+    stops = materialize(log.start_offsets(stopped_at), "stops")
+    seen = log.stream(checkpoint).join(stops, "log_partition").where("log_offset < start_offset")
+    catch_up(seen, table, checkpoint)
+    return consumer_lag(log, users_table(spark, table.folder))
+
+
+CONSUMER_LAG_SQL = f"""
+    WITH marked AS (
+        SELECT *, max(log_time) OVER (PARTITION BY log_partition ORDER BY log_offset)
+                  >= TIMESTAMPTZ '{THIRD_DAY}' AS is_pending
+        FROM user_log)
+    SELECT log_partition, max(log_offset) FILTER (NOT is_pending) AS committed_offset,
+           max(log_offset) AS end_offset, count(*) FILTER (NOT is_pending) AS committed_messages,
+           count(*) FILTER (is_pending) AS pending_messages,
+           coalesce(sum(octet_length(msg_value)) FILTER (is_pending), 0)::BIGINT AS pending_bytes,
+           min(log_time) FILTER (is_pending) AS oldest_pending
+    FROM marked GROUP BY log_partition
+"""
+
+
 def ingest_with_inline_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log day by day, compacting after every second commit, and return both views.
 
@@ -78,8 +111,8 @@ def ingest_with_inline_compaction(spark: SparkSession, data_dir: str) -> DataFra
     those up to the last compaction. A day without a storable record does not count as a commit.
     """
     work = scratch_folder(spark, "ingest")
-    table = users_table(spark, f"{work}/users")
-    ingest = partial(start_ingest, table=table, checkpoint=f"{work}/checkpoint")
+    table, checkpoint = users_table(spark, f"{work}/users"), f"{work}/checkpoint"
+    ingest = partial(start_ingest, table=table, checkpoint=checkpoint, upkeep=EVERY_SECOND_COMMIT)
     replay(daily_batches(read_dataset(spark, data_dir, "user_log")), f"{work}/log", ingest)
     snapshot = table.snapshot()
     realtime = snapshot.realtime().withColumn("view_name", F.lit("users_rt"))
@@ -107,13 +140,13 @@ def ingest_with_global_key(spark: SparkSession, data_dir: str) -> DataFrame:
     The result tells which message won each id, and where that user now lives.
     """
     work = scratch_folder(spark, "ingest")
-    table = users_table(spark, f"{work}/users")
+    table = users_table(spark, f"{work}/users", GROWING_BUCKETS)
     ingest = partial(
         start_ingest,
         table=table,
         checkpoint=f"{work}/checkpoint",
         global_key=True,
-        upkeep=IN_PROPORTION,
+        upkeep=SPARINGLY,
     )
     replay(daily_batches(read_dataset(spark, data_dir, "user_log")), f"{work}/log", ingest)
     return table.snapshot().realtime().select(*WINNER_COLUMNS)
@@ -137,7 +170,7 @@ def stream_upsert_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_no = range_number(updates, ["update_id"], UPDATE_BATCHES)
     batches = [updates.where(batch_no == number) for number in range(UPDATE_BATCHES)]
     checkpoint = f"{work}/checkpoint"
-    upserts = partial(start_upserts, table=table, checkpoint=checkpoint, upkeep=IN_PROPORTION)
+    upserts = partial(start_upserts, table=table, checkpoint=checkpoint, upkeep=SPARINGLY)
     replay(batches, f"{work}/updates", upserts)
     return table.snapshot().realtime().select(*USER_KEY, "email", "ingestion_time", "update_id")
 

@@ -6,6 +6,7 @@ from rosterlake.sources.datasets import read_dataset
 from rosterlake.storage import scratch_folder
 from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.loads import import_history, import_versions
+from rosterlake.table.settings import TableSettings
 from rosterlake.table.users import users_table
 
 
@@ -15,15 +16,22 @@ def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return versions, read_dataset(spark, data_dir, "table_commits")
 
 
-def stored_users(spark: SparkSession, data_dir: str, global_key: bool = False) -> KeyedTable:
+def stored_users(
+    spark: SparkSession,
+    data_dir: str,
+    global_key: bool = False,
+    settings: TableSettings = TableSettings(),
+) -> KeyedTable:
     """A new users table whose base holds the current versions."""
-    table = users_table(spark, scratch_folder(spark, "users"))
+    table = users_table(spark, scratch_folder(spark, "users"), settings)
     import_versions(table, read_dataset(spark, data_dir, "user_versions"), global_key=global_key)
     return table
 
 
-def stored_history(spark: SparkSession, data_dir: str) -> KeyedTable:
+def stored_history(
+    spark: SparkSession, data_dir: str, settings: TableSettings = TableSettings()
+) -> KeyedTable:
     """A new users table with the compacted versions as its base and the others pending."""
-    table = users_table(spark, scratch_folder(spark, "users"))
+    table = users_table(spark, scratch_folder(spark, "users"), settings)
     import_history(table, *read_history(spark, data_dir))
     return table

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.maintenance import listing
 from rosterlake.maintenance.cleaning import KEEP_VERSIONS
-from rosterlake.maintenance.sizing import MAX_FILE_BYTES
 from rosterlake.queries import relations as sql
 from rosterlake.sources.datasets import read_dataset
 from rosterlake.storage import scratch_folder
 from rosterlake.table.catalog import sync_partitions
+from rosterlake.table.settings import MAX_FILE_BYTES
 
 
 def _listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import periods
 from rosterlake.maintenance import cleaning, clustering, statistics
-from rosterlake.maintenance.buckets import BUCKETS, BucketedUsers
+from rosterlake.maintenance.buckets import BucketedUsers
 from rosterlake.maintenance.compaction import compact_with_report
 from rosterlake.maintenance.key_filters import probe_filters, write_filters
-from rosterlake.maintenance.sizing import MAX_FILE_BYTES, resize_files
+from rosterlake.maintenance.sizing import resize_files
 from rosterlake.queries import relations as sql
 from rosterlake.queries.inputs import stored_history, stored_users
 from rosterlake.schemas import PLACE, USER_KEY
 from rosterlake.sources.datasets import read_dataset
 from rosterlake.storage import materialized, scratch_folder
+from rosterlake.table.index import saved_stats
+from rosterlake.table.loads import upsert_updates
+from rosterlake.table.settings import BUCKETS, MAX_FILE_BYTES, TableSettings
 from rosterlake.table.users import as_table_rows, users_table
 from rosterlake.table.versions import current_rows
 
@@ -117,6 +120,25 @@ def bucket_user_table(spark: SparkSession, data_dir: str, buckets: int = BUCKETS
     return bucketed.read().select(*USER_KEY, "version_id", "bucket_no")
 
 
+def maintain_bucketed_table(
+    spark: SparkSession, data_dir: str, buckets: int = BUCKETS, max_file_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
+    """Load, upsert and compact a table that keeps to its buckets and its file size limit.
+
+    Each row comes with its bucket and its file. A compaction costs only the buckets that received
+    rows: those are ``rewritten``, and all others keep the files of the load.
+    """
+    settings = TableSettings(buckets=buckets, max_file_bytes=max_file_bytes)
+    table = stored_users(spark, data_dir, settings=settings)
+    loaded = table.journal.head().write
+    upsert_updates(table, read_dataset(spark, data_dir, "user_updates"))
+    users = table.snapshot(table.compact()).base_files()
+    rewritten = (~F.col("write").eqNullSafe(loaded)).alias("rewritten")
+    return users.select(
+        *USER_KEY, "email", "ingestion_time", "bucket_no", "file_path", "file_bytes", rewritten
+    )
+
+
 def zorder_rewrite(spark: SparkSession, data_dir: str, columns: Sequence[str] = PLACE) -> DataFrame:
     """Store the current users in Z-order of ``columns``, so that a filter on any skips files.
 
@@ -168,6 +190,48 @@ COLUMN_STATS_SQL = " UNION ALL ".join(
 )
 
 
+def keep_column_stats_on_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, upsert and compact a table that indexes its own files, and sum up the saved index.
+
+    Each write saves the statistics of its new files with its commit, so the index is never behind.
+    There is a row per write, partition and indexed column, and no data file is read for it.
+    """
+    settings = TableSettings(indexed_columns=statistics.INDEXED_COLUMNS)
+    table = stored_history(spark, data_dir, settings)
+    changes = table.journal.head().changes
+    compacted = table.snapshot(table.compact())
+    kinds = table.journal.history().select("write", F.col("commit_kind").alias("write_name"))
+    return (
+        saved_stats(compacted, compacted.commit.bases + changes)
+        .join(kinds.replace("delta", "upsert", "write_name"), "write")
+        .groupBy("write_name", *PLACE, "column_name")
+        .agg(
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.sum("null_count").alias("null_count"),
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("file_count"),
+        )
+    )
+
+
+# All of the result but the number of files, which is up to Spark.
+WRITTEN_RANGES_SQL = f"""
+    WITH upserted AS {sql.PENDING},
+    written AS (
+        SELECT 'load' AS write_name, * FROM {sql.COMPACTED}
+        UNION ALL SELECT 'upsert', * FROM upserted
+        UNION ALL SELECT 'compaction', *
+                  FROM {sql.CURRENT} SEMI JOIN upserted USING ({sql.PLACE_LIST}))
+""" + " UNION ALL ".join(
+    f"""SELECT write_name, {sql.PLACE_LIST}, '{name}' AS column_name, min({name}) AS min_value,
+               max({name}) AS max_value, count(*) - count({name}) AS null_count,
+               count(*) AS row_count
+        FROM written GROUP BY ALL"""
+    for name in statistics.INDEXED_COLUMNS
+)
+
+
 def skip_files_by_stats(
     spark: SparkSession, data_dir: str, low: str = FROM_NAME, high: str = TO_NAME
 ) -> DataFrame:
@@ -195,14 +259,14 @@ FILES_TO_SEARCH_SQL = f"""
 def search_users_by_name(
     spark: SparkSession, data_dir: str, low: str = FROM_NAME, high: str = TO_NAME
 ) -> DataFrame:
-    """Store and index the current users, then search them for a range of first names.
+    """Copy the current users into indexed files by first name, and search a range of names.
 
     The range runs from ``low`` up to, but not including, ``high``. Only those Parquet files are
     opened that the saved statistics do not rule out.
     """
-    snapshot = stored_users(spark, data_dir).snapshot()
-    stats = statistics.index_base_files(snapshot, scratch_folder(spark, "stats"))
-    found = statistics.search_base(snapshot, stats, "firstname", low, high)
+    users = stored_users(spark, data_dir).snapshot()
+    copy = statistics.copy_for_search(users, "firstname", scratch_folder(spark, "names")).snapshot()
+    found = statistics.search_base(copy, saved_stats(copy), "firstname", low, high)
     return found.select(*USER_KEY, "firstname", "lastname", "email")
 
 

@@ -76,6 +76,7 @@ IS_COMPACTED = """coalesce(commit_id < (
     WHERE commit_kind = 'compaction' AND outcome = 'completed'), false)"""
 CURRENT = winners("user_versions", KEY, "ingestion_time, version_id")
 COMPACTED = winners(f"user_versions WHERE {IS_COMPACTED}", KEY, "ingestion_time, version_id")
+PENDING = winners(f"user_versions WHERE NOT {IS_COMPACTED}", KEY, "ingestion_time, version_id")
 LATEST_PER_ID = winners("user_versions", "id", "ingestion_time, version_id")
 
 COMMITTED_FILES = """(SELECT * FROM table_files

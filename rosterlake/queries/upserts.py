@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.places import partition_path
+from rosterlake.maintenance.cleaning import stored_rows
+from rosterlake.maintenance.erasure import erase_ids
 from rosterlake.maintenance.repair import remove_moved_rows, repair_states
 from rosterlake.queries import relations as sql
 from rosterlake.queries.inputs import stored_users
 from rosterlake.schemas import PLACE, USER_FIELDS
 from rosterlake.sources.datasets import read_dataset
+from rosterlake.storage import scratch_folder
 from rosterlake.table import loads
+from rosterlake.table.keyed import KeyedTable
+from rosterlake.table.users import ARCHIVE_LAYOUT
 
 
 def backfill_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +151,21 @@ REPAIRED_STATES_SQL = f"""
                              = (lost.country, new_state, lost.city, lost.id)
     WHERE lost.state = 'unknown'
 """
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version, erase the ids of the incoming batch, and list what the files still hold.
+
+    A request to be forgotten covers old versions and earlier places too. The result is read from
+    all data files on storage, whether a commit names them or not, so nothing is merely hidden.
+    """
+    archive = KeyedTable(spark, scratch_folder(spark, "archive"), ARCHIVE_LAYOUT)
+    archive.load(read_dataset(spark, data_dir, "user_versions"))
+    erase_ids(archive, read_dataset(spark, data_dir, "user_updates"))
+    return stored_rows(archive).select("version_id", *USER_FIELDS, "ingestion_time")
+
+
+REMAINING_VERSIONS_SQL = f"""
+    SELECT version_id, {sql.FIELDS}, ingestion_time
+    FROM user_versions ANTI JOIN user_updates USING (id)
+"""

@@ -1,27 +1,36 @@
 """Reading users from the real-time and the read-optimized view."""
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.places import lies_in
+from rosterlake.functions.places import lies_in, lies_on
 from rosterlake.operators.latest import newest
 from rosterlake.queries import relations as sql
 from rosterlake.queries.inputs import read_history
 from rosterlake.reports.population import find_users, previews
 from rosterlake.schemas import PLACE, USER_FIELDS, USER_KEY, VERSION_ORDER
-from rosterlake.sources.datasets import read_dataset
+from rosterlake.sources.datasets import read_by_name, read_dataset
 from rosterlake.storage import scratch_folder
 from rosterlake.table.exports import export_partition
 from rosterlake.table.loads import import_versions
-from rosterlake.table.users import as_view, users_table
-from rosterlake.table.versions import compacted_rows, current_rows, is_compacted
+from rosterlake.table.mirror import MIRROR_SCHEMA, refresh_mirror
+from rosterlake.table.users import as_table_rows, as_view, users_table
+from rosterlake.table.versions import (
+    compacted_rows,
+    completed,
+    current_rows,
+    is_compacted,
+    last_compaction,
+)
 
 COUNTRY, STATE, CITY = "Velmora", "Tamberel", "Korvassa"
 ASKED_PATHS = (f"{COUNTRY}/{STATE}/{CITY}", f"country={COUNTRY}/state={STATE}/city={CITY}")
 PREVIEW_ROWS = 10
 RECENT_ROWS = 5
+FIRST_MIRRORED = datetime(2025, 3, 12, tzinfo=timezone.utc)
 
 _IN_STATE = f"country = '{COUNTRY}' AND state = '{STATE}'"
 _IN_CITY = f"{_IN_STATE} AND city = '{CITY}'"
@@ -71,13 +80,15 @@ def preview_users(
     This is a first look at the data, so the choice of rows is left to Spark. ``preview`` is
     ``all``, ``state`` or ``city``, and ``row_no`` numbers the rows of each.
     """
-    users = _read_optimized(spark, data_dir).select(*USER_KEY, "firstname", "email")
+    versions, commits = read_history(spark, data_dir)
+    compacted = versions.where(F.col("commit_id") < last_compaction(commits).first()[0])
     selections = {
         "all": F.lit(True),
         "state": lies_in(country, state),
         "city": lies_in(country, state, city),
     }
-    return previews(users, selections, PREVIEW_ROWS)
+    shown = previews(compacted, selections, PREVIEW_ROWS)
+    return shown.select("preview", "row_no", *USER_KEY, "firstname", "email")
 
 
 def state_users(
@@ -107,7 +118,7 @@ def partition_path_filter(
     rows come from the read-optimized view.
     """
     path = F.col("partition_path")
-    found = as_view(_read_optimized(spark, data_dir)).where(path.isin(*paths))
+    found = as_view(_read_optimized(spark, data_dir)).where(lies_on(paths))
     return found.select(path.alias("asked_path"), "id", "firstname", "email", "state", "city")
 
 
@@ -186,3 +197,32 @@ def export_partition_snapshot(
 
 
 PARTITION_SNAPSHOT_SQL = f"SELECT {sql.FIELDS}, ingestion_time FROM {sql.CURRENT} WHERE {_IN_CITY}"
+
+
+def mirror_table_as_plain_files(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_MIRRORED
+) -> DataFrame:
+    """Mirror the table as it was at ``first_run``, commit the rest, refresh, and read the mirror.
+
+    The mirror is for tools that know Parquet and nothing of this table. It is read here as they
+    would read it. ``run_no`` is 2 in the partitions that received rows, and 1 in those left alone.
+    """
+    versions, commits = read_history(spark, data_dir)
+    early = completed(commits).where(F.col("finished_at") <= F.lit(first_run))
+    work = scratch_folder(spark, "mirror")
+    table, mirror = users_table(spark, f"{work}/users"), f"{work}/mirror"
+    import_versions(table, versions.join(early, "commit_id", "left_semi"))
+    refresh_mirror(table, mirror)
+    table.upsert(as_table_rows(versions.join(early, "commit_id", "left_anti")))
+    refresh_mirror(users_table(spark, table.folder), mirror)
+    return read_by_name(spark, MIRROR_SCHEMA, mirror)
+
+
+MIRRORED_USERS_SQL = f"""
+    WITH early AS (SELECT commit_id FROM table_commits
+                   WHERE outcome = 'completed' AND finished_at <= TIMESTAMPTZ '{FIRST_MIRRORED}'),
+    runs AS (SELECT {sql.PLACE_LIST}, max(if(commit_id IN (FROM early), 1, 2)) AS run_no
+             FROM user_versions GROUP BY {sql.PLACE_LIST})
+    SELECT {sql.FIELDS}, ingestion_time, run_no
+    FROM {sql.CURRENT} JOIN runs USING ({sql.PLACE_LIST})
+"""

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from rosterlake import storage
 from rosterlake.functions.dates import completed_years, strict_date, utc_date
+from rosterlake.operators.latest import latest
 from rosterlake.operators.narrowing import narrow_to
-from rosterlake.schemas import PLACE, USER_KEY
+from rosterlake.schemas import PLACE, USER_KEY, VERSION_ORDER
 from rosterlake.sources.outputs import replace_table
 from rosterlake.table.versions import current_rows
 
 EARLIEST_BIRTH = date(1900, 1, 1)
 UNKNOWN_AGE = -1
 
+_ROWS_PER_LOOK = 200
 # A sketch keeps at most 2**14 hashes, 128 KiB, for a standard error of 0.8%.
 _SKETCH_SIZE_BITS = 14
 
@@ -52,14 +54,18 @@ def find_users(versions: DataFrame, wanted: DataFrame) -> DataFrame:
     return current_rows(narrow_to(versions, ids, ["id"])).join(ids.distinct(), "id")
 
 
-def previews(users: DataFrame, selections: Mapping[str, Column], rows_each: int) -> DataFrame:
-    """Any ``rows_each`` rows for each named condition, with ``preview`` and ``row_no``."""
-    shown = [
-        users.where(condition).limit(rows_each).withColumn("preview", F.lit(name))
-        for name, condition in selections.items()
-    ]
+def previews(versions: DataFrame, selections: Mapping[str, Column], rows_each: int) -> DataFrame:
+    """Any ``rows_each`` current rows for each named condition on the key, by ``preview``.
+
+    The keys are picked first, from the first rows found, and only their versions are merged.
+    """
+    picked = {name: _some_keys(versions.where(selections[name]), rows_each) for name in selections}
+    ids = sorted({user_id for keys in picked.values() for user_id in keys.values()})
+    shown_in = F.array(*(F.when(_key_text().isin(*keys), name) for name, keys in picked.items()))
+    shown = versions.where(F.col("id").isin(ids))
+    shown = shown.withColumn("preview", F.explode(F.array_compact(shown_in)))
     row_no = F.row_number().over(Window.partitionBy("preview").orderBy(*USER_KEY))
-    return reduce(DataFrame.union, shown).select("preview", row_no.alias("row_no"), *users.columns)
+    return latest(shown, ["preview", *USER_KEY], VERSION_ORDER).withColumn("row_no", row_no)
 
 
 def place_rollup(spark: SparkSession) -> DataFrame:
@@ -136,3 +142,18 @@ def estimate_users(sketches: DataFrame) -> DataFrame:
         F.theta_sketch_estimate("sketch").alias("daily_users"),
         F.theta_sketch_estimate(to_date).alias("users_to_date"),
     )
+
+
+def _key_text() -> Column:
+    return F.to_json(F.array(*USER_KEY))
+
+
+def _some_keys(versions: DataFrame, count: int) -> dict[str, str]:
+    """Up to ``count`` different keys with their ids. Each look ends at the first rows it finds."""
+    found = {}
+    while len(found) < count:
+        unseen = versions.where(~_key_text().isin(*found)).select(_key_text(), "id")
+        found.update(rows := unseen.take(_ROWS_PER_LOOK))
+        if len(rows) < _ROWS_PER_LOOK:
+            break
+    return dict(list(found.items())[:count])

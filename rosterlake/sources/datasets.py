@@ -1,7 +1,11 @@
 """The datasets that the ready-made queries read, each under its declared schema."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from rosterlake import schemas, storage
 
@@ -18,6 +22,8 @@ DATASETS = {
 
 # A stream with a backlog takes this much Parquet per core into one micro-batch.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
+# By default Spark silently skips a new file whose time is over a week behind the newest one's.
+_ANY_AGE = "365000d"
 
 
 def read_by_name(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
@@ -28,14 +34,31 @@ def read_by_name(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*paths)
 
 
+def local_table(spark: SparkSession, schema: StructType, rows: Iterable[Iterable]) -> DataFrame:
+    """A few rows of text and numbers that are in memory already, as a constant of the plan."""
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    parsed = F.from_json(F.lit(text), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def stream_files(
-    spark: SparkSession, schema: StructType, path: str, whole_backlog: bool = False
+    spark: SparkSession,
+    schema: StructType,
+    path: str,
+    *,
+    whole_backlog: bool = False,
+    tolerate_loss: bool = False,
 ) -> DataFrame:
-    """Stream a Parquet file, or all files that are or will be anywhere below a folder.
+    """Stream a Parquet file, or all files that are or will be below a folder, however old.
 
     A backlog is taken in batches that suit the cluster's size, or at once with ``whole_backlog``.
+    A file that vanishes before it is read fails the stream, unless it is to ``tolerate_loss``.
     """
-    options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+    options = {
+        "recursiveFileLookup": True,
+        "ignoreMissingFiles": tolerate_loss,
+        "maxFileAge": _ANY_AGE,
+    }
     if not whole_backlog:
         cores = spark.sparkContext.defaultParallelism
         options["maxBytesPerTrigger"] = _BATCH_BYTES_PER_CORE * cores
@@ -44,11 +67,7 @@ def stream_files(
 
 def append_segment(rows: DataFrame, folder: str) -> None:
     """Add ``rows`` to a streamed folder, so that its readers see all of them or none."""
-    # Readers skip names that begin with an underscore.
-    draft = storage.new_folder(folder, "_segment")
-    rows.write.parquet(draft)
-    parent, _, name = draft.rpartition("/")
-    storage.rename(rows.sparkSession, draft, f"{parent}/{name.lstrip('_')}")
+    storage.create_table(rows, storage.new_folder(folder, "segment"))
 
 
 def dataset_path(data_dir: str, name: str) -> str:

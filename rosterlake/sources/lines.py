@@ -15,7 +15,7 @@ from rosterlake.functions.records import (
     with_record,
 )
 from rosterlake.schemas import USER_FIELDS
-from rosterlake.sources.outputs import current_edition, replace_output
+from rosterlake.sources.outputs import replace_output
 
 LINE_KINDS = ("blank", "malformed", "not_object", "without_id", "good")
 
@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is read in many splits. Each split numbers its own lines, and the line counts of
     the file's earlier splits are added, so the text is never sorted or gathered by file.
     """
-    lines = spark.read.text(current_edition(spark, path)).select(
+    lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
@@ -68,7 +68,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_records(users: DataFrame, folder: str, records_per_file: int = 0) -> str:
-    """Replace the content of ``folder`` by one JSON line per user; return the new files' path.
+    """Replace the content of ``folder`` by one JSON line per user; return that path.
 
     ``records_per_file`` starts a new file after that many records; 0 means one file per task.
     """
@@ -78,6 +78,6 @@ def write_records(users: DataFrame, folder: str, records_per_file: int = 0) -> s
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The user fields of each line in ``folder``, and ``name_count``, its number of names."""
-    lines = spark.read.text(current_edition(spark, folder))
+    lines = spark.read.text(folder)
     name_count = F.size(F.json_object_keys("value")).alias("name_count")
     return with_record(lines, F.col("value")).select(*USER_FIELDS, name_count)

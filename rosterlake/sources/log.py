@@ -12,7 +12,6 @@ from rosterlake import storage
 from rosterlake.schemas import LOG_SCHEMA
 from rosterlake.session import shuffle_width
 from rosterlake.sources.datasets import append_segment, stream_files
-from rosterlake.sources.outputs import current_edition, read_output, replace_table
 
 Start = Literal["earliest", "latest"] | datetime
 
@@ -27,16 +26,20 @@ _POSITION_MASK = 2**33 - 1
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A log on the shared file system. One producer may append to it at a time."""
+    """A log on the shared file system. One producer may append to it at a time.
+
+    A folder can hold several topics, each with offsets of its own. Without a ``topic``, all are
+    read and the default one is written.
+    """
 
     spark: SparkSession
     path: str
-    topic: str = DEFAULT_TOPIC
+    topic: str | None = None
 
     def read(self) -> DataFrame:
         """The messages that are in the log now."""
         reader = self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path)
+        return self._in_topic(reader.parquet(self.path))
 
     def stream(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
         """The log as a stream, for the consumer that owns ``checkpoint``.
@@ -46,14 +49,13 @@ class FolderLog:
         time on, or at its end if there is none. Missing offsets and files are passed over.
         """
         storage.make_folder(self.spark, self.path)
-        messages = stream_files(self.spark, LOG_SCHEMA, self.path)
-        saved = f"{checkpoint}/start-offsets"
-        if current_edition(self.spark, saved) != saved:
-            starts = read_output(self.spark, saved)
-        elif start == "earliest" or storage.exists(self.spark, f"{checkpoint}/metadata"):
-            return messages
-        else:
-            starts = replace_table(self._start_offsets(start), saved)
+        segments = stream_files(self.spark, LOG_SCHEMA, self.path, tolerate_loss=True)
+        messages, saved = self._in_topic(segments), f"{checkpoint}/start-offsets"
+        if not storage.exists(self.spark, saved):
+            if start == "earliest" or storage.exists(self.spark, f"{checkpoint}/metadata"):
+                return messages
+            storage.create_table(self.start_offsets(start), saved)
+        starts = self.spark.read.parquet(saved)
         reached = F.col("start_offset").isNull() | (F.col("log_offset") >= F.col("start_offset"))
         return messages.join(starts, "log_partition", "left").where(reached).drop("start_offset")
 
@@ -73,7 +75,7 @@ class FolderLog:
             .select(
                 (first_offset + position).alias("log_offset"),
                 F.spark_partition_id().cast("long").alias("log_partition"),
-                F.lit(self.topic).alias("topic"),
+                F.lit(self.topic or DEFAULT_TOPIC).alias("topic"),
                 F.lit(None).cast("binary").alias("msg_key"),
                 "msg_value",
                 F.current_timestamp().alias("log_time"),
@@ -84,7 +86,8 @@ class FolderLog:
         append_segment(messages, self.path)
         return sent.get["messages"]
 
-    def _start_offsets(self, start: Start) -> DataFrame:
+    def start_offsets(self, start: Start) -> DataFrame:
+        """The ``start_offset`` in each ``log_partition`` of a consumer that joins at ``start``."""
         offset = F.max("log_offset") + 1
         if isinstance(start, datetime):
             in_time = F.when(F.col("log_time") >= F.lit(start), F.col("log_offset"))
@@ -93,11 +96,14 @@ class FolderLog:
             raise ValueError(f"start must be 'earliest', 'latest' or a time, not {start!r}")
         return self.read().groupBy("log_partition").agg(offset.alias("start_offset"))
 
+    def _in_topic(self, messages: DataFrame) -> DataFrame:
+        return messages if self.topic is None else messages.where(F.col("topic") == self.topic)
+
     def _next_offsets(self, partitions: int) -> list[int]:
         ends = {}
         if storage.exists(self.spark, self.path):
             written_to = F.col("log_partition").between(0, partitions - 1)
-            ends = dict(self._start_offsets("latest").where(written_to).collect())
+            ends = dict(self.start_offsets("latest").where(written_to).collect())
         return [ends.get(partition, 0) for partition in range(partitions)]
 
 
@@ -169,8 +175,8 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def open_log(spark: SparkSession, address: str, topic: str = DEFAULT_TOPIC) -> Log:
+def open_log(spark: SparkSession, address: str, topic: str | None = None) -> Log:
     """The log at ``kafka://host:port[,host:port]``, or else in the folder ``address``."""
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaLog(spark, address.removeprefix(_KAFKA_SCHEME), topic)
+        return KafkaLog(spark, address.removeprefix(_KAFKA_SCHEME), topic or DEFAULT_TOPIC)
     return FolderLog(spark, address, topic)

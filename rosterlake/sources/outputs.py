@@ -1,44 +1,73 @@
-"""Output folders whose content is replaced all or nothing.
+"""Output folders of plain files, which any reader can use and a later run replaces.
 
-Each run writes a new numbered edition inside the folder, and readers follow the newest finished
-one. Unlike Spark's overwrite mode, this never empties the folder first: a failed run leaves the
-last edition in force, and a mistyped path destroys nothing. Superseded editions are removed if
-this process wrote them; the one just replaced is spared for readers still at work on it.
+A run writes a hidden draft first, so one that fails leaves the earlier output as it was. Then the
+files change places. Earlier output of this process is removed. That of another process is never
+deleted but kept in the subfolder ``_replaced``, which readers skip because of its name. Files that
+the library did not write stay where they are, so a mistyped path destroys nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from rosterlake import storage
+from rosterlake.sources.partitioned import gather_partitions
 
+_PREFIX = "output-"
+_KEPT_ASIDE = "_replaced"
 
-def _finished_editions(spark: SparkSession, folder: str) -> list[str]:
-    return [path.split("/")[0] for path in storage.find(spark, folder, "edition-*/_SUCCESS")]
 
+def replace_output(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> str:
+    """Make ``rows`` the content of ``folder``, and return that path."""
+    with _draft(rows.sparkSession, folder, "part-*") as draft:
+        rows.write.format(file_format).options(**options).save(draft)
+    return folder
 
-def current_edition(spark: SparkSession, folder: str) -> str:
-    """The path of the folder's current content; ``folder`` itself if it holds no editions."""
-    editions = _finished_editions(spark, folder)
-    return f"{folder}/{editions[-1]}" if editions else folder
 
+def replace_parts(rows: DataFrame, folder: str, parts: Collection[str] | None) -> None:
+    """Replace the named ``parts`` of a Parquet output, or all, and leave the others' files alone.
 
-def replace_output(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> str:
-    """Make ``rows`` the content of ``folder`` and return the path of the new edition."""
-    spark, folder = rows.sparkSession, folder.rstrip("/")
-    earlier = _finished_editions(spark, folder)
-    number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
-    edition = storage.new_folder(folder, f"edition-{number:010d}")
-    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
-    rows.write.format(file_format).options(**options).save(edition)
-    for name in earlier[:-1]:
-        storage.remove_if_own(spark, f"{folder}/{name}")
-    return edition
+    The column ``part``, of letters and digits, says where a row belongs. It is not stored.
+    """
+    with _draft(rows.sparkSession, folder, "part=*/part-*", parts) as draft:
+        gather_partitions(rows, ["part"]).write.partitionBy("part").parquet(draft)
 
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     """Make ``rows`` the Parquet content of ``folder`` and read them back."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(replace_output(rows, folder))
+    return _reader(rows.sparkSession).schema(rows.schema).parquet(replace_output(rows, folder))
 
 
 def read_output(spark: SparkSession, folder: str) -> DataFrame:
-    """The current Parquet content of an output folder."""
-    return spark.read.parquet(current_edition(spark, folder))
+    """The Parquet output in a folder, whatever other files lie there."""
+    return _reader(spark).parquet(folder)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("pathGlobFilter", f"{_PREFIX}*")
+
+
+@contextmanager
+def _draft(
+    spark: SparkSession, folder: str, pattern: str, parts: Collection[str] | None = None
+) -> Iterator[str]:
+    """A folder to write to, whose files that match ``pattern`` then become the output."""
+    folder = folder.rstrip("/")
+    draft = storage.new_folder(folder, "_draft")
+    try:
+        yield draft
+        for name in storage.find(spark, folder, f"{_PREFIX}*part-*"):
+            if parts is None or name.split("-")[1] in parts:
+                _withdraw(spark, folder, name)
+        for path in storage.find(spark, draft, pattern):
+            name = _PREFIX + path.removeprefix("part=").replace("/", "-")
+            storage.move_own(spark, draft, path, f"{folder}/{name}")
+    finally:
+        storage.remove_if_own(spark, draft)
+
+
+def _withdraw(spark: SparkSession, folder: str, name: str) -> None:
+    if not storage.remove_if_own(spark, f"{folder}/{name}"):
+        storage.make_folder(spark, f"{folder}/{_KEPT_ASIDE}")
+        storage.rename(spark, f"{folder}/{name}", f"{folder}/{_KEPT_ASIDE}/{name}")

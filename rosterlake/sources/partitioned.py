@@ -8,9 +8,10 @@ after its digest and is spelled out in a column of the files. Partition values m
 import hashlib
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -55,10 +56,8 @@ def write_partitions(
     """Write ``rows``, as they are spread over tasks, to a folder that does not exist yet."""
     encoded = {}
     for name in _text_columns(rows.schema, partition_by):
-        value = F.col(name)
-        fit = value.rlike(rf"\A{_FIT_FOR_FOLDER}\z")
-        encoded[name] = F.when(fit, value).otherwise(F.concat(F.lit(_DIGEST_MARK), F.sha1(value)))
-        encoded[_spelled(name)] = F.when(~fit, value)
+        encoded[name] = _folder_value(name)
+        encoded[_spelled(name)] = F.when(~_is_fit(name), F.col(name))
     ordered = rows.withColumns(encoded).sortWithinPartitions(*partition_by, *sort_by)
     writer = ordered.write.options(**_WITHOUT_CHECKSUM_FILES, **(options or {}))
     # Opening files is the main cost of a small write, so even a small one should use every core.
@@ -79,7 +78,7 @@ def read_partitions(
     partition_by: Sequence[str],
     partitions: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read the listed partition folders, or all, with each row's ``file_path`` and ``file_bytes``.
+    """Read the listed folders or files, or all, with each row's ``file_path`` and ``file_bytes``.
 
     Filters on the partition columns prune folders as they do for any partitioned table. For that,
     the rare folders that are named after a digest are read in a scan of their own.
@@ -92,8 +91,7 @@ def read_partitions(
     for partition in partitions:
         paths.setdefault(has_digest(partition), []).append(f"{folder}/{partition}")
     reader = spark.read.schema(schema_on_disk(schema, partition_by)).option("basePath", folder)
-    # By default Spark would list every folder in a task of its own.
-    with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    with _few_listing_tasks(spark):
         scans = [
             reader.parquet(*folders).selectExpr(
                 *decoding_sql(schema, partition_by, digests),
@@ -105,6 +103,28 @@ def read_partitions(
     return reduce(DataFrame.union, scans)
 
 
+def scan_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Some stored columns of all files below ``folder``, with each row's ``file_path``."""
+    with _few_listing_tasks(spark):
+        files = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return files.select("*", "_metadata.file_path")
+
+
+def partition_of_file(levels: int) -> Column:
+    """The ``partition_folder``, that many levels deep, in which a row's ``file_path`` lies."""
+    below = F.substring_index("file_path", "/", -(levels + 1))
+    return F.substring_index(below, "/", levels).alias("partition_folder")
+
+
+def partition_of_row(partition_by: Sequence[str]) -> Column:
+    """The folder that :func:`write_partitions` gives to a row's text values."""
+    levels = []
+    for name in partition_by:
+        value = F.when(F.col(name) == "", _EMPTY_NAME).otherwise(_folder_value(name))
+        levels.append(F.concat(F.lit(f"{name}="), value))
+    return F.concat_ws("/", *levels)
+
+
 def partition_folder(values: Mapping[str, str]) -> str:
     """The folder that :func:`write_partitions` gives to these text values of its first levels."""
 
@@ -127,6 +147,11 @@ def has_digest(partition: str) -> bool:
     return f"={_DIGEST_MARK}" in partition
 
 
+def has_digest_sql(partition_by: Sequence[str]) -> str:
+    """SQL for :func:`has_digest` of the :func:`partition_folder_sql`."""
+    return f"contains({partition_folder_sql(partition_by)}, '={_DIGEST_MARK}')"
+
+
 def schema_on_disk(schema: StructType, partition_by: Sequence[str]) -> StructType:
     """``schema`` with the columns in which unfit partition values are spelled out."""
     texts = _text_columns(schema, partition_by)
@@ -142,6 +167,20 @@ def decoding_sql(schema: StructType, partition_by: Sequence[str], digests: bool)
     return list(columns.values())
 
 
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """By default Spark would list every folder in a task of its own."""
+    return default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+
+
+def _is_fit(name: str) -> Column:
+    return F.col(name).rlike(rf"\A{_FIT_FOR_FOLDER}\z")
+
+
+def _folder_value(name: str) -> Column:
+    digest = F.concat(F.lit(_DIGEST_MARK), F.sha1(name))
+    return F.when(_is_fit(name), F.col(name)).otherwise(digest)
+
+
 def _spelled(name: str) -> str:
     return f"_spelled_{name}"
 

@@ -1,7 +1,7 @@
 """The shared file system: small metadata files, scratch tables and guarded removal.
 
 Paths go through Hadoop's ``FileSystem``, so anything that Spark can read will do. Only folders
-that this process named with :func:`new_folder` can be removed.
+that this process named with :func:`new_folder`, and what it moved out of them, can be removed.
 """
 
 import tempfile
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_own_folders: set[str] = set()
+_own_paths: set[str] = set()
 _scratch_roots: dict[str | None, str] = {}
 
 
@@ -92,18 +92,26 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def new_folder(parent: str, prefix: str) -> str:
     """An unused folder name under ``parent``, which this process may fill and later remove."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
-    _own_folders.add(folder)
+    _own_paths.add(folder)
     return folder
 
 
+def move_own(spark: SparkSession, folder: str, inner: str, target: str) -> None:
+    """Move the ``inner`` part of a folder from :func:`new_folder`. It stays removable."""
+    if folder not in _own_paths:
+        raise ValueError(f"this process did not make {folder}")
+    rename(spark, f"{folder}/{inner}", target)
+    _own_paths.add(target.rstrip("/"))
+
+
 def remove_if_own(spark: SparkSession, folder: str, inner: str = "") -> bool:
     """Remove a folder from :func:`new_folder`, or its ``inner`` part. Leave any other alone."""
-    if folder not in _own_folders or ".." in inner.split("/"):
+    if folder not in _own_paths or ".." in inner.split("/"):
         return False
     file_system, location = _resolve(spark, f"{folder}/{inner}")
     file_system.delete(location, True)
     if not inner:
-        _own_folders.discard(folder)
+        _own_paths.discard(folder)
     return True
 
 
@@ -133,6 +141,14 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def create_table(rows: DataFrame, folder: str) -> None:
+    """Create a Parquet folder that appears complete or not at all."""
+    # Readers skip names that begin with an underscore.
+    draft = new_folder(folder.rpartition("/")[0], "_draft")
+    rows.write.parquet(draft)
+    rename(rows.sparkSession, draft, folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives the loss of executors.
 

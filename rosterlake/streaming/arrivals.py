@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.functions.dates import HOUR_SECONDS, interval_start
 from rosterlake.functions.places import clean_place
-from rosterlake.maintenance.compaction import IN_PROPORTION
+from rosterlake.maintenance.compaction import SPARINGLY
 from rosterlake.schemas import LONG, MESSAGE_ORDER, MESSAGE_POSITION, STRING, TIMESTAMP, schema_of
 from rosterlake.sources.messages import decode_messages
 from rosterlake.streaming.batches import DEFAULT_TRIGGER, cached, start_batches
 from rosterlake.table.journal import BatchId
 from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.layout import TableLayout
+from rosterlake.table.settings import GROWING_BUCKETS
 
 _HOUR = ("hour_start", "country")
 _COUNT_NAMES = ("message_count", "user_count", "first_time_users")
@@ -35,10 +36,11 @@ class HourlyArrivals:
 
     A late message can show that a user's first visit was earlier than thought. Each batch thus
     yields signed corrections to the counts, worked out from the stored visits of its own users.
+    Those lie in buckets of bounded size, and a batch reads only the buckets of its ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._visits = KeyedTable(spark, f"{folder}/visits", _VISITS)
+        self._visits = KeyedTable(spark, f"{folder}/visits", _VISITS, GROWING_BUCKETS)
         self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS)
 
     def start(
@@ -67,8 +69,8 @@ class HourlyArrivals:
             # Counts first: a replay after a crash in between must not derive them from new visits.
             self._counts.upsert(_corrections(known, visits), batch=batch)
             self._visits.upsert(visits, batch=batch)
-        IN_PROPORTION.run(self._counts)
-        IN_PROPORTION.run(self._visits)
+        SPARINGLY.run(self._counts)
+        SPARINGLY.run(self._visits)
 
 
 def _corrections(known: DataFrame, visits: DataFrame) -> DataFrame:

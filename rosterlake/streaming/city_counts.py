@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.maintenance.compaction import IN_PROPORTION
+from rosterlake.maintenance.compaction import SPARINGLY
 from rosterlake.operators.latest import latest
 from rosterlake.schemas import INT, LONG, PLACE, STRING, TIMESTAMP, VERSION_ORDER, schema_of
 from rosterlake.streaming.batches import DEFAULT_TRIGGER, cached, start_batches
 from rosterlake.table.journal import BatchId
 from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.layout import TableLayout
+from rosterlake.table.settings import GROWING_BUCKETS
 
 _PLACE_COLUMNS = dict.fromkeys(PLACE, STRING)
 _HOMES = TableLayout(
@@ -29,11 +30,12 @@ class CityCounts:
     """Counts each user once, in the place of their newest version.
 
     A newer version adds one to its place and takes one from the user's stored home. An older one
-    that arrives later changes nothing.
+    that arrives later changes nothing. Homes lie in buckets of bounded size, and a batch reads only
+    the buckets of its ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._homes = KeyedTable(spark, f"{folder}/homes", _HOMES)
+        self._homes = KeyedTable(spark, f"{folder}/homes", _HOMES, GROWING_BUCKETS)
         self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS)
 
     def start(
@@ -54,8 +56,8 @@ class CityCounts:
             # Counts first: a replay after a crash in between must not derive them from new homes.
             self._counts.upsert(_corrections(known, homes), batch=batch)
             self._homes.upsert(homes, batch=batch)
-        IN_PROPORTION.run(self._counts)
-        IN_PROPORTION.run(self._homes)
+        SPARINGLY.run(self._counts)
+        SPARINGLY.run(self._homes)
 
 
 def _corrections(known: DataFrame, homes: DataFrame) -> DataFrame:

@@ -1,43 +1,46 @@
 """Record keys that flood the log, found with a summary of fixed size."""
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
-from rosterlake import storage
-from rosterlake.schemas import LONG, STRING, schema_of
+from rosterlake.maintenance.compaction import SPARINGLY
+from rosterlake.schemas import INT, LONG, STRING, schema_of
 from rosterlake.sources.messages import decode_messages
-from rosterlake.sources.outputs import current_edition, replace_output
 from rosterlake.streaming.batches import DEFAULT_TRIGGER, start_batches
 from rosterlake.table.journal import BatchId
+from rosterlake.table.keyed import KeyedTable
+from rosterlake.table.layout import TableLayout
 
 # A frequent-items sketch of n counters errs by less than 4 / n of the stream. This many counters
 # per id that could be hot keep the error below an eighth of the hot share.
 _COUNTERS_PER_HOT_ID = 32
 # Halfway between the hot share and half of it, as a fraction of the hot share.
 _REPORTED_FROM = 0.75
-_REPORT = schema_of(id=STRING, message_estimate=LONG, total_messages=LONG)
+_LEADER = schema_of(item=STRING, count=LONG)
+# A table of one row, which every batch replaces.
+_SUMMARY = TableLayout(
+    schema_of(row_no=INT, leaders=ArrayType(_LEADER), total_messages=LONG), record_key=("row_no",)
+)
 
 
-@dataclass(frozen=True)
 class HotIds:
     """Reports every id with ``hot_share`` of the messages or more, and none with under half that.
 
     The stream's whole state is one frequent-items sketch, into which each task's own is merged.
     """
 
-    spark: SparkSession
-    folder: str
-    hot_share: float = 0.01
+    def __init__(self, spark: SparkSession, folder: str, hot_share: float = 0.01):
+        self.hot_share = hot_share
+        self._summary = KeyedTable(spark, folder, _SUMMARY)
 
     def start(
         self, messages: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER
     ) -> StreamingQuery:
         """Start watching, or resume from ``checkpoint``."""
-        storage.make_folder(self.spark, self.folder)
         most_hot_ids = math.ceil(1 / self.hot_share)
         leaders = f"approx_top_k(id, {2 * most_hot_ids}, {_COUNTERS_PER_HOT_ID * most_hot_ids})"
         summary = (
@@ -45,13 +48,15 @@ class HotIds:
             .where(F.col("id").isNotNull())
             .agg(F.expr(leaders).alias("leaders"), F.count("*").alias("total_messages"))
         )
-        return start_batches(summary, self._report, checkpoint, trigger, output_mode="complete")
+        return start_batches(summary, self._apply, checkpoint, trigger, output_mode="complete")
 
     def read(self) -> DataFrame:
         """The hot ids as of the last batch, with ``message_estimate`` and ``total_messages``."""
-        return self.spark.read.schema(_REPORT).parquet(current_edition(self.spark, self.folder))
-
-    def _report(self, summary: DataFrame, batch: BatchId) -> None:
-        leaders = summary.select(F.inline("leaders"), "total_messages")
+        leaders = self._summary.snapshot().realtime().select(F.inline("leaders"), "total_messages")
         is_hot = F.col("count") >= _REPORTED_FROM * self.hot_share * F.col("total_messages")
-        replace_output(leaders.where(is_hot).toDF(*_REPORT.names), self.folder)
+        return leaders.where(is_hot).toDF("id", "message_estimate", "total_messages")
+
+    def _apply(self, summary: DataFrame, batch: BatchId) -> None:
+        # A replayed batch is written again, because only computing it advances Spark's own state.
+        self._summary.upsert(summary.withColumn("row_no", F.lit(0)))
+        SPARINGLY.run(self._summary)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.maintenance.compaction import EVERY_SECOND_COMMIT, IN_PROPORTION, Upkeep
+from rosterlake.maintenance.compaction import IN_PROPORTION, Upkeep
 from rosterlake.streaming.batches import AVAILABLE_NOW, DEFAULT_TRIGGER, start_batches
+from rosterlake.streaming.offsets import offsets_of
 from rosterlake.table.journal import BatchId, Commit, CommitConflict
 from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.loads import upsert_messages, upsert_updates
@@ -43,15 +44,15 @@ def start_ingest(
     *,
     global_key: bool = False,
     on_failure: Literal["stop", "skip"] = "stop",
-    upkeep: Upkeep = EVERY_SECOND_COMMIT,
+    upkeep: Upkeep = IN_PROPORTION,
     on_commit: Callable[[Commit], None] = log_commit,
     database: str | None = None,
 ) -> StreamingQuery:
     """Decode, clean, stamp and upsert each micro-batch, and quarantine messages without id.
 
-    A batch is one commit, and is applied once even if Spark replays it. If its write fails, the
-    policy ``stop`` ends the stream so that a restart tries again; ``skip`` notes the failure in
-    the table's history and goes on without the batch. ``on_commit`` hears of both outcomes.
+    A batch is one commit that records its offsets, and is applied once even if Spark replays it. If
+    its write fails, the policy ``stop`` ends the stream so that a restart tries again; ``skip``
+    notes the failure in the table's history and goes on. ``on_commit`` hears of both outcomes.
 
     With ``global_key``, a user who moves leaves the old partition instead of keeping a row there.
     With a ``database``, the table's views in the metastore follow each batch.
@@ -60,19 +61,21 @@ def start_ingest(
         raise ValueError(f"on_failure must be one of {FAILURE_POLICIES}, not {on_failure!r}")
 
     def ingest(stamped: DataFrame, batch: BatchId) -> None:
+        if not (offsets := offsets_of(stamped)):
+            return
         try:
-            commit = upsert_messages(table, stamped, batch, global_key=global_key)
+            commit = upsert_messages(table, stamped, batch, offsets, global_key=global_key)
         except CommitConflict:
             raise
         except Exception as error:
             if on_failure == "stop" or _is_stopping(table.spark, batch):
                 raise
-            commit = _give_up(table, stamped, batch, error)
+            commit = table.record_failure(batch, f"{type(error).__name__}: {error}", offsets)
         if commit:
             on_commit(commit)
         upkeep.run(table)
         if database:
-            publish_views(table.snapshot(), database)
+            publish_views(table, database)
 
     # In a streaming plan this is the batch's time, which a replay of the batch keeps.
     stamped_messages = messages.withColumn("ingestion_time", F.current_timestamp())
@@ -80,9 +83,8 @@ def start_ingest(
 
 
 def catch_up(messages: DataFrame, table: KeyedTable, checkpoint: str) -> None:
-    """Ingest the messages that are waiting now, compacting as suits a backlog, and stop."""
-    query = start_ingest(messages, table, checkpoint, AVAILABLE_NOW, upkeep=IN_PROPORTION)
-    query.awaitTermination()
+    """Ingest the messages that are waiting now, and stop."""
+    start_ingest(messages, table, checkpoint, AVAILABLE_NOW).awaitTermination()
 
 
 def start_upserts(
@@ -91,7 +93,7 @@ def start_upserts(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     *,
-    upkeep: Upkeep = EVERY_SECOND_COMMIT,
+    upkeep: Upkeep = IN_PROPORTION,
 ) -> StreamingQuery:
     """Upsert a stream of decoded, stamped records. Their stamp decides, not their arrival."""
 
@@ -103,16 +105,6 @@ def start_upserts(
     return start_batches(updates, upsert, checkpoint, trigger)
 
 
-def _give_up(table: KeyedTable, messages: DataFrame, batch: BatchId, error: Exception) -> Commit:
-    """Record a skipped batch, with the range of offsets that a backfill has to cover."""
-    extent = messages.agg(
-        F.count("*").alias("rows_in"),
-        F.min("log_offset").alias("first_offset"),
-        F.max("log_offset").alias("last_offset"),
-    ).first()
-    return table.record_failure(batch, f"{type(error).__name__}: {error}", **extent.asDict())
-
-
 def _is_stopping(spark: SparkSession, batch: BatchId) -> bool:
     """Whether the stream was told to stop. That cancels its write, which is no reason to skip."""
     return not any(query.id == batch.stream_id and query.isActive for query in spark.streams.active)

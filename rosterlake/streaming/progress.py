@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.functions.dates import interval_start, utc_date
 from rosterlake.functions.places import partition_path, with_clean_places
-from rosterlake.maintenance.compaction import IN_PROPORTION
+from rosterlake.maintenance.compaction import SPARINGLY
 from rosterlake.operators.blocked import BlockedWindow
 from rosterlake.schemas import LONG, STRING, TIMESTAMP, USER_KEY, schema_of
 from rosterlake.sources.messages import decode_messages
@@ -76,4 +76,4 @@ class IngestProgress:
 
     def _apply(self, marks: DataFrame, batch: BatchId) -> None:
         self._tallies.upsert(marks, batch=batch)
-        IN_PROPORTION.run(self._tallies)
+        SPARINGLY.run(self._tallies)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.maintenance.compaction import IN_PROPORTION
+from rosterlake.maintenance.compaction import SPARINGLY
 from rosterlake.schemas import BINARY, LONG, MESSAGE_ORDER, MESSAGE_POSITION, TIMESTAMP, schema_of
 from rosterlake.streaming.batches import DEFAULT_TRIGGER, start_batches
 from rosterlake.table.journal import BatchId
@@ -56,4 +56,4 @@ class DistinctMessages:
 
     def _apply(self, copies: DataFrame, batch: BatchId) -> None:
         self._table.upsert(copies, batch=batch)
-        IN_PROPORTION.run(self._table)
+        SPARINGLY.run(self._table)

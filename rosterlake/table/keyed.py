@@ -4,10 +4,11 @@
 
     <table>/commits/0000000007.json
     <table>/data/write=0000000007-delta-<random>/country=.../state=.../city=.../*.parquet
+    <table>/index/0000000007-<random>/*.parquet
     <table>/quarantine/quarantine=0000000007-<random>/*.parquet
 
-An upsert only adds change files, so its cost follows the batch and not the table. No file is ever
-altered, and every attempt writes to a folder of its own. A table has one writer at a time.
+An upsert only adds change files, so its cost follows the batch and not the table. No committed
+file is altered, and every attempt writes to a folder of its own. A table has one writer at a time.
 """
 
 from collections.abc import Collection, Sequence
@@ -19,29 +20,35 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake import storage
-from rosterlake.sources.partitioned import gather_partitions, list_partitions, write_partitions
-from rosterlake.table.journal import BatchId, Commit, Journal, Write, restrict
+from rosterlake.table.files import write_files
+from rosterlake.table.journal import BatchId, Commit, Journal, OffsetRange, Write, restrict
 from rosterlake.table.layout import TableLayout
+from rosterlake.table.settings import TableSettings
 from rosterlake.table.snapshot import Snapshot
 
 
 class KeyedTable:
-    """The table in ``folder``. It comes into being with its first commit.
+    """The table in ``folder``. It comes into being, with these ``settings``, at its first commit.
 
     Each method that writes makes one commit and returns it, or ``None`` if it had nothing to do.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, layout: TableLayout):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        layout: TableLayout,
+        settings: TableSettings = TableSettings(),
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.data_folder = f"{self.folder}/data"
         self.quarantine_folder = f"{self.folder}/quarantine"
         self.layout = layout
-        self.journal = Journal(spark, f"{self.folder}/commits")
+        self.journal = Journal(spark, f"{self.folder}/commits", settings)
 
     def snapshot(self, commit: Commit | None = None) -> Snapshot:
         """The table as of ``commit``, by default the newest."""
-        return Snapshot(self.spark, self.data_folder, self.layout, commit or self.journal.head())
+        return Snapshot(self.spark, self.folder, self.layout, commit or self.journal.head())
 
     def quarantined(self) -> DataFrame:
         """The distinct rows that completed commits set aside, each with its first ``commit_no``."""
@@ -55,6 +62,16 @@ class KeyedTable:
             .agg(F.min("commit_no").alias("commit_no"))
         )
 
+    def configure(self, settings: TableSettings) -> Commit | None:
+        """Give the table new settings. Its rows, if it has any, are compacted into a new base."""
+        before = self.snapshot()
+        if before.commit.commit_no and settings == before.commit.settings:
+            return None
+        head = replace(before.commit, settings=settings)
+        write, _ = write_files(self.snapshot(head), "base", before.realtime())
+        facts = {"bases": [write] if write.rows else [], "changes": [], **_facts_of(write)}
+        return self.journal.append(head.successor("configure", **facts))
+
     def load(
         self,
         rows: DataFrame,
@@ -79,6 +96,7 @@ class KeyedTable:
         deletes: DataFrame | None = None,
         rejects: DataFrame | None = None,
         batch: BatchId | None = None,
+        offsets: Sequence[OffsetRange] = (),
     ) -> Commit | None:
         """Upsert ``rows``, remove the stored rows ``deletes`` and quarantine ``rejects`` at once.
 
@@ -88,14 +106,20 @@ class KeyedTable:
         if head.includes(batch):
             return None
         changes = self._changes(rows.select(*self.layout.schema.names), deletes)
-        return self._commit_rows(head, "delta", changes, rejects, batch)
+        return self._commit_rows(head, "delta", changes, rejects, batch, offsets)
 
     def upsert_globally(
-        self, rows: DataFrame, *, rejects: DataFrame | None = None, batch: BatchId | None = None
+        self,
+        rows: DataFrame,
+        *,
+        rejects: DataFrame | None = None,
+        batch: BatchId | None = None,
+        offsets: Sequence[OffsetRange] = (),
     ) -> Commit | None:
         """Like :meth:`upsert`, but a record that moves leaves its old partition in that commit.
 
-        Finding the old partitions takes a scan of the table's key and order columns.
+        Finding the old partitions takes a scan of the key and order columns, in a table with
+        buckets only of those that the rows fall into.
         """
         head, layout = self.journal.head(), self.layout
         if head.includes(batch):
@@ -108,11 +132,12 @@ class KeyedTable:
             challengers = incoming.withColumn("commit_no", F.lit(head.commit_no + 1))
             contest = challengers.unionByName(rivals, allowMissingColumns=True)
             changes = self._changes(incoming, deletes=layout.left_behind(contest))
-            return self._commit_rows(head, "delta", changes, rejects, batch)
+            return self._commit_rows(head, "delta", changes, rejects, batch, offsets)
 
-    def record_failure(self, batch: BatchId, error: str, **facts: int) -> Commit:
+    def record_failure(self, batch: BatchId, error: str, offsets: Sequence[OffsetRange]) -> Commit:
         """Note in the history that a batch was given up. The content stays as it is."""
-        facts = {"outcome": "failed", "error": error, **facts}
+        rows_in = sum(part.messages for part in offsets)
+        facts = {"outcome": "failed", "error": error, "rows_in": rows_in, "offsets": list(offsets)}
         return self.journal.append(self.journal.head().successor("delta", batch, **facts))
 
     def compact(self, partitions: Collection[str] | None = None) -> Commit | None:
@@ -126,8 +151,8 @@ class KeyedTable:
             due &= set(partitions)
         if not due:
             return None
-        rows = self.snapshot(head).within(due).realtime()
-        write, _ = self._write(head, "base", gather_partitions(rows, self.layout.partition_by))
+        snapshot = self.snapshot(head)
+        write, _ = write_files(snapshot, "base", snapshot.within(due).realtime())
         emptied = due - set(write.partitions)
         bases = restrict([*head.bases, write], lambda name: name not in emptied)
         changes = restrict(head.changes, lambda name: name not in due)
@@ -140,15 +165,15 @@ class KeyedTable:
         chosen = [write for write in head.changes if write.name in names]
         if len(chosen) < 2:
             return None
-        rows = self.layout.merge(self.snapshot(head).scan(chosen))
-        merged, _ = self._write(head, "delta", gather_partitions(rows, self.layout.partition_by))
+        snapshot = self.snapshot(head)
+        merged, _ = write_files(snapshot, "delta", self.layout.merge(snapshot.scan(chosen)))
         changes = [*(write for write in head.changes if write.name not in names), merged]
         return self.journal.append(head.successor("merge", changes=changes, **_facts_of(merged)))
 
     def rewrite(self, head: Commit, rows: DataFrame) -> Commit:
         """Store whole partitions of the base of ``head`` anew, one file per task and partition."""
-        write, _ = self._write(head, "base", rows)
-        facts = {"bases": [*head.bases, write], **_facts_of(write)}
+        write, _ = write_files(self.snapshot(head), "base", rows, gather=False)
+        facts = {"bases": [*head.bases, write] if write.rows else head.bases, **_facts_of(write)}
         return self.journal.append(head.successor("rewrite", **facts))
 
     def _changes(self, rows: DataFrame, deletes: DataFrame | None) -> DataFrame:
@@ -170,18 +195,24 @@ class KeyedTable:
         winners: DataFrame,
         rejects: DataFrame | None,
         batch: BatchId | None = None,
+        offsets: Sequence[OffsetRange] = (),
     ) -> Commit | None:
-        rows = gather_partitions(winners, self.layout.partition_by)
-        rows = rows.withColumn("commit_no", F.lit(head.commit_no + 1))
+        rows = winners.withColumn("commit_no", F.lit(head.commit_no + 1))
+        file_kind = "base" if kind == "load" else "delta"
         # The two jobs are independent, so the rejects add nothing to the latency of a batch.
         with ThreadPoolExecutor(max_workers=1) as aside:
             write_rejects = inheritable_thread_target(self.spark)(self._quarantine)
             quarantining = aside.submit(write_rejects, head, rejects)
-            write, accepted = self._write(head, "base" if kind == "load" else "delta", rows)
+            write, accepted = write_files(self.snapshot(head), file_kind, rows)
         quarantine, quarantined = quarantining.result()
         if not write.rows and not quarantined:
             return None
-        facts = {"quarantine": quarantine, "rows_quarantined": quarantined}
+        facts = {
+            "quarantine": quarantine,
+            "rows_quarantined": quarantined,
+            "offsets": list(offsets),
+            "touched": list(write.partitions),
+        }
         if not write.rows:
             kind = "quarantine"
         elif kind == "load":
@@ -191,23 +222,6 @@ class KeyedTable:
         commit = head.successor(kind, batch, rows_in=accepted + quarantined, **facts)
         return self.journal.append(commit)
 
-    def _write(self, head: Commit, kind: str, rows: DataFrame) -> tuple[Write, int]:
-        """Write rows for the commit after ``head``; also return their sum of ``input_rows``."""
-        layout = self.layout
-        folder = storage.new_folder(self.data_folder, f"write={head.commit_no + 1:010d}-{kind}")
-        # Counted in the job's last stage, where Spark counts a retried task only once.
-        counts = Observation()
-        totals = F.count("*").alias("rows"), F.sum("input_rows").alias("input_rows")
-        stored = rows.to(layout.stored_schema).observe(counts, *totals)
-        options = layout.base_file_options if kind == "base" else None
-        write_partitions(stored, folder, layout.partition_by, layout.record_key, options)
-        name = folder.rpartition("=")[2]
-        if not counts.get["rows"]:
-            storage.remove_if_own(self.spark, folder)
-            return Write(name, 0, []), 0
-        partitions = list_partitions(self.spark, folder, layout.partition_by)
-        return Write(name, counts.get["rows"], partitions), counts.get["input_rows"]
-
     def _quarantine(self, head: Commit, rejects: DataFrame | None) -> tuple[str | None, int]:
         """Write ``rejects`` for the commit after ``head``; return their folder's name and count."""
         if rejects is None:

@@ -1,13 +1,15 @@
 """Batch jobs that write to the users table. Each commit is all or nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.latest import latest
-from rosterlake.schemas import VERSION_ORDER
+from rosterlake.schemas import MESSAGE_ORDER, VERSION_ORDER
 from rosterlake.sources.lines import parse_lines, rejected_lines
 from rosterlake.sources.messages import decode_messages, rejected, storable
-from rosterlake.table.journal import BatchId, Commit
+from rosterlake.table.journal import BatchId, Commit, OffsetRange
 from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.users import as_table_rows
 from rosterlake.table.versions import is_compacted
@@ -38,7 +40,12 @@ def bulk_load_lines(table: KeyedTable, lines: DataFrame) -> Commit | None:
 
 
 def upsert_messages(
-    table: KeyedTable, stamped: DataFrame, batch: BatchId | None = None, *, global_key: bool = False
+    table: KeyedTable,
+    stamped: DataFrame,
+    batch: BatchId | None = None,
+    offsets: Sequence[OffsetRange] = (),
+    *,
+    global_key: bool = False,
 ) -> Commit | None:
     """Decode, clean and upsert messages that have an ``ingestion_time``; quarantine the bad ones.
 
@@ -46,7 +53,7 @@ def upsert_messages(
     """
     records = storable(decode_messages(stamped))
     upsert = table.upsert_globally if global_key else table.upsert
-    return upsert(as_table_rows(records), rejects=rejected(stamped), batch=batch)
+    return upsert(as_table_rows(records), rejects=rejected(stamped), batch=batch, offsets=offsets)
 
 
 def backfill_messages(
@@ -54,16 +61,22 @@ def backfill_messages(
     messages: DataFrame,
     first_offset: int | None = None,
     last_offset: int | None = None,
+    log_partition: int | None = None,
 ) -> Commit | None:
-    """Upsert a bounded log, or an inclusive range of its offsets, as one batch.
+    """Upsert a bounded log, or an inclusive range of offsets in one or all of its partitions.
 
-    Rows are stamped with their ``log_time``, so a second run changes nothing.
+    Rows are stamped with their ``log_time``. The batch is named after a digest of its messages, so
+    a second run over the same ones makes no commit and counts nothing twice.
     """
+    if log_partition is not None:
+        messages = messages.where(F.col("log_partition") == log_partition)
     if first_offset is not None:
         messages = messages.where(F.col("log_offset") >= first_offset)
     if last_offset is not None:
         messages = messages.where(F.col("log_offset") <= last_offset)
-    return upsert_messages(table, messages.withColumn("ingestion_time", F.col("log_time")))
+    digest = messages.agg(F.hex(F.bit_xor(F.xxhash64(*MESSAGE_ORDER, "msg_value")))).first()[0]
+    stamped = messages.withColumn("ingestion_time", F.col("log_time"))
+    return upsert_messages(table, stamped, BatchId(f"backfill-{digest}", 0))
 
 
 def upsert_updates(

@@ -1,79 +1,115 @@
 """Publishing the users table to a metastore, for SQL sessions that do not have this library.
 
-All data folders become partitions of one external Parquet table. Three permanent views on it name
-the folders of one commit. Replacing a view is a single step, so its readers see a commit whole.
+The data folders become partitions of one external Parquet table. Three permanent views on it name
+the writes of one commit. Replacing a view is a single step, so its readers see a commit whole.
+Publishing lists no storage: it adds and drops just the partitions by which the commits differ.
 """
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from rosterlake import storage
-from rosterlake.schemas import PLACE, USER_FIELDS
+from rosterlake.schemas import PLACE, STRING, USER_FIELDS
 from rosterlake.sources import partitioned
-from rosterlake.table.journal import Write
+from rosterlake.table.journal import Commit, Write
+from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.snapshot import Snapshot
 
-_FOLDER_LEVELS = ("write", *PLACE)
+_PUBLISHED_COMMIT = "rosterlake.commit"
 _VIEW_COLUMNS = ", ".join(
     [*USER_FIELDS, "ingestion_time", f"concat_ws('/', {', '.join(PLACE)}) AS partition_path"]
 )
 
 
-def publish_views(snapshot: Snapshot, database: str = "default") -> None:
-    """Point ``users``, ``users_ro`` and ``users_rt`` of an existing database at ``snapshot``.
+def publish_views(table: KeyedTable, database: str = "default") -> None:
+    """Point ``users``, ``users_ro`` and ``users_rt`` of an existing database at the newest commit.
 
-    Publish again after later commits, and before cleaning removes this snapshot's files.
+    Publish again after later commits, and before cleaning removes this one's files.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a database name")
-    files = _sync_files_table(snapshot, database)
-    layout, writes = snapshot.layout, snapshot.current_writes()
-    contested = _rows_sql(snapshot, files, writes.contested_bases + writes.contested_changes)
-    newest_first = ", ".join(f"{name} DESC" for name in (*layout.order_by, "commit_no"))
-    standing = f"row_number() OVER (PARTITION BY {', '.join(layout.key)} ORDER BY {newest_first})"
-    views = {
-        "users_ro": f"""
-            SELECT {_VIEW_COLUMNS}
-            FROM ({_rows_sql(snapshot, files, snapshot.commit.newest_bases())})""",
-        "users_rt": f"""
-            SELECT {_VIEW_COLUMNS} FROM ({_rows_sql(snapshot, files, writes.uncontested)})
-            WHERE NOT is_deleted
-            UNION ALL
-            SELECT {_VIEW_COLUMNS} FROM (SELECT *, {standing} AS standing FROM ({contested}))
-            WHERE standing = 1 AND NOT is_deleted""",
-        "users": f"SELECT * FROM {database}.users_rt",
-    }
+    spark, snapshot = table.spark, table.snapshot()
+    head, files = snapshot.commit, _create_files_table(snapshot, database)
+    registered = {row.partition for row in spark.sql(f"SHOW PARTITIONS {files}").collect()}
+    if added := _folders_of(head) - registered:
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(map(_partition_sql, added))}")
+    retired = registered - _folders_of(head)
+    views = _views_sql(snapshot, files, retired) | {"users": f"SELECT * FROM {database}.users_rt"}
     for name, query in views.items():
-        snapshot.spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} AS {query}")
-        snapshot.spark.sql(f"ALTER VIEW {database}.{name} AS {query}")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} AS {query}")
+        spark.sql(f"ALTER VIEW {database}.{name} AS {query}")
+
+    # The partitions of the views just replaced stay for the queries that began with them.
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {files}").collect())
+    previous = min(int(properties.get(_PUBLISHED_COMMIT, 0)), head.commit_no)
+    if previous == head.commit_no:
+        return
+    if unused := retired - _folders_of(table.journal.read(previous)):
+        spark.sql(f"ALTER TABLE {files} DROP IF EXISTS {', '.join(map(_partition_sql, unused))}")
+    spark.sql(f"ALTER TABLE {files} SET TBLPROPERTIES ('{_PUBLISHED_COMMIT}' = {head.commit_no})")
+
 
+def _folders_of(commit: Commit) -> set[str]:
+    return {name for write in commit.newest_bases() + commit.changes for name in write.folders()}
 
-def _sync_files_table(snapshot: Snapshot, database: str) -> str:
-    """Make the external table's partitions match the folders on storage; return its name."""
-    spark, folder = snapshot.spark, snapshot.data_folder
-    name = f"{database}.users_files_{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
-    columns = partitioned.schema_on_disk(snapshot.layout.stored_schema, PLACE).toDDL()
+
+def _create_files_table(snapshot: Snapshot, database: str) -> str:
+    """Create the external table unless it exists, and return its name."""
+    spark, levels = snapshot.spark, ("write", *snapshot.levels)
+    folder = storage.qualified(spark, snapshot.data_folder)
+    digest = hashlib.sha1("/".join([folder, *levels]).encode()).hexdigest()
+    name = f"{database}.users_files_{digest[:12]}"
+    schema = partitioned.schema_on_disk(snapshot.layout.stored_schema, PLACE)
+    for level in levels:
+        if level not in PLACE:
+            schema.add(level, STRING)
     storage.make_folder(spark, folder)
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({columns}, write STRING) USING parquet
-            PARTITIONED BY ({", ".join(_FOLDER_LEVELS)}) LOCATION :folder""",
-        {"folder": storage.qualified(spark, folder)},
+        f"""CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet
+            PARTITIONED BY ({", ".join(levels)}) LOCATION :folder""",
+        {"folder": folder},
     )
-    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     return name
 
 
-def _rows_sql(snapshot: Snapshot, files: str, writes: Sequence[Write]) -> str:
-    """SQL for the stored rows of ``writes``. It filters on partition columns alone."""
-    folders = [folder for write in writes for folder in write.folders()]
-    selects = []
-    for digests in sorted({partitioned.has_digest(folder) for folder in folders} or {False}):
-        columns = partitioned.decoding_sql(snapshot.layout.stored_schema, PLACE, digests)
-        # Folder names hold no character that would need escaping.
-        listed = "', '".join(name for name in folders if partitioned.has_digest(name) == digests)
-        selects.append(
-            f"SELECT {', '.join(columns)} FROM {files}"
-            f" WHERE {partitioned.partition_folder_sql(_FOLDER_LEVELS)} IN ('{listed}')"
+def _views_sql(snapshot: Snapshot, files: str, retired: Collection[str]) -> dict[str, str]:
+    """Both views, whose filters are on partition columns alone."""
+    layout, head, levels = snapshot.layout, snapshot.commit, snapshot.levels
+    partition = partitioned.partition_folder_sql(levels)
+    folder = partitioned.partition_folder_sql(["write", *levels])
+    spellings = sorted(set(map(partitioned.has_digest, _folders_of(head))) or {False})
+
+    def rows(writes: Sequence[Write], condition: str = "true") -> str:
+        return " UNION ALL ".join(
+            f"""SELECT {", ".join(partitioned.decoding_sql(layout.stored_schema, PLACE, digests))}
+                FROM {files}
+                WHERE write IN {_list_sql(write.name for write in writes)} AND {condition}
+                  AND {folder} NOT IN {_list_sql(retired)}
+                  AND {partitioned.has_digest_sql(levels)} = {digests}"""
+            for digests in spellings
         )
-    return " UNION ALL ".join(selects)
+
+    bases = head.newest_bases()
+    is_pending = f"{partition} IN {_list_sql(head.pending_partitions())}"
+    newest_first = ", ".join(f"{name} DESC" for name in (*layout.order_by, "commit_no"))
+    standing = f"row_number() OVER (PARTITION BY {', '.join(layout.key)} ORDER BY {newest_first})"
+    return {
+        "users_ro": f"SELECT {_VIEW_COLUMNS} FROM ({rows(bases)})",
+        "users_rt": f"""
+            SELECT {_VIEW_COLUMNS} FROM ({rows(bases, f"NOT {is_pending}")})
+            UNION ALL
+            SELECT {_VIEW_COLUMNS}
+            FROM (SELECT *, {standing} AS standing FROM ({rows(bases + head.changes, is_pending)}))
+            WHERE standing = 1 AND NOT is_deleted""",
+    }
+
+
+def _list_sql(names: Iterable[str]) -> str:
+    """Names of folders hold no character that would need escaping."""
+    return "('" + "', '".join(sorted(names)) + "')"
+
+
+def _partition_sql(folder: str) -> str:
+    levels = (level.split("=") for level in folder.split("/"))
+    return "PARTITION (" + ", ".join(f"{name} = '{value}'" for name, value in levels) + ")"

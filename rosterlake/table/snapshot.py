@@ -7,19 +7,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from rosterlake.operators.narrowing import narrow_to, split_by_keys
-from rosterlake.schemas import STRING
-from rosterlake.sources.partitioned import partition_folder, read_partitions
+from rosterlake.schemas import INT, STRING
+from rosterlake.sources.partitioned import partition_folder, partition_of_file, read_partitions
 from rosterlake.table.journal import Commit, Write, restrict
 from rosterlake.table.layout import TableLayout
+from rosterlake.table.settings import BUCKET, bucket_of
 
 # Scanning the base twice beats shuffling it once it is this many times larger than the changes.
-# A small base needs a wider margin, because opening its files is most of what a scan costs.
 _SPLIT_RATIO = 3
-_SPLIT_RATIO_IF_SMALL = 50
-_SMALL_BASE_ROWS = 1_000_000
 
 
 class CurrentWrites(NamedTuple):
@@ -38,10 +36,25 @@ class Snapshot:
     """
 
     spark: SparkSession
-    data_folder: str
+    folder: str
     layout: TableLayout
     commit: Commit
 
+    @property
+    def data_folder(self) -> str:
+        """Where the table's writes lie."""
+        return f"{self.folder}/data"
+
+    @property
+    def index_folder(self) -> str:
+        """Where the statistics of their files lie."""
+        return f"{self.folder}/index"
+
+    @property
+    def levels(self) -> tuple[str, ...]:
+        """The columns that the folders of a write are named after."""
+        return self.layout.partition_by + ((BUCKET,) if self.commit.settings.buckets else ())
+
     def read_optimized(self) -> DataFrame:
         """The compacted base alone: a plain scan that lacks the pending changes."""
         return self._stored(self.commit.newest_bases())
@@ -61,21 +74,23 @@ class Snapshot:
     def realtime_for(self, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
         """A part of the real-time view with every row that agrees with a ``wanted`` row on ``key``.
 
-        ``key`` is some or all of the table's key. The result may have other rows too.
+        ``key`` is some or all of the table's key. The result may have other rows too. Of a table
+        with buckets, only those of the wanted keys are read.
         """
-        rows = self._stored(self.commit.newest_bases() + self.commit.changes)
-        if self.commit.bases or self.commit.changes:
+        commit = self._in_buckets_of(wanted.select(*key)).commit
+        rows = self._stored(commit.newest_bases() + commit.changes)
+        if commit.bases or commit.changes:
             rows = narrow_to(rows, wanted, key)
-        if self.commit.changes:
+        if commit.changes:
             rows = self.layout.merge(rows)
         return rows.where(~F.col("is_deleted"))
 
     def base_files(self) -> DataFrame:
-        """The rows of the current base, with ``write``, ``file_path`` and ``file_bytes``."""
+        """The rows of the current base, as :meth:`scan` gives them."""
         return self.scan(self.commit.newest_bases())
 
     def change_files(self) -> DataFrame:
-        """The pending changes, unmerged, with ``write``, ``file_path`` and ``file_bytes``."""
+        """The pending changes, unmerged, as :meth:`scan` gives them."""
         return self.scan(self.commit.changes)
 
     def under(self, *values: str) -> "Snapshot":
@@ -85,8 +100,10 @@ class Snapshot:
         return self._restricted(lambda partition: f"{partition}/".startswith(prefix))
 
     def within(self, partitions: Collection[str]) -> "Snapshot":
-        """The snapshot cut down to the named partition folders."""
-        return self._restricted(lambda partition: partition in partitions)
+        """The snapshot cut down to the named partition folders, or buckets of them."""
+        return self._restricted(
+            lambda name: name in partitions or name.partition(f"/{BUCKET}=")[0] in partitions
+        )
 
     def current_writes(self) -> CurrentWrites:
         """The newest bases and the pending changes, by whether their partitions need merging."""
@@ -99,14 +116,28 @@ class Snapshot:
         )
 
     def scan(self, writes: Sequence[Write]) -> DataFrame:
-        """The rows of any of the table's writes, in one scan."""
+        """The rows of any of the table's writes, in one scan.
+
+        Each has its ``write``, ``partition_folder``, ``file_path`` and ``file_bytes``, and its
+        ``bucket_no`` if the table has buckets.
+        """
         return self.scan_folders([folder for write in writes for folder in write.folders()])
 
     def scan_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in any of the writes' :meth:`Write.folders`, in one scan."""
-        schema = StructType([*self.layout.stored_schema, StructField("write", STRING)])
-        partition_by = self.layout.partition_by
-        return read_partitions(self.spark, self.data_folder, schema, partition_by, folders)
+        """Like :meth:`scan`, for some of the :meth:`Write.folders` or single files in them."""
+        schema = StructType([*self.layout.stored_schema]).add("write", STRING)
+        if self.commit.settings.buckets:
+            schema.add(BUCKET, INT)
+        rows = read_partitions(self.spark, self.data_folder, schema, self.levels, folders)
+        return rows.select("*", partition_of_file(len(self.levels)))
+
+    def _in_buckets_of(self, keys: DataFrame) -> "Snapshot":
+        buckets, hashed = self.commit.settings.buckets or 1, self.layout.record_key[0]
+        if buckets == 1 or hashed not in keys.columns:
+            return self
+        numbers = keys.select(bucket_of(F.col(hashed), buckets)).distinct().collect()
+        touched = {f"{BUCKET}={number}" for (number,) in numbers}
+        return self._restricted(lambda partition: partition.rpartition("/")[2] in touched)
 
     def _restricted(self, wanted: Callable[[str], bool]) -> "Snapshot":
         bases, changes = restrict(self.commit.bases, wanted), restrict(self.commit.changes, wanted)
@@ -119,8 +150,7 @@ class Snapshot:
     def _merged(self, bases: list[Write], changes: list[Write]) -> DataFrame:
         base_rows = sum(write.rows for write in bases)
         change_rows = sum(write.rows for write in changes)
-        ratio = _SPLIT_RATIO_IF_SMALL if base_rows < _SMALL_BASE_ROWS else _SPLIT_RATIO
-        if base_rows < ratio * change_rows:
+        if base_rows < _SPLIT_RATIO * change_rows:
             return self.layout.merge(self._stored(bases + changes))
         pending = self._stored(changes)
         rivals, others = split_by_keys(self._stored(bases), pending, self.layout.key, change_rows)

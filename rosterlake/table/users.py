@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.places import partition_path
-from rosterlake.schemas import LONG, PLACE, TIMESTAMP, USER_COLUMNS, USER_FIELDS, schema_of
+from rosterlake.schemas import (
+    LONG,
+    PLACE,
+    TIMESTAMP,
+    USER_COLUMNS,
+    USER_FIELDS,
+    VERSION_SCHEMA,
+    schema_of,
+)
 from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.layout import TableLayout
+from rosterlake.table.settings import TableSettings
 
 # Where a row came from; the columns of other origins are null. As nulls rank lowest, at equal
 # times a log message beats a decoded update, which beats an imported version.
@@ -19,11 +28,19 @@ USERS_LAYOUT = TableLayout(
     order_by=("event_time", *_ORIGIN),
     lookup_columns=("id",),
 )
+# A table that keeps every version of every user.
+ARCHIVE_LAYOUT = TableLayout(VERSION_SCHEMA, record_key=("id", "version_id"), partition_by=PLACE)
 
 
-def users_table(spark: SparkSession, folder: str, *, must_exist: bool = False) -> KeyedTable:
+def users_table(
+    spark: SparkSession,
+    folder: str,
+    settings: TableSettings = TableSettings(),
+    *,
+    must_exist: bool = False,
+) -> KeyedTable:
     """The users table in ``folder``. Without commits it is empty, or an error if it must exist."""
-    table = KeyedTable(spark, folder, USERS_LAYOUT)
+    table = KeyedTable(spark, folder, USERS_LAYOUT, settings)
     if must_exist and table.journal.head().commit_no == 0:
         raise FileNotFoundError(f"there is no table in {folder}")
     return table

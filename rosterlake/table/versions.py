@@ -24,11 +24,15 @@ def completed(commits: DataFrame) -> DataFrame:
     return commits.where(F.col("outcome") == "completed")
 
 
+def last_compaction(commits: DataFrame) -> DataFrame:
+    """One value: the id of the last completed compaction, or one below all ids."""
+    compactions = completed(commits).where(F.col("commit_kind") == "compaction")
+    return compactions.agg(F.coalesce(F.max("commit_id"), F.lit(_BEFORE_ALL_COMMITS)))
+
+
 def is_compacted(commits: DataFrame) -> Column:
     """Whether a version was committed before a completed compaction."""
-    compactions = completed(commits).where(F.col("commit_kind") == "compaction")
-    last_compaction = F.coalesce(F.max("commit_id"), F.lit(_BEFORE_ALL_COMMITS))
-    return F.col("commit_id") < compactions.agg(last_compaction).scalar()
+    return F.col("commit_id") < last_compaction(commits).scalar()
 
 
 def compacted_rows(versions: DataFrame, commits: DataFrame) -> DataFrame:

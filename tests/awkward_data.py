@@ -6,8 +6,8 @@ Every value here, including the deliberately corrupted text, is made up for the
 import json
 from random import Random
 
-from rosterlake.maintenance.sizing import MAX_FILE_BYTES
 from rosterlake.schemas import PLACE
+from rosterlake.table.settings import MAX_FILE_BYTES
 from tests.support import HOME, at
 
 HOT_ID = "7e570000-0000-4000-8000-00000000000A"

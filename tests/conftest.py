@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from rosterlake import storage
 from rosterlake.session import build_session
 from rosterlake.sources.datasets import DATASETS
 from rosterlake.table.users import users_table
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -56,3 +59,9 @@ def data_dir(request):
 @pytest.fixture
 def table(spark, tmp_path):
     return users_table(spark, str(tmp_path / "users"))
+
+
+@pytest.fixture
+def new_process(monkeypatch):
+    """Call it to make the library forget which files it wrote, as a restart does."""
+    return lambda: monkeypatch.setattr(storage, "_own_paths", set())

@@ -11,6 +11,7 @@ from rosterlake.schemas import DETAIL_FIELDS
 from rosterlake.sources.datasets import dataset_path
 from rosterlake.sources.lines import read_records
 from rosterlake.sources.outputs import read_output
+from rosterlake.streaming.hot_ids import HotIds
 from tests.support import assert_matches_sql, bag, parquet_files, rows_of
 
 
@@ -37,7 +38,10 @@ def test_from_generated_files_through_the_log_to_sql_and_back(spark, run, genera
     assert "60 messages sent, 0 files stopped" in run(f"publish --input {generated} {log}")
     assert "running_total=60" in run(f"ingest {log} {table} --checkpoint {tmp_path}/c1 {catch_up}")
     run(f"watch hot-ids {log} --output {tmp_path}/hot --checkpoint {tmp_path}/c2 {catch_up}")
-    assert read_output(spark, f"{tmp_path}/hot").count() == 60
+    assert HotIds(spark, f"{tmp_path}/hot").read().count() == 60
+
+    assert "pending_bytes" in run(f"lag {log} {table}")
+    assert "nothing to do" in run(f"replay {log} {table}")
 
     assert "users_ro" in run(f"sql 'SHOW TABLES' {table}")
     assert "|60 " in run(f"sql 'SELECT count(*) FROM users_rt' {table}")
@@ -151,7 +155,7 @@ def test_built_in_users_can_be_indexed_searched_and_synced(spark, run, tmp_path)
     found = read_output(spark, f"{tmp_path}/found")
     assert set(rows_of(found, "firstname")) == {("Maya",), ("Meera",)}
 
-    run(f"locate {index} --ids {tmp_path}/found/edition-* --output {tmp_path}/places")
+    run(f"locate {index} --ids {tmp_path}/found --output {tmp_path}/places")
     candidates = set(rows_of(read_output(spark, f"{tmp_path}/places")))
     assert set(rows_of(found, "id", "country", "state", "city")) <= candidates
     spark.sql("CREATE DATABASE synced")
@@ -173,6 +177,17 @@ def test_city_counts_can_be_read_by_another_command(run, awkward_dir, tmp_path):
     assert "Korvassa" in run(f"findings cities --folder {tmp_path}/out")
 
 
+def test_a_configured_table_is_searched_mirrored_and_erased_from(spark, run, generated, tmp_path):
+    table = f"--table {tmp_path}/users"
+    run(f"configure {table} --buckets 2 --index")
+    run(f"bulk-load --input {generated} {table}")
+    run(f"search {table} --column country --low O --high P --output {tmp_path}/found")
+    assert "removed" in run(f"erase {table} --ids {tmp_path}/found")
+    assert "run 1" in run(f"mirror {table} --output {tmp_path}/mirror")
+    found, left = (spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("found", "mirror"))
+    assert found > 0 and found + left == 60
+
+
 def test_a_mistyped_table_is_an_error(run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run(f"sql 'TABLE users' --table {tmp_path}/nothing")

@@ -6,16 +6,17 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from rosterlake.maintenance.compaction import IN_PROPORTION
+from rosterlake.maintenance.compaction import SPARINGLY
 from rosterlake.reports.batches import batch_outcomes
 from rosterlake.sources.datasets import append_segment
 from rosterlake.sources.log import FolderLog
 from rosterlake.streaming.ingest import catch_up, start_ingest
+from rosterlake.streaming.offsets import consumer_lag, replay_skipped
 from rosterlake.streaming.replay import replay
 from rosterlake.table.journal import CommitConflict
-from rosterlake.table.loads import backfill_messages
-from tests.support import messages, parquet_files, record, rows_of
+from tests.support import at, messages, parquet_files, record, rows_of
 
 
 @pytest.fixture
@@ -101,7 +102,7 @@ def test_a_failed_write_stops_the_stream_and_is_retried_on_restart(table, play,
 
 def test_a_skipped_batch_is_recorded_and_never_read_again(table, play, monkeypatch):
     fail_once(table, monkeypatch, batch_no=1)
-    settings = {"on_failure": "skip", "upkeep": IN_PROPORTION}
+    settings = {"on_failure": "skip", "upkeep": SPARINGLY}
     play([record("1")], [record("2"), "oops"], **settings)
     play([record("1"), record("3")], **settings)
     assert stored_ids(table) == ["1", "3"] and table.quarantined().isEmpty()
@@ -113,12 +114,34 @@ def test_a_skipped_batch_is_recorded_and_never_read_again(table, play, monkeypat
     ]
 
 
-def test_a_skipped_batch_can_be_backfilled_by_offsets(spark, table, play, monkeypatch, tmp_path):
+def test_a_skipped_batch_is_replayed_exactly_and_once(spark, table, monkeypatch, tmp_path):
+    def batch(first, second):
+        """A message in log partition 0 and one in partition 1, at these offsets."""
+        other = messages(spark, [record(f"b{second}")], second)
+        other = other.withColumn("log_partition", F.col("log_partition") + 1)
+        return messages(spark, ["oops" if first == 1 else record(f"a{first}")], first).union(other)
+
     fail_once(table, monkeypatch, batch_no=1)
-    play([record("1")], [record("2"), record("3")], on_failure="skip")
-    failed, log = table.journal.head(), FolderLog(spark, f"{tmp_path}/log")
-    commit = backfill_messages(table, log.read(), failed.first_offset, failed.last_offset)
-    assert stored_ids(table) == ["1", "2", "3"] and commit.running_total == 3
+    log = FolderLog(spark, f"{tmp_path}/log")
+    ingest = partial(start_ingest, table=table, checkpoint=f"{tmp_path}/c", on_failure="skip")
+    replay([batch(0, 3), batch(1, 5), batch(2, 6)], log.path, ingest)
+    assert stored_ids(table) == ["a0", "a2", "b3", "b6"]
+
+    [commit] = replay_skipped(log, table)
+    assert (commit.batch_no, commit.rows_in, commit.running_total) == (1, 2, 6)
+    assert replay_skipped(log, table) == [] and table.journal.head() == commit
+    assert stored_ids(table) == ["a0", "a2", "b3", "b5", "b6"] and table.quarantined().count() == 1
+
+
+def test_lag_is_what_lies_beyond_the_committed_offsets(spark, table, play, tmp_path):
+    play([record("1"), "oops"])
+    log = FolderLog(spark, f"{tmp_path}/log")
+    append_segment(messages(spark, ["four", None], 7), log.path)
+    append_segment(messages(spark, [None]).replace(0, 1, "log_partition"), log.path)
+    assert sorted(rows_of(consumer_lag(log, table))) == [
+        (0, 1, 8, 2, 2, 4, at(seconds=7)),
+        (1, None, 0, 0, 1, 0, at()),
+    ]
 
 
 def test_a_second_writer_is_no_reason_to_skip_a_batch(table, play, monkeypatch):

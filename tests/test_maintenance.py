@@ -11,13 +11,19 @@ from rosterlake import storage
 from rosterlake.maintenance.buckets import BucketedUsers
 from rosterlake.maintenance.cleaning import clean, stored_base_versions
 from rosterlake.maintenance.clustering import write_z_ordered
-from rosterlake.maintenance.compaction import WRITES_PER_MERGE, Upkeep
+from rosterlake.maintenance.compaction import IN_PROPORTION, WRITES_PER_MERGE, Upkeep
 from rosterlake.maintenance.repair import remove_moved_rows, repair_states
 from rosterlake.maintenance.sizing import resize_files
-from rosterlake.maintenance.statistics import index_base_files, search_base
+from rosterlake.maintenance.statistics import (
+    copy_for_search,
+    files_in_range,
+    index_base_files,
+    search_base,
+)
 from rosterlake.plans.pruning import file_scans
 from rosterlake.schemas import CITY_SCHEMA
 from rosterlake.table import loads
+from rosterlake.table.index import saved_stats
 from rosterlake.table.journal import Commit, Write
 from rosterlake.table.users import users_table
 from tests.support import HOME, at, bag, frame, parquet_files, rows_of, updates, versions
@@ -61,7 +67,7 @@ def test_cleaning_keeps_the_newest_versions_of_each_partition(compacted_thrice):
 
 def test_cleaning_only_names_what_another_run_wrote(spark, compacted_thrice, tmp_path):
     foreign = users_table(spark, str(shutil.copytree(compacted_thrice.folder, tmp_path / "copy")))
-    in_flight = Path(storage.new_folder(foreign.data_folder, "write=0000000099-delta"))
+    in_flight = Path(storage.new_folder(foreign.snapshot().data_folder, "write=0000000099-delta"))
     in_flight.mkdir()
     files = parquet_files(foreign.folder)
     report = clean(foreign)
@@ -71,25 +77,26 @@ def test_cleaning_only_names_what_another_run_wrote(spark, compacted_thrice, tmp
     assert not any(f"{folder}/" in name for folder in report.left for name in needed)
 
 
-def test_upkeep_waits_until_compacting_is_worthwhile():
-    def is_due(commits, rows_each):
-        changes = [Write(str(number), rows_each, ["p"]) for number in range(commits)]
-        head = Commit(bases=[Write("base", 1_000, ["p"])], changes=changes)
-        return Upkeep(min_commits=2, max_commits=5, change_share=0.25).is_due(head)
+def test_upkeep_waits_until_compacting_a_partition_is_worthwhile():
+    def due(commits, rows_each):
+        changes = [Write(str(n), {"large": rows_each, "small": 5}) for n in range(commits)]
+        bases = [Write("base", {"large": 1_000, "small": 40, "cold": 10**9})]
+        policy = Upkeep(min_commits=2, max_commits=5, change_share=0.25)
+        return policy.due_partitions(Commit(bases=bases, changes=changes))
 
-    assert not is_due(1, 9_000) and not is_due(4, 10)
-    assert is_due(2, 125) and is_due(5, 1)
+    assert due(1, 9_000) == set() and due(4, 10) == due(2, 124) == {"small"}
+    assert due(2, 125) == due(5, 1) == {"large", "small"}
 
 
 def test_upkeep_merges_small_changes_and_leaves_a_large_base_alone(spark, table, many_versions):
     base = loads.import_versions(table, many_versions).bases
     for number in range(WRITES_PER_MERGE):
-        edit = {"id": "1", "city": "Small", "email": str(number)}
-        loads.upsert_updates(table, updates(spark, edit, {"id": f"new-{number}"}))
-        Upkeep(min_commits=2).run(table)
+        edit = {"id": "99", "city": "Hot", "email": str(number)}
+        loads.upsert_updates(table, updates(spark, edit, {"id": f"new-{number}", "city": "Hot"}))
+        IN_PROPORTION.run(table)
     head, users = table.journal.head(), table.snapshot().realtime()
     assert head.bases == base and [write.rows for write in head.changes] == [WRITES_PER_MERGE + 1]
-    assert rows_of(users.where("id = '1'"), "email") == [(str(WRITES_PER_MERGE - 1),)]
+    assert rows_of(users.where("id = '99'"), "email") == [(str(WRITES_PER_MERGE - 1),)]
     assert users.count() == many_versions.count() + WRITES_PER_MERGE
 
 
@@ -153,6 +160,22 @@ def test_a_search_opens_only_the_files_that_statistics_allow(spark, table, tmp_p
     assert sorted(rows_of(with_outdated_index, "firstname")) == [("Ka",), ("Kai",)]
 
 
+def test_a_search_skips_single_files_of_one_partition(table, many_versions, tmp_path):
+    head = loads.import_versions(table, many_versions.withColumn("firstname", F.col("address")))
+    table.rewrite(head, table.snapshot().read_optimized().repartitionByRange(8, "firstname"))
+    in_place = table.snapshot()
+    copy = copy_for_search(in_place, "firstname", str(tmp_path / "copy")).snapshot()
+    expected = bag(rows_of(many_versions.where("address LIKE 'a1%'"), "id"))
+    for snapshot, stats in [
+        (in_place, index_base_files(in_place, str(tmp_path / "stats"))),
+        (copy, saved_stats(copy)),
+    ]:
+        found = search_base(snapshot, stats, "firstname", "a1", "a2")
+        allowed = rows_of(files_in_range(stats, "firstname", "a1", "a2"), "file_name")
+        assert bag((Path(name).name,) for name in found.inputFiles()) == bag(allowed)
+        assert len(allowed) <= 4 and bag(rows_of(found, "id")) == expected
+
+
 def test_z_order_confines_values_of_either_column_to_few_files(spark, tmp_path):
     grid = spark.range(4_097).selectExpr("id", "nullif(id div 64, 64) AS x", "string(id % 64) AS y")
     copy = write_z_ordered(grid, ["x", "y"], ["id"], str(tmp_path / "copy"), files=16)

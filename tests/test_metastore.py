@@ -11,6 +11,7 @@ from rosterlake.streaming.ingest import start_ingest
 from rosterlake.streaming.replay import replay
 from rosterlake.table import loads
 from rosterlake.table.metastore import publish_views
+from rosterlake.table.settings import TableSettings
 from rosterlake.table.users import as_view
 from tests.support import at, bag, messages, record, rows_of, updates, versions
 
@@ -39,10 +40,12 @@ def test_views_follow_loads_moves_compaction_and_cleaning(spark, table, database
         lambda: loads.import_versions(table, stored),
         lambda: loads.upsert_updates_globally(table, updates(spark, *moves, {"id": "new"})),
         lambda: (table.compact(), clean(table, keep_versions=1)),
+        lambda: loads.upsert_updates(table, updates(spark, {"id": "late", "city": ""})),
+        lambda: table.configure(TableSettings(buckets=2)),
     ]
     for step in steps:
         step()
-        publish_views(table.snapshot(), database)
+        publish_views(table, database)
         assert_published(table, database)
 
 
@@ -50,7 +53,7 @@ def test_views_show_the_published_commit_and_prune_by_place(spark, table, databa
     rows = [{"id": "1"}, {"id": "1", "state": "Far"}]
     loads.import_versions(table, versions(spark, *rows))
     loads.upsert_updates(table, updates(spark, *rows))
-    publish_views(table.snapshot(), database)
+    publish_views(table, database)
     later = {"id": "2", "state": "Far", "ingestion_time": at(2)}
     loads.upsert_updates(table, updates(spark, later))
     far = spark.sql(f"SELECT id, ingestion_time FROM {database}.users WHERE state = 'Far'")
@@ -58,6 +61,19 @@ def test_views_show_the_published_commit_and_prune_by_place(spark, table, databa
     assert sum(scan.files_read for scan in file_scans(far)) == 2
 
 
+def test_publishing_follows_the_changes_and_not_the_whole_table(spark, table, database):
+    loads.import_versions(table, versions(spark, {"id": "1"}, {"id": "2", "city": "Cold"}))
+    for _ in range(3):
+        loads.upsert_updates(table, updates(spark, {"id": "1"}))
+        table.compact()
+        publish_views(table, database)
+    [files] = spark.sql(f"SHOW TABLES IN {database} LIKE 'users_files*'").collect()
+    # The cold partition, the current base of the other, and the base before that.
+    assert spark.sql(f"SHOW PARTITIONS {database}.{files.tableName}").count() == 3
+    assert "Cold" not in spark.sql(f"SHOW CREATE TABLE {database}.users_rt").first()[0]
+    assert_published(table, database)
+
+
 def test_the_ingest_keeps_the_views_up_to_date(spark, table, database, tmp_path):
     batches = [messages(spark, [record(str(number))], number) for number in range(3)]
     checkpoint = f"{tmp_path}/checkpoint"
@@ -69,4 +85,4 @@ def test_the_ingest_keeps_the_views_up_to_date(spark, table, database, tmp_path)
 
 def test_a_database_name_cannot_carry_sql(table):
     with pytest.raises(ValueError, match="not a database name"):
-        publish_views(table.snapshot(), "default.other AS SELECT 1 --")
+        publish_views(table, "default.other AS SELECT 1 --")

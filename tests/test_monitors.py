@@ -39,6 +39,10 @@ def play(kind, spark, folder, batches):
     return monitor
 
 
+def all_after_three_commits(upkeep, head):
+    return head.pending_partitions() if len(head.changes) == 3 else set()
+
+
 @pytest.mark.parametrize("kind", MONITORS)
 def test_result_survives_shuffled_batches_a_crash_and_a_compaction(
     spark, awkward_dir, tmp_path, monkeypatch, kind
@@ -56,7 +60,7 @@ def test_result_survives_shuffled_batches_a_crash_and_a_compaction(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
         patch.setattr(Journal, "append", crash_after_first_commit_of_second_batch)
         play(kind, spark, tmp_path, batches[:2])
-    monkeypatch.setattr(Upkeep, "is_due", lambda upkeep, head: len(head.changes) == 3)
+    monkeypatch.setattr(Upkeep, "due_partitions", all_after_three_commits)
     result = read(play(kind, spark, tmp_path, batches[2:]))
     assert_matches_sql(result.drop("msg_value"), awkward_dir, expected)
 

@@ -1,10 +1,13 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from datetime import date
 
 import pytest
 
 from rosterlake.plans.pruning import plan_text
+from rosterlake.producer.generate import generate_users
+from rosterlake.producer.vocabulary import built_in_cities, built_in_words
 from rosterlake.queries import all_queries
 
 SHUFFLES = {
@@ -52,3 +55,20 @@ def test_log_positions_are_analysed_without_reading_values(plan_of):
 
 def test_json_is_not_parsed_again_for_a_filter(plan_of):
     assert plan_of("find_lost_records").count("from_json") == 1
+
+
+def test_a_path_filter_reaches_the_scan_as_equalities(plan_of):
+    assert "EqualTo(city,Korvassa)" in plan_of("partition_path_filter")
+
+
+def test_a_preview_scans_for_no_more_ids_than_it_shows(plan_of):
+    plan = plan_of("preview_users")
+    [ids] = re.findall(r"In\(id, \[(.*?)\]", plan)
+    assert operators(plan, "Scan") == 1 and len(ids.split(",")) <= 30
+
+
+def test_the_generator_joins_once_and_shuffles_nothing(spark):
+    lists = built_in_cities(spark), built_in_words(spark)
+    plan = plan_text(generate_users(10**9, 1, *lists, date(2025, 3, 15)))
+    assert operators(plan, r"\w*Join") == 1 and operators(plan, "Exchange") == 0
+    assert "lambdafunction" not in plan

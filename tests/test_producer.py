@@ -65,7 +65,7 @@ def test_generated_files_replace_earlier_ones(spark, vocabulary, tmp_path):
     generate.generate_files(50, 1, str(tmp_path), **vocabulary)
     folder = generate.generate_files(40, 2, str(tmp_path), **vocabulary, records_per_file=2)
     assert read_records(spark, str(tmp_path)).count() == 40
-    assert max(path.read_bytes().count(b"\n") for path in Path(folder).glob("part-*")) == 2
+    assert max(path.read_bytes().count(b"\n") for path in Path(folder).glob("output-*")) == 2
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import pairwise
 from math import sqrt
+from pathlib import Path
 from statistics import mean
+from urllib.parse import urlparse
 
-from rosterlake.maintenance.sizing import MAX_FILE_BYTES
 from rosterlake.queries import (
     analyst,
     files,
@@ -18,11 +19,13 @@ from rosterlake.queries import (
     maintenance,
     monitors,
     people,
+    upserts,
     views,
 )
 from rosterlake.queries import relations as sql
 from rosterlake.schemas import PLACE, USER_KEY
-from tests.support import HOME, assert_matches_sql, bag, rows_of, sql_rows
+from rosterlake.table.settings import MAX_FILE_BYTES
+from tests.support import HOME, assert_matches_sql, bag, parquet_files, rows_of, sql_rows
 
 UUID = re.compile("[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
 
@@ -130,6 +133,29 @@ def test_buckets_are_even_and_follow_the_id(spark, data_dir):
     assert all(abs(sizes[bucket] - ids / 8) <= 2 * sqrt(ids) for bucket in range(8))
 
 
+def test_a_live_table_keeps_its_buckets_and_rewrites_only_the_touched(spark, awkward_dir):
+    users = maintenance.maintain_bucketed_table(spark, awkward_dir)
+    upserted = f"SELECT {sql.KEY}, email, ingestion_time FROM ({upserts.UPSERTED_USERS_SQL})"
+    assert_matches_sql(users.select(*USER_KEY, "email", "ingestion_time"), awkward_dir, upserted)
+    incoming = set(sql_rows(awkward_dir, f"SELECT {sql.KEY} FROM {sql.KEYED_UPDATES}"))
+    groups = grouped(((*row[:3], row.bucket_no), row) for row in users.collect())
+    assert len({row.file_path for rows in groups.values() for row in rows}) == len(groups)
+    for rows in groups.values():
+        assert {row.rewritten for row in rows} == {any(row[:4] in incoming for row in rows)}
+
+
+def test_the_saved_index_describes_each_write(spark, data_dir):
+    ranges = maintenance.keep_column_stats_on_write(spark, data_dir)
+    assert_matches_sql(ranges.drop("file_count"), data_dir, maintenance.WRITTEN_RANGES_SQL)
+    assert set(rows_of(ranges, "file_count")) == {(1,)}
+
+
+def test_a_search_by_name_opens_few_of_the_files(spark, sample_dir):
+    opened = maintenance.search_users_by_name(spark, sample_dir).inputFiles()
+    stored = parquet_files(Path(urlparse(opened[0]).path).parent)
+    assert len(opened) <= len(stored) / 4
+
+
 def test_z_values_interleave_rank_codes_and_order_the_files(spark, data_dir):
     copy = maintenance.zorder_rewrite(spark, data_dir)
     current = f"SELECT {sql.KEY}, version_id FROM {sql.CURRENT}"

@@ -36,10 +36,12 @@ STATED_RESULTS = {
     log.schema_drift_report: log.FIELD_TYPES_SQL,
     log.find_lost_records: log.LOST_RECORDS_SQL,
     ingest.ingest_from_latest: ingest.USERS_AFTER_LATE_START_SQL,
+    ingest.measure_consumer_lag: ingest.CONSUMER_LAG_SQL,
     ingest.ingest_with_inline_compaction: ingest.VIEWS_AFTER_DAILY_BATCHES_SQL,
     ingest.ingest_with_global_key: ingest.USERS_IN_LAST_PLACE_SQL,
     drills.ingest_resume_after_stop: drills.USERS_AFTER_RESTART_SQL,
     drills.ingest_skip_failed_batch: drills.BATCH_OUTCOMES_SQL,
+    drills.replay_skipped_batch: drills.USERS_AFTER_REPLAY_SQL,
     drills.ingest_after_lost_checkpoint: drills.USERS_AFTER_TWO_RUNS_SQL,
     ingest.stream_upsert_late_rows: ingest.USERS_AFTER_LATE_ROWS_SQL,
     monitors.quarantine_bad_messages: monitors.QUARANTINED_MESSAGES_SQL,
@@ -59,6 +61,7 @@ STATED_RESULTS = {
     upserts.upsert_global_key: upserts.GLOBALLY_UPSERTED_USERS_SQL,
     upserts.remove_rows_left_by_moves: upserts.ROWS_KEPT_AND_REMOVED_SQL,
     upserts.repair_unknown_states: upserts.REPAIRED_STATES_SQL,
+    upserts.erase_users: upserts.REMAINING_VERSIONS_SQL,
     views.realtime_view: views.REALTIME_VIEW_SQL,
     views.read_optimized_view: views.READ_OPTIMIZED_VIEW_SQL,
     views.state_users: views.STATE_USERS_SQL,
@@ -67,7 +70,9 @@ STATED_RESULTS = {
     views.recent_users_per_partition: views.RECENT_PER_PARTITION_SQL,
     views.lookup_users_by_id: views.WANTED_USERS_SQL,
     views.export_partition_snapshot: views.PARTITION_SNAPSHOT_SQL,
+    views.mirror_table_as_plain_files: views.MIRRORED_USERS_SQL,
     analyst.register_user_views: analyst.VIEW_SIZES_SQL,
+    analyst.publish_metastore_views: analyst.PUBLISHED_PLACES_SQL,
     analyst.run_adhoc_sql: analyst.STATE_BACKLOG_SQL,
     analyst.sql_user_rollup: analyst.PLACE_ROLLUP_SQL,
     analyst.sql_age_profile: analyst.AGE_PROFILE_SQL,

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterlake import storage
 from rosterlake.session import default_setting
 from rosterlake.sources.outputs import read_output, replace_output
+from tests.support import parquet_files, rows_of
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
@@ -42,12 +44,21 @@ def test_a_text_file_is_never_replaced(spark, tmp_path):
 
 
 def test_output_is_replaced_without_harm_to_other_files(spark, tmp_path):
-    (tmp_path / "precious.txt").write_text("keep")
+    (tmp_path / "part-precious.txt").write_text("keep")
     for rows in (1, 2, 3, 4):
-        replace_output(spark.range(rows), str(tmp_path))
+        replace_output(spark.range(rows, numPartitions=1), str(tmp_path))
         assert read_output(spark, str(tmp_path)).count() == rows
-    assert len(list(tmp_path.glob("edition-*"))) == 2
-    assert (tmp_path / "precious.txt").read_text() == "keep"
+    assert len(parquet_files(tmp_path)) == 1
+    assert (tmp_path / "part-precious.txt").read_text() == "keep"
+
+
+def test_plain_readers_see_only_the_last_process_and_no_file_is_lost(spark, tmp_path, new_process):
+    for first in (0, 2, 4):
+        new_process()
+        replace_output(spark.range(first, first + 2, numPartitions=1), str(tmp_path))
+    assert pq.read_table(tmp_path).to_pydict() == {"id": [4, 5]}
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(4,), (5,)]
+    assert len(parquet_files(tmp_path / "_replaced")) == 2
 
 
 def test_a_failed_run_leaves_the_last_output_in_force(spark, tmp_path):

@@ -18,7 +18,17 @@ from rosterlake.table import catalog, loads
 from rosterlake.table.journal import BatchId, CommitConflict, Journal
 from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.users import as_table_rows, as_view, users_table
-from tests.support import HOME, at, messages, parquet_files, record, rows_of, updates, versions
+from tests.support import (
+    HOME,
+    at,
+    messages,
+    numbered_versions,
+    parquet_files,
+    record,
+    rows_of,
+    updates,
+    versions,
+)
 
 
 def content(view, *columns):
@@ -57,6 +67,7 @@ def test_compaction_rewrites_only_changed_partitions_and_keeps_old_snapshots(spa
     assert content(loaded.realtime()) == [("1", None), ("2", None)]
     assert files.items() <= parquet_files(table.folder).items()
     assert sum("city=Cold" in name for name in parquet_files(table.folder)) == 1
+    assert [write.rows for write in table.journal.head().newest_bases()] == [1, 1]
 
 
 def test_a_stopped_compaction_changes_nothing_and_can_be_run_again(spark, table, monkeypatch):
@@ -84,13 +95,6 @@ def test_rows_and_rejects_are_committed_together_or_not_at_all(spark, table):
     assert content(table.quarantined(), "email", "reason", "commit_no") == [("x", "no_id", 1)]
 
 
-def numbered_versions(spark, count, **columns):
-    """Versions of that many users at ``HOME``, whose id is their ``version_id``."""
-    numbers = F.explode(F.sequence(F.lit(1), F.lit(count)).cast("array<long>"))
-    numbered = versions(spark, {}).withColumn("version_id", numbers)
-    return numbered.withColumns({"id": F.col("version_id").cast("string"), **columns})
-
-
 def test_a_task_that_dies_halfway_through_its_files_counts_once(spark, table):
     def die_on_first_attempt(batches):
         yield from batches
@@ -192,6 +196,8 @@ def test_backfill_takes_an_offset_range_and_can_be_repeated(spark, table):
         loads.backfill_messages(table, log, first_offset=1, last_offset=3)
         stamps = current(table, "id", "ingestion_time")
         assert stamps == [("1", at(seconds=1)), ("3", at(seconds=3))]
+        assert (table.journal.head().commit_no, table.journal.head().running_total) == (1, 3)
+    assert loads.backfill_messages(table, log, log_partition=1) is None
     assert rows_of(table.quarantined(), "msg_value", "reason") == [(b"oops", "not_object")]
 
 
