@@ -61,12 +61,13 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = stage(sets, "shingle-sets")
 
     rows = profiles.drop("tokens", "levels").withColumnRenamed("size", "n_shingles")
-    linked = rows.join(_connect(sets, similarity), "digest")
+    linked = stage(rows.join(_connect(sets, similarity), "digest"), "linked-rows")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY)
     firsts = linked.groupBy("root").agg(
         F.min("doc_id").alias("component_id"), F.min(rank).alias("first")
     )
-    linked = linked.join(firsts, "root").withColumn("is_first", rank == F.col("first"))
+    linked = frames.join_totals(linked, firsts, "root")
+    linked = linked.withColumn("is_first", rank == F.col("first"))
     alone = rows.where(F.col("digest").isNull())
     alone = alone.withColumns({"component_id": F.col("doc_id"), "is_first": F.lit(True)})
     return alone.unionByName(linked.select(alone.columns))
@@ -91,7 +92,8 @@ def _pairs_with_pivots(postings: DataFrame) -> DataFrame:
     pivots = postings.groupBy("signature").agg(
         F.max_by("set_no", "typicality").alias("hub"), F.count("*").alias("postings")
     )
-    votes = postings.join(pivots.where("postings > 1"), "signature").where("set_no != hub")
+    pivots = pivots.where("postings > 1").drop("postings")
+    votes = frames.join_totals(postings, pivots, "signature").where("set_no != hub")
     votes = votes.groupBy("hub", F.col("set_no").alias("node"), "size").count()
     return newest(votes, ["node"], ["count", "hub"], _PIVOTS_PER_SET, "rank")
 
@@ -114,8 +116,8 @@ def _pairs_across_groups(postings: DataFrame, roots: DataFrame) -> DataFrame:
             F.ceil(F.sum("postings") / _POSTINGS_PER_SALT).alias("salts"),
         )
     )
-    contested = postings.join(lists.where("roots > 1"), "signature").where("reach >= least_size")
-    contested = stage(contested, "contested-signatures")
+    contested = frames.join_totals(postings, lists.where("roots > 1"), "signature")
+    contested = stage(contested.where("reach >= least_size"), "contested-signatures")
     indexed = contested.withColumn("salt", F.pmod(F.xxhash64("set_no"), "salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     probes = contested.where("root != largest").withColumn("salt", every_salt)
