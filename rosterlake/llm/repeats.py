@@ -172,7 +172,8 @@ def _repeats_by_segment(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     cut = texts.mapInArrow(partial(_cut_batches, search), _SEGMENT_SCHEMA)
     with staged(cut, "repeat-segments") as segments:
         anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("seen")).where("seen > 1")
-        candidates = stage(segments.join(anchors, "anchor", "left_semi"), "repeat-candidates")
+        candidates = frames.join_totals(segments, anchors.drop("seen"), "anchor", "left_semi")
+        candidates = stage(candidates, "repeat-candidates")
 
     with staged(_fetch_variants(texts, candidates), "repeat-variants") as variants:
         is_crowded = (F.col("variants") > search.max_variants) & F.lit(search.anchor_share < 1)
@@ -181,9 +182,9 @@ def _repeats_by_segment(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         found = frames.by_part(dealt, "part", parts).applyInArrow(
             lambda table: _scan_anchors(table, search.min_length), _REPEAT_SCHEMA
         )
+        found = stage(found, "repeat-groups")
         if not variants.where(is_crowded).isEmpty():
             found = found.unionByName(_scan_crowded(variants.where(is_crowded), search))
-        found = stage(found, "repeat-groups")
     return candidates.join(found, _VARIANT).select(*ROW_KEY, "start", "repeats")
 
 
@@ -195,7 +196,7 @@ def _fetch_variants(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     crowding = variants.groupBy("anchor").agg(F.count("first").alias("variants"))
     request = F.struct(*_VARIANT, "copies", "variants", "first.start", "first.length")
     requests = (
-        variants.join(crowding, "anchor")
+        frames.join_totals(variants, crowding, "anchor")
         .groupBy(*(F.col("first")[name].alias(name) for name in ROW_KEY))
         .agg(F.collect_list(request).alias("requests"))
     )
@@ -208,7 +209,7 @@ def _scan_crowded(variants: DataFrame, search: RepeatSearch) -> DataFrame:
     as_texts = variants.select(*_VARIANT, "copies", "data").toDF(*_CARRIED, "data")
     windows = _repeats_by_segment(as_texts, replace(search, anchor_share=1))
     gathered = windows.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list(_shifted_repeats())))
-    return gathered.toDF(*_VARIANT, "repeats")
+    return stage(gathered.toDF(*_VARIANT, "repeats"), "crowded-repeats")
 
 
 def _cut_batches(
