@@ -52,7 +52,7 @@ class LicenseScan:
 
     @property
     def bands(self) -> int:
-        """The least ``b`` with ``(1 - window_similarity ** band_rows) ** b <= miss_probability``."""
+        """The fewest bands that all miss together with at most ``miss_probability``."""
         band_misses = 1 - self.window_similarity**self.band_rows
         return math.ceil(math.log(self.miss_probability, band_misses))
 
