@@ -1,13 +1,14 @@
 """Writing the data files for a table's next commit, as the table's settings ask."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlake import storage
-from rosterlake.schemas import LONG, schema_of
 from rosterlake.session import default_setting
 from rosterlake.sources import partitioned
 from rosterlake.table.index import scan_stats, with_saved_stats
@@ -17,6 +18,8 @@ from rosterlake.table.sizes import fit_files
 from rosterlake.table.snapshot import Snapshot
 
 _TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# A frequent-items sketch counts exactly as long as it has a counter for every item.
+_MAX_PARTITIONS = 1_000_000
 
 
 def write_files(
@@ -29,10 +32,13 @@ def write_files(
     spark, settings = snapshot.spark, snapshot.commit.settings
     prefix = f"write={snapshot.commit.commit_no + 1:010d}-{kind}"
     folder = storage.new_folder(snapshot.data_folder, prefix)
+    rows = _with_bucket(snapshot, rows)
     if gather:
-        rows = partitioned.gather_partitions(_with_bucket(snapshot, rows), snapshot.levels)
-    _store(snapshot, kind, rows, folder)
-    write, input_rows = _count(snapshot, folder)
+        rows = partitioned.gather_partitions(rows, snapshot.levels)
+    # Counted in the job's last stage, where Spark counts a retried task only once.
+    counts = Observation()
+    _store(snapshot, kind, rows.observe(counts, *_counters(snapshot.levels)), folder)
+    write = Write(folder.rpartition("=")[2], _rows_by_folder(counts.get, snapshot.levels))
     if not write.rows:
         storage.remove_if_own(spark, folder)
         return write, 0
@@ -42,7 +48,7 @@ def write_files(
     if settings.indexed_columns:
         entries = scan_stats(snapshot, [write], settings.indexed_columns)
         write = with_saved_stats(snapshot, write, entries)
-    return write, input_rows
+    return write, counts.get["input_rows"]
 
 
 def _with_bucket(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
@@ -74,13 +80,21 @@ def _store_again(kind: str, folder: str, snapshot: Snapshot, rows: DataFrame) ->
     return snapshot
 
 
-def _count(snapshot: Snapshot, folder: str) -> tuple[Write, int]:
-    """Count what the files really hold, from their footers and one tiny column."""
-    counts = (
-        partitioned.scan_files(snapshot.spark, folder, schema_of(input_rows=LONG))
-        .groupBy(partitioned.partition_of_file(len(snapshot.levels)))
-        .agg(F.count("*").alias("rows"), F.sum("input_rows").alias("input_rows"))
-        .collect()
-    )
-    partitions = {count.partition_folder: count.rows for count in sorted(counts)}
-    return Write(folder.rpartition("=")[2], partitions), sum(count.input_rows for count in counts)
+def _counters(levels: Sequence[str]) -> list[Column]:
+    values = ", ".join(f"string(`{name}`)" for name in levels) or "''"
+    by_partition = f"approx_top_k(to_json(array({values})), {_MAX_PARTITIONS}, {_MAX_PARTITIONS})"
+    return [
+        F.count("*").alias("rows"),
+        F.sum("input_rows").alias("input_rows"),
+        F.expr(by_partition).alias("partitions"),
+    ]
+
+
+def _rows_by_folder(counts: dict, levels: Sequence[str]) -> dict[str, int]:
+    by_folder = {
+        partitioned.partition_folder(dict(zip(levels, json.loads(values)))): rows
+        for values, rows in sorted(counts["partitions"])
+    }
+    if sum(by_folder.values()) != counts["rows"]:
+        raise ValueError(f"one write cannot have more than {_MAX_PARTITIONS} partitions")
+    return by_folder

@@ -17,7 +17,7 @@ from rosterlake.table.layout import TableLayout
 from rosterlake.table.settings import BUCKET, bucket_of
 
 # Scanning the base twice beats shuffling it once it is this many times larger than the changes.
-_SPLIT_RATIO = 3
+_SPLIT_RATIO = 10
 
 
 class CurrentWrites(NamedTuple):

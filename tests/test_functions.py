@@ -27,7 +27,7 @@ def test_decoding_and_rejection_reasons(spark):
         '{"id":{"x":1},"zipcode":true}': ('{"x":1}', "true", None),
         '{"id":1.50,"zipcode": 1e400 }': ("1.50", "1e400", None),
         '{"id":12345678901234567890.1,"zipcode":-0}': ("12345678901234567890.1", "-0", None),
-        '{"id":{"x":[1E3,2,":2.0"]},"zipcode":"\\",1.0,"}': ('{"x":[1E3,2,":2.0"]}', '",1.0,', None),
+        '{"id":[1E3,2,":2.0"],"zipcode":"\\",1.0,"}': ('[1E3,2,":2.0"]', '",1.0,', None),
         '{"id":1.5,1.5:2}': (None, None, "not_object"),
         '{"id":01.5}': (None, None, "not_object"),
         '{"id":"8","id":"9"}': ("9", None, None),
