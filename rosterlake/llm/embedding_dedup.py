@@ -1,12 +1,15 @@
 """Groups of near-duplicate embeddings, by an exact cosine join in quantized tiles.
 
-Equal vectors collapse first. The rest of each label is dealt into blocks, and every two blocks form
-a tile, so a hot label is spread over many tasks. A tile multiplies 8-bit codes. Each vector's
-quantization error bounds how far such a product can be from the cosine, and only pairs that may
-reach the threshold are recomputed in double precision. A tile reports one row per linked vector,
-not per pair.
+Equal vectors collapse first. The rest of each label is dealt into blocks, and every two blocks meet
+in a task, so a hot label is spread over many. Blocks are large, because a vector is shuffled once
+for each block of its label; the task cuts them into small tiles. A tile multiplies 8-bit codes.
+Each vector's quantization error bounds how far such a product can be from the cosine, and only
+pairs that may reach the threshold are recomputed in double precision. A task reports one row per
+linked vector, not per pair.
 """
 
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +35,13 @@ class Quantized(NamedTuple):
     error: np.ndarray
 
 
+class _Side(NamedTuple):
+    """The vectors along one side of a tile, and their ``places`` among those of the task."""
+
+    places: np.ndarray
+    quantized: Quantized
+
+
 def quantize(units: np.ndarray) -> Quantized:
     """The ``int8`` form of unit vectors."""
     scale = np.abs(units).max(axis=1) / _LARGEST_CODE
@@ -56,14 +66,16 @@ def cosine_bounds(left: Quantized, right: Quantized) -> np.ndarray:
     return bounds
 
 
-def embedding_groups(rows: DataFrame, threshold: float, block_size: int = 2048) -> DataFrame:
+def embedding_groups(
+    rows: DataFrame, threshold: float, block_size: int = 32_768, tile_size: int = 1024
+) -> DataFrame:
     """Link vectors of one ``label`` whose cosine is at least ``threshold``, and group them.
 
     Returns for each row ``vec_id``, ``n_links`` to other rows, ``component_id``, the least id that
     links reach, and ``kept``, whether that is its own. A row links with nothing if its label is
     null, or its ``embedding`` is null, zero or holds a null or non-finite component; nor do vectors
     of different lengths link. Rows with null or repeated ids link like others. Other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. The two sizes, in vectors, change only the cost.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
@@ -73,20 +85,26 @@ def embedding_groups(rows: DataFrame, threshold: float, block_size: int = 2048)
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
-    linked = stage(_link_tiles(nodes, threshold, block_size), "vector-links")
-    degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = frames.with_root(nodes, "node", linked.select("hub", "node").where("hub != node"))
-    firsts = nodes.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    nodes = frames.join_totals(nodes, firsts, "root").join(degrees, "node", "left")
-
-    n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
-    compared = rows.where(takes_part).join(nodes, ["label", "embedding"])
+    linked = stage(_link_blocks(nodes, threshold, block_size, tile_size), "vector-links")
+    members = rows.where(takes_part).join(nodes, ["label", "embedding"]).select("vec_id", "node")
+    compared = frames.join_totals(members, _node_groups(nodes, linked), "node")
     apart = rows.where(~takes_part).select("vec_id", F.lit(0), "vec_id")
-    grouped = compared.select("vec_id", n_links, "component_id").union(apart)
+    grouped = compared.select("vec_id", "n_links", "component_id").union(apart)
     return grouped.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _link_tiles(nodes: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def _node_groups(nodes: DataFrame, linked: DataFrame) -> DataFrame:
+    """The ``n_links`` and ``component_id`` of each ``node``, found without moving its vector."""
+    degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
+    edges = linked.select("hub", "node").where("hub != node")
+    rooted = frames.with_root(nodes.select("node", "copies", "least_id"), "node", edges)
+    firsts = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    grouped = frames.join_totals(rooted, firsts, "root").join(degrees, "node", "left")
+    return grouped.select("node", n_links, "component_id")
+
+
+def _link_blocks(nodes: DataFrame, threshold: float, block_size: int, tile_size: int) -> DataFrame:
     group = ["label", "dims"]
     nodes = nodes.drop("least_id").withColumn("dims", F.size("embedding"))
     dealt = (
@@ -96,31 +114,71 @@ def _link_tiles(nodes: DataFrame, threshold: float, block_size: int) -> DataFram
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
     )
     return dealt.groupBy(*group, "row", "column").applyInArrow(
-        lambda tile: _link_tile(tile, threshold), "node long, links long, hub long"
+        lambda pair: _link_block_pair(pair, threshold, tile_size), "node long, links long, hub long"
     )
 
 
-def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each node with links in the tile: how many rows they reach, and its component's hub."""
-    exact = vectors.rescaled(vectors.as_matrix(tile["embedding"]))
-    norms = np.linalg.norm(exact, axis=1)
-    block = tile["block"].to_numpy()
-    sides = [np.flatnonzero(block == tile[side].to_numpy()) for side in ("row", "column")]
-    possible = cosine_bounds(*(quantize(exact[at] / norms[at, None]) for at in sides)) >= threshold
-    if tile["row"][0] == tile["column"][0]:
-        possible = np.triu(possible, 1)
-    left, right = (side[at] for side, at in zip(sides, np.nonzero(possible)))
-
-    is_link = np.empty(len(left), bool)
-    step = max(1, _COMPONENTS_PER_RECHECK // exact.shape[1])
-    for some in (slice(start, start + step) for start in range(0, len(left), step)):
-        products = vectors.row_products(exact[left[some]], exact[right[some]])
-        is_link[some] = products / (norms[left[some]] * norms[right[some]]) >= threshold
-    left, right = left[is_link], right[is_link]
-
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    hubs = nodes[least_reachable(left, right, len(nodes))]
-    return pa.table({"node": nodes, "links": links, "hub": hubs}).filter(links > 0)
+def _link_block_pair(pair: pa.Table, threshold: float, tile_size: int) -> pa.Table:
+    """For each node with links here: how many rows they reach, and its component's hub."""
+    matrix = vectors.as_matrix(pair["embedding"])
+    nodes, copies = pair["node"].to_numpy(), pair["copies"].to_numpy()
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for down, across in _tiles(pair, matrix, tile_size):
+        possible = cosine_bounds(down.quantized, across.quantized) >= threshold
+        if down is across:
+            possible = np.triu(possible, 1)
+        rows, columns = possible.any(axis=1), possible.any(axis=0)
+        if rows.any():
+            left, right = down.places[rows], across.places[columns]
+            linked = _recheck(matrix[left], matrix[right], possible[rows][:, columns], threshold)
+            links[left] += linked @ copies[right]
+            links[right] += copies[left] @ linked
+            roots = _connect(roots, left, right, linked)
+    return pa.table({"node": nodes, "links": links, "hub": nodes[roots]}).filter(links > 0)
+
+
+def _tiles(pair: pa.Table, matrix: np.ndarray, tile_size: int) -> Iterator[tuple[_Side, _Side]]:
+    """Tiles that cover each pair of vectors between two blocks, or within one, once."""
+
+    def sides(block: int) -> Iterator[_Side]:
+        members = np.flatnonzero(pair["block"].to_numpy() == block)
+        for start in range(0, len(members), tile_size):
+            places = members[start : start + tile_size]
+            exact = vectors.rescaled(matrix[places])
+            yield _Side(places, quantize(exact / np.linalg.norm(exact, axis=1, keepdims=True)))
+
+    row, column = pair["row"][0].as_py(), pair["column"][0].as_py()
+    if row == column:
+        return combinations_with_replacement(sides(row), 2)
+    return product(sides(row), sides(column))
+
+
+def _recheck(
+    left: np.ndarray, right: np.ndarray, possible: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Which of the ``possible`` pairs reach the threshold in double precision."""
+    left, right = vectors.rescaled(left), vectors.rescaled(right)
+    if 2 * np.count_nonzero(possible) > possible.size:
+        # Among near copies most pairs are possible, and one matrix product beats gathering them.
+        products = left @ right.T
+    else:
+        products, pairs = np.zeros(possible.shape), np.argwhere(possible)
+        step = max(1, _COMPONENTS_PER_RECHECK // left.shape[1])
+        for rows, columns in (pairs[at : at + step].T for at in range(0, len(pairs), step)):
+            products[rows, columns] = vectors.row_products(left[rows], right[columns])
+    products /= np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+    return possible & (products >= threshold)
+
+
+def _connect(
+    roots: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray
+) -> np.ndarray:
+    """Each vector's root after the ``linked`` pairs of ``left`` and ``right`` have been joined."""
+    # The first link of each vector joins a group of near copies, and leaves few pairs to look at.
+    first = np.zeros_like(linked)
+    first[np.arange(len(left)), linked.argmax(axis=1)] = True
+    first[linked.argmax(axis=0), np.arange(len(right))] = True
+    for edges in (linked & first, linked):
+        rows, columns = np.nonzero(edges & (roots[left, None] != roots[right]))
+        roots = least_reachable(roots[left[rows]], roots[right[columns]], len(roots))[roots]
+    return roots

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.ragged import whole
 
+_COMPONENTS_PER_BLOCK = 2**22
+
 
 def is_usable(vector: str) -> Column:
     """Whether a vector is not null, not zero, and free of null, NaN and infinite components."""
@@ -17,8 +19,13 @@ def is_usable(vector: str) -> Column:
 
 
 def block_counts(rows: DataFrame, group: Sequence[str], size: int, name: str) -> DataFrame:
-    """For each group, as ``name``, how many blocks of about ``size`` rows it needs."""
-    return rows.groupBy(*group).agg(F.ceil(F.count("*") / size).alias(name))
+    """For each group, as ``name``, how many blocks of about ``size`` rows it needs.
+
+    ``dims`` must be among the columns of ``group``. Blocks of long vectors hold fewer rows, so that
+    their bytes are bounded too.
+    """
+    per_block = F.least(F.lit(size), F.ceil(_COMPONENTS_PER_BLOCK / F.col("dims")))
+    return rows.groupBy(*group).agg(F.ceil(F.count("*") / per_block).alias(name))
 
 
 def each_below(count: str) -> Column:

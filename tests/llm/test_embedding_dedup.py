@@ -23,7 +23,8 @@ def test_the_bound_is_never_below_the_cosine_and_close_above_it(dims):
     assert excess.min() >= 0 and np.median(excess) < 0.15
 
 
-def test_groups_across_tiles_equal_brute_force(spark):
+@pytest.mark.parametrize(("block_size", "tile_size"), [(50, 1024), (150, 16)])
+def test_groups_across_tiles_equal_brute_force(spark, block_size, tile_size):
     random = np.random.default_rng(1)
     centres = random.normal(size=(20, 12))[random.integers(20, size=400)]
     vectors = (centres + 0.35 * random.normal(size=centres.shape)).astype(np.float32)
@@ -34,7 +35,19 @@ def test_groups_across_tiles_equal_brute_force(spark):
     components = least_linked_ids(ids, np.argwhere(linked))
     expected = zip(ids, linked.sum(axis=1).tolist(), components, np.equal(ids, components).tolist())
     rows = embeddings(spark, zip(ids, vectors.tolist(), labels.tolist()))
-    assert bag(rows_of(embedding_groups(rows, 0.93, block_size=50))) == bag(expected)
+    assert bag(rows_of(embedding_groups(rows, 0.93, block_size, tile_size))) == bag(expected)
+
+
+def test_a_dense_group_of_near_copies_keeps_exact_link_counts(spark):
+    random = np.random.default_rng(2)
+    vectors = (1 + 0.24 * random.normal(size=(600, 24))).astype(np.float32)
+    units = units_of(vectors.astype(float))
+    linked = (units @ units.T >= 0.93) & ~np.eye(600, dtype=bool)
+    assert 0.6 < linked.mean() < 0.95
+    ids = list(range(600))
+    expected = zip(ids, linked.sum(axis=1).tolist(), least_linked_ids(ids, np.argwhere(linked)))
+    rows = embeddings(spark, zip(ids, vectors.tolist(), [0] * 600))
+    assert bag(rows_of(embedding_groups(rows, 0.93, 250, 64).drop("kept"))) == bag(expected)
 
 
 def test_odd_rows_link_only_where_they_can_be_compared(spark):
