@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, from one small-world graph per shard.
 
 Vectors are dealt into shards of bounded size by the hash of their id, so no cluster or group of
-copies can crowd one. Each block of queries meets each shard in a task, and the shards' answers are
-merged with a limit that Spark also applies before the shuffle.
+copies can crowd one. Shards are small so that a graph is quick to build. For a search they are tied
+into bundles, and each block of queries meets each bundle in a task, which merges the answers of its
+shards. The bundles' answers are merged with a limit that Spark also applies before the shuffle.
 """
 
 import numpy as np
@@ -20,7 +21,10 @@ _INDEX_SCHEMA = (
     "ids binary, id_bounds binary, vectors binary, neighbours binary"
 )
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_QUERIES_PER_BLOCK = 2048
+# The index is shuffled once for each block, and the queries once for each bundle.
+_QUERIES_PER_BLOCK = 32_768
+_BUNDLE_BYTES = 32 * 2**20
+_QUERIES_PER_STEP = 2048
 
 
 def build_index(rows: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
@@ -53,21 +57,21 @@ def search_index(
         raise ValueError("count must be positive")
     queries = _usable(queries)
     blocks = vectors.block_counts(queries, ["dims"], _QUERIES_PER_BLOCK, "blocks")
-    shards = index.groupBy("dims").agg((F.max("shard") + 1).alias("shards"))
-    grid = stage(blocks.join(shards, "dims"), "search-grid")
+    grid = stage(blocks.join(_bundle_counts(index), "dims"), "search-grid")
     asked = queries.join(grid, "dims").select(
         F.col("dims").alias("query_dims"),
-        vectors.each_below("shards").alias("query_shard"),
+        vectors.each_below("bundles").alias("query_bundle"),
         F.pmod(F.xxhash64("vec_id"), "blocks").alias("query_block"),
         "vec_id",
         "embedding",
     )
     served = index.join(grid, "dims").withColumn("block", vectors.each_below("blocks"))
+    served = served.withColumn("bundle", F.col("shard") % F.col("bundles"))
     found = (
         asked.groupBy(asked.columns[:3])
-        .cogroup(served.groupBy("dims", "shard", "block"))
+        .cogroup(served.groupBy("dims", "bundle", "block"))
         .applyInArrow(
-            lambda block, shard: _search_shard(block, shard, count, beam),
+            lambda block, bundle: _search_bundle(block, bundle, count, beam),
             "query_id long, vec_id long, score double",
         )
     )
@@ -82,6 +86,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     return by_id.agg(F.max("embedding").alias("embedding")).withColumn("dims", F.size("embedding"))
 
 
+def _bundle_counts(index: DataFrame) -> DataFrame:
+    """For each ``dims``, enough ``bundles`` to bound their bytes and to give each core one."""
+    cores = F.lit(index.sparkSession.sparkContext.defaultParallelism)
+    needed = F.ceil(F.sum(F.length("vectors") + F.length("neighbours")) / _BUNDLE_BYTES)
+    bundles = F.least(F.greatest(needed, cores), F.count("*"))
+    return index.groupBy("dims").agg(bundles.alias("bundles"))
+
+
 def _build_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     """Equal vectors become one node, which lists their ids in ascending order."""
     matrix = vectors.as_matrix(shard["embedding"])
@@ -107,10 +119,25 @@ def _build_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     )
 
 
-def _search_shard(block: pa.Table, shards: pa.Table, count: int, beam: int) -> pa.Table:
-    if not len(block) or not len(shards):
-        return _FOUND.empty_table()
-    (shard,) = shards.to_pylist()
+def _search_bundle(block: pa.Table, bundle: pa.Table, count: int, beam: int) -> pa.Table:
+    shards, answers = bundle.to_pylist(), [_FOUND.empty_table()]
+    for start in range(0, len(block), _QUERIES_PER_STEP):
+        some, found = block.slice(start, _QUERIES_PER_STEP), _FOUND.empty_table()
+        for shard in shards:
+            found = _merge(found, _search_shard(some, shard, count, beam), count)
+        answers.append(found)
+    return pa.concat_tables(answers)
+
+
+def _merge(found: pa.Table, more: pa.Table, count: int) -> pa.Table:
+    """The ``count`` nearest of each query in both answers."""
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    found = pa.concat_tables([found, more]).sort_by(order)
+    query_ids = found["query_id"].to_numpy()
+    return found.filter(np.arange(len(found)) - np.searchsorted(query_ids, query_ids) < count)
+
+
+def _search_shard(block: pa.Table, shard: dict, count: int, beam: int) -> pa.Table:
     members = Ragged(*(np.frombuffer(shard[name], np.int64) for name in ("ids", "id_bounds")))
     shape = len(members.lengths), shard["dims"]
     width = len(shard["vectors"]) // (shape[0] * shape[1])

@@ -41,6 +41,24 @@ def test_merged_shards_reach_the_recall_with_exact_scores(spark):
     assert np.mean(hits) >= 0.95
 
 
+def test_bundles_of_many_shards_and_blocks_of_queries_merge_exactly(spark, monkeypatch):
+    monkeypatch.setattr("rosterlake.llm.neighbours._QUERIES_PER_BLOCK", 25)
+    monkeypatch.setattr("rosterlake.llm.neighbours._QUERIES_PER_STEP", 10)
+    # Small whole numbers give many ties, and a beam wider than a shard misses nothing.
+    vectors = np.random.default_rng(3).integers(1, 5, size=(1_200, 4)).astype(float)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index = build_index(rows, GraphSettings(shard_size=30))
+    found = search_index(index, rows.where("vec_id % 20 = 0"), count=7)
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    expected = [
+        (query, rank, other, products[query, other].item())
+        for query in range(0, 1_200, 20)
+        for rank, other in enumerate(np.argsort(-products[query], kind="stable")[:7].tolist(), 1)
+    ]
+    assert sorted(rows_of(found)) == expected
+
+
 def test_ties_go_to_the_smaller_id_and_odd_rows_take_no_part(spark):
     copies = [(number, [1.0, 0.0]) for number in range(10, 400)]
     others = [(500, [2.0, 0.0]), (500, [2.0, 0.0]), (None, [9.0, 9.0]), (600, [1.0]), (601, [-3.0])]
