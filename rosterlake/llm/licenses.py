@@ -77,12 +77,18 @@ def scan_licenses(
     )
     templates = stage(templates.where("length > 0"), "license-templates")
     is_small = (templates.agg(F.sum(F.size("words"))).first()[0] or 0) <= MAX_BROADCAST_WORDS
-    shared = F.broadcast if is_small else lambda rows: rows
 
     texts = frames.with_row_key(frames.texts_of(docs))
-    hits = stage(_retrieve(texts, shared(_index(templates, scan)), scan), "license-hits")
+    windows, index = _text_windows(texts, scan), _index(templates, scan)
     wanted = F.array_distinct(_shingles(F.col("words"), scan)).alias("wanted")
-    templates = shared(templates.select("template", "license", "length", wanted))
+    templates = templates.select("template", "license", wanted)
+    if is_small:
+        index, templates = F.broadcast(index), F.broadcast(templates)
+    else:
+        # Nearly all bands of a corpus meet no template, and need not enter the join's shuffle.
+        index = stage(index, "license-index")
+        windows = narrow_to(windows, index, ["key"])
+    hits = stage(_retrieve(windows, index, scan), "license-hits")
     return _best_matches(_verify(texts, hits, templates, scan))
 
 
@@ -100,21 +106,22 @@ def _shingles(words: Column, scan: LicenseScan, combine=lambda *w: F.concat_ws("
 
 
 def _with_band_keys(rows: DataFrame, starts: Column, scan: LicenseScan) -> DataFrame:
-    """One row per band of each window ``at`` these starts in ``hashes``, with its ``key``."""
+    """In place of ``hashes``, each ``window`` ``at`` these starts with each band's ``key``."""
     random = Random(0)
     multipliers = [
         F.struct(*(F.lit(random.getrandbits(31) | 1).alias(f"m{n}") for n in range(scan.band_rows)))
         for _ in range(scan.bands)
     ]
-    banded = rows.withColumn("at", F.explode(starts)).select("*", F.inline(F.array(*multipliers)))
+    window = F.slice("hashes", F.col("at") + 1, scan.window)
+    windows = rows.withColumn("at", F.explode(starts)).withColumn("window", window).drop("hashes")
+    banded = windows.select("*", F.inline(F.array(*multipliers)))
     # Multiplying by an odd number permutes the hashes. Those beyond the text's end are null.
-    in_window = [F.get("hashes", F.col("at") + n) for n in range(scan.window)]
+    in_window = [F.get("window", n) for n in range(scan.window)]
     minima = [
         F.least(*((value * F.col(f"m{n}")).bitwiseAND(_HASH_MASK) for value in in_window))
         for n in range(scan.band_rows)
     ]
-    keyed = banded.withColumn("key", F.xxhash64(*minima))
-    return keyed.select(*rows.columns, "at", "key")
+    return banded.select(*windows.columns, F.xxhash64(*minima).alias("key"))
 
 
 def _hashes(scan: LicenseScan) -> Column:
@@ -122,28 +129,26 @@ def _hashes(scan: LicenseScan) -> Column:
     return hashed.alias("hashes")
 
 
-def _window(scan: LicenseScan) -> Column:
-    return F.slice("hashes", F.col("at") + 1, scan.window)
-
-
 def _index(templates: DataFrame, scan: LicenseScan) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - scan.window, F.lit(0)))
-    keyed = _with_band_keys(templates.select("template", _hashes(scan)), starts, scan)
-    known = _window(scan).alias("known")
-    return keyed.select("key", "template", F.col("at").alias("offset"), known)
+    keyed = _with_band_keys(templates.select("template", "length", _hashes(scan)), starts, scan)
+    return keyed.withColumnsRenamed({"at": "offset", "window": "known"})
 
 
-def _retrieve(texts: DataFrame, index: DataFrame, scan: LicenseScan) -> DataFrame:
-    """The row key, ``template`` and beginning ``word`` of every place that bands bring up."""
+def _text_windows(texts: DataFrame, scan: LicenseScan) -> DataFrame:
     hashed = texts.select(*ROW_KEY, _words().alias("words")).select(*ROW_KEY, _hashes(scan))
     starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - 1, F.lit(0)), F.lit(scan.stride))
-    common = F.size(F.array_intersect(_window(scan), "known"))
-    union = F.size(F.array_union(_window(scan), "known"))
+    return _with_band_keys(hashed, starts, scan)
+
+
+def _retrieve(windows: DataFrame, index: DataFrame, scan: LicenseScan) -> DataFrame:
+    """The row key and beginning ``word`` of each place for which bands bring up a ``template``."""
+    common = F.size(F.array_intersect("window", "known"))
+    union = F.size(F.array_union("window", "known"))
     return (
-        _with_band_keys(hashed, starts, scan)
-        .join(index, "key")
+        windows.join(index, "key")
         .where(common >= scan.window_similarity * union)
-        .select(*ROW_KEY, "template", (F.col("at") - F.col("offset")).alias("word"))
+        .select(*ROW_KEY, "template", "length", (F.col("at") - F.col("offset")).alias("word"))
         .distinct()
     )
 
@@ -152,19 +157,21 @@ def _verify(
     texts: DataFrame, hits: DataFrame, templates: DataFrame, scan: LicenseScan
 ) -> DataFrame:
     """The hits whose surroundings, a quarter longer at each end, contain enough of the template."""
-    by_row = hits.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("template", "word")).alias("hits"))
+    hit = F.struct("template", "length", "word")
+    by_row = hits.groupBy(*ROW_KEY).agg(F.collect_list(hit).alias("hits"))
+    slack = F.ceil(F.col("length") / 4).cast("int")
+    first = F.greatest(F.col("word") - slack, F.lit(0))
+    end = F.col("word") + F.col("length") + slack + scan.shingle_words - 1
     places = (
         narrow_to(texts, hits, ROW_KEY)
         .join(by_row, ROW_KEY)
         .select(*ROW_KEY, "doc_id", "hits", _words().alias("words"))
-        .select(*ROW_KEY, "doc_id", "hits", _shingles(F.col("words"), scan).alias("shingles"))
-        .select(*ROW_KEY, "doc_id", "shingles", F.inline("hits"))
+        .select(*ROW_KEY, "doc_id", "words", F.inline("hits"))
+        .withColumn("words", F.slice("words", first + 1, end - first))
+        .withColumn("around", _shingles(F.col("words"), scan))
         .join(templates, "template")
     )
-    slack = F.ceil(F.col("length") / 4).cast("int")
-    first = F.greatest(F.col("word") - slack, F.lit(0))
-    around = F.slice("shingles", first + 1, F.col("word") + F.col("length") + slack - first)
-    containment = F.size(F.array_intersect("wanted", around)) / F.size("wanted")
+    containment = F.size(F.array_intersect("wanted", "around")) / F.size("wanted")
     word = F.greatest("word", F.lit(0)).cast("long").alias("word")
     verified = places.select(
         *ROW_KEY, "doc_id", "license", containment.alias("containment"), "length", word

@@ -60,6 +60,16 @@ def test_edited_notices_match_by_their_exact_containment(spark, monkeypatch, lim
     assert bag(rows_of(found, "doc_id", "license", "containment")) == bag(expected)
 
 
+def test_a_long_text_is_scanned_when_no_template_can_be_broadcast(spark, monkeypatch, request):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    monkeypatch.setattr(licenses, "MAX_BROADCAST_WORDS", 0)
+    rows = [(1, f"{prose('long', 100_000)} Released under the MIT License. {prose('tail', 9)}")]
+    found = scan_licenses(documents(spark, rows), common_notices(spark))
+    assert rows_of(found) == [(1, "MIT", 1.0, 100_000)]
+
+
 def test_without_documents_or_templates_nothing_matches(spark):
     assert scan_licenses(documents(spark, []), common_notices(spark)).collect() == []
     assert scan_licenses(documents(spark, [(1, "a b c")]), templates_of(spark, {})).collect() == []
