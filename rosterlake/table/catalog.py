@@ -29,9 +29,10 @@ _VIEW_SUMMARY = """
 def register_table(snapshot: Snapshot) -> None:
     """Name a stored table's views for SQL. Register a newer snapshot to show later commits.
 
-    ``users_rt`` and ``users`` are the real-time view; ``users_ro`` is the read-optimized one.
+    ``users_rt`` and ``users`` are the real-time view; ``users_ro`` is the read-optimized one. A
+    statement that filters on places reads no file of any other partition.
     """
-    _register(snapshot.realtime(), snapshot.read_optimized())
+    _register(snapshot.realtime(single_scan=True), snapshot.read_optimized())
 
 
 def register_history(versions: DataFrame, commits: DataFrame) -> None:

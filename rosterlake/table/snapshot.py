@@ -59,16 +59,19 @@ class Snapshot:
         """The compacted base alone: a plain scan that lacks the pending changes."""
         return self._stored(self.commit.newest_bases())
 
-    def realtime(self) -> DataFrame:
+    def realtime(self, *, single_scan: bool = False) -> DataFrame:
         """The base merged with the pending changes.
 
         Only rows that may have a rival are shuffled. Partitions that one write holds alone pass
-        straight through, and so does most of the base as long as the changes are few.
+        straight through, and so does most of the base as long as the changes are few. Setting
+        those rows apart takes a scan of all pending keys, which :meth:`under` narrows but a later
+        filter cannot. With ``single_scan`` they are merged too, and filters prune every scan.
         """
         writes = self.current_writes()
         rows = self._stored(writes.uncontested)
         if writes.contested_changes:
-            rows = rows.union(self._merged(writes.contested_bases, writes.contested_changes))
+            bases, changes = writes.contested_bases, writes.contested_changes
+            rows = rows.union(self._merged(bases, changes, single_scan))
         return rows.where(~F.col("is_deleted"))
 
     def realtime_for(self, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -147,10 +150,10 @@ class Snapshot:
         first_commit_no = F.col("commit_no").alias("first_commit_no")
         return self.scan(writes).select(*self.layout.stored_schema.names, first_commit_no)
 
-    def _merged(self, bases: list[Write], changes: list[Write]) -> DataFrame:
+    def _merged(self, bases: list[Write], changes: list[Write], single_scan: bool) -> DataFrame:
         base_rows = sum(write.rows for write in bases)
         change_rows = sum(write.rows for write in changes)
-        if base_rows < _SPLIT_RATIO * change_rows:
+        if single_scan or base_rows < _SPLIT_RATIO * change_rows:
             return self.layout.merge(self._stored(bases + changes))
         pending = self._stored(changes)
         rivals, others = split_by_keys(self._stored(bases), pending, self.layout.key, change_rows)
