@@ -10,9 +10,9 @@ No task could hold a suffix array of the corpus, so it is split by content:
 4. An anchor with too many variants for that is split: the same steps run on its variants with whole
    windows as anchors, which leaves one variant to each.
 
-A repeat is maximal within its anchor's segments, which are under twice the least length. A longer
-passage is reported as a chain of overlapping repeats that covers exactly its bytes. Two segments
-count as equal if both their 64-bit anchors and their 64-bit content hashes are.
+Segments are under twice the least length, so a longer passage is found as a chain of overlapping
+repeats. That is enough to remove exactly its bytes; to report it, the chain is grown into one group.
+Two segments count as equal if both their 64-bit anchors and their 64-bit content hashes are.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm import frames
 from rosterlake.llm.frames import ROW_KEY, stage, staged
 from rosterlake.llm.ragged import Ragged, bounded_batches, ranges, run_heads, slices_of
+from rosterlake.llm.repeat_chains import extend_groups
 from rosterlake.llm.segments import Segments, cut_segments
 from rosterlake.llm.suffix_array import build_suffix_array, find_maximal_repeats
 
@@ -63,15 +64,20 @@ class RepeatSearch:
 
 
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """Every occurrence of every maximal repeat: ``group_id``, ``length``, ``doc_id``, ``start``.
+    """Maximal repeats with all their occurrences: ``group_id``, ``length``, ``doc_id``, ``start``.
+
+    No group can be lengthened on either side without losing an occurrence. For each string of the
+    least length that repeats, the group with exactly its occurrences is among them, however long.
 
     Repeats never cross documents, but may occur twice in one and may overlap. Null and short texts
     hold none. A repeated row repeats its text; null ids are kept; other columns are ignored.
     """
+    texts = _keyed_bytes(docs)
+    found = _repeats_by_segment(texts, search).select(*ROW_KEY, F.inline(_shifted_repeats()))
+    occurrences = extend_groups(stage(found, "repeat-occurrences"), texts)
     ids = frames.with_row_key(frames.texts_of(docs)).select(*ROW_KEY, "doc_id").distinct()
-    segments = _repeats_in_documents(docs, search).join(ids, ROW_KEY)
-    occurrences = segments.select("doc_id", F.inline(_shifted_repeats()))
-    return occurrences.select("group_id", "length", "doc_id", "start")
+    named = frames.join_totals(occurrences, ids, ROW_KEY)
+    return named.select("group_id", "length", "doc_id", "start")
 
 
 def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -111,7 +117,7 @@ def _with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     start = F.col("start") + F.array_min("repeats.start")
     end = F.col("start") + F.array_max(F.transform("repeats", lambda r: r["start"] + r["length"]))
     covered = (
-        _repeats_in_documents(docs, search)
+        _repeats_by_segment(_keyed_bytes(docs), search)
         .select(*ROW_KEY, start.alias("start"), end.alias("end"))
         .groupBy(*ROW_KEY, F.floor(F.col("start") / search.min_length))
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("part"))
@@ -160,11 +166,10 @@ def _shifted_repeats() -> Column:
     return F.transform("repeats", lambda r: r.withField("start", r["start"] + F.col("start")))
 
 
-def _repeats_in_documents(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    texts = frames.with_row_key(frames.texts_of(docs)).select(
+def _keyed_bytes(docs: DataFrame) -> DataFrame:
+    return frames.with_row_key(frames.texts_of(docs)).select(
         *ROW_KEY, F.lit(1).cast("long").alias("copies"), F.col("text").cast("binary").alias("data")
     )
-    return _repeats_by_segment(texts, search)
 
 
 def _repeats_by_segment(texts: DataFrame, search: RepeatSearch) -> DataFrame:

@@ -42,6 +42,15 @@ def maximal_repeats(texts, min_length):
     }
 
 
+def groups_of(spark, texts, search):
+    groups = defaultdict(set)
+    for group_id, length, row, start in rows_of(
+        repeat_groups(documents(spark, enumerate(texts)), search)
+    ):
+        groups[group_id].add((row, start, length))
+    return list(map(frozenset, groups.values()))
+
+
 def spans_by_brute_force(rows, window):
     texts = [(row[1] or "").encode() for row in rows]
     seen = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
@@ -115,6 +124,44 @@ def test_a_group_lists_every_document_that_holds_the_passage(spark):
     assert sorted(row[1:] for row in found) == expected
 
 
+def test_a_long_passage_is_one_group_although_others_share_parts_of_it(spark):
+    head, middle, tail = (f"{prose(name, 400)} größer" for name in ("head", "middle", "tail"))
+    passage = f"{head}{middle} {prose('rest', 9)} {tail}"
+    texts = [f"<{passage}>", f"((({passage}", f"[{middle}]", f"{tail}!", None, ""]
+
+    def places(part, rows):
+        part = part.encode()
+        return frozenset((row, texts[row].encode().index(part), len(part)) for row in rows)
+
+    expected = [places(passage, [0, 1]), places(middle, [0, 1, 2]), places(tail, [0, 1, 3])]
+    assert Counter(groups_of(spark, texts, RepeatSearch())) == Counter(expected)
+
+
+def test_groups_are_maximal_in_the_corpus_and_hold_each_repeated_window(spark):
+    window, base = 8, "".join(letters(2, 6, 40))
+    texts = [*letters(3, 12, 60), base, base[9:], base[:50], f"c{base[20:70]}c", "ab" * 30]
+    found = groups_of(spark, texts, RepeatSearch(min_length=window))
+    assert len(set(found)) == len(found)
+    assert set(found) <= maximal_repeats(texts, window)
+
+    def windows(text):
+        return [text[at : at + window] for at in range(len(text) - window + 1)]
+
+    seen = Counter(part for text in texts for part in windows(text))
+    held = {
+        (part, len(group))
+        for group in found
+        for row, start, length in group
+        for part in windows(texts[row][start : start + length])
+    }
+    assert {(part, count) for part, count in seen.items() if count > 1} <= held
+
+
+def test_a_repeated_row_is_a_group_of_its_whole_text(spark):
+    found = rows_of(repeat_groups(documents(spark, odd_documents())))
+    assert [row[1:] for row in found] == [(len(prose("twice", 80)), 6, 0)] * 2
+
+
 def test_removal_keeps_characters_whole_and_clean_rows_as_they_are(spark):
     passage = prose("cut", 60)
     # The letters before the passage end in equal bytes, and those after it begin with equal ones.
@@ -125,6 +172,7 @@ def test_removal_keeps_characters_whole_and_clean_rows_as_they_are(spark):
 
 
 def test_no_documents_give_no_spans(spark):
+    assert repeat_groups(documents(spark, [])).collect() == []
     assert repeated_spans(documents(spark, [])).collect() == []
 
 
