@@ -6,17 +6,21 @@ the first nodes of the one below, and all layers fit one flat array of neighbour
 inserted, and queries answered, in waves that walk the graph together as array operations.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from rosterlake.llm.ragged import ranges
+from rosterlake.llm.ragged import ranges, run_heads
 from rosterlake.llm.vectors import rescaled, row_products
 
 NONE = -1
 
 _WAVE = 256
 _EXPANDED_PER_STEP = 4
+_COMPONENTS_PER_STEP = 2**16
+# The bit of a beam's key that is set until the node has been expanded.
+_WAITING = 1
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,7 @@ class Graph:
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """For each query the best ``beam`` nodes found, in no order and padded with ``NONE``."""
+        """For each query the best ``beam`` nodes found, best first and padded with ``NONE``."""
         waves = []
         for wave in np.array_split(rescaled(queries).astype(np.float32), -(-len(queries) // _WAVE)):
             found = np.zeros((len(wave), 1), np.int32)
@@ -106,53 +110,100 @@ class Graph:
 
     def _choose(self, nodes: np.ndarray, candidates: np.ndarray, width: int) -> np.ndarray:
         """Neighbours: first those nearer to the node than to a nearer choice, then the nearest."""
-        near = self._vectors[candidates]
-        scores = np.einsum("ijk,ik->ij", near, self._vectors[nodes])
-        order = np.argsort(np.where(candidates == NONE, np.inf, -scores), axis=1)
-        candidates, scores = _take(candidates, order), _take(scores, order)
-        near = self._vectors[candidates]
-        shadows = near @ near.transpose(0, 2, 1) > scores[:, None, :]
-        passed_over = candidates == NONE
-        for rank in range(candidates.shape[1] - 1):
-            passed_over[:, rank + 1 :] |= shadows[:, rank, rank + 1 :] & ~passed_over[:, [rank]]
-        chosen = _take(candidates, np.argsort(passed_over, axis=1, kind="stable")[:, :width])
+        steps = _steps(len(nodes), candidates.shape[1] * self._vectors.shape[1])
+        compared = (self._compare(nodes[some], candidates[some]) for some in steps)
+        candidates, shadows = map(np.concatenate, zip(*compared))
+        # With the nodes along the last axis, each step of the loop reads consecutive memory.
+        shadows, passed_over = shadows.transpose(1, 2, 0).copy(), (candidates == NONE).T.copy()
+        for rank in range(len(shadows) - 1):
+            passed_over[rank + 1 :] |= shadows[rank, rank + 1 :] & ~passed_over[rank]
+        chosen = _take(candidates, np.argsort(passed_over.T, axis=1, kind="stable")[:, :width])
         return np.pad(chosen, ((0, 0), (0, width - chosen.shape[1])), constant_values=NONE)
 
+    def _compare(self, nodes: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates, nearest first; and for each, those nearer to it than to the node."""
+        scores = (self._vectors.take(candidates, axis=0) @ self._vectors[nodes, :, None])[:, :, 0]
+        keys = np.where(candidates == NONE, _VACANT, _pack(candidates, scores))
+        candidates, scores = _unpack(np.sort(keys, axis=1))
+        near = self._vectors.take(candidates, axis=0)
+        return candidates, near @ near.transpose(0, 2, 1).copy() > scores[:, None, :]
+
     def _walk(
         self, queries: np.ndarray, entries: np.ndarray, level: int, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search of one layer, until every node in a query's beam has been expanded."""
         layer = self._layers[level]
-        # The extra last column makes NONE count as visited.
-        visited = np.zeros((len(queries), len(layer) + 1), bool)
-        visited[:, NONE] = True
-        nodes = np.full((len(queries), beam), NONE, np.int32)
-        scores = np.full(nodes.shape, -np.inf, np.float32)
-        waiting = np.zeros(nodes.shape, bool)
-
-        active, arrivals = np.arange(len(queries)), [entries.copy()]
-        while len(active):
-            for reached in arrivals:
-                reached[visited[active[:, None], reached]] = NONE
-                visited[active[:, None], reached] = True
-            new = np.hstack(arrivals)
-            is_new = new != NONE
-            new_scores = np.full(new.shape, -np.inf, np.float32)
-            askers = np.repeat(queries[active], is_new.sum(axis=1), axis=0)
-            new_scores[is_new] = row_products(self._vectors.take(new[is_new], axis=0), askers)
-
-            best = _greatest(np.hstack([scores[active], new_scores]), beam)
-            for kept, added in ((nodes, new), (scores, new_scores), (waiting, is_new)):
-                kept[active] = _take(np.hstack([kept[active], added]), best)
-
-            active = active[waiting[active].any(axis=1)]
-            arrivals = []
-            open_scores = np.where(waiting[active], scores[active], -np.inf)
-            for slot in _greatest(open_scores, _EXPANDED_PER_STEP).T:
-                is_open = waiting[active, slot, None]
-                arrivals.append(np.where(is_open, layer[nodes[active, slot]], NONE))
-                waiting[active, slot] = False
-        return nodes, scores
+        # A query has a cell for each node, after a spare one that makes NONE count as visited.
+        first_cell = 1 + (len(layer) + 1) * np.arange(len(queries))
+        unseen = np.ones((len(layer) + 1) * len(queries), bool)
+        unseen[first_cell + NONE] = False
+        beams = np.full((len(queries), beam), _VACANT)
+
+        cells = (entries + first_cell[:, None]).ravel()
+        while len(cells):
+            cells = np.sort(cells.compress(unseen.take(cells)))
+            cells = cells.compress(run_heads(cells))
+            unseen[cells] = False
+            askers = cells // (len(layer) + 1)
+            nodes = cells - first_cell[askers]
+            _admit(beams, askers, _pack(nodes, self._scores(queries, askers, nodes)) | _WAITING)
+
+            askers, slots = _first_waiting(beams)
+            beams[askers, slots] ^= _WAITING
+            cells = (layer[_unpack(beams[askers, slots])[0]] + first_cell[askers, None]).ravel()
+        return _unpack(beams)
+
+    def _scores(self, queries: np.ndarray, askers: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The product of each asker's query with its node."""
+        scores = np.empty(len(nodes), np.float32)
+        for some in _steps(len(nodes), queries.shape[1]):
+            own = queries.take(askers[some], axis=0)
+            scores[some] = row_products(own, self._vectors.take(nodes[some], axis=0))
+        return scores
+
+
+def _pack(nodes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Keys that sort the best node first: the score, the node and a free bit in an ``int64``."""
+    return _in_order(~scores.view(np.int32)).astype(np.int64) << 32 | (nodes - NONE) << 1
+
+
+def _unpack(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes and scores of :func:`_pack`."""
+    scores = (~_in_order((keys >> 32).astype(np.int32))).view(np.float32)
+    return (keys.astype(np.int32) >> 1) + NONE, scores
+
+
+def _in_order(bits: np.ndarray) -> np.ndarray:
+    """Make the inverted bits of floats sort as their values do, descending; or undo that."""
+    return bits ^ (~bits >> 31 & 0x7FFF_FFFF)
+
+
+_VACANT = _pack(np.array([NONE]), np.array([-np.inf], np.float32))[0]
+
+
+def _admit(beams: np.ndarray, askers: np.ndarray, keys: np.ndarray) -> None:
+    """Merge keys into the sorted beams of their askers, which are given in ascending order."""
+    better = keys < beams[:, -1].take(askers)
+    counts = np.bincount(askers.compress(better))
+    rows = np.flatnonzero(counts)
+    added = np.full((len(rows), counts.max(initial=0)), _VACANT)
+    added[np.arange(added.shape[1]) < counts[rows, None]] = keys.compress(better)
+    beams[rows] = np.sort(np.hstack([beams[rows], added]), axis=1)[:, : beams.shape[1]]
+
+
+def _first_waiting(beams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and slot of the few best nodes of each beam that have not been expanded."""
+    places = np.flatnonzero((beams & _WAITING).astype(bool))
+    rows = places // beams.shape[1]
+    is_early = np.ones(len(rows), bool)
+    is_early[_EXPANDED_PER_STEP:] = rows[_EXPANDED_PER_STEP:] != rows[:-_EXPANDED_PER_STEP]
+    return np.divmod(places[is_early], beams.shape[1])
+
+
+def _steps(rows: int, components: int) -> Iterator[slice]:
+    """Slices of rows with so many components each, short enough for the processor's cache."""
+    step = max(1, _COMPONENTS_PER_STEP // components)
+    return (slice(at, at + step) for at in range(0, rows, step))
 
 
 def _greatest(scores: np.ndarray, count: int) -> np.ndarray:

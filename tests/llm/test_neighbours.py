@@ -27,6 +27,13 @@ def test_a_graph_reloaded_from_its_flat_array_finds_nearly_all_neighbours():
     assert np.mean([np.isin(best, some) for best, some in zip(exact, found)]) >= 0.95
 
 
+def test_a_wide_beam_ranks_all_nodes_whatever_the_sign_of_their_products():
+    stored = np.random.default_rng(1).permutation(np.arange(-40.0, 41.0))[:, None]
+    found = Graph.build(stored, GraphSettings()).search(np.array([[1.0], [-2.0]]), beam=90)
+    ascending = np.argsort(stored[:, 0]).tolist()
+    assert found.tolist() == [ascending[::-1] + [NONE] * 9, ascending + [NONE] * 9]
+
+
 def test_merged_shards_reach_the_recall_with_exact_scores(spark):
     vectors = clustered_vectors(3_000, 16)
     rows = embeddings(spark, enumerate(vectors.tolist()))
