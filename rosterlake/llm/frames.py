@@ -81,14 +81,15 @@ def part_count(rows: DataFrame, amount: int | None, per_part: int) -> int:
     return max(math.ceil((amount or 0) / per_part), cores)
 
 
-def by_part(rows: DataFrame, part: str, parts: int) -> GroupedData:
+def by_part(rows: DataFrame, part: str, parts: int, *within: str) -> GroupedData:
     """Group by an ``int`` column from 0 to ``parts - 1``, dealing the groups evenly to tasks.
 
-    Parts grow with the input and tasks only with the cluster. A task holds one part at a time.
+    Parts grow with the input and tasks only with the cluster. A task holds one part at a time, or
+    one of its groups if columns to group by ``within`` a part are named.
     """
     spark = rows.sparkSession
     most_tasks = max(shuffle_width(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return rows.repartitionById(min(parts, most_tasks), part).groupBy(part)
+    return rows.repartitionById(min(parts, most_tasks), part).groupBy(part, *within)
 
 
 def hash_part(parts: int, *columns: Column | str) -> Column:

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.llm import vectors
-from rosterlake.llm.frames import join_totals, stage
+from rosterlake.llm.frames import by_part, stage
 from rosterlake.llm.hnsw import NONE, Graph, GraphSettings
 from rosterlake.llm.ragged import Ragged, ranges
 
 _INDEX_SCHEMA = (
-    "dims int, shard long, degree int, "
+    "dims int, shard int, degree int, "
     "ids binary, id_bounds binary, vectors binary, neighbours binary"
 )
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -35,10 +35,11 @@ def build_index(rows: DataFrame, settings: GraphSettings = GraphSettings()) -> D
     ignored, and no rows give an empty index.
     """
     usable = _usable(rows)
-    shards = vectors.block_counts(usable, ["dims"], settings.shard_size, "shards")
-    dealt = join_totals(usable, shards, "dims")
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards"))
-    index = dealt.groupBy("dims", "shard").applyInArrow(
+    shards = stage(vectors.block_counts(usable, ["dims"], settings.shard_size, "shards"), "shards")
+    most_shards = shards.agg(F.max("shards")).first()[0] or 1
+    dealt = _one_per_id(usable).join(shards, "dims")
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards").cast("int"))
+    index = by_part(dealt, "shard", most_shards, "dims").applyInArrow(
         lambda shard: _build_shard(shard, settings), _INDEX_SCHEMA
     )
     return stage(index, "vector-index")
@@ -58,7 +59,7 @@ def search_index(
     queries = _usable(queries)
     blocks = vectors.block_counts(queries, ["dims"], _QUERIES_PER_BLOCK, "blocks")
     grid = stage(blocks.join(_bundle_counts(index), "dims"), "search-grid")
-    asked = queries.join(grid, "dims").select(
+    asked = _one_per_id(queries).join(grid, "dims").select(
         F.col("dims").alias("query_dims"),
         vectors.each_below("bundles").alias("query_bundle"),
         F.pmod(F.xxhash64("vec_id"), "blocks").alias("query_block"),
@@ -82,8 +83,13 @@ def search_index(
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.where(F.col("vec_id").isNotNull() & vectors.is_usable("embedding"))
-    by_id = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.max("embedding").alias("embedding")).withColumn("dims", F.size("embedding"))
+    return rows.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dims"))
+
+
+def _one_per_id(usable: DataFrame) -> DataFrame:
+    """Each id's greatest vector. This takes a shuffle, so blocks are counted before it."""
+    greatest = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return greatest.withColumn("dims", F.size("embedding"))
 
 
 def _bundle_counts(index: DataFrame) -> DataFrame:
