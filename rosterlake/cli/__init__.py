@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake import storage
 from rosterlake.cli import consumer, indexes, monitors, producer, queries, reader, reports, upkeep
-from rosterlake.cli.options import add_command
+from rosterlake.cli.options import Command, add_command
 from rosterlake.session import build_session
 
 SHOWN_ROWS = 20
@@ -16,12 +16,18 @@ SHOWN_ROWS = 20
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="rosterlake", description="Keep a table of user records.")
+    groups = (producer, consumer, reader, upkeep, indexes, monitors, reports, queries)
+    commands = [command for group in groups for command in group.COMMANDS]
+    return parser_for("rosterlake", "Keep a table of user records.", commands)
+
+
+def parser_for(program: str, purpose: str, commands: Sequence[Command]) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``commands``."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     parser.add_argument("--show", type=int, default=SHOWN_ROWS, help="rows of a result to print")
-    commands = parser.add_subparsers(dest="command_name", metavar="command", required=True)
-    for group in (producer, consumer, reader, upkeep, indexes, monitors, reports, queries):
-        for command in group.COMMANDS:
-            add_command(commands, command)
+    subcommands = parser.add_subparsers(dest="command_name", metavar="command", required=True)
+    for command in commands:
+        add_command(subcommands, command)
     return parser
 
 
@@ -34,9 +40,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print("nothing to do" if result is None else result)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command in a session of its own, and remove its scratch tables afterwards."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rosterlake").setLevel(logging.INFO)
     with build_session(f"rosterlake {arguments.command_name}") as spark:
