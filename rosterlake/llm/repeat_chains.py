@@ -78,7 +78,7 @@ def _grow(groups: DataFrame, places: DataFrame, texts: DataFrame, reach: int) ->
     start = (F.col("start") - F.col("shift")).alias("start")
     requests = places.join(groups, "group_id").groupBy(*ROW_KEY)
     requests = requests.agg(F.collect_set(F.struct("group_id", start, "length")).alias("requests"))
-    served = texts.join(requests, ROW_KEY).select("data", F.inline("requests"))
+    served = join_totals(texts, requests, ROW_KEY).select("data", F.inline("requests"))
 
     room = F.least("start", F.lit(reach))
     before = _mirrored(F.substring("data", F.col("start") - room + 1, room))

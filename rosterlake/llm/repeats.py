@@ -11,7 +11,7 @@ No task could hold a suffix array of the corpus, so it is split by content:
    windows as anchors, which leaves one variant to each.
 
 Segments are under twice the least length, so a longer passage is found as a chain of overlapping
-repeats. That is enough to remove exactly its bytes; to report it, the chain is grown into one group.
+repeats. That suffices to remove exactly its bytes; to report it, the chain is grown into one group.
 Two segments count as equal if both their 64-bit anchors and their 64-bit content hashes are.
 """
 
@@ -205,7 +205,7 @@ def _fetch_variants(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         .groupBy(*(F.col("first")[name].alias(name) for name in ROW_KEY))
         .agg(F.collect_list(request).alias("requests"))
     )
-    served = texts.join(requests, ROW_KEY).select("data", F.inline("requests"))
+    served = frames.join_totals(texts, requests, ROW_KEY).select("data", F.inline("requests"))
     data = F.substring("data", F.col("start") + 1, F.col("length")).alias("data")
     return served.select(*_VARIANT, "copies", "variants", data).dropDuplicates(_VARIANT)
 
