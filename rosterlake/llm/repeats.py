@@ -12,13 +12,15 @@ No task could hold a suffix array of the corpus, so it is split by content:
 
 Segments are under twice the least length, so a longer passage is found as a chain of overlapping
 repeats. That suffices to remove exactly its bytes; to report it, the chain is grown into one group.
+For removal a variant's repeats are merged in its task, so each copy is sent one span, not a list.
 Two segments count as equal if both their 64-bit anchors and their 64-bit content hashes are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +32,31 @@ from rosterlake.llm.frames import ROW_KEY, stage, staged
 from rosterlake.llm.ragged import Ragged, bounded_batches, ranges, run_heads, slices_of
 from rosterlake.llm.repeat_chains import extend_groups
 from rosterlake.llm.segments import Segments, cut_segments
-from rosterlake.llm.suffix_array import build_suffix_array, find_maximal_repeats
+from rosterlake.llm.suffix_array import (
+    SuffixArray,
+    build_suffix_array,
+    find_maximal_repeats,
+    longest_maximal_repeats,
+)
+from rosterlake.operators.narrowing import narrow_to
+from rosterlake.session import default_setting
 
 _VARIANT = ["anchor", "content"]
 _CARRIED = [*ROW_KEY, "copies"]
 _SEGMENT_SCHEMA = ", ".join(f"{name} long" for name in (*_CARRIED, *Segments._fields[1:]))
 _REPEAT_FIELDS = ["start", "length", "group_id"]
-_REPEAT_SCHEMA = (
-    "anchor long, content long, repeats array<struct<start: long, length: long, group_id: long>>"
-)
 
 _BATCH_BYTES = 8 * 2**20
 _BLOCKS_PER_BATCH = 16
 _VARIANTS_PER_TASK = 30_000
 _SUFFIXES_PER_ARRAY = 30_000
 
+# A Python worker reads nothing while it writes, and its socket can stall if it is full both ways.
+# So texts are sent in batches whose segments, or single windows, normally fit the socket's buffer.
+_SENT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SENT_FOR_SEGMENTS = 2**19
+_SENT_FOR_WINDOWS = 2**15
+
 
 @dataclass(frozen=True)
 class RepeatSearch:
@@ -63,6 +75,14 @@ class RepeatSearch:
             raise ValueError("min_length must be positive, and anchor_share above 0 and up to 1")
 
 
+class _Reading(NamedTuple):
+    """How to ``read`` variants' repeats off a suffix array, and ``gather`` those of windows."""
+
+    data_type: str
+    read: Callable[[Ragged, SuffixArray, int], tuple[np.ndarray, pa.Array]]
+    gather: Callable[[], Column]
+
+
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Maximal repeats with all their occurrences: ``group_id``, ``length``, ``doc_id``, ``start``.
 
@@ -73,7 +93,8 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     hold none. A repeated row repeats its text; null ids are kept; other columns are ignored.
     """
     texts = _keyed_bytes(docs)
-    found = _repeats_by_segment(texts, search).select(*ROW_KEY, F.inline(_shifted_repeats()))
+    found = _repeats_by_segment(texts, search, _LISTED)
+    found = found.select(*ROW_KEY, F.inline(_shifted_repeats()))
     occurrences = extend_groups(stage(found, "repeat-occurrences"), texts)
     ids = frames.with_row_key(frames.texts_of(docs)).select(*ROW_KEY, "doc_id").distinct()
     named = frames.join_totals(occurrences, ids, ROW_KEY)
@@ -113,11 +134,10 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
 def _with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """``docs`` with each text as ``_bytes`` and its maximal repeated runs as ``_spans``."""
+    start, end = (F.col("start") + F.col("repeats")[side] for side in ("start", "end"))
     # Repeats that start less than their least length apart overlap, so each such set is one span.
-    start = F.col("start") + F.array_min("repeats.start")
-    end = F.col("start") + F.array_max(F.transform("repeats", lambda r: r["start"] + r["length"]))
     covered = (
-        _repeats_by_segment(_keyed_bytes(docs), search)
+        _repeats_by_segment(_keyed_bytes(docs), search, _MERGED)
         .select(*ROW_KEY, start.alias("start"), end.alias("end"))
         .groupBy(*ROW_KEY, F.floor(F.col("start") / search.min_length))
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("part"))
@@ -172,24 +192,29 @@ def _keyed_bytes(docs: DataFrame) -> DataFrame:
     )
 
 
-def _repeats_by_segment(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+def _repeats_by_segment(texts: DataFrame, search: RepeatSearch, reading: _Reading) -> DataFrame:
     """The row key and ``start`` of each segment that has ``repeats``, placed from that start."""
     cut = texts.mapInArrow(partial(_cut_batches, search), _SEGMENT_SCHEMA)
-    with staged(cut, "repeat-segments") as segments:
+    sent = _SENT_FOR_SEGMENTS if search.anchor_share < 1 else _SENT_FOR_WINDOWS
+    with (
+        default_setting(texts.sparkSession, _SENT_BYTES, str(sent)),
+        staged(cut, "repeat-segments") as segments,
+    ):
         anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("seen")).where("seen > 1")
-        candidates = frames.join_totals(segments, anchors.drop("seen"), "anchor", "left_semi")
-        candidates = stage(candidates, "repeat-candidates")
+        with staged(anchors.drop("seen"), "repeat-anchors") as anchors:
+            candidates = stage(narrow_to(segments, anchors, ["anchor"]), "repeat-candidates")
 
     with staged(_fetch_variants(texts, candidates), "repeat-variants") as variants:
         is_crowded = (F.col("variants") > search.max_variants) & F.lit(search.anchor_share < 1)
         parts = frames.part_count(variants, variants.count(), _VARIANTS_PER_TASK)
         dealt = variants.where(~is_crowded).withColumn("part", frames.hash_part(parts, "anchor"))
         found = frames.by_part(dealt, "part", parts).applyInArrow(
-            lambda table: _scan_anchors(table, search.min_length), _REPEAT_SCHEMA
+            lambda table: _scan_anchors(table, search.min_length, reading),
+            f"anchor long, content long, repeats {reading.data_type}",
         )
         found = stage(found, "repeat-groups")
         if not variants.where(is_crowded).isEmpty():
-            found = found.unionByName(_scan_crowded(variants.where(is_crowded), search))
+            found = found.unionByName(_scan_crowded(variants.where(is_crowded), search, reading))
     return candidates.join(found, _VARIANT).select(*ROW_KEY, "start", "repeats")
 
 
@@ -198,22 +223,27 @@ def _fetch_variants(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     variants = candidates.groupBy(*_VARIANT).agg(
         F.sum("copies").alias("copies"), F.min(F.struct(*ROW_KEY, "start", "length")).alias("first")
     )
-    crowding = variants.groupBy("anchor").agg(F.count("first").alias("variants"))
-    request = F.struct(*_VARIANT, "copies", "variants", "first.start", "first.length")
-    requests = (
-        frames.join_totals(variants, crowding, "anchor")
-        .groupBy(*(F.col("first")[name].alias(name) for name in ROW_KEY))
-        .agg(F.collect_list(request).alias("requests"))
-    )
-    served = frames.join_totals(texts, requests, ROW_KEY).select("data", F.inline("requests"))
+    with staged(variants, "repeat-firsts") as variants:
+        crowding = variants.groupBy("anchor").agg(
+            F.count("*").alias("variants"), F.sum("copies").alias("seen")
+        )
+        request = F.struct(*_VARIANT, "copies", "variants", "first.start", "first.length")
+        requests = (
+            frames.join_totals(variants, crowding.where("seen > 1").drop("seen"), "anchor")
+            .groupBy(*(F.col("first")[name].alias(name) for name in ROW_KEY))
+            .agg(F.collect_list(request).alias("requests"))
+        )
+        requests = stage(requests, "repeat-requests")
+    served = narrow_to(texts, requests, ROW_KEY).join(requests, ROW_KEY)
+    served = served.select("data", F.inline("requests"))
     data = F.substring("data", F.col("start") + 1, F.col("length")).alias("data")
     return served.select(*_VARIANT, "copies", "variants", data).dropDuplicates(_VARIANT)
 
 
-def _scan_crowded(variants: DataFrame, search: RepeatSearch) -> DataFrame:
+def _scan_crowded(variants: DataFrame, search: RepeatSearch, reading: _Reading) -> DataFrame:
     as_texts = variants.select(*_VARIANT, "copies", "data").toDF(*_CARRIED, "data")
-    windows = _repeats_by_segment(as_texts, replace(search, anchor_share=1))
-    gathered = windows.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list(_shifted_repeats())))
+    windows = _repeats_by_segment(as_texts, replace(search, anchor_share=1), reading)
+    gathered = windows.groupBy(*ROW_KEY).agg(reading.gather())
     return stage(gathered.toDF(*_VARIANT, "repeats"), "crowded-repeats")
 
 
@@ -229,19 +259,19 @@ def _cut_batches(
             yield pa.record_batch([*carried, *found], [*_CARRIED, *Segments._fields[1:]])
 
 
-def _scan_anchors(variants: pa.Table, min_length: int) -> pa.Table:
+def _scan_anchors(variants: pa.Table, min_length: int, reading: _Reading) -> pa.Table:
     """The repeats of a task's variants, with one suffix array for every few whole anchors."""
     variants = variants.sort_by("anchor")
     anchors = np.flatnonzero(run_heads(variants["anchor"].to_numpy()))
     windows = np.add.reduceat(Ragged.of(variants["data"]).lengths - min_length + 1, anchors)
     bounds = np.append(anchors, len(variants))
     return pa.concat_tables(
-        _scan_variants(variants[bounds[some.start] : bounds[some.stop]], min_length)
+        _scan_variants(variants[bounds[some.start] : bounds[some.stop]], min_length, reading)
         for some in slices_of(windows, _SUFFIXES_PER_ARRAY)
     )
 
 
-def _scan_variants(variants: pa.Table, min_length: int) -> pa.Table:
+def _scan_variants(variants: pa.Table, min_length: int, reading: _Reading) -> pa.Table:
     strings = Ragged.of(variants["data"])
     # Copies agree in every left byte but at their starts. So a second first suffix stands for all
     # copies of a variant, and one that is alone with its anchor needs no later suffixes.
@@ -250,9 +280,44 @@ def _scan_variants(variants: pa.Table, min_length: int) -> pa.Table:
     string = np.repeat(np.arange(len(variants)), windows + is_copied)
     offset = np.maximum(ranges(-is_copied, windows + is_copied), 0)
 
-    found = find_maximal_repeats(strings, build_suffix_array(strings, string, offset), min_length)
+    owners, repeats = reading.read(strings, build_suffix_array(strings, string, offset), min_length)
+    return variants.select(_VARIANT).take(owners).append_column("repeats", repeats)
+
+
+def _list_repeats(
+    strings: Ragged, array: SuffixArray, min_length: int
+) -> tuple[np.ndarray, pa.Array]:
+    """The strings that hold maximal repeats, and the list of them in each."""
+    found = find_maximal_repeats(strings, array, min_length)
     once = run_heads(*found)
     owners, counts = np.unique(found.string[once], return_counts=True)
     repeats = pa.StructArray.from_arrays([column[once] for column in found[1:]], _REPEAT_FIELDS)
-    lists = Ragged.from_lengths(repeats, counts).to_lists()
-    return variants.select(_VARIANT).take(owners).append_column("repeats", lists)
+    return owners, Ragged.from_lengths(repeats, counts).to_lists()
+
+
+def _merge_repeats(
+    strings: Ragged, array: SuffixArray, min_length: int
+) -> tuple[np.ndarray, pa.Array]:
+    """The strings that hold maximal repeats, and their span. In a segment they all overlap."""
+    longest = longest_maximal_repeats(array, min_length)
+    found = np.flatnonzero(longest)
+    starts, ends = strings.lengths, np.zeros_like(strings.lengths)
+    np.minimum.at(starts, array.string[found], array.offset[found])
+    np.maximum.at(ends, array.string[found], array.offset[found] + longest[found])
+    owners = np.flatnonzero(ends)
+    return owners, pa.StructArray.from_arrays([starts[owners], ends[owners]], ["start", "end"])
+
+
+_LISTED = _Reading(
+    "array<struct<start: long, length: long, group_id: long>>",
+    _list_repeats,
+    lambda: F.flatten(F.collect_list(_shifted_repeats())),
+)
+_MERGED = _Reading(
+    "struct<start: long, end: long>",
+    _merge_repeats,
+    lambda: F.struct(
+        F.min(F.col("start") + F.col("repeats.start")).alias("start"),
+        F.max(F.col("start") + F.col("repeats.end")).alias("end"),
+    ),
+)

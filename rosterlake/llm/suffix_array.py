@@ -74,14 +74,8 @@ def diverse_intervals(common: list[int], left: list[int]) -> Iterator[tuple[int,
 
 def find_maximal_repeats(strings: Ragged, array: SuffixArray, min_length: int) -> Occurrences:
     """All occurrences of each maximal repeat of ``min_length`` or more, ordered by string."""
-    common = np.where(array.common < min_length, 0, array.common)
-    # Where an outermost interval has one left byte, so have all inside it: leave it unscanned.
-    outermost = np.cumsum(common == 0)
-    mixed = (common > 0) & ((array.left != np.roll(array.left, 1)) | (array.left == DIVERSE))
-    scanned = np.flatnonzero(np.isin(outermost, outermost[mixed]))
-
-    intervals = diverse_intervals(common[scanned].tolist(), array.left[scanned].tolist())
-    lengths, firsts, ends = np.array(list(intervals), np.int64).reshape(-1, 3).T
+    scanned, intervals = _scan(array, min_length)
+    lengths, firsts, ends = np.array(intervals, np.int64).reshape(-1, 3).T
     string, offset = array.string[scanned], array.offset[scanned]
     starts = strings.bounds[string[firsts]] + offset[firsts]
     groups = substring_hashes(strings.values, starts, lengths)
@@ -89,3 +83,26 @@ def find_maximal_repeats(strings: Ragged, array: SuffixArray, min_length: int) -
     found = string[members], offset[members], np.repeat(lengths, sizes), np.repeat(groups, sizes)
     order = np.lexsort(found[2::-1])
     return Occurrences(*(column[order] for column in found))
+
+
+def longest_maximal_repeats(array: SuffixArray, min_length: int) -> np.ndarray:
+    """The length of the longest maximal repeat that each suffix begins with, or 0 for none.
+
+    It covers the shorter ones, whose occurrences can number the square of the strings.
+    """
+    scanned, intervals = _scan(array, min_length)
+    innermost, longest = np.zeros(len(scanned), np.int64), np.zeros(len(array.common), np.int64)
+    for length, first, end in reversed(intervals):
+        innermost[first:end] = length
+    longest[scanned] = innermost
+    return longest
+
+
+def _scan(array: SuffixArray, min_length: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """The suffixes that may begin a maximal repeat, and their diverse intervals, bottom-up."""
+    common = np.where(array.common < min_length, 0, array.common)
+    # Where an outermost interval has one left byte, so have all inside it: leave it unscanned.
+    outermost = np.cumsum(common == 0)
+    mixed = (common > 0) & ((array.left != np.roll(array.left, 1)) | (array.left == DIVERSE))
+    scanned = np.flatnonzero(np.isin(outermost, outermost[mixed]))
+    return scanned, list(diverse_intervals(common[scanned].tolist(), array.left[scanned].tolist()))

@@ -1,11 +1,12 @@
 """Proposing a country and state for users filed under ``unknown``.
 
-The model is naive Bayes over a few clues per user, held in tables and applied by a join. A clue
+The model is naive Bayes over a few clues per user, held in tables and applied by joins. A clue
 shifts the odds of a label by ``1 + count / (smoothing * prior)``. The smoothing of each kind of
 clue is chosen by leave-one-out likelihood, so a kind that says nothing ends up weighing nothing.
 """
 
 import logging
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +44,7 @@ def propose_places(versions: DataFrame) -> Proposals:
         "id",
         row_role.alias("row_role"),
         F.struct("country", "state").alias("place"),
-        _clues().alias("clues"),
+        F.array(*_clues()).alias("clues"),
     )
     users = storage.materialize(users, "place-clues")
     is_training = F.col("row_role") == "train"
@@ -63,21 +64,24 @@ def propose_places(versions: DataFrame) -> Proposals:
     return Proposals(rows, accuracy)
 
 
-def _clues() -> Column:
+def _clues() -> list[Column]:
+    """One clue of each kind. The kind with the most values comes last."""
     digits = F.regexp_replace("phone", "[^0-9]", "")
     area_code = rf"([0-9]{{1,3}})[0-9]{{{_SUBSCRIBER_DIGITS}}}\z"
-    return F.array(
+    return [
         F.concat(F.length("zipcode"), F.lit(":"), F.substring("zipcode", 1, 2)),
         F.regexp_extract(digits, area_code, 1),
         F.lower(F.trim("lastname")),
-    )
+    ]
 
 
 def _fit(training: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The labels with their priors, and for each clue the labels it speaks for, and how much."""
+    """The labels, numbered in order, with their priors, and the labels that a clue speaks for."""
     label = F.col("place").alias("label")
     share = F.count("*") / F.lit(max(training.count(), 1))
-    priors = storage.materialize(training.groupBy(label).agg(share.alias("prior")), "place-priors")
+    priors = training.groupBy(label).agg(share.alias("prior")).orderBy("label")
+    priors = priors.withColumn("label_no", F.monotonically_increasing_id())
+    priors = storage.materialize(priors, "place-priors")
     # A clue's list has at most one entry for each state of the table.
     seen = (
         training.select(label, F.posexplode("clues").alias("kind", "clue"))
@@ -88,7 +92,7 @@ def _fit(training: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy("kind", "clue")
         .agg(
             F.sum("count").alias("users"),
-            F.collect_list(F.struct("label", "prior", "count")).alias("labels"),
+            F.collect_list(F.struct("label_no", "prior", "count")).alias("labels"),
         )
     )
     seen = storage.materialize(seen, "place-counts")
@@ -106,27 +110,54 @@ def _fit(training: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _predict(users: DataFrame, priors: DataFrame, model: DataFrame) -> DataFrame:
-    """``users`` with the likeliest ``label`` and its posterior probability as ``confidence``."""
-    prior = F.col("prior")
-    evidence = F.log1p(F.col("count") / (F.col("smoothing") * prior))
-    user = ("id", "row_role", "place")
-    # Spread by id while a user is one row; the many rows per user then need no shuffle.
-    weighed = (
-        users.repartition("id")
-        .select(*user, F.posexplode("clues").alias("kind", "clue"))
-        .join(model, ["kind", "clue"], "left")
-        .select(*user, "smoothing", F.inline_outer("labels"))
-        .groupBy(*user, "label", "prior")
-        .agg((prior * F.exp(F.sum(evidence))).alias("weight"))
-        .groupBy(*user)
-        .agg(
-            F.max(F.struct("weight", "label")).alias("best"),
-            F.sum(F.col("weight") - prior).alias("gained"),
-        )
-    )
+    """``users`` with the likeliest ``label`` and its posterior probability as ``confidence``.
+
+    A user stays one row, so nothing is grouped or spilled for each pair of a user and a label.
+    """
+    kinds = range(len(_clues()))
+    # Names may be too many to broadcast, so they are joined first, while the rows are narrow.
+    for kind in reversed(kinds):
+        users = users.withColumn("clue", F.col("clues")[kind])
+        users = users.join(_evidence(model, kind), "clue", "left")
+    found = (F.coalesce(f"evidence_{kind}", F.create_map()) for kind in kinds)
+
+    def weighed(entry: Column) -> Column:
+        prior, evidence = entry["value"]["prior"], entry["value"]["evidence"]
+        weight = (prior * F.exp(evidence)).alias("weight")
+        return F.struct(weight, entry["key"].alias("label_no"), prior.alias("prior"))
+
     # A label that no clue speaks for keeps its prior as its weight.
-    commonest = priors.agg(F.max(F.struct(prior.alias("weight"), "label"))).scalar()
-    confidence = F.col("best.weight") / (1 + F.coalesce("gained", F.lit(0.0)))
-    return weighed.withColumn("best", F.greatest("best", commonest)).select(
-        *user, "best.label", F.round(confidence, 9).alias("confidence")
+    commonest = priors.agg(F.max(F.struct(F.col("prior").alias("weight"), "label_no", "prior")))
+    best = F.greatest(F.array_max("weights"), commonest.scalar())
+    gained = F.aggregate("weights", F.lit(0.0), lambda total, w: total + (w["weight"] - w["prior"]))
+    confidence = F.round(F.col("best.weight") / (1 + F.col("gained")), 9).alias("confidence")
+    user = ("id", "row_role", "place")
+    return (
+        users.withColumn("weights", F.transform(F.map_entries(reduce(_add_up, found)), weighed))
+        .select(*user, best.alias("best"), gained.alias("gained"))
+        .select(*user, "best.label_no", confidence)
+        .join(priors, "label_no", "left")
+        .select(*user, "label", "confidence")
     )
+
+
+def _evidence(model: DataFrame, kind: int) -> DataFrame:
+    """A stored table of one kind's clues, each with a map from labels to its evidence for them."""
+
+    def entry(label: Column) -> Column:
+        evidence = F.log1p(label["count"] / (F.col("smoothing") * label["prior"])).alias("evidence")
+        return F.struct(label["label_no"], F.struct(label["prior"].alias("prior"), evidence))
+
+    by_label = F.map_from_entries(F.transform("labels", entry)).alias(f"evidence_{kind}")
+    clues = model.where(F.col("kind") == kind).select("clue", by_label)
+    return storage.materialize(clues, "place-evidence")
+
+
+def _add_up(some: Column, more: Column) -> Column:
+    """The labels of two maps of evidence, with the sum for those that are in both."""
+
+    def added(_: Column, left: Column, right: Column) -> Column:
+        both = left.withField("evidence", left["evidence"] + right["evidence"])
+        return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(both)
+
+    return F.map_zip_with(some, more, added)

@@ -6,15 +6,16 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from rosterlake.llm import queries
+from rosterlake.llm import queries, repeats
 from rosterlake.llm.ragged import Ragged, ranges
 from rosterlake.llm.repeats import RepeatSearch, remove_repeats, repeat_groups, repeated_spans
 from rosterlake.llm.segments import cut_segments
 from rosterlake.llm.suffix_array import build_suffix_array, find_maximal_repeats
 from tests.llm.corpus import assert_matches_sql, documents, odd_documents, prose, whole_documents
-from tests.support import bag, rows_of
+from tests.support import bag, parquet_files, rows_of
 
 
 def letters(seed, count, longest):
@@ -115,6 +116,31 @@ def test_spans_equal_brute_force(spark, search):
     assert bag(found) == bag(spans_by_brute_force(rows, search.min_length))
 
 
+def test_what_is_stored_for_excerpts_of_one_passage_is_in_proportion_to_their_number(spark):
+    passage, random = prose("quoted", 90), Random(0)
+    rows = [(n, passage[random.randrange(150) : -random.randrange(1, 150)]) for n in range(400)]
+    scratch = spark.conf.get("spark.checkpoint.dir")
+    earlier = parquet_files(scratch)
+    found = rows_of(repeated_spans(documents(spark, rows)), "doc_id", "kept")
+    assert bag(found) == bag((row[0], row[3]) for row in spans_by_brute_force(rows, 200))
+
+    files = [pq.read_metadata(path).to_dict() for path in parquet_files(scratch).keys() - earlier]
+    groups = [group for file in files for group in file["row_groups"]]
+    values = sum(column["num_values"] for group in groups for column in group["columns"])
+    assert 0 < values < 100 * len(rows)
+
+
+def test_texts_reach_python_in_batches_that_fit_a_socket_buffer(spark, monkeypatch, tmp_path):
+    def measured(text, *arguments):
+        (tmp_path / str(len(text.values))).touch()
+        return cut_segments(text, *arguments)
+
+    monkeypatch.setattr(repeats, "cut_segments", measured)
+    docs = documents(spark, [(number, prose(number, 1_000)) for number in range(500)])
+    assert remove_repeats(docs.coalesce(1)).count() == 500
+    assert max(int(path.name) for path in tmp_path.iterdir()) < 2**20
+
+
 def test_a_group_lists_every_document_that_holds_the_passage(spark):
     passage = prose("shared", 20)[:50]
     texts = [f"{prose(n, 3 * n)}{chr(65 + n)}{passage}{chr(65 + n)}" for n in range(20)]
