@@ -107,11 +107,12 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     Spans are maximal runs of bytes from ``start`` to before ``end``; every occurrence counts, the
     first too. A null text is empty. Otherwise as :func:`repeat_groups`; no rows give no rows.
     """
+    kept = _on_bytes("text", lambda data: _outside(data, F.col("_spans")))
     return _with_spans(frames.texts_of(docs), search).select(
         "doc_id",
-        F.length("_bytes").cast("long").alias("n_bytes"),
+        F.octet_length("text").cast("long").alias("n_bytes"),
         F.col("_spans").alias("spans"),
-        _outside(F.col("_spans")).cast("binary").alias("kept"),
+        kept.cast("binary").alias("kept"),
     )
 
 
@@ -121,19 +122,15 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     A character that a span splits goes whole. A row that loses all its text is dropped; null and
     empty texts stay as they are.
     """
-
-    def widened(span: Column) -> Column:
-        start, end = _character_bound(span["start"], -1), _character_bound(span["end"], 1)
-        return F.struct(start.alias("start"), end.alias("end"))
-
     untouched = F.size("_spans") == 0
-    text = F.when(untouched, F.col("text")).otherwise(_outside(F.transform("_spans", widened)))
+    kept = _on_bytes("text", lambda data: _outside(data, _whole_characters(data, F.col("_spans"))))
+    text = F.when(untouched, F.col("text")).otherwise(kept)
     cleaned = _with_spans(frames.stow(docs, "doc_id", "text"), search).withColumn("text", text)
     return frames.unstow(cleaned.where(untouched | (F.col("text") != "")), docs)
 
 
 def _with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """``docs`` with each text as ``_bytes`` and its maximal repeated runs as ``_spans``."""
+    """``docs`` with the maximal repeated runs of each text's bytes as ``_spans``."""
     start, end = (F.col("start") + F.col("repeats")[side] for side in ("start", "end"))
     # Repeats that start less than their least length apart overlap, so each such set is one span.
     covered = (
@@ -156,29 +153,39 @@ def _with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     )
     spans = stage(covered.select(*ROW_KEY, spans.alias("_spans")), "repeat-spans")
     joined = frames.with_row_key(docs).join(spans, ROW_KEY, "left")
-    return joined.withColumns(
-        {
-            "_spans": F.coalesce("_spans", F.array()),
-            "_bytes": F.coalesce("text", F.lit("")).cast("binary"),
-        }
-    )
+    return joined.withColumn("_spans", F.coalesce("_spans", F.array()))
+
+
+def _on_bytes(column: str, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a column's bytes, which it may slice any number of times.
+
+    Spark copies a whole binary column each time a lambda reads it, but not a lambda's argument.
+    """
+    return F.transform(F.array(F.col(column).cast("binary")), use)[0]
 
 
-def _outside(spans: Column) -> Column:
-    """What the spans leave of ``_bytes``, as a string with exactly those bytes."""
+def _outside(data: Column, spans: Column) -> Column:
+    """What the spans leave of ``data``, as a string with exactly those bytes."""
     pieces = F.zip_with(
         F.array_prepend(spans["end"], F.lit(0).cast("long")),
-        F.array_append(spans["start"], F.length("_bytes").cast("long")),
-        lambda start, end: F.substring("_bytes", start + 1, end - start).cast("string"),
+        F.array_append(spans["start"], F.length(data).cast("long")),
+        lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
     )
     return F.array_join(pieces, "")
 
 
-def _character_bound(position: Column, direction: int) -> Column:
-    """The nearest position in that direction which is not inside a character of ``_bytes``."""
-    steps = [position + direction * distance for distance in range(4)]
-    inside = [F.substring("_bytes", step + 1, 1).between(b"\x80", b"\xbf") for step in steps]
-    return F.coalesce(*(F.when(~is_inside, step) for step, is_inside in zip(steps, inside)))
+def _whole_characters(data: Column, spans: Column) -> Column:
+    """The spans, widened so that none starts or ends inside a character of ``data``."""
+
+    def bound(position: Column, direction: int) -> Column:
+        steps = [position + direction * distance for distance in range(4)]
+        inside = [F.substring(data, step + 1, 1).between(b"\x80", b"\xbf") for step in steps]
+        return F.coalesce(*(F.when(~is_inside, step) for step, is_inside in zip(steps, inside)))
+
+    def widened(span: Column) -> Column:
+        return F.struct(bound(span["start"], -1).alias("start"), bound(span["end"], 1).alias("end"))
+
+    return F.transform(spans, widened)
 
 
 def _shifted_repeats() -> Column:

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import groupby
 from random import Random
+from time import monotonic
 
 import numpy as np
 import pyarrow as pa
@@ -197,6 +198,17 @@ def test_removal_keeps_characters_whole_and_clean_rows_as_they_are(spark):
     assert bag(whole_documents(remove_repeats(documents(spark, rows)))) == bag(expected)
 
 
+def test_many_spans_are_cut_from_a_long_text_without_copying_it_for_each(spark):
+    random = Random(0)
+    lines = [random.randbytes(125).hex() for _ in range(24_000)]
+    cleaned = remove_repeats(documents(spark, [(1, "<".join(lines)), (2, ">".join(lines))]))
+    began = monotonic()
+    found = rows_of(cleaned, "doc_id", "text")
+    # This takes about a second. With a copy of the text for each span it takes minutes.
+    assert monotonic() - began < 30
+    assert bag(found) == bag([(1, "<" * 23_999), (2, ">" * 23_999)])
+
+
 def test_no_documents_give_no_spans(spark):
     assert repeat_groups(documents(spark, [])).collect() == []
     assert repeated_spans(documents(spark, [])).collect() == []
