@@ -1,14 +1,17 @@
 """Proposing a country and state for users filed under ``unknown``.
 
-The model is naive Bayes over a few clues per user, held in tables and applied by joins. A clue
+The model is naive Bayes over a few clues per user, held in tables and applied in blocks. A clue
 shifts the odds of a label by ``1 + count / (smoothing * prior)``. The smoothing of each kind of
 clue is chosen by leave-one-out likelihood, so a kind that says nothing ends up weighing nothing.
 """
 
 import logging
-from functools import reduce
+import math
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +19,22 @@ from rosterlake import storage
 from rosterlake.functions.places import UNKNOWN
 from rosterlake.operators.latest import latest
 from rosterlake.schemas import VERSION_ORDER
+from rosterlake.session import ship_with_tasks, shuffle_width
+
+ship_with_tasks(__name__)
 
 logger = logging.getLogger(__name__)
 
 _SMOOTHINGS = [4.0**power for power in range(-1, 8)]
 _SUBSCRIBER_DIGITS = 8
 
+_USER = ["id", "row_role", "place"]
+_BLOCK = ["cell", "block"]
+_USERS_PER_BLOCK = 200_000
+# An entry is one clue's evidence for one label, and has 24 bytes.
+_ENTRIES_PER_SLICE = 1_000_000
+_ENTRIES_PER_STEP = 250_000
+
 
 class Proposals(NamedTuple):
     """The proposed places, and the share of held-out users for whom they are right."""
@@ -112,52 +125,90 @@ def _fit(training: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _predict(users: DataFrame, priors: DataFrame, model: DataFrame) -> DataFrame:
     """``users`` with the likeliest ``label`` and its posterior probability as ``confidence``.
 
-    A user stays one row, so nothing is grouped or spilled for each pair of a user and a label.
+    A clue's evidence is sent once to each block of users that needs it. A join would copy it to
+    every user, and the next join would shuffle an entry for each pair of a user and a label.
     """
-    kinds = range(len(_clues()))
-    # Names may be too many to broadcast, so they are joined first, while the rows are narrow.
-    for kind in reversed(kinds):
-        users = users.withColumn("clue", F.col("clues")[kind])
-        users = users.join(_evidence(model, kind), "clue", "left")
-    found = (F.coalesce(f"evidence_{kind}", F.create_map()) for kind in kinds)
-
-    def weighed(entry: Column) -> Column:
-        prior, evidence = entry["value"]["prior"], entry["value"]["evidence"]
-        weight = (prior * F.exp(evidence)).alias("weight")
-        return F.struct(weight, entry["key"].alias("label_no"), prior.alias("prior"))
-
+    users = _with_blocks(users, model)
+    numbers = {"weight": F.lit(0.0), "label_no": F.lit(0).cast("long"), "gained": F.lit(0.0)}
+    scored = (
+        users.groupBy(*_BLOCK)
+        .cogroup(_evidence(users, model).groupBy(*_BLOCK))
+        .applyInArrow(_score_block, users.select(*_USER).withColumns(numbers).schema)
+    )
     # A label that no clue speaks for keeps its prior as its weight.
-    commonest = priors.agg(F.max(F.struct(F.col("prior").alias("weight"), "label_no", "prior")))
-    best = F.greatest(F.array_max("weights"), commonest.scalar())
-    gained = F.aggregate("weights", F.lit(0.0), lambda total, w: total + (w["weight"] - w["prior"]))
+    commonest = priors.agg(F.max(F.struct(F.col("prior").alias("weight"), "label_no")))
+    spoken_for = F.when(F.col("weight") > 0, F.struct("weight", "label_no"))
     confidence = F.round(F.col("best.weight") / (1 + F.col("gained")), 9).alias("confidence")
-    user = ("id", "row_role", "place")
     return (
-        users.withColumn("weights", F.transform(F.map_entries(reduce(_add_up, found)), weighed))
-        .select(*user, best.alias("best"), gained.alias("gained"))
-        .select(*user, "best.label_no", confidence)
+        scored.withColumn("best", F.greatest(spoken_for, commonest.scalar()))
+        .select(*_USER, "best.label_no", confidence)
         .join(priors, "label_no", "left")
-        .select(*user, "label", "confidence")
+        .select(*_USER, "label", "confidence")
     )
 
 
-def _evidence(model: DataFrame, kind: int) -> DataFrame:
-    """A stored table of one kind's clues, each with a map from labels to its evidence for them."""
-
-    def entry(label: Column) -> Column:
-        evidence = F.log1p(label["count"] / (F.col("smoothing") * label["prior"])).alias("evidence")
-        return F.struct(label["label_no"], F.struct(label["prior"].alias("prior"), evidence))
-
-    by_label = F.map_from_entries(F.transform("labels", entry)).alias(f"evidence_{kind}")
-    clues = model.where(F.col("kind") == kind).select("clue", by_label)
-    return storage.materialize(clues, "place-evidence")
+def _with_blocks(users: DataFrame, model: DataFrame) -> DataFrame:
+    """Deal ``users`` into blocks that fit into memory together with the evidence of their clues.
 
+    The clues of each kind are hashed into slices. A ``cell`` has the users who need the same slice
+    of every kind, and is cut by id into as many blocks as they fill, so a common clue is spread.
+    """
+    entries = model.groupBy("kind").agg(F.sum(F.size("labels"))).collect()
+    slices = [
+        F.pmod(F.xxhash64(F.col("clues")[kind]), F.lit(math.ceil(count / _ENTRIES_PER_SLICE)))
+        for kind, count in sorted(entries)
+    ]
+    users = users.withColumn("cell", F.concat_ws("/", *slices))
+    per_block = min(users.count() // shuffle_width(users.sparkSession) + 1, _USERS_PER_BLOCK)
+    cells = users.groupBy("cell").agg(F.ceil(F.count("*") / per_block).alias("blocks"))
+    users = users.join(storage.materialize(cells, "place-cells"), "cell")
+    return users.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
 
-def _add_up(some: Column, more: Column) -> Column:
-    """The labels of two maps of evidence, with the sum for those that are in both."""
 
-    def added(_: Column, left: Column, right: Column) -> Column:
-        both = left.withField("evidence", left["evidence"] + right["evidence"])
-        return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(both)
+def _evidence(users: DataFrame, model: DataFrame) -> DataFrame:
+    """The known clues of each block of ``users``, each with its ``evidence`` for its labels."""
 
-    return F.map_zip_with(some, more, added)
+    def entry(label: Column) -> Column:
+        shift = F.log1p(label["count"] / (F.col("smoothing") * label["prior"]))
+        return label.withField("shift", shift).dropFields("count")
+
+    wanted = users.select(*_BLOCK, F.posexplode("clues").alias("kind", "clue")).dropna().distinct()
+    clues = model.select("kind", "clue", F.transform("labels", entry).alias("evidence"))
+    return storage.materialize(wanted, "place-block-clues").join(clues, ["kind", "clue"])
+
+
+def _score_block(users: pa.Table, clues: pa.Table) -> pa.Table:
+    """Weigh one block's users, in steps of a bounded number of entries."""
+    keys = zip(clues["kind"].to_pylist(), clues["clue"].to_pylist())
+    row_of = {key: row for row, key in enumerate(keys)}
+    evidence = clues["evidence"].combine_chunks()
+    kinds = len(users["clues"][0])
+    longest = pc.max(pc.list_value_length(evidence)).as_py() or 1
+    step = max(_ENTRIES_PER_STEP // (kinds * longest), 1)
+    scored = []
+    for batch in users.to_batches(step):
+        rows = [row_of.get(key) for own in batch["clues"].to_pylist() for key in enumerate(own)]
+        found = evidence.take(pa.array(rows, pa.int64()))
+        user = pc.list_parent_indices(found).to_numpy() // kinds
+        numbers = _weigh(user, found.flatten(), len(batch))
+        scored.append(pa.table({**{name: batch[name] for name in _USER}, **numbers}))
+    return pa.concat_tables(scored).combine_chunks()
+
+
+def _weigh(user: np.ndarray, entries: pa.StructArray, user_count: int) -> dict[str, np.ndarray]:
+    """Each user's greatest ``weight`` (0 without entries), its label, and what all labels gained.
+
+    ``user`` tells whose each of the ``entries`` is. A tie goes to the greater label.
+    """
+    labels = entries.field("label_no").dictionary_encode()
+    pairs = user * len(labels.dictionary) + labels.indices.to_numpy()
+    _, first, pair_no = np.unique(pairs, return_index=True, return_inverse=True)
+    user, prior = user[first], entries.field("prior").to_numpy()[first]
+    weights = prior * np.exp(np.bincount(pair_no, entries.field("shift").to_numpy()))
+
+    weight, gained = np.zeros(user_count), np.zeros(user_count)
+    np.maximum.at(weight, user, weights)
+    np.add.at(gained, user, weights - prior)
+    label_no, is_best = np.zeros(user_count, np.int64), weights == weight[user]
+    np.maximum.at(label_no, user[is_best], entries.field("label_no").to_numpy()[first[is_best]])
+    return {"weight": weight, "label_no": label_no, "gained": gained}

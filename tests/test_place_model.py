@@ -1,5 +1,12 @@
 """Scoring users against every label that their clues speak for."""
 
+import re
+from collections import Counter
+from fractions import Fraction
+from random import Random
+
+import pytest
+
 from rosterlake import storage
 from rosterlake.plans.pruning import plan_text
 from rosterlake.reports import place_model
@@ -39,3 +46,71 @@ def test_clues_are_added_up_without_a_row_for_each_user_and_label(spark, monkeyp
     assert bag(rows_of(proposals.rows, "id", "predicted_state", "confidence")) == bag(expected)
     assert proposals.accuracy == 0.5
     assert "Generate" not in plans["proposed-places"]
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_no_user_is_shuffled_with_evidence_if_the_model_is_not_broadcast(
+    spark, monkeypatch, no_broadcasts
+):
+    shuffled, materialize = [], storage.materialize
+
+    def recording(rows, purpose):
+        shuffled.extend(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text(rows)))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(storage, "materialize", recording)
+    # The people are made up for the test.
+    clues = {"zipcode": "11000", "phone": "100-0000-0000", "lastname": "Ard"}
+    users = versions(spark, {"id": "a", **clues}, {"id": "b-0", **clues})
+    assert place_model.propose_places(users).accuracy == 1
+
+    with_evidence = [columns for columns in shuffled if "evidence" in columns]
+    assert with_evidence
+    assert [columns for columns in with_evidence if re.search(r"\bid#", columns)] == []
+
+
+def test_small_slices_blocks_and_steps_give_the_exact_posterior(spark, monkeypatch):
+    monkeypatch.setattr(place_model, "_SMOOTHINGS", [1.0])
+    monkeypatch.setattr(place_model, "_USERS_PER_BLOCK", 5)
+    monkeypatch.setattr(place_model, "_ENTRIES_PER_SLICE", 12)
+    monkeypatch.setattr(place_model, "_ENTRIES_PER_STEP", 30)
+    # The people are made up for the test. No one trains on the last value of a field.
+    values = {
+        "zipcode": [None, "11000", "22000", "33000", "44000"],
+        "phone": [None, "100-0000-0000", "200-0000-0000", "300-0000-0000"],
+        "lastname": [None, "", "100", "ard", "bel", "cor", "dun"],
+    }
+    choice = Random(1).choice
+    known = [
+        {"id": f"{n}k", "state": choice("ABCDE"), **{f: choice(v[:-1]) for f, v in values.items()}}
+        for n in range(64)
+    ]
+    sought = [
+        {"id": f"{n}s", "state": "unknown", **{f: choice(v) for f, v in values.items()}}
+        for n in range(120)
+    ]
+
+    def posterior(user):
+        weights = {}
+        for state, count in Counter(other["state"] for other in known).items():
+            weights[state] = prior = Fraction(count, len(known))
+            for field in (field for field in values if user[field] is not None):
+                alike = [other["state"] for other in known if other[field] == user[field]]
+                weights[state] *= 1 + alike.count(state) / prior
+        weight, state = max((weight, state) for state, weight in weights.items())
+        return user["id"], state, float(weight / sum(weights.values()))
+
+    rows = place_model.propose_places(versions(spark, *known, *sought)).rows
+    assert bag(rows_of(rows, "id", "predicted_state", "confidence")) == bag(map(posterior, sought))
+
+
+def test_nothing_is_proposed_without_training_users(spark):
+    users = versions(spark, {"id": "a", "state": "unknown", "zipcode": "11000"}, {"id": "b-0"})
+    expected = [("a", "infer", None, None, None), ("b-0", "check", None, None, None)]
+    assert bag(rows_of(place_model.propose_places(users).rows)) == bag(expected)
