@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +34,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession, schema: StructType, default_bytes: int) -> int:
+    """How many rows fill the session's task size, or that default, by Spark's own estimate."""
+    size = spark.conf.get(TASK_BYTES, str(default_bytes))
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+    row_bytes = spark._jsparkSession.parseDataType(schema.json()).defaultSize()
+    return max(task_bytes // row_bytes, 1)
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Use ``value`` for a tuning setting inside the block, unless the session sets its own."""

@@ -6,6 +6,7 @@ after its digest and is spelled out in a column of the files. Partition values m
 """
 
 import hashlib
+import math
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -15,8 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rosterlake import storage
-from rosterlake.schemas import LONG, STRING, schema_of
+from rosterlake.schemas import INT, LONG, STRING, schema_of
 from rosterlake.session import default_setting, shuffle_width
+from rosterlake.sources.datasets import local_table
+
+TASK = "_task"
+# Rows that fill no more than this share of a task can be placed by hash without crowding it.
+SMALL_SHARE = 1 / 8
 
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _FIT_FOR_FOLDER = f"(?!{_EMPTY_NAME}$)[A-Za-z0-9_-]{{0,128}}"
@@ -38,13 +44,43 @@ def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
 
     A small partition whose hash meets a hot one's is split along with it. The shuffle starts out
     wide to make that rare, and adaptive execution then merges its small pieces into few tasks.
+    Rows that have a ``TASK`` from :func:`deal_partitions` are in place already.
     """
-    if not partition_by:
+    if not partition_by or TASK in rows.columns:
         return rows
     width = max(shuffle_width(rows.sparkSession), _MIN_GATHERING_WIDTH)
     return rows.hint("rebalance", width, *partition_by)
 
 
+def deal_partitions(
+    rows: DataFrame,
+    partition: str,
+    sizes: Mapping[str | int, int],
+    key: Sequence[str],
+    task_rows: int,
+) -> DataFrame:
+    """Gather partitions of known size, and also keep the rows of a ``key`` in one ``TASK``.
+
+    Grouping the result by key and ``TASK`` takes no further shuffle. ``sizes`` has the rows for
+    each value of the column ``partition``. A partition of more than ``task_rows`` is split by key.
+    Small ones are placed by hash, so the broadcast plan has one row for each of the others only.
+    """
+    spark = rows.sparkSession
+    large = {name: size for name, size in sizes.items() if size > task_rows * SMALL_SHARE}
+    small_rows = sum(sizes.values()) - sum(large.values())
+    # Hashing fills tasks unevenly, so these are half full on average.
+    hashed_tasks = max(math.ceil(2 * small_rows / task_rows), spark.sparkContext.defaultParallelism)
+    entries, planned_tasks = _plan_tasks(large, task_rows)
+    schema = StructType([rows.schema[partition], *schema_of(_first_task=INT, _tasks=INT)])
+    planned = rows.join(F.broadcast(local_table(spark, schema, entries)), partition, "left")
+    task = F.coalesce(
+        F.col("_first_task") + F.pmod(F.hash(*key), "_tasks"),
+        planned_tasks + F.pmod(F.hash(partition), F.lit(hashed_tasks)),
+    )
+    placed = planned.select(*rows.columns, task.alias(TASK))
+    return placed.repartitionById(planned_tasks + hashed_tasks, F.col(TASK))
+
+
 def write_partitions(
     rows: DataFrame,
     folder: str,
@@ -160,6 +196,18 @@ def decoding_sql(schema: StructType, partition_by: Sequence[str], digests: bool)
     return list(columns.values())
 
 
+def _plan_tasks(sizes: Mapping[str | int, int], task_rows: int) -> tuple[list[tuple], int]:
+    """Each partition with its first task and number of tasks, and the number of all tasks."""
+    entries, tasks, room = [], 0, 0
+    for name, size in sorted(sizes.items(), key=lambda entry: (-entry[1], entry[0])):
+        needed = math.ceil(size / task_rows)
+        if size > room:
+            tasks, room = tasks + needed, task_rows
+        entries.append((name, tasks - needed, needed))
+        room -= size
+    return entries, tasks
+
+
 def _is_fit(name: str) -> Column:
     return F.col(name).rlike(rf"\A{_FIT_FOR_FOLDER}\z")
 

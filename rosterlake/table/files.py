@@ -9,17 +9,19 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlake import storage
-from rosterlake.session import default_setting
+from rosterlake.session import TASK_BYTES, default_setting
 from rosterlake.sources import partitioned
 from rosterlake.table.index import scan_stats, with_saved_stats
 from rosterlake.table.journal import Write
-from rosterlake.table.settings import BUCKET, MAX_FILE_BYTES, bucket_of
+from rosterlake.table.layout import as_input
+from rosterlake.table.settings import BUCKET, bucket_of
 from rosterlake.table.sizes import fit_files
 from rosterlake.table.snapshot import Snapshot
 
-_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 # A frequent-items sketch counts exactly as long as it has a counter for every item.
 _MAX_PARTITIONS = 1_000_000
+# With more rows per key than this, shuffling each key twice can be less than each row once.
+_MAX_ROWS_PER_KEY = 2
 
 
 def write_files(
@@ -51,6 +53,41 @@ def write_files(
     return write, counts.get["input_rows"]
 
 
+def deal_input(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """Send ``rows`` to the tasks that will write them, so that they can be precombined there.
+
+    A scan of the key columns sizes the folders and finds the keys that would crowd a task. If there
+    are any, a further scan reduces their rows first. Input that is mostly repeats of other keys is
+    left where it is, because precombining it before the shuffle saves more.
+    """
+    if not snapshot.levels:
+        return rows
+    layout, task_rows = snapshot.layout, snapshot.task_rows
+    key_hash = F.hash(*layout.key)
+    keys = _with_folder_hash(snapshot, rows).groupBy("_folder", key_hash.alias("key")).count()
+    hot_key = F.when(F.col("count") > max(task_rows * partitioned.SMALL_SHARE, 1), F.col("key"))
+    groups = (
+        keys.groupBy(F.col("_folder").alias("folder"), hot_key.alias("hot_key"))
+        .agg(F.count("*").alias("keys"), F.sum("count").alias("rows"))
+        .collect()
+    )
+    folders = [group for group in groups if group.hot_key is None]
+    sizes = {group.folder: group.rows for group in folders}
+    if sum(sizes.values()) > _MAX_ROWS_PER_KEY * sum(group.keys for group in folders):
+        return rows
+    if hot_keys := [group.hot_key for group in groups if group.hot_key is not None]:
+        is_hot = key_hash.isin(hot_keys)
+        reduced = layout.precombine(rows.where(is_hot), layout.order_by)
+        rows = reduced.union(as_input(rows.where(~is_hot)).select(*reduced.columns))
+    placed = _with_folder_hash(snapshot, rows)
+    return partitioned.deal_partitions(placed, "_folder", sizes, layout.key, task_rows)
+
+
+def _with_folder_hash(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """Folders of equal hash merely share their tasks."""
+    return _with_bucket(snapshot, rows).withColumn("_folder", F.hash(*snapshot.levels))
+
+
 def _with_bucket(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
     if buckets := snapshot.commit.settings.buckets:
         return rows.withColumn(BUCKET, bucket_of(F.col(snapshot.layout.record_key[0]), buckets))
@@ -61,9 +98,7 @@ def _store(snapshot: Snapshot, kind: str, rows: DataFrame, folder: str) -> None:
     layout = snapshot.layout
     stored = _with_bucket(snapshot, rows.to(layout.stored_schema))
     options = layout.base_file_options if kind == "base" else None
-    # A task's share of the shuffle makes a file of somewhat fewer bytes.
-    task_bytes = snapshot.commit.settings.max_file_bytes or MAX_FILE_BYTES
-    with default_setting(snapshot.spark, _TASK_BYTES, str(task_bytes)):
+    with default_setting(snapshot.spark, TASK_BYTES, str(snapshot.task_bytes)):
         partitioned.write_partitions(stored, folder, snapshot.levels, layout.record_key, options)
 
 

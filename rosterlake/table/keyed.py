@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake import storage
-from rosterlake.table.files import write_files
+from rosterlake.table.files import deal_input, write_files
 from rosterlake.table.journal import BatchId, Commit, Journal, OffsetRange, Write, restrict
 from rosterlake.table.layout import TableLayout
 from rosterlake.table.settings import TableSettings
@@ -82,10 +82,13 @@ class KeyedTable:
         """Fill an empty table, straight into base files.
 
         ``order_by`` picks the winner among input rows of one key in place of the table's order.
+        Without it, the keys are counted first, so that one shuffle serves both merge and write.
         """
         head = self.journal.head()
         if head.bases or head.changes:
             raise ValueError(f"{self.folder} already holds rows; upsert into it instead")
+        if not order_by:
+            rows = deal_input(self.snapshot(head), rows)
         winners = self.layout.precombine(rows, order_by or self.layout.order_by)
         return self._commit_rows(head, "load", winners, rejects)
 

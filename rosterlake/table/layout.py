@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from rosterlake.operators.latest import newest_first
 from rosterlake.schemas import LONG, schema_of
+from rosterlake.sources.partitioned import TASK
 
 # Stored with every row: the commit that brought it, the number of that commit's input rows that
 # had its key, and whether it only marks its key as deleted.
@@ -56,19 +57,18 @@ class TableLayout:
     def precombine(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Reduce the input of one commit to a row per key, adding up its ``input_rows``.
 
-        Unless the columns say otherwise, a row stands for one input row and is not a deletion.
         Each task reduces its own rows first, so a hot key sends one row per task to the shuffle.
+        Rows that were dealt to a ``TASK`` are reduced there, without a shuffle.
         """
-        defaults = {"input_rows": F.lit(1), "is_deleted": F.lit(False)}
-        absent = {name: value for name, value in defaults.items() if name not in rows.columns}
-        by_key = rows.withColumns(absent).groupBy(*self.key)
+        key = [*self.key, *_task_of(rows)]
+        by_key = as_input(rows).groupBy(*key)
         input_rows = F.sum("input_rows").alias("input_rows")
         if self.combine:
             return by_key.agg(*self._combined(), input_rows, F.lit(False).alias("is_deleted"))
         values = [name for name in self.schema.names if name not in self.key]
         winner = F.max_by(F.struct(*values, "is_deleted"), F.struct(*order_by, "is_deleted"))
         combined = by_key.agg(winner.alias("winner"), input_rows)
-        return combined.select(*self.key, "winner.*", "input_rows")
+        return combined.select(*key, "winner.*", "input_rows")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Reduce stored rows of several commits to a row per key. Deletion marks remain.
@@ -100,3 +100,14 @@ class TableLayout:
 
     def _combined(self) -> list[Column]:
         return [aggregate(name).alias(name) for name, aggregate in self.combine.items()]
+
+
+def as_input(rows: DataFrame) -> DataFrame:
+    """Unless its columns say otherwise, a row stands for one input row and is not a deletion."""
+    defaults = {"input_rows": F.lit(1), "is_deleted": F.lit(False)}
+    absent = {name: value for name, value in defaults.items() if name not in rows.columns}
+    return rows.withColumns(absent)
+
+
+def _task_of(rows: DataFrame) -> list[str]:
+    return [TASK] if TASK in rows.columns else []

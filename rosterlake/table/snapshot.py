@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from rosterlake.operators.narrowing import narrow_to, split_by_keys
 from rosterlake.schemas import INT, STRING
+from rosterlake.session import rows_per_task
 from rosterlake.sources.partitioned import partition_folder, partition_of_file, read_partitions
 from rosterlake.table.journal import Commit, Write, restrict
 from rosterlake.table.layout import TableLayout
-from rosterlake.table.settings import BUCKET, bucket_of
+from rosterlake.table.settings import BUCKET, MAX_FILE_BYTES, bucket_of
 
 # Scanning the base twice beats shuffling it once it is this many times larger than the changes.
 _SPLIT_RATIO = 10
@@ -55,6 +56,16 @@ class Snapshot:
         """The columns that the folders of a write are named after."""
         return self.layout.partition_by + ((BUCKET,) if self.commit.settings.buckets else ())
 
+    @property
+    def task_bytes(self) -> int:
+        """A writing task's default share of the shuffle. Its file has somewhat fewer bytes."""
+        return self.commit.settings.max_file_bytes or MAX_FILE_BYTES
+
+    @property
+    def task_rows(self) -> int:
+        """The stored rows that fill a writing task."""
+        return rows_per_task(self.spark, self.layout.stored_schema, self.task_bytes)
+
     def read_optimized(self) -> DataFrame:
         """The compacted base alone: a plain scan that lacks the pending changes."""
         return self._stored(self.commit.newest_bases())
