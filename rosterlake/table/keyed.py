Compact in the shuffle that gathers the folders

Symptom: maintain_bucketed_table shuffled 567 MB for about 60 MB of input.
Evidence: Like the load, the compaction moved whole rows twice, 127 MB by key to merge them and 119 MB by folder to write them.
Fix: Base and changes are dealt to their writing tasks by the row counts in the commit and merged there, with large folders split by key; a base with few changes is compacted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1054 -> 1134 s, shuffle 5.59 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.49 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 461 -> 369 MB; at 6 GB of input CPU 3622 -> 3583 s, shuffle 33.56 -> 19.84 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 14.56 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 1096 -> 1016 s, shuffle 5.58 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.49 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 461 -> 369 MB.

@@ -155,7 +155,7 @@ class KeyedTable:
         if not due:
             return None
         snapshot = self.snapshot(head)
-        write, _ = write_files(snapshot, "base", snapshot.within(due).realtime())
+        write, _ = write_files(snapshot, "base", snapshot.within(due).realtime(for_writing=True))
         emptied = due - set(write.partitions)
         bases = restrict([*head.bases, write], lambda name: name not in emptied)
         changes = restrict(head.changes, lambda name: name not in due)

@@ -74,19 +74,19 @@ class TableLayout:
         """Reduce stored rows of several commits to a row per key. Deletion marks remain.
 
         ``first_commit_no`` is the earliest commit among the rows that were merged. A key has one
-        row per write at most, so no key is hot here.
+        row per write at most, so no key is hot here. Rows that were dealt to a ``TASK`` stay there.
         """
-        first_commit = F.min("commit_no")
+        key, first_commit = [*self.key, *_task_of(rows)], F.min("commit_no")
         if self.combine:
             bookkeeping = [F.max_by(name, "commit_no").alias(name) for name in _BOOKKEEPING.names]
             bookkeeping.append(first_commit.alias("first_commit_no"))
-            merged = rows.groupBy(*self.key).agg(*self._combined(), *bookkeeping)
+            merged = rows.groupBy(*key).agg(*self._combined(), *bookkeeping)
         else:
-            ranking = newest_first(self.key, [*self.order_by, "commit_no"])
+            ranking = newest_first(key, [*self.order_by, "commit_no"])
             rivals = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             ranked = rows.withColumn("first_commit_no", first_commit.over(rivals))
             merged = ranked.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1")
-        return merged.select(*self.stored_schema.names, "first_commit_no")
+        return merged.select(*self.stored_schema.names, "first_commit_no", *_task_of(rows))
 
     def left_behind(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose record key has its winning row in another partition.

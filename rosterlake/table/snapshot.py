@@ -12,8 +12,13 @@ from pyspark.sql.types import StructType
 from rosterlake.operators.narrowing import narrow_to, split_by_keys
 from rosterlake.schemas import INT, STRING
 from rosterlake.session import rows_per_task
-from rosterlake.sources.partitioned import partition_folder, partition_of_file, read_partitions
-from rosterlake.table.journal import Commit, Write, restrict
+from rosterlake.sources.partitioned import (
+    deal_partitions,
+    partition_folder,
+    partition_of_file,
+    read_partitions,
+)
+from rosterlake.table.journal import Commit, Write, restrict, rows_by_partition
 from rosterlake.table.layout import TableLayout
 from rosterlake.table.settings import BUCKET, MAX_FILE_BYTES, bucket_of
 
@@ -70,19 +75,24 @@ class Snapshot:
         """The compacted base alone: a plain scan that lacks the pending changes."""
         return self._stored(self.commit.newest_bases())
 
-    def realtime(self, *, single_scan: bool = False) -> DataFrame:
+    def realtime(self, *, single_scan: bool = False, for_writing: bool = False) -> DataFrame:
         """The base merged with the pending changes.
 
         Only rows that may have a rival are shuffled. Partitions that one write holds alone pass
         straight through, and so does most of the base as long as the changes are few. Setting
         those rows apart takes a scan of all pending keys, which :meth:`under` narrows but a later
         filter cannot. With ``single_scan`` they are merged too, and filters prune every scan.
+
+        A write has to shuffle every row to its folder. With ``for_writing``, many changes are
+        merged with the base in that same shuffle, instead of in one before it.
         """
-        writes = self.current_writes()
-        rows = self._stored(writes.uncontested)
-        if writes.contested_changes:
-            bases, changes = writes.contested_bases, writes.contested_changes
-            rows = rows.union(self._merged(bases, changes, single_scan))
+        uncontested, bases, changes = self.current_writes()
+        if not changes:
+            rows = self._stored(uncontested)
+        elif for_writing and not _are_few(changes, bases):
+            rows = self._merged_by_folder(uncontested + bases + changes)
+        else:
+            rows = self._stored(uncontested).union(self._merged(bases, changes, single_scan))
         return rows.where(~F.col("is_deleted"))
 
     def realtime_for(self, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -162,10 +172,17 @@ class Snapshot:
         return self.scan(writes).select(*self.layout.stored_schema.names, first_commit_no)
 
     def _merged(self, bases: list[Write], changes: list[Write], single_scan: bool) -> DataFrame:
-        base_rows = sum(write.rows for write in bases)
-        change_rows = sum(write.rows for write in changes)
-        if single_scan or base_rows < _SPLIT_RATIO * change_rows:
+        if single_scan or not _are_few(changes, bases):
             return self.layout.merge(self._stored(bases + changes))
-        pending = self._stored(changes)
+        pending, change_rows = self._stored(changes), sum(write.rows for write in changes)
         rivals, others = split_by_keys(self._stored(bases), pending, self.layout.key, change_rows)
         return others.union(self.layout.merge(rivals.union(pending)))
+
+    def _merged_by_folder(self, writes: list[Write]) -> DataFrame:
+        rows, sizes = self.scan(writes), rows_by_partition(writes)
+        dealt = deal_partitions(rows, "partition_folder", sizes, self.layout.key, self.task_rows)
+        return self.layout.merge(dealt)
+
+
+def _are_few(changes: list[Write], bases: list[Write]) -> bool:
+    return sum(write.rows for write in bases) >= _SPLIT_RATIO * sum(write.rows for write in changes)

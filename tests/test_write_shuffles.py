@@ -1,4 +1,4 @@
-"""Loads merge rows in the shuffle that takes them to their folders."""
+"""Loads and compactions merge rows in the shuffle that takes them to their folders."""
 
 import re
 from collections import Counter
@@ -14,7 +14,7 @@ from rosterlake.table import loads
 from rosterlake.table.files import deal_input
 from rosterlake.table.settings import TableSettings
 from rosterlake.table.users import as_table_rows, users_table
-from tests.support import at, bag, numbered_versions, rows_of, versions
+from tests.support import at, bag, numbered_versions, rows_of, updates, versions
 
 
 @pytest.fixture
@@ -37,6 +37,17 @@ def test_the_base_of_the_registered_views_is_stored_in_one_shuffle(spark, sample
     assert shuffles == [1, 2]
 
 
+def test_a_bucketed_table_is_loaded_and_compacted_in_one_shuffle_each(spark, tmp_path, shuffles):
+    table = users_table(spark, str(tmp_path), TableSettings(buckets=2))
+    loads.import_versions(table, versions(spark, {"id": "1"}, {"id": "2"}, {"id": "2"}))
+    changes = updates(spark, {"id": "1", "email": "new"}, {"id": "3", "city": "Other"})
+    loads.upsert_updates(table, changes)
+    table.compact()
+    assert shuffles == [1, 2, 1]
+    stored = rows_of(table.snapshot().read_optimized(), "id", "email", "input_rows")
+    assert sorted(stored) == [("1", "new", 1), ("2", None, 2), ("3", None, 1)]
+
+
 def test_a_hot_key_in_a_hot_place_crowds_no_task_and_is_stored_once(spark, tmp_path):
     table, number = users_table(spark, str(tmp_path), TableSettings(buckets=2)), F.col("version_id")
     user_id = F.when(number > 4_000, "hot").otherwise((number % 3_000).cast("string"))
@@ -45,10 +56,12 @@ def test_a_hot_key_in_a_hot_place_crowds_no_task_and_is_stored_once(spark, tmp_p
         tasks = Counter(rows_of(deal_input(table.snapshot(), rows), F.spark_partition_id()))
         assert max(tasks.values()) < 1.2 * table.snapshot().task_rows < 1_000
         commit = table.load(rows)
+        table.upsert(rows.withColumn("email", F.lit("again")))
+        table.compact()
     assert (commit.rows_in, commit.rows_written) == (6_000, 3_001)
     winners = {str(n % 3_000): n for n in range(1, 4_001)} | {"hot": 6_000}
-    stored = rows_of(table.snapshot().read_optimized(), "id", "version_id")
-    assert bag(stored) == bag(winners.items())
+    stored = rows_of(table.snapshot().read_optimized(), "id", "version_id", "email")
+    assert bag(stored) == bag((*winner, "again") for winner in winners.items())
 
 
 def test_input_that_is_mostly_repeats_is_reduced_before_any_shuffle(spark, table):
@@ -56,7 +69,7 @@ def test_input_that_is_mostly_repeats_is_reduced_before_any_shuffle(spark, table
     assert deal_input(table.snapshot(), rows) is rows
 
 
-def test_null_keys_copies_and_odd_places_survive_a_load(spark, table):
+def test_null_keys_copies_and_odd_places_survive_a_load_and_a_compaction(spark, table):
     assert loads.import_versions(table, versions(spark)) is None
     odd = versions(
         spark,
@@ -69,3 +82,6 @@ def test_null_keys_copies_and_odd_places_survive_a_load(spark, table):
     expected = [(None, "Korvassa", 0, 4), ("", "", 2, 2), ("", "a/b=c %", 3, 2)]
     columns = "id", "city", "version_id", "input_rows"
     assert bag(rows_of(table.snapshot().read_optimized(), *columns)) == bag(expected)
+    table.upsert(as_table_rows(odd.union(odd)))
+    table.compact()
+    assert bag(rows_of(table.snapshot().read_optimized(), *columns)) == bag(expected)
