@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.sources.datasets import local_table
 from rosterlake.sources.log import Log
-from rosterlake.storage import materialize
+from rosterlake.storage import materialize, materialized
 from rosterlake.table.journal import OFFSETS_SCHEMA, BatchId, Commit, OffsetRange
 from rosterlake.table.keyed import KeyedTable
 from rosterlake.table.loads import upsert_messages
@@ -26,16 +26,15 @@ def replay_skipped(log: Log, table: KeyedTable, *, global_key: bool = False) ->
 
     A replay is committed under the batch's own identity, so no message counts twice and a second
     call finds nothing to do. Messages that the log has dropped since are passed over.
+
+    The log is searched once per batch. Counting, storing and quarantining then each read a scratch
+    copy of the batch, so their cost does not grow with the log.
     """
     commits = []
     for failed in map(table.journal.read, sorted(table.journal.head().skipped.values())):
-        messages = _within(log.read(), failed.offsets)
-        offsets, batch = offsets_of(messages), BatchId(failed.stream_id, failed.batch_no)
-        if sum(part.messages for part in offsets) > failed.rows_in:
-            raise ValueError(f"other messages lie among those of batch {batch.label}; backfill it")
-        stamped = messages.withColumn("ingestion_time", F.current_timestamp())
-        if commit := upsert_messages(table, stamped, batch, offsets, global_key=global_key):
-            commits.append(commit)
+        with materialized(_within(log.read(), failed.offsets), "replay") as messages:
+            if commit := _apply_again(table, failed, messages, global_key):
+                commits.append(commit)
     return commits
 
 
@@ -64,6 +63,16 @@ def consumer_lag(log: Log, table: KeyedTable) -> DataFrame:
     )
 
 
+def _apply_again(
+    table: KeyedTable, failed: Commit, messages: DataFrame, global_key: bool
+) -> Commit | None:
+    offsets, batch = offsets_of(messages), BatchId(failed.stream_id, failed.batch_no)
+    if sum(part.messages for part in offsets) > failed.rows_in:
+        raise ValueError(f"other messages lie among those of batch {batch.label}; backfill it")
+    stamped = messages.withColumn("ingestion_time", F.current_timestamp())
+    return upsert_messages(table, stamped, batch, offsets, global_key=global_key)
+
+
 def _within(messages: DataFrame, offsets: Sequence[OffsetRange]) -> DataFrame:
     ranges = local_table(messages.sparkSession, OFFSETS_SCHEMA, map(astuple, offsets))
     offset = F.col("log_offset")

@@ -3,6 +3,7 @@
 import threading
 import time
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from rosterlake.sources.log import FolderLog
 from rosterlake.streaming.ingest import catch_up, start_ingest
 from rosterlake.streaming.offsets import consumer_lag, replay_skipped
 from rosterlake.streaming.replay import replay
-from rosterlake.table.journal import CommitConflict
+from rosterlake.table.journal import BatchId, CommitConflict, OffsetRange
 from tests.support import at, messages, parquet_files, record, rows_of
 
 
@@ -133,6 +134,37 @@ def test_a_skipped_batch_is_replayed_exactly_and_once(spark, table, monkeypatch,
     assert stored_ids(table) == ["a0", "a2", "b3", "b5", "b6"] and table.quarantined().count() == 1
 
 
+def test_a_replay_reads_the_log_once(spark, table):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    sent = messages(spark, [record(str(number)) for number in range(10)])
+    table.record_failure(BatchId("stream", 1), "disk full", [OffsetRange(0, 3, 4, 2)])
+    replay_skipped(SimpleNamespace(read=lambda: sent.mapInArrow(counted, sent.schema)), table)
+    assert stored_ids(table) == ["3", "4"] and rows_read.value == 10
+
+
+def test_a_replay_copes_with_dropped_bad_and_repeated_messages(spark, table, tmp_path):
+    log = FolderLog(spark, f"{tmp_path}/log")
+    append_segment(messages(spark, [record("earlier")]), log.path)
+    table.record_failure(BatchId("stream", 1), "disk full", [OffsetRange(0, 1, 5, 10)])
+    assert replay_skipped(log, table) == []
+
+    # The broken messages are made up for the test.
+    batch = messages(spark, [None, "", "oops", record(None), record("1", city=None)], 1)
+    append_segment(batch.union(batch), log.path)
+    [commit] = replay_skipped(log, table)
+    assert (commit.rows_in, commit.rows_written, commit.rows_quarantined) == (10, 1, 8)
+
+    table.record_failure(BatchId("stream", 2), "disk full", [OffsetRange(0, 1, 5, 9)])
+    with pytest.raises(ValueError, match="other messages"):
+        replay_skipped(log, table)
+
+
 def test_lag_is_what_lies_beyond_the_committed_offsets(spark, table, play, tmp_path):
     play([record("1"), "oops"])
     log = FolderLog(spark, f"{tmp_path}/log")
